@@ -1,0 +1,82 @@
+"""A Parquet table with one folder per day, in which single days can be replaced."""
+
+from collections.abc import Collection, Sequence
+from datetime import date
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tablefollow.operators.merge import upsert
+from tablefollow.sources.files import Folder
+from tablefollow.sources.journal import Journal
+from tablefollow.sources.records import empty_frame
+
+# What Spark writes in a partition folder's name for a null value.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+class DailyTable:
+    """Days are written to new folders, and one journal entry then switches all of them.
+
+    Spark's dynamic partition overwrite would switch the days one by one, and would leave a day
+    in place whose last row has moved away.
+    """
+
+    def __init__(self, folder: Folder, day_column: str):
+        self.folder = folder
+        self.day_column = day_column
+        self._journal = Journal(folder / "versions")
+
+    def day_folders(self) -> dict[str, str]:
+        """The current folder of each day, by the day's ISO date."""
+        return self._journal.read(self._journal.last_number())["days"]
+
+    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
+        """The table as it is now, or only the given days of it."""
+        version = self._journal.read(self._journal.last_number())
+        schema = StructType.fromJson(version["schema"])
+        wanted = version["days"] if days is None else _labels(days)
+        paths = [path for day, path in version["days"].items() if day in wanted]
+        if not paths:
+            return empty_frame(self.folder.spark, schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self._data.path)
+        return reader.parquet(*paths).drop("write_id")
+
+    def replace(self, rows: DataFrame, days: Collection[date | None] | None = None) -> None:
+        """Make these rows the whole table, or the whole content of the given days."""
+        number = self._journal.last_number()
+        folders = {}
+        if number and days is not None:
+            replaced, stored = _labels(days), self._journal.read(number)["days"]
+            folders = {day: path for day, path in stored.items() if day not in replaced}
+        target = self._data / f"write_id=w{uuid4().hex}"
+        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
+        rows.hint("rebalance", self.day_column).write.parquet(
+            target.path, partitionBy=self.day_column
+        )
+        prefix = f"{self.day_column}="
+        for name in target.names(prefix + "*"):
+            folders[name.removeprefix(prefix)] = (target / name).path
+        self._journal.add(number + 1, {"schema": rows.schema.jsonValue(), "days": folders})
+
+    def upsert(self, changes: DataFrame, key: Sequence[str]) -> list[date | None]:
+        """Upsert rows, rewriting only the days that gain or lose one, and return those days.
+
+        ``changes`` holds each key once and carries the day column. It is read several times, so
+        it should come from storage. Of the other days only the key columns are read.
+        """
+        held = self.read().join(changes, list(key), "left_semi")
+        touched = held.select(self.day_column).union(changes.select(self.day_column)).distinct()
+        days = [row[0] for row in touched.collect()]
+        if days:
+            self.replace(upsert(self.read(days), changes, key), days)
+        return days
+
+    @property
+    def _data(self) -> Folder:
+        return self.folder / "data"
+
+
+def _labels(days: Collection[date | None]) -> set[str]:
+    return {day.isoformat() if day else NO_DAY for day in days}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefollow.functions.names import named, quote, quote_all
-from tablefollow.operators.merge import LOOSE_COLLATION
+from tablefollow.operators.collation import LOOSE_COLLATION
 
 
 def collisions(

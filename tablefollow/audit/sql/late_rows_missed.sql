@@ -3,7 +3,8 @@ WITH polled AS (
            if(updated_at IS NULL, NULL, {ts: updated_at, id: id}) AS pair
     FROM {{feed_versions}} WHERE sir_verified = 1),
 positioned AS (
-    SELECT *, greatest({ts: TIMESTAMP '2026-07-10', id: '0'}, max(pair) OVER earlier_polls) AS reached
+    SELECT *,
+           greatest({ts: TIMESTAMP '2026-07-10', id: '0'}, max(pair) OVER earlier_polls) AS reached
     FROM polled
     WINDOW earlier_polls AS (PARTITION BY source_name ORDER BY poll_at
                              RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING))

@@ -1,6 +1,7 @@
 WITH cells AS {{paired_voter_cells}},
 marked AS (
-    SELECT *, NOT bool_or(differs AND column_name = 'updated_at') OVER (PARTITION BY id) AS is_silent
+    SELECT *,
+           NOT bool_or(differs AND column_name = 'updated_at') OVER (PARTITION BY id) AS is_silent
     FROM cells)
 SELECT column_name, count(id) AS compared_rows,
        count(*) FILTER (differs AND offered IS NULL) AS null_at_source,

@@ -1,6 +1,7 @@
 WITH held AS {{current_source_rows}},
 cells AS (
-    FROM (SELECT COLUMNS(* EXCLUDE (change_id, source_name, arrived_at, updated_at, is_wanted))::TEXT
+    FROM (SELECT COLUMNS(* EXCLUDE (change_id, source_name, arrived_at, updated_at, is_wanted))
+                 ::VARCHAR
           FROM held)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (id))))),
 conflicts AS (

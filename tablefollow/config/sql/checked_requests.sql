@@ -19,7 +19,8 @@ judged AS (
         WHEN given_type IS NULL THEN NOT (is_required AND request_kind = 'create')
         WHEN given_type = 'NULL' THEN request_kind = 'update'
         WHEN kind = 'INT' THEN given_type LIKE '%BIGINT' AND try_cast(given AS INT) >= minimum
-        ELSE given_type = kind AND list_has_all(['VARCHAR'], json_type(given, '$[*]')) END AS is_fine
+        ELSE given_type = kind AND list_has_all(['VARCHAR'], json_type(given, '$[*]'))
+    END AS is_fine
     FROM settings),
 summed AS (
     SELECT request_id, list(name) FILTER (is_fine IS NOT TRUE) AS wrong,

@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT *, unnest(if(enabled = 1, ['all', 'enabled'], ['all'])) AS listing FROM {{decoded_config}})
+    SELECT *, unnest(if(enabled = 1, ['all', 'enabled'], ['all'])) AS listing
+    FROM {{decoded_config}})
 SELECT listing, table_name, row_number() OVER (PARTITION BY listing ORDER BY table_name) AS list_no,
        count(*) OVER (PARTITION BY listing) AS total, source_name, source_table, dest_table,
        coalesce(enabled, 0) <> 0 AS enabled, poll_interval, batch_size, watermark_column,

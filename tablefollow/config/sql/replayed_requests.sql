@@ -9,7 +9,8 @@ stored AS (
                  coalesce(column_list, []) AS "columns", coalesce(filter_list, []) AS filters
           FROM {{decoded_config}}) c),
 states AS (
-    SELECT table_name, 0::BIGINT AS step, NULL::BIGINT AS request_id, NULL::TIMESTAMP AS requested_at,
+    SELECT table_name, 0::BIGINT AS step,
+           NULL::BIGINT AS request_id, NULL::TIMESTAMP AS requested_at,
            'stored' AS request_kind, if(settings IS NULL, NULL, 'stored') AS verdict, settings
     FROM stored FULL JOIN (SELECT DISTINCT table_name FROM requests) USING (table_name)
     UNION ALL

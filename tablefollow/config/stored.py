@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefollow.config.rules import DEFAULTS, SETTINGS, usable_column
-from tablefollow.functions.json_values import as_text_list, with_json
+from tablefollow.functions.json_values import as_text_list, once, with_json
 from tablefollow.functions.names import names_where
 from tablefollow.functions.times import time_column
 from tablefollow.operators.keyset import DEFAULT_START, Position
@@ -17,7 +17,7 @@ def with_lists(config: DataFrame) -> DataFrame:
     """Add ``column_list`` and ``filter_list``: empty for no text, null for unreadable text."""
     for stored, name in (("columns_json", "column_list"), ("filters_json", "filter_list")):
         parsed = with_json(config, f"coalesce(nullif({stored}, ''), '[]')", name)
-        config = parsed.withColumn(name, as_text_list(name))
+        config = parsed.withColumn(name, once(as_text_list(name)))
     return config
 
 

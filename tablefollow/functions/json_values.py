@@ -18,9 +18,8 @@ def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """
     wrapped = f"""try_parse_json(concat('[', {text}, ',{{"end_of_text":null}}]'))"""
     whole = f"is_variant_null(try_variant_get({name}, '$[1].end_of_text'))"
-    return rows.withColumn(name, F.expr(wrapped)).withColumn(
-        name, F.expr(f"if({whole}, try_variant_get({name}, '$[0]'), NULL)")
-    )
+    value = F.expr(f"if({whole}, try_variant_get({name}, '$[0]'), NULL)")
+    return rows.withColumn(name, F.expr(wrapped)).withColumn(name, once(value))
 
 
 def field(document: str, path: str) -> str:
@@ -35,7 +34,7 @@ def json_type(value: str) -> Column:
 
 def is_object(value: str) -> Column:
     """Whether the value is a JSON object; never null."""
-    return as_fields(value).isNotNull()
+    return F.expr(f"startswith(schema_of_variant({value}), 'OBJECT') IS TRUE")
 
 
 def as_text(value: str) -> Column:
@@ -78,12 +77,17 @@ def as_time(value: str, separators: str = "T") -> Column:
     return F.regexp_extract(as_text(value), pattern, 0).try_cast("timestamp_ntz")
 
 
-def select_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Select costly expressions so that each is computed once per row.
+def once(column: Column) -> Column:
+    """The same column, for ``withColumn``, but computed only once per row.
 
-    Spark pushes a later filter below a plain ``select`` by copying the expressions into it,
+    Spark pushes a later filter below a plain projection by copying the expressions into it,
     which would parse the same text once per condition. It does not push one below a generator.
     """
+    return F.explode(F.array(column))
+
+
+def select_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Select several columns in the manner of :func:`once`."""
     packed = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select(F.inline(F.array(packed)))
 

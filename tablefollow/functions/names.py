@@ -1,6 +1,6 @@
 """Column names inside SQL expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def as_literal(name: str) -> str:
     return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_one_of(value: str, names: Collection[str]) -> Column:
+    """Whether a SQL expression equals one of the names, of which there may be none or many."""
+    return F.expr(f"{value} IN ({', '.join(map(as_literal, names))})" if names else "false")
+
+
 def struct_of(names: Iterable[str]) -> str:
     """SQL for a struct of columns. Structs compare field by field, nulls lowest."""
     return f"struct({', '.join(quote_all(names))})"

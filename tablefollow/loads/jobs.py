@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tablefollow.audit.feed import ARRIVAL_ORDER
 from tablefollow.config.settings import VERIFIED_VOTERS
-from tablefollow.functions.names import named
+from tablefollow.functions.names import is_one_of, named
 from tablefollow.functions.times import time_column
 from tablefollow.loads.consolidation import consolidate
 from tablefollow.loads.loader import ColumnLimits, Loader
+from tablefollow.operators.collation import upsert_collated
 from tablefollow.operators.keyset import first_page
-from tablefollow.operators.merge import latest_per_key, upsert, upsert_collated
+from tablefollow.operators.merge import latest_per_key, upsert
 from tablefollow.sources.daily_table import DailyTable
 from tablefollow.sources.files import Folder
 from tablefollow.sources.inputs import copy_of_input, read_input
@@ -128,7 +129,7 @@ def partitioned_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
                 rows_after="count_if(role = 'after')",
                 rows_written="count_if(role = 'written')",
             ),
-            F.col("created_date").cast("string").isin(*map(str, touched)).alias("is_touched"),
+            is_one_of("string(created_date)", [str(day) for day in touched]).alias("is_touched"),
             *named(newest_updated_at="max(if(role = 'after', updated_at, NULL))"),
         )
     )

@@ -71,7 +71,8 @@ def run_records(log: DataFrame) -> DataFrame:
     )
     # An empty poll reports no duration, so it is measured from the start event.
     measured = F.when(F.col("event_name") == "no_data", millis_between("polled_at", "event_at"))
-    duration, completed_at = F.coalesce(measured, reported("duration_ms")), floor_time("event_at", 1)
+    duration = F.coalesce(measured, reported("duration_ms"))
+    completed_at = floor_time("event_at", 1)
     return events.rows.where(_IS_ENDING).select(
         "line_id",
         "table_name",

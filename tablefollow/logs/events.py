@@ -33,7 +33,7 @@ _EXPORTED_FIELDS = """
     duration_ms int, error string, retry int"""
 
 # Line breaks that JSON allows unescaped, but at which some log collectors cut.
-_UNICODE_BREAKS = "\u0085  "
+_UNICODE_BREAKS = "\u0085\u2028\u2029"
 
 
 def parse_lines(log: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from tablefollow.config.stored import move_positions
 from tablefollow.logs import cycles, events, positions
 from tablefollow.session import run_together
 from tablefollow.sources.daily_table import DailyTable
+from tablefollow.sources.database import READ_TIMEOUT_SECONDS
 from tablefollow.sources.inputs import copy_of_input, read_for_parsing, read_input
 from tablefollow.sources.table import Table
 from tablefollow.workspace import job_folder, materialize
 
 LOG_END = datetime(2026, 8, 17)
-READ_TIMEOUT_SECONDS = 300
 
 
 def event_log_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ _IS_REPORT = "position_ts IS NOT NULL AND position_id IS NOT NULL"
 
 
 def current_positions(log: DataFrame, config: DataFrame) -> DataFrame:
-    """Each configured table's position: the last one logged, else the stored one, else the start."""
+    """Each configured table's position: the last logged, else the stored, else the default."""
     advances = (
         delivered_events(log, _PARTS, ["watermark"])
         .where(_IS_REPORT)

@@ -6,7 +6,8 @@ WITH records AS (
                WHEN event_name = 'sync_complete' AND duration_ms BETWEEN 0 AND 2147483647
                THEN duration_ms
                WHEN event_name = 'no_data' THEN date_sub(
-                   'millisecond', max(event_at) FILTER (event_name = 'sync_start') OVER past, event_at)
+                   'millisecond',
+                   max(event_at) FILTER (event_name = 'sync_start') OVER past, event_at)
            END, 0) AS duration_ms,
            if(event_name = 'sync_error', error_text, NULL) AS error_message,
            date_trunc('second', event_at) AS completed_at

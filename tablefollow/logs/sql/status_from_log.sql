@@ -13,7 +13,8 @@ marked AS (
     FROM started)
 SELECT table_name,
        CASE arg_max(event_name, event_no)
-           WHEN 'sync_start' THEN 'running' WHEN 'sync_error' THEN 'error' ELSE 'idle' END AS status,
+           WHEN 'sync_start' THEN 'running' WHEN 'sync_error' THEN 'error'
+           ELSE 'idle' END AS status,
        coalesce(max(event_at) FILTER (is_success), min(event_at)) AS last_sync_at,
        (arg_max(spent, event_no) FILTER (is_success))::BIGINT AS last_sync_duration_ms,
        (arg_max(copied, event_no) FILTER (is_success))::BIGINT AS last_sync_rows,

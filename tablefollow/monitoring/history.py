@@ -25,7 +25,8 @@ def latest_runs(runs: DataFrame, limit: int, per: Sequence[str] = ("table_name",
     Spark applies the limit in every task before the shuffle, so a busy table costs no more.
     """
     newest_first = Window.partitionBy(*per).orderBy(*map(F.desc, RUN_ORDER))
-    return runs.withColumn("recency", F.row_number().over(newest_first)).where(f"recency <= {limit}")
+    ranked = runs.withColumn("recency", F.row_number().over(newest_first))
+    return ranked.where(f"recency <= {limit}")
 
 
 def recent_history(

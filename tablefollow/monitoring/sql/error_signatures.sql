@@ -2,7 +2,7 @@ WITH errors AS (
     SELECT *, translate(split_part(coalesce(error_message, ''), chr(10), 1),
                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS first_line
     FROM sync_history WHERE status <> 'success')
-SELECT trim(regexp_replace(regexp_replace(first_line, '[0-9]+', '#', 'g'), '[ \t\r]+', ' ', 'g'), ' ')
+SELECT first_line.regexp_replace('[0-9]+', '#', 'g').regexp_replace('[ \t\r]+', ' ', 'g').trim(' ')
            AS signature,
        count(*) AS error_count, count(DISTINCT table_name) AS table_count,
        min(completed_at) AS first_seen_at, max(completed_at) AS last_seen_at,

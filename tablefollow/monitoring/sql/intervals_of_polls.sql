@@ -6,6 +6,7 @@ WITH usable AS (
            if(max_poll_interval >= 1, max_poll_interval, 600) AS maximum
     FROM polls LEFT JOIN sync_config USING (table_name))
 SELECT * EXCLUDE (base, threshold, factor, maximum),
-       if(empty_polls < threshold, base, least(maximum, base * pow(factor, empty_polls - threshold)))
+       if(empty_polls < threshold, base,
+          least(maximum, base * pow(factor, empty_polls - threshold)))
            ::INT AS interval_seconds
 FROM usable

@@ -3,7 +3,8 @@ SELECT table_name,
        CASE WHEN success IS NOT NULL THEN success.completed_at
             WHEN s.table_name IS NULL THEN first_started_at ELSE s.last_sync_at END AS last_sync_at,
        CASE WHEN success IS NULL THEN s.last_sync_duration_ms
-            WHEN success.rows_synced = 0 THEN 0 ELSE success.duration_ms END AS last_sync_duration_ms,
+            WHEN success.rows_synced = 0 THEN 0
+            ELSE success.duration_ms END AS last_sync_duration_ms,
        coalesce(success.rows_synced, s.last_sync_rows) AS last_sync_rows,
        CASE WHEN streak > 0 THEN failure.error_message
             WHEN streak IS NULL THEN s.last_error END AS last_error,

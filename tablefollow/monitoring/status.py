@@ -38,6 +38,20 @@ def run_summaries(runs: DataFrame) -> DataFrame:
     )
 
 
+def status_summaries(status: DataFrame) -> DataFrame:
+    """Status rows that were counted from nothing, as summaries for :func:`status_after`."""
+    success = "struct(last_sync_at AS at, last_sync_rows AS rows, last_sync_duration_ms AS ms)"
+    return status.selectExpr(
+        "table_name",
+        "struct(last_sync_at AS started_at) AS earliest",
+        "struct(status) AS newest",
+        f"if(last_sync_rows IS NULL, NULL, {success}) AS success",
+        "struct(last_error_at AS at, last_error AS message) AS failure",
+        "total_rows_synced AS added_rows",
+        "consecutive_errors AS open_errors",
+    )
+
+
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """One summary per table: its earliest and newest step, last success, last failure and rows.
 

@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefollow.functions.names import quote, quote_all, struct_of
+from tablefollow.functions.names import quote, quote_all
 from tablefollow.functions.times import time_column
 from tablefollow.operators.ordered import in_order, row_number
-from tablefollow.operators.ranges import fits_one_task, range_count, sample_cuts
+from tablefollow.operators.ranges import fits_one_task, sample_cuts
 
 
 @dataclass(frozen=True)
@@ -112,15 +112,14 @@ def _typed_parts(rows: DataFrame, order: Sequence[str], position: Position) -> l
 
 def _tail_of_large_page(pairs: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     """The page's last rows. Only the sampled range in which the page ends has to be sorted."""
-    spark, pair, row_count = pairs.sparkSession, F.expr(struct_of(order)), pairs.count()
-    if row_count <= size:
+    row_count = pairs.count()
+    cuts = sample_cuts(pairs, [], order, row_count) if row_count > size else None
+    if cuts is None:
         return pairs
-    cuts = sample_cuts(pairs, pair, range_count(spark, row_count), row_count)
-    sizes = pairs.groupBy(cuts.range_of(pair).alias("range_no")).count().collect() if cuts else []
-    for range_no, rows_in_range in sorted(sizes):
+    sizes = cuts.assign(pairs).groupBy("_range_no").count()
+    for range_no, rows_in_range in sorted(sizes.collect()):
         if size <= rows_in_range:
-            last_range = pairs.where(cuts.range_of(pair) == range_no)
-            numbered = in_order(last_range, [], order, rows_in_range, costly=True)
-            return numbered.running(_row_no=row_number()).rows.where(f"_row_no <= {size}")
+            last_range = in_order(cuts.rows_in(pairs, range_no), [], order, rows_in_range, True)
+            return last_range.running(_row_no=row_number()).rows.where(f"_row_no <= {size}")
         size -= rows_in_range
     return pairs

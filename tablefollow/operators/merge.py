@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tablefollow.functions.names import quote, quote_all, struct_of
 
-# Unicode collation at primary strength: case and accents are ignored, white space is not.
-LOOSE_COLLATION = "UNICODE_CI_AI"
-
 
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
@@ -43,7 +40,7 @@ def upsert(
 
     The target meets only the changed keys, in an anti and a semi join. Spark broadcasts them
     if they are few, which a full outer join never allows, and the target is then not shuffled.
-    ``changed_keys`` may give those keys, repeats allowed, if that is cheaper than ``changes``.
+    ``changed_keys`` may give those keys more cheaply; repeats and new keys do not matter.
     """
     key = list(key)
     keys = changes.selectExpr(*quote_all(key)) if changed_keys is None else changed_keys
@@ -62,27 +59,3 @@ def upsert(
         written = written.withColumns(typed).drop("_known")
     merged = target.join(keys, key, "left_anti").unionByName(written, allowMissingColumns=True)
     return merged.selectExpr(*quote_all(target.columns + added))
-
-
-def upsert_collated(
-    target: DataFrame,
-    changes: DataFrame,
-    key: str,
-    order: Sequence[str],
-    spelling: str,
-    collation: str = LOOSE_COLLATION,
-) -> DataFrame:
-    """Upsert by a text key that matches under a collation.
-
-    Of the changes that match each other, the greatest by ``order`` wins. It overwrites every
-    matching target row, which keeps its own spelling of the key, or is inserted under its own.
-    The column ``spelling`` receives the winner's key.
-    """
-    match = f"{quote(key)} COLLATE {collation} AS _match"
-    winners = latest_per_key(changes.selectExpr("*", match), ["_match"], order)
-    spelled = (
-        winners.withColumnRenamed(key, spelling)
-        .join(target.selectExpr(quote(key), match), "_match", "left")
-        .withColumn(key, F.coalesce(quote(key), quote(spelling)))
-    )
-    return upsert(target, spelled.drop("_match"), [key])

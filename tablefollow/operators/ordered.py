@@ -1,9 +1,9 @@
 """Running values over ordered groups, where one group may be too large for one task.
 
-A window sends each group to a single task. Here the rows are cut at sampled values of (group,
-order), so a large group falls into many pieces and most small ones stay whole. Windows run within
-pieces. What the earlier pieces of a group add up to is aggregated separately and joined back.
-There are at most two such pieces per cut, so that side is small enough to broadcast.
+A window sends each group to a single task. Here a sample shows which groups are large, and those
+are cut into ranges of their order. Windows run within ranges. What a group's earlier ranges add
+up to is aggregated separately and joined back; that side has one row per range, so it is bounded
+and is broadcast. Small groups stay whole and cost nothing more than a plain window.
 """
 
 from collections.abc import Sequence
@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefollow.functions.names import quote_all, struct_of
-from tablefollow.operators.ranges import fits_one_task, range_count, sample_cuts
+from tablefollow.operators.ranges import fits_one_task, sample_cuts
 from tablefollow.workspace import materialize
 
+_RANGE = ("_is_cut", "_range_no")
+
 
 @dataclass(frozen=True)
 class Running:
     """A running value. The SQL templates fold rows in order, fold them in any order, and
-    combine what was carried into a piece with the piece's own result."""
+    combine what was carried into a range with the range's own result."""
 
     value: str
     before: bool
@@ -60,7 +62,7 @@ def latest(value: str, before: bool = False) -> Running:
 class OrderedRows:
     """Rows with groups and an order, made by :func:`in_order`. Chained steps share one shuffle."""
 
-    pieces: DataFrame
+    ranged: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_split: bool
@@ -68,23 +70,23 @@ class OrderedRows:
     @property
     def rows(self) -> DataFrame:
         """The rows with all running values added so far."""
-        return self.pieces.drop("_piece")
+        return self.ranged.drop(*_RANGE) if self.is_split else self.ranged
 
     def running(self, **values: Running) -> "OrderedRows":
         """Add a column for each running value."""
-        partition = quote_all(self.keys) + (["_piece"] if self.is_split else [])
+        partition = quote_all(self.keys + _RANGE if self.is_split else self.keys)
         columns = []
         for name, running in values.items():
             frame = _frame(partition, quote_all(self.order), running.before)
             own = f"{running.in_order.format(value=running.value)} OVER {frame}"
             carried = f"_carried.{name}" if self.is_split else "NULL"
             columns.append(f"{running.combined.format(carried=carried, own=own)} AS {name}")
-        pieces = self.pieces
-        if self.is_split:
-            same_piece = F.expr(f"_piece = _carried_piece AND {_group(self.keys)} = _carried_group")
-            pieces = pieces.join(F.broadcast(self._carried(values)), same_piece, "left")
-        added = pieces.selectExpr("*", *columns)
-        return replace(self, pieces=added.drop("_carried", "_carried_piece", "_carried_group"))
+        if not self.is_split:
+            return replace(self, ranged=self.ranged.selectExpr("*", *columns))
+        same_range = F.expr(f"{struct_of(self.keys + _RANGE)} = _carried_into")
+        joined = self.ranged.join(F.broadcast(self._carried(values)), same_range, "left")
+        added = joined.selectExpr("* EXCEPT (_carried, _carried_into)", *columns)
+        return replace(self, ranged=added)
 
     def streak(
         self, name: str, counted: str, reset: str, before: bool = False, **others: Running
@@ -97,25 +99,28 @@ class OrderedRows:
         marks = counts.running(_mark=latest(f"if({reset}, _count, NULL)", before))
         own = f"if({counted}, 1, 0)" if before else "0"
         length = F.expr(f"_count - {own} - coalesce(_mark, 0)")
-        return replace(self, pieces=marks.pieces.withColumn(name, length).drop("_count", "_mark"))
+        return replace(self, ranged=marks.ranged.withColumn(name, length).drop("_count", "_mark"))
 
     def _carried(self, values: dict[str, Running]) -> DataFrame:
-        """For each piece of a split group, the fold of the group's earlier pieces."""
+        """For each range of a cut group, the fold of the group's earlier ranges."""
         order = struct_of(self.order)
         folds = [
             F.expr(f"{running.in_any_order.format(value=running.value, order=order)} AS {name}")
             for name, running in values.items()
         ]
-        frame = _frame(["_carried_group"], ["_piece"], before=True)
+        frame = _frame([*quote_all(self.keys), "_is_cut"], ["_range_no"], before=True)
         earlier = ", ".join(
             f"{running.in_order.format(value=name)} OVER {frame} AS {name}"
             for name, running in values.items()
         )
         return (
-            self.pieces.where("_piece IS NOT NULL")
-            .groupBy(F.expr(f"{_group(self.keys)} AS _carried_group"), "_piece")
+            self.ranged.where("_is_cut")
+            .groupBy(*quote_all(self.keys + _RANGE))
             .agg(*folds)
-            .selectExpr("_carried_group", "_piece AS _carried_piece", f"struct({earlier}) _carried")
+            .selectExpr(
+                f"{struct_of(self.keys + _RANGE)} AS _carried_into",
+                f"struct({earlier}) AS _carried",
+            )
         )
 
 
@@ -139,18 +144,8 @@ def in_order(
         return OrderedRows(rows, keys, order, is_split=False)
     if costly:
         return in_order(materialize(rows), keys, order)
-    place = F.expr(f"struct({_group(keys)} AS grouped_by, {struct_of(order)} AS ordered_by)")
-    cuts = sample_cuts(rows, place, range_count(rows.sparkSession, row_count), row_count)
-    if cuts is None:
-        return OrderedRows(rows, keys, order, is_split=False)
-    piece, group, cut_groups = F.col("_piece"), F.expr(_group(keys)), cuts.values["grouped_by"]
-    is_cut = (F.get(cut_groups, piece) == group) | (F.get(cut_groups, piece - 1) == group)
-    ranged = rows.withColumn("_piece", cuts.range_of(place))
-    return OrderedRows(ranged.withColumn("_piece", F.when(is_cut, piece)), keys, order, True)
-
-
-def _group(keys: Sequence[str]) -> str:
-    return struct_of(keys) if keys else "'all rows'"
+    cuts = sample_cuts(rows, keys, order, row_count)
+    return OrderedRows(cuts.assign(rows) if cuts else rows, keys, order, is_split=bool(cuts))
 
 
 def _frame(partition: list[str], order: list[str], before: bool) -> str:

@@ -1,23 +1,21 @@
 """Cutting sorted rows into ranges of about equal size, from a sample of bounded size."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+
+from tablefollow.functions.names import named, quote_all, struct_of
 
 # Up to this many rows are little work for one task, however they are spread over keys.
 UNSPLIT_ROWS_SETTING = "spark.tablefollow.unsplitRows"
 UNSPLIT_ROWS = 65_536
 
 ROWS_PER_RANGE = 2_000_000
+RANGES_PER_TASK = 16
 MAX_RANGES = 16_384
-SAMPLES_PER_RANGE = 32
-
-_MICROSECONDS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+SAMPLES_PER_RANGE = 20
 
 
 def fits_one_task(spark: SparkSession, row_count: int) -> bool:
@@ -28,56 +26,79 @@ def fits_one_task(spark: SparkSession, row_count: int) -> bool:
 def range_count(spark: SparkSession, row_count: int) -> int:
     """Into how many ranges that many rows are cut: several per task, so that tasks even out."""
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(MAX_RANGES, max(4 * tasks, row_count // ROWS_PER_RANGE))
+    return min(MAX_RANGES, max(RANGES_PER_TASK * tasks, row_count // ROWS_PER_RANGE))
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """Ascending values that end one range each; the last range has no end.
+    """For each group that is cut, the ascending values of ``order`` that end one range each.
 
-    ``values`` is an array constant. Every task, also one that is run again after an executor is
-    lost, therefore puts a row into the same range.
+    ``table`` is local data with at most about one value per range, so it can be broadcast, and a
+    task that is run again after an executor is lost puts each row into the same range as before.
     """
 
-    values: Column
-    count: int
-
-    def range_of(self, value: Column) -> Column:
-        """The number of cuts below the value, found by binary search."""
-        steps = [str(1 << bit) for bit in reversed(range(self.count.bit_length()))]
-
-        def advance(below: Column, step: Column) -> Column:
-            is_below = F.get(self.values, below + step - 1) < value
-            return F.when(is_below, below + step).otherwise(below)
-
-        return F.aggregate(F.expr(f"array({', '.join(steps)})"), F.lit(0), advance)
+    table: DataFrame
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    most_ranges: int
+
+    def values(self) -> Column:
+        """The array of cuts, where there are no keys and thus only one group."""
+        return self.table.select("_cuts").scalar()
+
+    def rows_in(self, rows: DataFrame, range_no: int) -> DataFrame:
+        """The rows of one range, where there are no keys."""
+        place, cuts = F.expr(struct_of(self.order)), self.values()
+        is_outside = (place <= F.get(cuts, range_no - 1)) | (place > F.get(cuts, range_no))
+        return rows.where(~is_outside.eqNullSafe(True))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``_range_no``, from 0 within the row's group, and whether that group ``_is_cut``."""
+        if self.keys:
+            same_group = F.expr(f"{struct_of(self.keys)} = _cut_group")
+            with_cuts = rows.join(F.broadcast(self.table), same_group, "left")
+        else:
+            with_cuts = rows.withColumn("_cuts", self.values())
+        # A binary search, written out step by step so that it is compiled with its stage.
+        bits = (self.most_ranges - 1).bit_length()
+        steps = [
+            f"_below{bit + 1} + if(get(_cuts, _below{bit + 1} + {2**bit - 1})"
+            f" < {struct_of(self.order)}, {2**bit}, 0) AS _below{bit}"
+            for bit in reversed(range(bits))
+        ]
+        return with_cuts.selectExpr("*", f"0 AS _below{bits}", *steps).selectExpr(
+            *quote_all(rows.columns), "_below0 AS _range_no", "_cuts IS NOT NULL AS _is_cut"
+        )
 
 
 def sample_cuts(
     rows: DataFrame,
-    value: Column,
-    ranges: int,
+    keys: Sequence[str],
+    order: Sequence[str],
     row_count: int,
+    ranges: int | None = None,
     samples_per_range: int = SAMPLES_PER_RANGE,
 ) -> Cuts | None:
-    """Values of a struct that cut the rows into ``ranges`` parts, or None if none was sampled.
+    """Cut the groups that are larger than one of ``ranges`` equal parts; None if there are none.
 
-    ``row_count`` is the number of rows or an estimate of it. The sample holds about
-    ``ranges * samples_per_range`` values, whatever that number is.
+    ``row_count`` is the number of rows or an upper bound. The sample holds about
+    ``ranges * samples_per_range`` values at most, however many rows there are.
     """
-    fraction = min(1.0, ranges * samples_per_range / max(row_count, 1))
-    sample = rows.select(value.alias("value")).sample(fraction=fraction, seed=0)
-    picked = F.expr(
-        f"transform(sequence(1L, {ranges - 1}L),"
-        f" cut -> sorted[CAST((cut * size(sorted) - 1) div {ranges} AS int)])"
-    )
-    found = (
-        sample.selectExpr("sort_array(collect_list(value)) AS sorted")
-        .where("size(sorted) > 0")
-        .select(F.to_json(picked, _MICROSECONDS))
-        .first()
+    spark = rows.sparkSession
+    ranges = ranges or range_count(spark, row_count)
+    sample_size = max(1, min(row_count, ranges * samples_per_range))
+    share = f"ceil(count(1) * {ranges} / {sample_size})" if keys else f"{ranges}L"
+    quantile = "sorted[int((cut * size(sorted) - 1) div ranges)]"
+    cuts = (
+        rows.select(*named(_cut_group=struct_of(keys) if keys else "true", place=struct_of(order)))
+        .sample(fraction=sample_size / max(1, row_count), seed=0)
+        .groupBy("_cut_group")
+        .agg(*named(sorted="sort_array(collect_list(place))", ranges=share))
+        .where("ranges > 1")
+        .selectExpr("_cut_group", f"transform(sequence(1, ranges - 1), cut -> {quantile}) AS _cuts")
     )
-    if found is None:
+    found = cuts.toArrow()
+    if not found.num_rows:
         return None
-    values = F.from_json(F.lit(found[0]), ArrayType(sample.schema[0].dataType), _MICROSECONDS)
-    return Cuts(F.sort_array(values), ranges - 1)
+    most_ranges = 1 + max(len(values) for values in found["_cuts"])
+    return Cuts(spark.createDataFrame(found, cuts.schema), tuple(keys), tuple(order), most_ranges)

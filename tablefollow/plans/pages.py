@@ -70,18 +70,18 @@ def split_points(backlog: DataFrame, watermark: str, key: str, ranges: int) -> D
     The cuts are quantiles of a sample of whole pairs, so they can fall inside a bulk update whose
     rows share one watermark. The backlog is scanned, but never sorted or shuffled.
     """
-    pair = F.expr(f"struct({quote(watermark)} AS split_ts, {quote(key)} AS split_id)")
-    row_count = backlog.count()
-    cuts = sample_cuts(backlog, pair, ranges, row_count, max(1, SPLIT_SAMPLE_ROWS // ranges))
+    pairs = backlog.selectExpr(f"{quote(watermark)} AS split_ts", f"{quote(key)} AS split_id")
+    row_count = pairs.count()
+    cuts = sample_cuts(pairs, [], pairs.columns, row_count, ranges, SPLIT_SAMPLE_ROWS // ranges + 1)
     if cuts is None:
-        splits = backlog.limit(0).select(pair.alias("cut"), *named(pos="0", rows_up_to="0L"))
+        splits = pairs.limit(0).selectExpr("struct(*) AS cut", "0 AS pos", "0L AS rows_up_to")
     else:
-        counts = ", ".join(f"count_if(range_no <= {number})" for number in range(cuts.count))
+        counts = ", ".join(f"count_if(_range_no <= {number})" for number in range(ranges - 1))
         splits = (
-            backlog.select(cuts.range_of(pair).alias("range_no"))
+            cuts.assign(pairs)
             .selectExpr(f"array({counts}) AS counts")
             .selectExpr("posexplode(counts) AS (pos, rows_up_to)")
-            .withColumn("cut", F.get(cuts.values, "pos"))
+            .withColumn("cut", F.get(cuts.values(), "pos"))
         )
     return splits.selectExpr(
         "pos + 1 AS split_no", "cut.*", "rows_up_to", f"{row_count}L AS backlog_rows"

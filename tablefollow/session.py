@@ -11,11 +11,14 @@ from pyspark.sql import SparkSession
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """A session suited to the jobs. Under ``spark-submit``, leave ``master`` to the command.
 
-    Fair scheduling keeps one table's long catch-up from holding up the others' polls.
+    Fair scheduling keeps one table's long catch-up from holding up the others' polls. Polls build
+    the same plans again and again, so generated code is cached and call sites are not traced.
     """
     builder = SparkSession.builder.appName("tablefollow").config(
         map={
             "spark.scheduler.mode": "FAIR",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -2,6 +2,7 @@
 
 import os
 import re
+import threading
 import tomllib
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
@@ -70,11 +71,12 @@ class ParquetSource:
 
 
 class Warehouse:
-    """A folder of destination tables."""
+    """A folder of destination tables. Threads that write the same table take turns."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
         self._tables: dict[str, Table] = {}
+        self._turns: dict[str, threading.Lock] = {}
 
     def table(self, name: str) -> Table:
         """The table of that name, whether it exists yet or not."""
@@ -82,7 +84,8 @@ class Warehouse:
 
     def prepare(self, settings: TableSettings, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
-        self.table(settings.dest_table).create(schema.toNullable())
+        with self._turn(settings):
+            self.table(settings.dest_table).create(schema.toNullable())
 
     def stored_position(self, settings: TableSettings) -> None:
         """Positions are left to the run records. Writing a page again after a crash is harmless."""
@@ -91,11 +94,15 @@ class Warehouse:
         self, settings: TableSettings, rows: DataFrame, advance: bool
     ) -> tuple[int, Position | None]:
         """Upsert rows. The position is measured on the rows as they are written."""
-        written = self.table(settings.dest_table).upsert(
-            rows, settings.key, measures=[last_position(settings.order)]
-        )
+        with self._turn(settings):
+            written = self.table(settings.dest_table).upsert(
+                rows, settings.key, measures=[last_position(settings.order)]
+            )
         return written.row_count, Position.from_text(written.measures["last_position"])
 
+    def _turn(self, settings: TableSettings) -> threading.Lock:
+        return self._turns.setdefault(settings.dest_table, threading.Lock())
+
 
 class Connections:
     """Connection settings with the sections ``sources`` and ``destinations``, each by name.

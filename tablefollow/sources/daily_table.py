@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tablefollow.functions.names import is_one_of, quote
 from tablefollow.operators.merge import upsert
 from tablefollow.sources.files import Folder
 from tablefollow.sources.journal import Journal
@@ -32,16 +33,14 @@ class DailyTable:
         """The current folder of each day, by the day's ISO date."""
         return self._journal.read(self._journal.last_number())["days"]
 
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
-        """The table as it is now, or only the given days of it."""
+    def read(self) -> DataFrame:
+        """The table as it is now. A filter on the day column skips the other days' folders."""
         version = self._journal.read(self._journal.last_number())
         schema = StructType.fromJson(version["schema"])
-        wanted = version["days"] if days is None else _labels(days)
-        paths = [path for day, path in version["days"].items() if day in wanted]
-        if not paths:
+        if not version["days"]:
             return empty_frame(self.folder.spark, schema)
         reader = self.folder.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*paths).drop("write_id")
+        return reader.parquet(*version["days"].values()).drop("write_id")
 
     def replace(self, rows: DataFrame, days: Collection[date | None] | None = None) -> None:
         """Make these rows the whole table, or the whole content of the given days."""
@@ -66,11 +65,13 @@ class DailyTable:
         ``changes`` holds each key once and carries the day column. It is read several times, so
         it should come from storage. Of the other days only the key columns are read.
         """
-        held = self.read().join(changes, list(key), "left_semi")
+        stored = self.read()
+        held = stored.join(changes, list(key), "left_semi")
         touched = held.select(self.day_column).union(changes.select(self.day_column)).distinct()
         days = [row[0] for row in touched.collect()]
         if days:
-            self.replace(upsert(self.read(days), changes, key), days)
+            label = f"coalesce(string({quote(self.day_column)}), '{NO_DAY}')"
+            self.replace(upsert(stored.where(is_one_of(label, _labels(days))), changes, key), days)
         return days
 
     @property

@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tablefollow.config.rules import SettingsError
 from tablefollow.config.settings import TableSettings
@@ -21,6 +21,8 @@ from tablefollow.operators.keyset import Position, last_position
 from tablefollow.sources.dialects import dialect_of
 from tablefollow.workspace import materialize
 
+READ_TIMEOUT_SECONDS = 300
+
 POSITIONS = "sync_position"
 _POSITION_COLUMNS = """
     table_name VARCHAR(255) NOT NULL, part_no INT NOT NULL, generation VARCHAR(255) NOT NULL,
@@ -69,7 +71,13 @@ class Database:
         self.dialect = dialect_of(url)
         self.connections = connections
         self.rows_per_connection = rows_per_connection
-        self._options = {"url": url, "preferTimestampNTZ": "true", "queryTimeout": "300", **options}
+        self._options = {
+            "url": url,
+            "preferTimestampNTZ": "true",
+            "pushDownLimit": str(self.dialect.takes_limits).lower(),
+            "queryTimeout": str(READ_TIMEOUT_SECONDS),
+            **options,
+        }
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -156,15 +164,14 @@ class Database:
         run again after committing would stage its rows twice; that fails the attempt, and the
         next one starts with a new staging table.
         """
-        staging, target = f"staged_{uuid4().hex}", settings.dest_table
-        key = {name: isinstance(rows.schema[name].dataType, StringType) for name in settings.key}
+        staging, target, key = f"staged_{uuid4().hex}", settings.dest_table, settings.key
         if not self._has_positions():
             self._execute(f"CREATE TABLE {self.dialect.quote(POSITIONS)} ({_POSITION_COLUMNS})")
-        self._execute(self.dialect.create_staging(staging, target, rows.columns))
+        self._execute(self.dialect.create_staging(staging, target, rows.schema, key))
         try:
             row_count, position = self._stage(staging, rows, settings.order)
             with self.transaction() as database:
-                database.execute(self.dialect.merge(staging, target, rows.columns, key))
+                database.execute(self.dialect.merge(staging, target, rows.schema, key))
                 if advance and position:
                     self._store_position(database, settings, position)
         finally:

@@ -2,49 +2,65 @@
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 
 class Dialect:
-    """Standard SQL, as PostgreSQL 15 and later understand it."""
+    """Standard SQL, which PostgreSQL follows from version 15 on."""
 
     quote_mark = '"'
+    without_rows = "WITH NO DATA"
+    takes_limits = True
 
     def quote(self, name: str) -> str:
         """Quote a table or column name."""
         mark = self.quote_mark
         return mark + name.replace(mark, mark * 2) + mark
 
-    def names(self, names: Iterable[str], prefix: str = "") -> str:
-        """A list of quoted column names."""
-        return ", ".join(prefix + self.quote(name) for name in names)
-
-    def create_staging(self, staging: str, target: str, columns: Sequence[str]) -> str:
-        """Create an empty table with some of the target's columns, in the target's own types."""
-        source = f"SELECT {self.names(columns)} FROM {self.quote(target)}"
-        return f"CREATE TABLE {self.quote(staging)} AS {source} WITH NO DATA"
-
-    def same_value(self, column: str, is_text: bool) -> str:
-        """Whether the target row ``t`` and the staged row ``s`` agree in a key column."""
-        return f"t.{self.quote(column)} = s.{self.quote(column)}"
-
-    def merge(self, staging: str, target: str, columns: Sequence[str], key: dict[str, bool]) -> str:
-        """Upsert the staged rows. ``key`` tells for each key column whether it is text."""
-        matches = " AND ".join(self.same_value(name, is_text) for name, is_text in key.items())
-        values = [self.quote(name) for name in columns if name not in key]
+    def create_staging(
+        self, staging: str, target: str, rows: StructType, key: Sequence[str]
+    ) -> str:
+        """Create an empty table with the rows' columns, in the target's own types."""
+        columns = ", ".join(self._staged(column, column.name in key) for column in rows)
+        source = f"SELECT {columns} FROM {self.quote(target)}"
+        return f"CREATE TABLE {self.quote(staging)} AS {source} {self.without_rows}"
+
+    def merge(self, staging: str, target: str, rows: StructType, key: Sequence[str]) -> str:
+        """Upsert the staged rows ``s`` into the target ``t``."""
+        matches = " AND ".join(self._same_value(rows[name]) for name in key)
+        values = [self.quote(name) for name in rows.names if name not in key]
         assignments = ", ".join(f"{name} = s.{name}" for name in values)
         return (
             f"MERGE INTO {self.quote(target)} t USING {self.quote(staging)} s ON {matches}"
             + (f" WHEN MATCHED THEN UPDATE SET {assignments}" if values else "")
-            + f" WHEN NOT MATCHED THEN INSERT ({self.names(columns)})"
-            + f" VALUES ({self.names(columns, 's.')})"
+            + f" WHEN NOT MATCHED THEN INSERT ({self._names(rows.names)})"
+            + f" VALUES ({self._names(rows.names, 's.')})"
         )
 
+    def _names(self, names: Iterable[str], prefix: str = "") -> str:
+        return ", ".join(prefix + self.quote(name) for name in names)
+
+    def _staged(self, column: StructField, is_key: bool) -> str:
+        return self.quote(column.name)
+
+    def _same_value(self, column: StructField) -> str:
+        return f"t.{self.quote(column.name)} = s.{self.quote(column.name)}"
+
 
 class Derby(Dialect):
-    """Apache Derby, which ignores trailing spaces when it compares text."""
+    """Apache Derby. Spark would leave a limit to it, but then omit the limit from the query."""
 
-    def same_value(self, column: str, is_text: bool) -> str:
-        """Text must also have the same length."""
-        name, equal = self.quote(column), super().same_value(column, is_text)
+    takes_limits = False
+
+    def _staged(self, column: StructField, is_key: bool) -> str:
+        """Spark sends null text as a CLOB, which Derby refuses for a VARCHAR column."""
+        name, is_text = self.quote(column.name), isinstance(column.dataType, StringType)
+        return f"CAST({name} AS CLOB) AS {name}" if is_text and not is_key else name
+
+    def _same_value(self, column: StructField) -> str:
+        """Derby ignores trailing spaces when it compares text."""
+        name, equal = self.quote(column.name), super()._same_value(column)
+        is_text = isinstance(column.dataType, StringType)
         return f"{equal} AND LENGTH(t.{name}) = LENGTH(s.{name})" if is_text else equal
 
 
@@ -52,22 +68,18 @@ class MySql(Dialect):
     """MySQL and MariaDB, which have no ``MERGE`` and match rows by the target's own keys."""
 
     quote_mark = "`"
+    without_rows = "LIMIT 0"
 
-    def create_staging(self, staging: str, target: str, columns: Sequence[str]) -> str:
-        """There is no ``WITH NO DATA``."""
-        standard = super().create_staging(staging, target, columns)
-        return standard.removesuffix("WITH NO DATA") + "LIMIT 0"
-
-    def merge(self, staging: str, target: str, columns: Sequence[str], key: dict[str, bool]) -> str:
+    def merge(self, staging: str, target: str, rows: StructType, key: Sequence[str]) -> str:
         """A matched row keeps its own spelling of the key."""
         table = self.quote(target)
         assignments = ", ".join(
             f"{table}.{self.quote(name)} = {table if name in key else 's'}.{self.quote(name)}"
-            for name in columns
+            for name in rows.names
         )
         return (
-            f"INSERT INTO {table} ({self.names(columns)})"
-            f" SELECT {self.names(columns, 's.')} FROM {self.quote(staging)} s"
+            f"INSERT INTO {table} ({self._names(rows.names)})"
+            f" SELECT {self._names(rows.names, 's.')} FROM {self.quote(staging)} s"
             f" ON DUPLICATE KEY UPDATE {assignments}"
         )
 

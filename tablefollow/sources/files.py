@@ -1,16 +1,14 @@
 """Small file operations on any file system that Spark can read."""
 
 import hashlib
+import os
 import re
-import threading
 from functools import cached_property
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# A local rename replaces its target, so threads must check and rename one at a time.
-_publishing = threading.Lock()
-
 
 def folder_name(name: str) -> str:
     """A folder name for a table name, which may hold slashes, dots, spaces or any Unicode.
@@ -67,17 +65,11 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a small file whole or not at all. Raise ``FileExistsError`` if the name is taken."""
-        draft, target = self._locate(f"_draft-{uuid4().hex}"), self._locate(name)
-        stream = self._file_system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        with _publishing:
-            if not self._file_system.exists(target) and self._file_system.rename(draft, target):
-                return
-        self._file_system.delete(draft, False)
-        raise FileExistsError(f"{self.path}/{name}")
+        draft = f"_draft-{uuid4().hex}"
+        if self._local_path:
+            self._link_new_file(draft, name, text.encode())
+        else:
+            self._rename_new_file(draft, name, text.encode())
 
     def create(self) -> None:
         """Create the folder if it is absent."""
@@ -92,12 +84,40 @@ class Folder:
         """Remove the folder. Only for folders that this process named and made itself."""
         self._file_system.delete(self._locate(), True)
 
+    def _link_new_file(self, draft: str, name: str, content: bytes) -> None:
+        """On a mounted disk a rename would replace its target, but a hard link refuses to."""
+        self._local_path.mkdir(parents=True, exist_ok=True)
+        with open(self._local_path / draft, "xb") as file:
+            file.write(content)
+            file.flush()
+            os.fsync(file.fileno())
+        try:
+            os.link(file.name, self._local_path / name)
+        finally:
+            os.unlink(file.name)
+
+    def _rename_new_file(self, draft: str, name: str, content: bytes) -> None:
+        written = self._locate(draft)
+        stream = self._file_system.create(written, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if self.exists(name) or not self._file_system.rename(written, self._locate(name)):
+            self._file_system.delete(written, False)
+            raise FileExistsError(f"{self.path}/{name}")
+
     def _matches(self, pattern: str):
         return self._file_system.globStatus(self._locate(pattern)) or []
 
     def _locate(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
+    @cached_property
+    def _local_path(self) -> Path | None:
+        address = self._file_system.makeQualified(self._locate()).toUri()
+        return Path(address.getPath()) if address.getScheme() == "file" else None
+
     @cached_property
     def _path_class(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")

@@ -4,14 +4,14 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+    nulls = f"SELECT CAST(NULL AS struct<{schema.toDDL()}>) AS nulls"
+    return spark.sql(f"SELECT nulls.* FROM ({nulls}) LIMIT 0")
 
 
 def frame_of(

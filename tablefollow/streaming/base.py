@@ -1,23 +1,18 @@
-"""What all stream jobs share: a folder, a checkpoint, and batches that count exactly once."""
+"""What all stream jobs share: a folder, a checkpoint, and batches that count exactly once.
+
+No row is ever too late for these jobs, so Spark's state store could never evict anything. Their
+state is kept in Parquet tables instead, which need no executor memory and can be queried.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablefollow.sources.files import Folder
 from tablefollow.sources.table import Table
 
-# State without a time limit outgrows the executors' memory, so it is kept in RocksDB.
-STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
     """A stream with a sink of stored tables. Tables and checkpoint lie together in ``folder``.
@@ -26,9 +21,6 @@ class StreamJob(ABC):
     notes the id with the rows, and :func:`has_batch` tells which steps are still to be done.
     """
 
-    output_mode = "append"
-    keeps_state = False
-
     def __init__(self, folder: Folder):
         self.folder = folder
 
@@ -43,23 +35,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress: at an interval such as ``"30 seconds"``, or until idle."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._write_stateful_batch if self.keeps_state else self.write_batch)
+            .writeStream.foreachBatch(self.write_batch)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
+            .start()
         )
-        with _defaults(stream.sparkSession, STATE_STORE_DEFAULTS if self.keeps_state else {}):
-            return writer.start()
-
-    def _write_stateful_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Spark saves a batch's state as the batch is read, so even a known one is read in full."""
-        try:
-            batch.persist().count()
-            self.write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
 
 
 def has_batch(table: Table, batch_id: int) -> bool:
@@ -86,14 +68,11 @@ def with_stored(table: Table, rows: DataFrame) -> DataFrame:
     return rows.unionByName(table.read().select(rows.columns)) if table.exists() else rows
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def stored_near(table: Table, batch: DataFrame, column: str) -> DataFrame:
+    """The table's rows within the batch's range of a column.
+
+    Where the column rises over time, Parquet's statistics then skip the rows of old batches.
+    """
+    least, greatest = batch.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+    bounds = [F.lit(text).cast(batch.schema[column].dataType) for text in (least, greatest)]
+    return table.read().where(F.col(column).between(*bounds))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablefollow.config.settings import VERIFIED_VOTERS
 from tablefollow.config.stored import enabled_tables
-from tablefollow.fleet.jobs import open_fleet_syncer
+from tablefollow.fleet.syncer import open_fleet_syncer
 from tablefollow.sources.inputs import read_input
 from tablefollow.streaming.fleet import FleetFollower
 from tablefollow.streaming.log_lines import HourlyThroughput

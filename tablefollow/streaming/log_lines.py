@@ -7,41 +7,45 @@ from tablefollow.functions.times import floor_time
 from tablefollow.logs.events import delivered_events
 from tablefollow.sources.files import Folder
 from tablefollow.sources.table import Table
-from tablefollow.streaming.base import StreamJob, has_batch
+from tablefollow.streaming.base import StreamJob, append_once, has_batch, stored_near
+
+_HOUR = ["table_name", "hour_start"]
+_COUNTS = {
+    "cycles_started": "bigint(event_name = 'sync_start')",
+    "data_cycles": "bigint(event_name = 'sync_complete')",
+    "empty_cycles": "bigint(event_name = 'no_data')",
+    "failed_cycles": "bigint(event_name = 'sync_error')",
+    "rows_synced": "coalesce(if(event_name = 'sync_complete', try_cast(row_count AS int), 0), 0L)",
+}
 
 
 class HourlyThroughput(StreamJob):
-    """Keeps counts of cycles, rows and errors per table and hour.
+    """Keeps counts of cycles, rows and errors per table and hour. Other lines are skipped.
 
     There is no event-time watermark, so no line is too late to count or to be known as a repeat.
     """
 
-    output_mode = "update"
-    keeps_state = True
-
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.hours = Table(folder / "hours")
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Count the distinct events; other lines are skipped."""
-        rows = "if(event_name = 'sync_complete', try_cast(row_count AS int), 0)"
-        return (
-            delivered_events(stream, ["row_count"])
-            .dropDuplicates(["line_id"])
-            .groupBy("table_name", floor_time("event_at", 3600).alias("hour_start"))
-            .agg(
-                *named(
-                    cycles_started="count_if(event_name = 'sync_start')",
-                    data_cycles="count_if(event_name = 'sync_complete')",
-                    empty_cycles="count_if(event_name = 'no_data')",
-                    failed_cycles="count_if(event_name = 'sync_error')",
-                    rows_synced=f"sum(coalesce({rows}, 0))",
-                )
-            )
-        )
+        self._events = Table(folder / "events")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert the hours whose counts have changed."""
-        if not has_batch(self.hours, batch_id):
-            self.hours.upsert(batch, ["table_name", "hour_start"], notes={"batch_id": batch_id})
+        """Store the events not seen before, and add them to the hours they fall into."""
+        if has_batch(self.hours, batch_id):
+            return
+        events = delivered_events(batch, ["row_count"]).select(
+            "line_id",
+            "table_name",
+            floor_time("event_at", 3600).alias("hour_start"),
+            *named(**_COUNTS),
+        )
+        if self._events.exists():
+            known = stored_near(self._events, batch, "line_id")
+            events = events.join(known, "line_id", "left_anti")
+        counts = append_once(self._events, batch_id, events.distinct()).drop("line_id")
+        if self.hours.exists():
+            earlier = stored_near(self.hours, counts, "hour_start")
+            counts = counts.unionByName(earlier.join(counts, _HOUR, "left_semi"))
+        hours = counts.groupBy(_HOUR).agg(*named(**{name: f"sum({name})" for name in _COUNTS}))
+        self.hours.upsert(hours, _HOUR, notes={"batch_id": batch_id})

@@ -9,9 +9,21 @@ from tablefollow.operators.keyset import is_after, position_struct
 from tablefollow.operators.merge import latest_per_key
 from tablefollow.sources.files import Folder
 from tablefollow.sources.table import Table
-from tablefollow.streaming.base import StreamJob, append_once, replace_once, with_stored
+from tablefollow.streaming.base import (
+    StreamJob,
+    append_once,
+    replace_once,
+    stored_near,
+    with_stored,
+)
 from tablefollow.sync.state import TableJournal
 
+_TOTALS = {
+    "rows_synced": "sum(rows_synced)",
+    "rows_skipped": "sum(rows_skipped)",
+    "reached": "max(reached)",
+}
+
 
 class TableFollower(StreamJob):
     """Keeps each key of a destination at its newest wanted version after the start position.
@@ -47,28 +59,33 @@ class TableFollower(StreamJob):
 class VersionLanding(StreamJob):
     """Stores every wanted version exactly once, and keeps totals and a position per source."""
 
-    keeps_state = True
-
     def __init__(self, folder: Folder, settings: TableSettings, journal: TableJournal):
         super().__init__(folder)
         self.settings = settings
         self.journal = journal
         self.landed = Table(folder / "landed")
+        self._seen = Table(folder / "seen")
         self._totals = Table(folder / "totals")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Drop versions seen before, however long ago, and mark the wanted ones."""
+        """Mark the wanted versions."""
         is_wanted = F.coalesce(_is_wanted(stream, self.settings), F.lit(False))
-        return stream.dropDuplicates(["change_id"]).withColumn("is_wanted", is_wanted)
+        return stream.withColumn("is_wanted", is_wanted)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Land the batch and add it to the totals."""
+        """Land the versions not seen before, however long ago, and add them to the totals."""
         if _is_recorded(self.journal, batch_id):
             return
         with self.journal.recording(batch_id=batch_id) as run:
-            wanted = batch.where("is_wanted").drop("is_wanted")
-            run.rows_synced = append_once(self.landed, batch_id, wanted).count()
-            replace_once(self._totals, batch_id, self._totals_after(batch))
+            marks = self._marks(batch)
+            if self._seen.exists():
+                known = stored_near(self._seen, batch, "change_id")
+                marks = marks.join(known, "change_id", "left_anti")
+            new = append_once(self._seen, batch_id, marks.distinct())
+            wanted = batch.where("is_wanted").drop("is_wanted").join(new, "change_id", "left_semi")
+            run.rows_synced = append_once(self.landed, batch_id, wanted.distinct()).count()
+            totals = with_stored(self._totals, new.drop("change_id")).groupBy("source_name")
+            replace_once(self._totals, batch_id, totals.agg(*named(**_TOTALS)))
 
     def totals(self) -> DataFrame:
         """Per source, the versions landed and skipped, and the greatest position landed."""
@@ -81,16 +98,12 @@ class VersionLanding(StreamJob):
             f"concat_ws(',', {', '.join(key)}) AS last_id",
         )
 
-    def _totals_after(self, batch: DataFrame) -> DataFrame:
+    def _marks(self, batch: DataFrame) -> DataFrame:
         order = self.settings.order
         start = position_struct(batch, order, self.settings.start)
         reached = F.when(F.col("is_wanted"), F.expr(struct_of(order))).otherwise(start)
         counts = named(rows_synced="bigint(is_wanted)", rows_skipped="bigint(NOT is_wanted)")
-        sums = named(
-            rows_synced="sum(rows_synced)", rows_skipped="sum(rows_skipped)", reached="max(reached)"
-        )
-        added = batch.select("source_name", *counts, reached.alias("reached"))
-        return with_stored(self._totals, added).groupBy("source_name").agg(*sums)
+        return batch.select("change_id", "source_name", *counts, reached.alias("reached"))
 
 
 def _is_wanted(versions: DataFrame, settings: TableSettings) -> Column:

@@ -1,7 +1,7 @@
 """The control tables of a deployment: configuration, live status and run history."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -12,8 +12,9 @@ from tablefollow.config.rules import DEFAULTS, check_values
 from tablefollow.config.settings import LOCAL_SOURCE, PRODUCTION_SOURCES, VERIFIED_VOTERS
 from tablefollow.config.stored import move_positions
 from tablefollow.functions.times import utc_now
-from tablefollow.monitoring.status import STATUS_SCHEMA, apply_runs
-from tablefollow.operators.merge import latest_per_key, upsert
+from tablefollow.monitoring.history import retained_runs
+from tablefollow.monitoring.status import STATUS_SCHEMA, apply_runs, status_after, status_summaries
+from tablefollow.operators.merge import latest_per_key
 from tablefollow.session import run_together
 from tablefollow.sources.files import Folder
 from tablefollow.sources.journal import ENTRY_PATTERN
@@ -102,7 +103,7 @@ class ControlStore:
         together = enabled.repartition("dest_table")
         return together.sortWithinPartitions("dest_table", "table_name").toLocalIterator()
 
-    def create_settings(self, table_name: str, **values: object) -> None:
+    def create_settings(self, table_name: str, /, **values: object) -> None:
         """Configure a new table. It starts from the default position."""
         check_values(values, creating=True)
         if self._find_settings(table_name):
@@ -110,7 +111,7 @@ class ControlStore:
         created = {"table_name": table_name, "inserted_at": utc_now()}
         self._store_settings(table_name, created | _as_stored(DEFAULTS | values))
 
-    def update_settings(self, table_name: str, **values: object) -> None:
+    def update_settings(self, table_name: str, /, **values: object) -> None:
         """Overwrite the given settings, ignoring those that are None. The position stays."""
         given = {name: value for name, value in values.items() if value is not None}
         check_values(given, creating=False)
@@ -143,24 +144,27 @@ class ControlStore:
             ],
         )
 
+    def prune_history(self) -> None:
+        """Reduce the history table to each table's latest runs. Positions and totals stay."""
+        self.catch_up()
+        self.history_table.replace(retained_runs(self.history_table.read()))
+
     def config(self) -> DataFrame:
         """The configuration, with every table's current position."""
-        config, states = self.config_table.read(), self._latest_states()
+        config, states = self.config_table.read(), self._entries(latest_only=True)
         if states is None:
             return config
         generations = config.selectExpr("table_name", _GENERATION)
         return move_positions(config, states.join(generations, generations.columns, "left_semi"))
 
     def status(self) -> DataFrame:
-        """The live status of every table that has one."""
-        status, states = self.status_table.read(), self._latest_states()
-        if states is None:
-            return status
-        return upsert(status, states.select(status.columns), ["table_name"])
+        """The live status of every table that has one. A journal continues the saved status."""
+        saved, states = self.status_table.read(), self._entries(latest_only=True)
+        return saved if states is None else status_after(status_summaries(states), saved)
 
     def history(self) -> DataFrame:
         """All recorded runs."""
-        history, entries = self.history_table.read(), self._entries()
+        history, entries = self.history_table.read(), self._entries(latest_only=False)
         if entries is None:
             return history
         runs = entries.where("run IS NOT NULL").select("table_name", "run.*", "last_ts", "last_id")
@@ -180,30 +184,32 @@ class ControlStore:
         own = frame_of(self.spark, [row] if row else [], CONFIG_SCHEMA)
         self.config_table.replace(others.unionByName(own))
 
-    def _apply_new_runs(self, history: Version, table: Table, apply) -> None:
+    def _apply_new_runs(
+        self, history: Version, table: Table, apply: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
         # The history's first version is its creation, which holds no new runs.
         seen = table.version().notes.get("history_version", 1)
         if seen < history.number:
             runs = self.history_table.appended_since(seen, history)
             table.replace(apply(table.read(), runs), notes={"history_version": history.number})
 
-    def _entries(self) -> DataFrame | None:
-        journals = self.folder / "journals"
-        if not journals.exists():
+    def _entries(self, latest_only: bool) -> DataFrame | None:
+        root = self.folder / "journals"
+        last_names = {name: (root / name).last_name(ENTRY_PATTERN) for name in root.names()}
+        paths = [
+            (root / name / last if latest_only else root / name).path
+            for name, last in last_names.items()
+            if last
+        ]
+        if not paths:
             return None
-        entries = self.spark.read.json(
-            journals.path, STATE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=ENTRY_PATTERN
-        )
+        entries = self.spark.read.json(paths, STATE_SCHEMA, mode="FAILFAST")
         return entries.selectExpr(
             "*",
             "CAST(position[0] AS timestamp_ntz) AS last_ts",
             "array_join(slice(position, 2, size(position)), ',') AS last_id",
         )
 
-    def _latest_states(self) -> DataFrame | None:
-        entries = self._entries()
-        return None if entries is None else latest_per_key(entries, ["table_name"], ["entry_no"])
-
 
 def _moved_by(config: DataFrame, runs: DataFrame) -> DataFrame:
     moves = runs.where("last_ts IS NOT NULL")

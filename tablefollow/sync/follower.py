@@ -12,41 +12,49 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Row
 
 from tablefollow.config.settings import stored_backoff
-from tablefollow.sync.control import UnknownTable
+from tablefollow.sync.control import ControlStore, UnknownTable
 from tablefollow.sync.syncer import Syncer
 
 logger = logging.getLogger(__name__)
 
 
-class Follower:
-    """Follows the tables that are enabled and not cancelled.
+class Roster:
+    """Which tables are followed: those that are enabled and not cancelled.
 
-    Settings and cancellations live in the control store, so another process can change them, and
-    they take effect at the table's next poll. A poll copies one page, or the ``whole_backlog``.
-    Every table costs Spark jobs of its own; for thousands of tables use the fleet jobs instead.
+    Settings and cancellations live in the control store, so any process can change them.
     """
 
-    def __init__(self, syncer: Syncer, whole_backlog: bool = False, workers: int = 8):
-        self.syncer = syncer
-        self.control = syncer.control
-        self.whole_backlog = whole_backlog
-        self.workers = workers
-        self._stopping = threading.Event()
+    def __init__(self, control: ControlStore):
+        self.control = control
         self._refreshing = threading.Lock()
         self._config_version = 0
         self._rows: dict[str, Row] = {}
 
+    def enabled(self) -> dict[str, Row]:
+        """The enabled tables' rows, read again whenever the configuration has a new version."""
+        with self._refreshing:
+            version = self.control.config_table.version().number
+            if version != self._config_version:
+                self._rows = {row["table_name"]: row for row in self.control.enabled_settings()}
+                self._config_version = version
+            return self._rows
+
+    def followed_settings(self, table_name: str) -> Row | None:
+        """A table's current configuration row, or None if it is not followed."""
+        row = self.enabled().get(table_name)
+        return None if row is None or self._is_cancelled(table_name) else row
+
     def followed(self) -> list[str]:
-        """The tables that are being polled."""
-        return sorted(name for name in self._enabled() if not self._is_cancelled(name))
+        """The tables that are to be polled."""
+        return sorted(name for name in self.enabled() if not self._is_cancelled(name))
 
     def cancelled(self) -> list[str]:
         """The enabled tables that wait to be resumed."""
-        return sorted(filter(self._is_cancelled, self._enabled()))
+        return sorted(filter(self._is_cancelled, self.enabled()))
 
     def cancel(self, table_name: str) -> None:
         """Stop polling a followed table and mark it idle. A poll under way may finish."""
-        if table_name not in self._enabled() or self._is_cancelled(table_name):
+        if self.followed_settings(table_name) is None:
             raise UnknownTable(f"{table_name} is not being followed")
         self.control.journal(table_name).set_cancelled(True)
 
@@ -56,13 +64,32 @@ class Follower:
             raise UnknownTable(f"{table_name} is not cancelled")
         self.control.journal(table_name).set_cancelled(False)
 
+    def _is_cancelled(self, table_name: str) -> bool:
+        return self.control.journal(table_name).state().is_cancelled
+
+
+class Follower:
+    """Polls the followed tables. A change of settings takes effect at the table's next poll.
+
+    A poll copies one page, or the ``whole_backlog``. Every table costs Spark jobs of its own, so
+    thousands of tables are better served by the fleet jobs.
+    """
+
+    def __init__(self, syncer: Syncer, whole_backlog: bool = False, workers: int = 8):
+        self.syncer = syncer
+        self.control = syncer.control
+        self.roster = Roster(syncer.control)
+        self.whole_backlog = whole_backlog
+        self.workers = workers
+        self._stopping = threading.Event()
+
     def poll(self, table_name: str) -> int | None:
         """Poll a table under its current settings, and give the seconds until its next poll.
 
         A table that is not followed copies and records nothing, and gives None.
         """
-        row = self._enabled().get(table_name)
-        if row is None or self._is_cancelled(table_name):
+        row = self.roster.followed_settings(table_name)
+        if row is None:
             return None
         self.syncer.run_stored(row, self.whole_backlog)
         empty_polls = self.control.journal(table_name).state().empty_polls
@@ -90,7 +117,7 @@ class Follower:
 
     def _due(self, polls: dict[str, Future]) -> list[str]:
         try:
-            names, now = self._enabled(), time.monotonic()
+            names, now = self.roster.enabled(), time.monotonic()
         except Exception:
             logger.exception("the configuration cannot be read")
             return []
@@ -107,18 +134,6 @@ class Follower:
             logger.exception("the state of %s cannot be read", table_name)
         return time.monotonic() + (interval or 0)
 
-    def _enabled(self) -> dict[str, Row]:
-        """The enabled tables' rows, read again whenever the configuration has a new version."""
-        with self._refreshing:
-            version = self.control.config_table.version().number
-            if version != self._config_version:
-                self._rows = {row["table_name"]: row for row in self.control.enabled_settings()}
-                self._config_version = version
-            return self._rows
-
-    def _is_cancelled(self, table_name: str) -> bool:
-        return self.control.journal(table_name).state().is_cancelled
-
     @contextmanager
     def _stopped_by_signals(self) -> Iterator[None]:
         is_main = threading.current_thread() is threading.main_thread()

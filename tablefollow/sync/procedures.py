@@ -73,9 +73,9 @@ def sync_cancel_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     poll_once(Follower(deployment.syncer))
     catching_up = Follower(deployment.syncer, whole_backlog=True)
-    catching_up.cancel(_VOTERS)
+    catching_up.roster.cancel(_VOTERS)
     poll_once(catching_up)
-    catching_up.resume(_VOTERS)
+    catching_up.roster.resume(_VOTERS)
     poll_once(catching_up)
     return report.rows().selectExpr(
         f"int((step_no - 1) div {len(tables)} + 1) AS stage",

@@ -23,8 +23,7 @@ event_logger = logging.getLogger("tablefollow.events")
 STATE_SCHEMA = """
     table_name string, status string, last_sync_at timestamp_ntz, last_sync_duration_ms bigint,
     last_sync_rows bigint, last_error string, last_error_at timestamp_ntz,
-    consecutive_errors bigint, total_rows_synced bigint, updated_at timestamp_ntz,
-    position array<string>, generation string, entry_no bigint,
+    consecutive_errors bigint, total_rows_synced bigint, position array<string>, generation string,
     run struct<status: string, rows_synced: bigint, duration_ms: bigint, error_message: string,
                started_at: timestamp_ntz, completed_at: timestamp_ntz, attempts: int,
                details: map<string, bigint>>"""

@@ -22,6 +22,7 @@ from tablefollow.session import run_together
 from tablefollow.sources.connections import Destination, Source
 from tablefollow.sync.control import ControlStore
 from tablefollow.sync.state import OpenRun, describe
+from tablefollow.workspace import removing_intermediates
 
 logger = logging.getLogger(__name__)
 
@@ -143,7 +144,7 @@ class Syncer:
     ) -> int:
         position = self.position(settings)
         journal = self.control.journal(settings.table_name)
-        with journal.recording(position, settings.generation) as run:
+        with removing_intermediates(), journal.recording(position, settings.generation) as run:
             while True:
                 try:
                     run.log("fetch_start", query_preview=_preview(settings, position))

@@ -3,13 +3,16 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablefollow.sources.files import Folder
 
-_intermediates: list[Folder] = []
+_intermediates: ContextVar[list[Folder]] = ContextVar("intermediates")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -38,7 +41,7 @@ def job_folder(spark: SparkSession, path: str | None = None) -> Folder:
 def intermediate_folder(spark: SparkSession) -> Folder:
     """A new folder in the shared one, for rows that only the current job needs."""
     folder = shared_folder(spark) / f"intermediate-{uuid4().hex}"
-    _intermediates.append(folder)
+    _intermediates.get([]).append(folder)
     return folder
 
 
@@ -52,7 +55,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def remove_intermediates() -> None:
-    """Remove the intermediate folders that this process made, once results are consumed."""
-    while _intermediates:
-        _intermediates.pop().remove()
+@contextmanager
+def removing_intermediates() -> Iterator[None]:
+    """Remove the intermediate folders that this thread makes in the block, when the block ends.
+
+    DataFrames built in the block must also be consumed in it.
+    """
+    made: list[Folder] = []
+    outer = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for folder in made:
+            folder.remove()

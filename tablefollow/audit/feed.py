@@ -3,6 +3,8 @@
 Rows that agree in ``change_id`` are copies of one version.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +68,29 @@ def missed_versions(feed: DataFrame, settings: TableSettings, poll_seconds: int)
     )
 
 
+def recovery_by_overlap(missed: DataFrame, overlaps: Sequence[int]) -> DataFrame:
+    """Per source, how many missed versions each poll would fetch by re-reading so many seconds.
+
+    A version without a watermark counts as missed, but no overlap recovers it.
+    """
+    counts = ", ".join(
+        f"struct({seconds}L AS overlap_seconds, count_if(behind_seconds < {seconds}) AS recovered)"
+        for seconds in overlaps
+    )
+    return (
+        missed.groupBy("source_name")
+        .agg(*named(missed="count(1)", counts=f"array({counts})"))
+        .selectExpr("source_name", "inline(counts)", "missed")
+        .selectExpr(
+            "source_name",
+            "overlap_seconds",
+            "missed AS missed_versions",
+            "recovered AS recovered_versions",
+            "recovered / missed AS recovered_share",
+        )
+    )
+
+
 def conflicts(feed: DataFrame, settings: TableSettings) -> DataFrame:
     """The keys whose current rows differ between sources in more than the watermark.
 

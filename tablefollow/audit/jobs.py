@@ -8,6 +8,8 @@ from tablefollow.config.settings import VERIFIED_VOTERS
 from tablefollow.fleet.routing import read_fleet
 from tablefollow.sources.inputs import read_input
 
+CANDIDATE_OVERLAP_SECONDS = (60, 600, 3600, 6 * 3600, 24 * 3600, 7 * 24 * 3600)
+
 
 def replica_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row on which source and destination disagree, and whether a drain would fix it."""
@@ -42,6 +44,14 @@ def late_rows_missed(
     return feed.missed_versions(_feed(spark, data_dir), VERIFIED_VOTERS, poll_seconds)
 
 
+def overlap_recovery(
+    spark: SparkSession, data_dir: str, poll_seconds: int = DEFAULTS["poll_interval"]
+) -> DataFrame:
+    """What share of the missed versions an overlap of a minute up to a week would recover."""
+    missed = late_rows_missed(spark, data_dir, poll_seconds)
+    return feed.recovery_by_overlap(missed, CANDIDATE_OVERLAP_SECONDS)
+
+
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids on which several sources disagree, before they overwrite each other."""
     return feed.conflicts(_feed(spark, data_dir), VERIFIED_VOTERS)

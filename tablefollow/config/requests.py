@@ -1,7 +1,6 @@
 """Validating raw control requests, each on its own."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablefollow.config.rules import DEFAULTS, SETTINGS
 from tablefollow.functions import json_values
@@ -25,7 +24,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     update. Whether the table exists plays no part. Repeated rows stay repeated.
     """
     body = "if(request_kind IN ('create', 'update'), body_json, NULL)"
-    columns = {name: F.col(name) for name in (*REQUEST_COLUMNS, "body_json")}
+    columns = {"is_object": json_values.is_object("body")}
     checks = {
         "table_name": "request_kind = 'create' AND table_name IS NULL",
         "body": "request_kind IN ('create', 'update') AND NOT is_object",
@@ -34,12 +33,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         columns[name] = _READERS[setting.kind](field("body", name))
         columns[f"{name}_type"] = json_type(field("body", name))
         checks[name] = f"is_object AND ({_is_wrong(name)})"
-    typed = select_once(
-        with_json(requests, body, "body"), is_object=json_values.is_object("body"), **columns
-    )
-    return typed.select(
-        *REQUEST_COLUMNS, "body_json", *SETTINGS, names_where(checks).alias("reasons")
-    )
+    kept = (*REQUEST_COLUMNS, "body_json")
+    typed = select_once(with_json(requests, body, "body"), *kept, **columns)
+    return typed.withColumn("reasons", names_where(checks)).selectExpr(*kept, *SETTINGS, "reasons")
 
 
 def _is_wrong(name: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablefollow.functions.backoff import Backoff
+from tablefollow.functions.names import as_literal
 
 
 class SettingsError(ValueError):
@@ -21,6 +22,13 @@ class Setting:
     default: object = None
     minimum: int | None = None
 
+    @property
+    def default_sql(self) -> str:
+        """The default as a SQL constant."""
+        if self.kind is list:
+            return f"array({', '.join(map(as_literal, self.default))})"
+        return as_literal(self.default) if self.kind is str else str(self.default)
+
     def accepts(self, value: object) -> bool:
         """Whether the value has exactly the setting's type and lies within its limits."""
         if type(value) is not self.kind:

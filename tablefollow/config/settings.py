@@ -126,10 +126,10 @@ def all_filters(rows: DataFrame, filters: Iterable[str]) -> Column:
     condition = F.lit(True)
     for text in filter(str.strip, filters):
         try:
-            rows.where(text)
+            condition &= F.expr(text)
+            rows.where(condition)
         except AnalysisException as error:
             raise SettingsError(f"unusable filter {text!r}: {error.getCondition()}") from error
-        condition &= F.expr(text)
     return condition
 
 

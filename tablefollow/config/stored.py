@@ -6,18 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefollow.config.rules import DEFAULTS, SETTINGS, usable_column
-from tablefollow.functions.json_values import as_text_list, once, with_json
+from tablefollow.functions.json_values import as_text_list, with_column_once, with_json
 from tablefollow.functions.names import names_where
 from tablefollow.functions.times import time_column
 from tablefollow.operators.keyset import DEFAULT_START, Position
 from tablefollow.operators.ordered import count_if, in_order, row_number
 
+_UNLISTED = "size(column_list) > 0 AND array_contains(column_list, {}) IS NOT TRUE"
+
+# What can be wrong with the lists that with_lists decodes, as SQL conditions by name.
+LIST_PROBLEMS = {
+    "unreadable_columns": "column_list IS NULL",
+    "unreadable_filters": "filter_list IS NULL",
+    "no_columns": "size(column_list) = 0",
+    "key_not_listed": _UNLISTED.format("primary_key"),
+    "watermark_not_listed": _UNLISTED.format("watermark_column"),
+    "repeated_column": "size(array_distinct(column_list)) < size(column_list)",
+}
+
 
 def with_lists(config: DataFrame) -> DataFrame:
     """Add ``column_list`` and ``filter_list``: empty for no text, null for unreadable text."""
     for stored, name in (("columns_json", "column_list"), ("filters_json", "filter_list")):
         parsed = with_json(config, f"coalesce(nullif({stored}, ''), '[]')", name)
-        config = parsed.withColumn(name, once(as_text_list(name)))
+        config = with_column_once(parsed, name, as_text_list(name))
     return config
 
 
@@ -99,20 +111,12 @@ def listings(config: DataFrame) -> DataFrame:
 def problems(config: DataFrame, known_sources: Collection[str]) -> DataFrame:
     """One row per table and reason why it would fail, or repeat the same page for ever."""
 
-    def unlisted(setting: str) -> str:
-        return f"size(column_list) > 0 AND array_contains(column_list, {setting}) IS NOT TRUE"
-
     def too_low(*settings: str) -> str:
         return " OR ".join(f"{name} < {SETTINGS[name].minimum}" for name in settings)
 
     checks = {
         "unknown_source": "NOT is_known_source",
-        "unreadable_columns": "column_list IS NULL",
-        "unreadable_filters": "filter_list IS NULL",
-        "no_columns": "size(column_list) = 0",
-        "key_not_listed": unlisted("primary_key"),
-        "watermark_not_listed": unlisted("watermark_column"),
-        "repeated_column": "size(array_distinct(column_list)) < size(column_list)",
+        **LIST_PROBLEMS,
         "bad_poll_interval": f"poll_interval IS NULL OR {too_low('poll_interval')}",
         "bad_batch_size": f"batch_size IS NULL OR {too_low('batch_size')}",
         "bad_backoff": too_low("no_data_threshold", "backoff_multiplier", "max_poll_interval"),

@@ -37,17 +37,15 @@ _IS_EFFECTIVE = """(is_valid AND CASE
 
 def request_steps(requests: DataFrame, settings: Sequence[str] = tuple(SETTINGS)) -> DataFrame:
     """Requests with ``is_valid`` and the chosen settings; creates get their defaults."""
-    parsed = parse_requests(requests)
-    is_create = F.col("request_kind") == "create"
 
-    def with_default(name: str):
+    def with_default(name: str) -> str:
         if name not in DEFAULTS:
             return name
-        default = F.lit(DEFAULTS[name]).cast(parsed.schema[name].dataType)
-        return F.coalesce(name, F.when(is_create, default)).alias(name)
+        default = f"if(request_kind = 'create', {SETTINGS[name].default_sql}, NULL)"
+        return f"coalesce({name}, {default}) AS {name}"
 
-    is_valid = F.expr("size(reasons) = 0 AS is_valid")
-    return parsed.select(*REQUEST_COLUMNS, is_valid, *map(with_default, settings))
+    columns = [*REQUEST_COLUMNS, "size(reasons) = 0 AS is_valid", *map(with_default, settings)]
+    return parse_requests(requests).selectExpr(*columns)
 
 
 def changes_of(requests: DataFrame, *other_kinds: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Strict reading of JSON text: nothing is coerced, so ``"60"`` and ``2.5`` are no integers.
 
 ``from_json`` and ``get_json_object`` turn any value into text on request and accept single
-quotes. Variants keep each value's JSON type. The accessors take the SQL of a variant, usually
-from :func:`field`, and give null when it is absent or of another type.
+quotes. Variants keep each value's JSON type. The accessors take and give SQL expressions; their
+result is null when the value is absent or of another type.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablefollow.functions.names import quote
+
 
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant column ``name``: the SQL expression ``text`` parsed, null if unreadable.
@@ -17,81 +19,79 @@ def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     names a field twice is ambiguous and counts as unreadable.
     """
     wrapped = f"""try_parse_json(concat('[', {text}, ',{{"end_of_text":null}}]'))"""
-    whole = f"is_variant_null(try_variant_get({name}, '$[1].end_of_text'))"
-    value = F.expr(f"if({whole}, try_variant_get({name}, '$[0]'), NULL)")
-    return rows.withColumn(name, F.expr(wrapped)).withColumn(name, once(value))
+    is_whole = f"is_variant_null(try_variant_get({name}, '$[1].end_of_text'))"
+    value = f"if({is_whole}, try_variant_get({name}, '$[0]'), NULL)"
+    return with_column_once(rows.withColumn(name, F.expr(wrapped)), name, value)
+
+
+def with_column_once(rows: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add or replace a costly column so that it is computed only once per row.
+
+    Spark pushes a later filter below a plain projection by copying the expressions into it,
+    which would parse the same text once per condition. It does not push one below a generator.
+    """
+    return rows.withColumn(name, F.expr(f"explode(array({sql}))"))
+
+
+def select_once(rows: DataFrame, *kept: str, **computed: str) -> DataFrame:
+    """Select columns by name, and SQL expressions in the manner of :func:`with_column_once`."""
+    members = ", ".join(f"{sql} AS {quote(name)}" for name, sql in computed.items())
+    return rows.selectExpr(*kept, f"inline(array(struct({members})))")
 
 
 def field(document: str, path: str) -> str:
-    """SQL for the variant at a dotted path of a parsed document."""
+    """The variant at a dotted path of a parsed document."""
     return f"try_variant_get({document}, '$.{path}')"
 
 
-def json_type(value: str) -> Column:
+def json_type(value: str) -> str:
     """The value's type as Spark names it: ``VOID`` for a JSON null, null if it is absent."""
-    return F.expr(f"schema_of_variant({value})")
+    return f"schema_of_variant({value})"
 
 
-def is_object(value: str) -> Column:
+def is_object(value: str) -> str:
     """Whether the value is a JSON object; never null."""
-    return F.expr(f"startswith(schema_of_variant({value}), 'OBJECT') IS TRUE")
+    return f"(startswith({json_type(value)}, 'OBJECT') IS TRUE)"
 
 
-def as_text(value: str) -> Column:
+def as_text(value: str) -> str:
     """A JSON string."""
     return _typed(value, "STRING", "string")
 
 
-def as_boolean(value: str) -> Column:
+def as_boolean(value: str) -> str:
     """A JSON ``true`` or ``false``."""
     return _typed(value, "BOOLEAN", "boolean")
 
 
-def as_int(value: str) -> Column:
+def as_int(value: str) -> str:
     """A JSON integer that fits into 32 bits."""
     return _typed(value, "BIGINT", "int")
 
 
-def as_long(value: str) -> Column:
+def as_long(value: str) -> str:
     """A JSON integer that fits into 64 bits."""
     return _typed(value, "BIGINT", "bigint")
 
 
-def as_text_list(value: str) -> Column:
+def as_text_list(value: str) -> str:
     """A JSON array that holds nothing but strings."""
     items = f"try_cast({value} AS array<string>)"
-    return F.expr(
-        f"if(schema_of_variant({value}) IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
-        f" AND NOT exists({items}, item -> item IS NULL), {items}, NULL)"
-    )
+    # A null among the strings leaves the array's type as it is, but sorts first.
+    return f"""CASE {json_type(value)} WHEN 'ARRAY<VOID>' THEN if(size({items}) = 0, {items}, NULL)
+        WHEN 'ARRAY<STRING>' THEN if(sort_array({items})[0] IS NULL, NULL, {items}) END"""
 
 
-def as_fields(value: str) -> Column:
+def as_fields(value: str) -> str:
     """A JSON object, as a map from field name to variant."""
-    return F.expr(f"try_cast({value} AS map<string, variant>)")
+    return f"try_cast({value} AS map<string, variant>)"
 
 
-def as_time(value: str, separators: str = "T") -> Column:
+def as_time(value: str, separators: str = "T") -> str:
     """A JSON string that holds a real ISO time, with up to six fraction digits and no zone."""
     pattern = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[{separators}]\d\d:\d\d:\d\d(\.\d{{1,6}})?\z"
-    return F.regexp_extract(as_text(value), pattern, 0).try_cast("timestamp_ntz")
-
-
-def once(column: Column) -> Column:
-    """The same column, for ``withColumn``, but computed only once per row.
-
-    Spark pushes a later filter below a plain projection by copying the expressions into it,
-    which would parse the same text once per condition. It does not push one below a generator.
-    """
-    return F.explode(F.array(column))
-
-
-def select_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Select several columns in the manner of :func:`once`."""
-    packed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(F.inline(F.array(packed)))
+    return f"try_cast(regexp_extract(string({value}), r'{pattern}', 0) AS timestamp_ntz)"
 
 
-def _typed(value: str, variant_type: str, sql_type: str) -> Column:
-    is_wanted = f"schema_of_variant({value}) = '{variant_type}'"
-    return F.expr(f"if({is_wanted}, try_cast({value} AS {sql_type}), NULL)")
+def _typed(value: str, variant_type: str, sql_type: str) -> str:
+    return f"if({json_type(value)} = '{variant_type}', try_cast({value} AS {sql_type}), NULL)"

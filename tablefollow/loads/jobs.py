@@ -109,8 +109,9 @@ def partitioned_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Merge one page into a destination laid out by day of creation, and report on each day."""
     settings, created_date = VERIFIED_VOTERS, "CAST(created_at AS date) AS created_date"
     table = DailyTable(job_folder(spark, work_dir) / "booth_voter", "created_date")
-    dest = _dest(spark, data_dir).selectExpr("*", created_date)
-    table.replace(dest)
+    if not table.exists():
+        table.replace(_dest(spark, data_dir).selectExpr("*", created_date))
+    before = table.read()
     backlog = settings.backlog(_source(spark, data_dir)).selectExpr("*", created_date)
     page = materialize(first_page(backlog, settings.order, settings.batch_size))
     touched = table.upsert(page, settings.key)
@@ -119,7 +120,7 @@ def partitioned_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
         return rows.selectExpr("created_date", "updated_at", f"'{role}' AS role")
 
     return (
-        tagged(dest, "before")
+        tagged(before, "before")
         .union(tagged(table.read(), "after"))
         .union(tagged(page, "written"))
         .groupBy("created_date")

@@ -43,7 +43,7 @@ def parse_lines(log: DataFrame) -> DataFrame:
     """
     is_event = " AND ".join(f"{name} IS NOT NULL" for name in _IDENTITY)
     kind = f"if({is_event}, 'event', if(startswith(log_line, '{{'), 'broken', 'text'))"
-    typed = _typed(log, DETAILS, log_line=F.col("log_line")).selectExpr(
+    typed = _typed(log, DETAILS, "log_line").selectExpr(
         "line_id",
         f"{kind} AS line_kind",
         *(f"if({is_event}, {name}, NULL) AS {name}" for name in _IDENTITY + DETAILS),
@@ -111,7 +111,7 @@ def _line(event: str, time: str, *fields: str) -> Column:
     return F.expr(f"to_json(struct({members}), map('ignoreNullFields', 'false'))")
 
 
-def _typed(log: DataFrame, details: Sequence[str], **kept: Column) -> DataFrame:
+def _typed(log: DataFrame, details: Sequence[str], *kept: str) -> DataFrame:
     def either(event: str, its_path: str, usual_path: str) -> str:
         return f"if(event_name = '{event}', {field('line', its_path)}, {field('line', usual_path)})"
 
@@ -124,11 +124,11 @@ def _typed(log: DataFrame, details: Sequence[str], **kept: Column) -> DataFrame:
     }
     parsed = with_json(log, "log_line", "line")
     return select_once(
-        parsed.withColumn("event_name", as_text(field("line", "event"))),
-        line_id=F.col("line_id"),
-        event_name=F.col("event_name"),
+        parsed.selectExpr("*", f"{as_text(field('line', 'event'))} AS event_name"),
+        "line_id",
+        "event_name",
+        *kept,
         table_name=as_text(field("line", "table")),
         event_at=as_time(field("line", "timestamp")),
         **{name: readers[name] for name in details},
-        **kept,
     )

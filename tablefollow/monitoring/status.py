@@ -1,5 +1,7 @@
 """Live status and health of the tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +21,8 @@ STATUS_SCHEMA = """
 # This many errors in a row make a table unhealthy, even while it is trying again.
 LONG_STREAK = 3
 
+SUMMARY_COLUMNS = ("earliest", "newest", "success", "failure", "added_rows")
+
 IS_UNHEALTHY = f"(status = 'error' OR consecutive_errors >= {LONG_STREAK}) IS TRUE"
 _OVERALL = "if(unhealthy = 0, 'ok', 'degraded') AS overall"
 
@@ -68,10 +72,13 @@ def merge_summaries(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy("table_name").agg(*merged)
 
 
-def status_after(summaries: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def status_after(
+    summaries: DataFrame, stored: DataFrame | None = None, kept: Sequence[str] = ()
+) -> DataFrame:
     """The status of each table after what its summary tells, starting from ``stored``.
 
-    The summaries carry ``open_errors``, the number of errors that no success follows.
+    The summaries carry ``open_errors``, the number of errors that no success follows. Their
+    columns named in ``kept`` are passed on.
     """
     if stored is None:
         stored = empty_frame(summaries.sparkSession, StructType.fromDDL(STATUS_SCHEMA))
@@ -87,6 +94,7 @@ def status_after(summaries: DataFrame, stored: DataFrame | None = None) -> DataF
         "coalesce(failure.at, last_error_at) AS last_error_at",
         f"{errors_before} + coalesce(open_errors, 0) AS consecutive_errors",
         "coalesce(total_rows_synced, 0) + coalesce(added_rows, 0) AS total_rows_synced",
+        *kept,
     )
 
 
@@ -101,6 +109,12 @@ def apply_runs(stored: DataFrame, runs: DataFrame) -> DataFrame:
     return status_after(with_open_errors(merge_summaries(run_summaries(runs)), streaks), stored)
 
 
+def apply_single_runs(stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """:func:`apply_runs` for at most one run per table, which needs no aggregation."""
+    summaries = run_summaries(runs).selectExpr("*", "bigint(failure IS NOT NULL) AS open_errors")
+    return status_after(summaries, stored)
+
+
 def health(status: DataFrame) -> DataFrame:
     """Every table's health, numbered by latest sync, with the overall totals on each row."""
     tables = status.selectExpr(

@@ -64,5 +64,5 @@ def upsert_collated(
         .join(held, "_match", "left")
         .withColumn(key, F.coalesce(quote(key), quote(spelling)))
     )
-    overwritten = held.join(offered, "_match", "left_semi").drop("_match")
+    overwritten = held.join(offered.select("_match").distinct(), "_match").drop("_match")
     return upsert(target, written.drop("_match"), [key], changed_keys=overwritten)

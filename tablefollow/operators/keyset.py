@@ -16,6 +16,9 @@ from tablefollow.functions.times import time_column
 from tablefollow.operators.ordered import in_order, row_number
 from tablefollow.operators.ranges import fits_one_task, sample_cuts
 
+# Sorting with a limit sends that many rows of every file to one task, which this bounds.
+MAX_GATHERED_ROWS = 5_000_000
+
 
 @dataclass(frozen=True)
 class Position:
@@ -90,10 +93,11 @@ def page_end(backlog: DataFrame, order: Sequence[str], size: int) -> Position |
     tasks can copy, and rows that repeat its last pair are never cut off.
     """
     pairs = backlog.selectExpr(*quote_all(order))
-    if fits_one_task(backlog.sparkSession, size):
+    is_small = fits_one_task(backlog.sparkSession, size)
+    if is_small and size * len(pairs.inputFiles()) <= MAX_GATHERED_ROWS:
         page = pairs.orderBy(*quote_all(order)).limit(size)
     else:
-        page = _tail_of_large_page(pairs, order, size)
+        page = _tail_of_page(pairs, order, size)
     return Position.from_text(page.agg(last_position(order)).first()[0])
 
 
@@ -110,7 +114,7 @@ def _typed_parts(rows: DataFrame, order: Sequence[str], position: Position) -> l
     ]
 
 
-def _tail_of_large_page(pairs: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+def _tail_of_page(pairs: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     """The page's last rows. Only the sampled range in which the page ends has to be sorted."""
     row_count = pairs.count()
     cuts = sample_cuts(pairs, [], order, row_count) if row_count > size else None
@@ -119,7 +123,13 @@ def _tail_of_large_page(pairs: DataFrame, order: Sequence[str], size: int) -> Da
     sizes = cuts.assign(pairs).groupBy("_range_no").count()
     for range_no, rows_in_range in sorted(sizes.collect()):
         if size <= rows_in_range:
-            last_range = in_order(cuts.rows_in(pairs, range_no), [], order, rows_in_range, True)
-            return last_range.running(_row_no=row_number()).rows.where(f"_row_no <= {size}")
+            return _first_rows(cuts.rows_in(pairs, range_no), order, size, rows_in_range)
         size -= rows_in_range
     return pairs
+
+
+def _first_rows(pairs: DataFrame, order: Sequence[str], size: int, row_count: int) -> DataFrame:
+    if fits_one_task(pairs.sparkSession, row_count):
+        return pairs.orderBy(*quote_all(order)).limit(size)
+    numbered = in_order(pairs, [], order, row_count, costly=True).running(_row_no=row_number())
+    return numbered.rows.where(f"_row_no <= {size}")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tablefollow.config.rules import SettingsError
 from tablefollow.config.settings import TableSettings
+from tablefollow.functions.names import quote
 from tablefollow.operators.keyset import Position, last_position
 from tablefollow.sources.database import Database
 from tablefollow.sources.files import Folder, folder_name
@@ -25,8 +26,11 @@ _VARIABLE = re.compile(r"\$\{(?P<name>\w+)(?::(?P<default>[^}]*))?\}")
 class Source(Protocol):
     """Something that tables are copied from."""
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Raise ``SettingsError`` if there is no such table."""
+    def read(self, table: str, since: datetime | None = None) -> DataFrame:
+        """The table as it is now, perhaps without rows that last changed before ``since``.
+
+        Raise ``SettingsError`` if there is no such table.
+        """
 
     def in_parallel(
         self, rows: DataFrame, table: str, order: Sequence[str], since: datetime
@@ -50,18 +54,30 @@ class Destination(Protocol):
 
 
 class ParquetSource:
-    """A folder that offers the listed tables, each stored as ``<name>.parquet``."""
+    """A folder that offers the listed tables, each stored as ``<name>.parquet``.
+
+    ``day_partitions`` names, for each table that is partitioned by the day of its watermark, the
+    partition column. A poll then opens only the folders from its position's day on.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, tables: Collection[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        tables: Collection[str],
+        day_partitions: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.tables = tables
+        self.day_partitions = day_partitions or {}
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, since: datetime | None = None) -> DataFrame:
         """The files that the table has now."""
         if table not in self.tables:
             raise SettingsError(f"unknown source table {table!r}")
-        return read_input(self.spark, self.path, table)
+        rows, day = read_input(self.spark, self.path, table), self.day_partitions.get(table)
+        return rows.where(f"{quote(day)} >= DATE '{since.date()}'") if day and since else rows
 
     def in_parallel(
         self, rows: DataFrame, table: str, order: Sequence[str], since: datetime

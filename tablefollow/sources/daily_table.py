@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -28,6 +27,11 @@ class DailyTable:
         self.folder = folder
         self.day_column = day_column
         self._journal = Journal(folder / "versions")
+        self._listed: tuple[int, DataFrame] | None = None
+
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return self._journal.last_number() > 0
 
     def day_folders(self) -> dict[str, str]:
         """The current folder of each day, by the day's ISO date."""
@@ -35,12 +39,10 @@ class DailyTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. A filter on the day column skips the other days' folders."""
-        version = self._journal.read(self._journal.last_number())
-        schema = StructType.fromJson(version["schema"])
-        if not version["days"]:
-            return empty_frame(self.folder.spark, schema)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*version["days"].values()).drop("write_id")
+        number = self._journal.last_number()
+        if self._listed is None or self._listed[0] != number:
+            self._listed = (number, self._scan(self._journal.read(number)))
+        return self._listed[1]
 
     def replace(self, rows: DataFrame, days: Collection[date | None] | None = None) -> None:
         """Make these rows the whole table, or the whole content of the given days."""
@@ -49,7 +51,7 @@ class DailyTable:
         if number and days is not None:
             replaced, stored = _labels(days), self._journal.read(number)["days"]
             folders = {day: path for day, path in stored.items() if day not in replaced}
-        target = self._data / f"write_id=w{uuid4().hex}"
+        target = self._data.new_folder("write_id=w")
         # Rebalancing gathers a small day into one file and splits a large one over many tasks.
         rows.hint("rebalance", self.day_column).write.parquet(
             target.path, partitionBy=self.day_column
@@ -74,6 +76,13 @@ class DailyTable:
             self.replace(upsert(stored.where(is_one_of(label, _labels(days))), changes, key), days)
         return days
 
+    def _scan(self, version: dict) -> DataFrame:
+        schema = StructType.fromJson(version["schema"])
+        if not version["days"]:
+            return empty_frame(self.folder.spark, schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self._data.path)
+        return reader.parquet(*version["days"].values()).drop("write_id")
+
     @property
     def _data(self) -> Folder:
         return self.folder / "data"

@@ -97,7 +97,7 @@ class Database:
         finally:
             connection.close()
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, since: datetime | None = None) -> DataFrame:
         """Read through a JDBC catalog, which hands columns, filters and top-n to the database."""
         try:
             return self.spark.table(f"{self._catalog()}.{quote(table)}")

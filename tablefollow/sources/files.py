@@ -34,6 +34,10 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    def new_folder(self, prefix: str = "") -> "OwnFolder":
+        """A folder below this one, under a name that nothing else can have."""
+        return OwnFolder(self.spark, f"{self.path}/{prefix}{uuid4().hex}")
+
     def in_session(self, spark: SparkSession) -> "Folder":
         """The same folder, for reading and writing under another session's settings."""
         return Folder(spark, self.path)
@@ -80,10 +84,6 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._locate(), target._locate()):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def remove(self) -> None:
-        """Remove the folder. Only for folders that this process named and made itself."""
-        self._file_system.delete(self._locate(), True)
-
     def _link_new_file(self, draft: str, name: str, content: bytes) -> None:
         """On a mounted disk a rename would replace its target, but a hard link refuses to."""
         self._local_path.mkdir(parents=True, exist_ok=True)
@@ -125,3 +125,11 @@ class Folder:
     @cached_property
     def _file_system(self):
         return self._locate().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Folder):
+    """A folder from :meth:`Folder.new_folder`, the only kind that is ever removed."""
+
+    def remove(self) -> None:
+        """Remove the folder with all that this process wrote into it."""
+        self._file_system.delete(self._locate(), True)

@@ -4,13 +4,12 @@ Spark writes each change to a new folder. A journal entry, added afterwards, nam
 that make up the table, so a failed write is never seen and readers keep the version they opened.
 
 An upsert stores only the changed rows, and reading lays them over the base. A small page thus
-costs the same whatever the table's size. Once the changes have grown to half of the base they
-are merged into it, which keeps the total of bytes rewritten in proportion to the bytes synced.
+costs the same whatever the table's size. Once the changes outgrow the base they are merged into
+it, which keeps the total of bytes rewritten in proportion to the bytes synced.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +17,13 @@ from pyspark.sql.types import StructType
 
 from tablefollow.functions.names import quote_all
 from tablefollow.operators.merge import latest_per_key, upsert
-from tablefollow.sources.files import Folder
+from tablefollow.sources.files import Folder, OwnFolder
 from tablefollow.sources.journal import Journal
 from tablefollow.sources.records import empty_frame
 
 # The column that tells which upsert stored a changed row; later upserts have greater numbers.
 WRITE_NO = "_write_no"
 
-MAX_CHANGES_SHARE = 0.5
 MAX_FOLDERS = 32
 
 
@@ -46,7 +44,7 @@ class Version:
 class Written:
     """What one write stored, with the aggregates that were taken while writing."""
 
-    folder: Folder
+    folder: OwnFolder
     schema: StructType
     row_count: int
     measures: dict
@@ -95,16 +93,14 @@ class Table:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         return self._read(version)
 
-    def appended_since(self, number: int, until: Version) -> DataFrame:
-        """The rows that :meth:`append` added after the version of that number."""
-        entries = (self._journal.read(later) for later in range(number + 1, until.number + 1))
-        folders = [entry["appended"] for entry in entries if entry["appended"]]
-        return _scan(self.spark, until.schema, folders)
+    def appended_by(self, number: int) -> DataFrame:
+        """The rows that the version of that number appended, if any."""
+        version = Version(**self._journal.read(number))
+        return _scan(self.spark, version.schema, [version.appended] if version.appended else [])
 
     def last_appended(self) -> DataFrame:
         """The rows that the current version appended."""
-        version = self.version()
-        return self.appended_since(version.number - 1, version)
+        return self.appended_by(self._journal.last_number())
 
     def replace(
         self,
@@ -119,6 +115,13 @@ class Table:
         self._commit(version, notes, **_as_whole_table(written))
         return written
 
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], notes: Mapping[str, int] | None = None
+    ) -> None:
+        """Replace the table by a function of itself, unless someone else changes it meanwhile."""
+        version = self.version()
+        self._commit(version, notes, **_as_whole_table(self._write(change(self._read(version)))))
+
     def append(
         self,
         rows: DataFrame,
@@ -204,7 +207,7 @@ class Table:
         if not version.base and _holds_each_key_once(version):
             schema = self._read(version).schema.jsonValue()
             return replace(version, schema=schema, base=changes, changes={}, merge_rule=None)
-        if sum(changes.values()) > MAX_CHANGES_SHARE * sum(version.base.values()):
+        if sum(changes.values()) > sum(version.base.values()):
             return self._merged(version)
         return version
 
@@ -224,7 +227,7 @@ class Table:
     def _write(
         self, rows: DataFrame, measures: Sequence[Column] = (), rows_per_file: int | None = None
     ) -> Written:
-        folder = self.folder / "data" / uuid4().hex
+        folder = (self.folder / "data").new_folder()
         observation = Observation()
         writer = rows.observe(observation, F.expr("count(1) AS row_count"), *measures).write
         if rows_per_file:
@@ -256,5 +259,5 @@ def _holds_each_key_once(version: Version) -> bool:
 def _with_types_of(rows: DataFrame, stored: StructType) -> DataFrame:
     """Cast to the stored types now, so that a value that does not fit fails the write."""
     known = {column.name: column for column in stored}
-    columns = [known.get(column.name, column) for column in rows.schema]
-    return rows.to(StructType(columns).toNullable())
+    wanted = StructType([known.get(column.name, column) for column in rows.schema]).toNullable()
+    return rows if wanted == rows.schema.toNullable() else rows.to(wanted)

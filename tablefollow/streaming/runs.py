@@ -15,7 +15,13 @@ from tablefollow.monitoring.runs import EMPTY_POLLS, ERRORS, IS_ERROR, busy_tabl
 from tablefollow.operators.streaks import Streak
 from tablefollow.sources.files import Folder
 from tablefollow.sources.table import Table
-from tablefollow.streaming.base import StreamJob, append_once, replace_once, with_stored
+from tablefollow.streaming.base import (
+    StreamJob,
+    append_once,
+    replace_once,
+    stored_near,
+    with_stored,
+)
 
 
 class StatusBoard(StreamJob):
@@ -30,12 +36,14 @@ class StatusBoard(StreamJob):
         """Merge the batch's summaries into the stored ones."""
         streaks = _extend_streaks(self._open_errors, ERRORS, batch, batch_id)
         summaries = status.merge_summaries(with_stored(self._board, status.run_summaries(batch)))
-        replace_once(self._board, batch_id, status.with_open_errors(summaries, streaks))
+        counted = status.with_open_errors(summaries, streaks)
+        rows = status.status_after(counted, kept=status.SUMMARY_COLUMNS)
+        judged = rows.selectExpr("*", f"{status.IS_UNHEALTHY} AS is_unhealthy")
+        replace_once(self._board, batch_id, judged.drop("last_sync_duration_ms"))
 
     def board(self) -> DataFrame:
-        """The status as of the last batch."""
-        rows = status.status_after(self._board.read()).drop("last_sync_duration_ms")
-        return rows.selectExpr("*", f"{status.IS_UNHEALTHY} AS is_unhealthy")
+        """The stored status, without the summaries that are kept beside it for later batches."""
+        return self._board.read().drop(*status.SUMMARY_COLUMNS)
 
 
 class PollSchedule(StreamJob):
@@ -83,9 +91,10 @@ class SourceAlerts(StreamJob):
             .join(self.sources, "table_name")
         )
         period = ["source_name", "window_start"]
-        touched = append_once(self._counts, batch_id, counts).select(period).distinct()
+        added = append_once(self._counts, batch_id, counts)
+        touched = added.select(period).distinct()
         alerts = (
-            self._counts.read()
+            stored_near(self._counts, added, "window_start")
             .join(touched, period, "left_semi")
             .groupBy(period)
             .agg(

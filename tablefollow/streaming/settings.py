@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tablefollow.config import timeline
+from tablefollow.operators.skew import find_hot_keys
 from tablefollow.sources.files import Folder
 from tablefollow.sources.table import Table
 from tablefollow.streaming.base import StreamJob, append_once, replace_once
@@ -32,10 +33,11 @@ class EnabledTables(StreamJob):
         """Store the batch, and replay the tables that it names."""
         touched = append_once(self._changes, batch_id, batch).select("table_name").distinct()
         changes, columns = self._changes.read(), ["table_name", *LISTED_SETTINGS]
+        row_count = changes.count()
         replayed = timeline.replay(
             self.config.join(touched, "table_name", "left_semi"),
-            changes.join(touched, "table_name", "left_semi"),
-            changes.count(),
+            find_hot_keys(changes, ["table_name"], row_count).join(changes, touched, "request_id"),
+            row_count,
             costly=False,
         )
         renewed = timeline.final_settings(replayed, ["enabled", *LISTED_SETTINGS]).where("enabled")

@@ -13,14 +13,18 @@ from tablefollow.config.settings import LOCAL_SOURCE, PRODUCTION_SOURCES, VERIFI
 from tablefollow.config.stored import move_positions
 from tablefollow.functions.times import utc_now
 from tablefollow.monitoring.history import retained_runs
-from tablefollow.monitoring.status import STATUS_SCHEMA, apply_runs, status_after, status_summaries
-from tablefollow.operators.merge import latest_per_key
+from tablefollow.monitoring.status import (
+    STATUS_SCHEMA,
+    apply_single_runs,
+    status_after,
+    status_summaries,
+)
 from tablefollow.session import run_together
 from tablefollow.sources.files import Folder
 from tablefollow.sources.journal import ENTRY_PATTERN
 from tablefollow.sources.records import frame_of
 from tablefollow.sources.schemas import SCHEMAS
-from tablefollow.sources.table import Table, Version
+from tablefollow.sources.table import Table
 from tablefollow.sync.state import STATE_SCHEMA, TableJournal
 
 CONFIG_SCHEMA = SCHEMAS["sync_config"]
@@ -125,8 +129,9 @@ class ControlStore:
     def record_runs(self, runs: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Append run records, apply them to positions and status, and give them as stored.
 
-        ``last_ts`` and ``last_id`` are a run's new position, or null to leave it. The append is
-        what makes the runs count; :meth:`catch_up` completes the rest, also after a crash.
+        There is at most one run per table. Its ``last_ts`` and ``last_id`` are the new position,
+        or null to leave it. The append is what makes the runs count; :meth:`catch_up` completes
+        the rest, also after a crash.
         """
         notes = None if batch_id is None else {"batch_id": batch_id}
         recorded = self.history_table.append(runs.selectExpr(_RUN_ID, "*"), notes=notes)
@@ -135,14 +140,8 @@ class ControlStore:
 
     def catch_up(self) -> None:
         """Apply to positions and status the recorded runs that each has not seen yet."""
-        history = self.history_table.version()
-        run_together(
-            self.spark,
-            [
-                partial(self._apply_new_runs, history, self.config_table, _moved_by),
-                partial(self._apply_new_runs, history, self.status_table, apply_runs),
-            ],
-        )
+        updates = [(self.config_table, move_positions), (self.status_table, apply_single_runs)]
+        run_together(self.spark, (partial(self._apply_new_runs, *update) for update in updates))
 
     def prune_history(self) -> None:
         """Reduce the history table to each table's latest runs. Positions and totals stay."""
@@ -180,18 +179,18 @@ class ControlStore:
         return rows.selectExpr("*", _GENERATION).first()
 
     def _store_settings(self, table_name: str, row: Mapping | None) -> None:
-        others = self.config_table.read().where(F.col("table_name") != table_name)
         own = frame_of(self.spark, [row] if row else [], CONFIG_SCHEMA)
-        self.config_table.replace(others.unionByName(own))
+        is_other = F.col("table_name") != table_name
+        self.config_table.rewrite(lambda config: config.where(is_other).unionByName(own))
 
     def _apply_new_runs(
-        self, history: Version, table: Table, apply: Callable[[DataFrame, DataFrame], DataFrame]
+        self, table: Table, apply: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         # The history's first version is its creation, which holds no new runs.
         seen = table.version().notes.get("history_version", 1)
-        if seen < history.number:
-            runs = self.history_table.appended_since(seen, history)
-            table.replace(apply(table.read(), runs), notes={"history_version": history.number})
+        for number in range(seen + 1, self.history_table.version().number + 1):
+            runs = self.history_table.appended_by(number)
+            table.rewrite(lambda rows, runs=runs: apply(rows, runs), {"history_version": number})
 
     def _entries(self, latest_only: bool) -> DataFrame | None:
         root = self.folder / "journals"
@@ -211,12 +210,6 @@ class ControlStore:
         )
 
 
-def _moved_by(config: DataFrame, runs: DataFrame) -> DataFrame:
-    moves = runs.where("last_ts IS NOT NULL")
-    moves = moves.select("table_name", "completed_at", "last_ts", "last_id")
-    return move_positions(config, latest_per_key(moves, ["table_name"], ["completed_at"]))
-
-
 def _as_stored(values: Mapping[str, object]) -> dict[str, object]:
     """Settings as the configuration table holds them: lists as JSON, switches as numbers."""
     stored: dict[str, object] = {"updated_at": utc_now()}

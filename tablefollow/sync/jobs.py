@@ -17,10 +17,13 @@ from tablefollow.monitoring.polling import due
 from tablefollow.operators.keyset import DEFAULT_START, Position, is_after, rows_up_to
 from tablefollow.operators.merge import latest_per_key
 from tablefollow.sources.inputs import input_location, read_input
-from tablefollow.sync.deployment import Deployment, ProgressReport
+from tablefollow.sources.records import frame_of
+from tablefollow.sync.deployment import Deployment
 from tablefollow.sync.follower import Follower
 from tablefollow.workspace import job_folder
 
+_CYCLE_SCHEMA = "cycle_no int, rows_synced bigint, last_ts timestamp_ntz, last_id string"
+
 _ITEM_KEY = ("l_orderkey", "l_linenumber")
 _ITEM_VALUES = ("l_partkey", "l_suppkey", "l_quantity", "l_extendedprice")
 
@@ -74,19 +77,13 @@ def drain_page_by_page(
     page_size = max(VERIFIED_VOTERS.batch_size, math.ceil(backlog.count() / pages))
     settings = replace(VERIFIED_VOTERS, batch_size=page_size)
 
-    report, rows_at_first = ProgressReport(), destination.read().count()
-    for _ in deployment.syncer.drain_by_pages(settings):
-        report.note(deployment, settings)
-    cycles = Window.partitionBy("table_name").orderBy("step_no")
-    rows_before = F.lag("dest_row_count", 1, rows_at_first).over(cycles)
-    return report.rows().select(
-        F.col("step_no").alias("cycle_no"),
-        "rows_synced",
-        (F.col("dest_row_count") - rows_before).alias("rows_inserted"),
-        "last_ts",
-        "last_id",
-        "dest_row_count",
-    )
+    before, cycles = destination.read(), []
+    for cycle_no, copied in enumerate(deployment.syncer.drain_by_pages(settings), start=1):
+        reached = deployment.syncer.position(settings)
+        cycles.append(
+            dict(cycle_no=cycle_no, rows_synced=copied, last_ts=reached.ts, last_id=reached.id)
+        )
+    return _with_growth(frame_of(spark, cycles, _CYCLE_SCHEMA), before, destination.read())
 
 
 def window_backfill(
@@ -177,6 +174,25 @@ def composite_key_sync(
     return synced.select(*settings.columns, outcome.alias("outcome"))
 
 
+def _with_growth(cycles: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Add how the destination grew. A new row came with the first cycle that reached its pair."""
+    ends = cycles.selectExpr("collect_list(struct(last_ts AS updated_at, last_id AS id))").scalar()
+    earlier_cycles = F.filter("ends", lambda end: end < F.struct("updated_at", "id"))
+    inserted = (
+        after.join(before, "id", "left_anti")
+        .withColumn("ends", ends)
+        .groupBy((F.size(earlier_cycles) + 1).alias("cycle_no"))
+        .agg(F.count("*").alias("rows_inserted"))
+    )
+    so_far = F.sum("rows_inserted").over(Window.orderBy("cycle_no"))
+    return (
+        cycles.join(inserted, "cycle_no", "left")
+        .fillna({"rows_inserted": 0})
+        .select("cycle_no", "rows_synced", "rows_inserted", "last_ts", "last_id")
+        .withColumn("dest_row_count", so_far + before.count())
+    )
+
+
 def _configured_deployment(spark: SparkSession, data_dir: str, work_dir: str | None) -> Deployment:
     config = input_location(spark, data_dir, "local_config")
     return Deployment(data_dir, job_folder(spark, work_dir), sync_config=config)

@@ -71,7 +71,7 @@ class Syncer:
         """Copy the next page of ``batch_size`` rows. An empty page is a success."""
 
         def next_page(source: Source, position: Position) -> Fetched:
-            backlog = settings.backlog(source.read(settings.source_table), position)
+            backlog = settings.backlog(source.read(settings.source_table, position.ts), position)
             if not fits_one_task(backlog.sparkSession, settings.batch_size):
                 backlog = _in_parallel(source, settings, backlog, position.ts)
             end = page_end(backlog, settings.order, settings.batch_size)
@@ -85,7 +85,7 @@ class Syncer:
         """Copy the whole backlog in one run, with the result of copying page after page."""
 
         def whole_backlog(source: Source, position: Position) -> Fetched:
-            backlog = settings.backlog(source.read(settings.source_table), position)
+            backlog = settings.backlog(source.read(settings.source_table, position.ts), position)
             return Fetched(_in_parallel(source, settings, backlog, position.ts))
 
         return self._run(settings, whole_backlog, labels)
@@ -103,7 +103,7 @@ class Syncer:
 
         def period(source: Source, _: Position) -> Fetched:
             changed_at = F.col(quote(settings.watermark_column))
-            rows = settings.wanted_rows(source.read(settings.source_table)).where(
+            rows = settings.wanted_rows(source.read(settings.source_table, start)).where(
                 (changed_at >= time_column(start)) & (changed_at < time_column(end))
             )
             return Fetched(_in_parallel(source, settings, rows, start))

@@ -6,13 +6,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablefollow.sources.files import Folder
+from tablefollow.sources.files import Folder, OwnFolder
 
-_intermediates: ContextVar[list[Folder]] = ContextVar("intermediates")
+_intermediates: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -35,12 +34,12 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def job_folder(spark: SparkSession, path: str | None = None) -> Folder:
     """Where a job keeps its tables: the given path, or a new folder in the shared one."""
-    return Folder(spark, path) if path else shared_folder(spark) / f"job-{uuid4().hex}"
+    return Folder(spark, path) if path else shared_folder(spark).new_folder("job-")
 
 
 def intermediate_folder(spark: SparkSession) -> Folder:
     """A new folder in the shared one, for rows that only the current job needs."""
-    folder = shared_folder(spark) / f"intermediate-{uuid4().hex}"
+    folder = shared_folder(spark).new_folder("intermediate-")
     _intermediates.get([]).append(folder)
     return folder
 
@@ -61,7 +60,7 @@ def removing_intermediates() -> Iterator[None]:
 
     DataFrames built in the block must also be consumed in it.
     """
-    made: list[Folder] = []
+    made: list[OwnFolder] = []
     outer = _intermediates.set(made)
     try:
         yield

@@ -21,7 +21,8 @@ SKIPPED_IN_NEW_YORK = datetime(2027, 3, 14, 2, 30)
 
 TEXTS = [None, "", " ", "a", "A", "a ", "null", r"\N", "\\", r"\\n", '"', ',"', "#", "007", "moved"]
 TEXTS += ["x\ny", "x\r\ny", "\r", "\t", "\0", "\ufeffé", "\u2028", "😀" * 10, "😀" * 11, "w" * 60]
-NAMES = ["busy", "Busy", "busy ", "", "é", "e", "😀", "\uffff", 'q"\n', "a/b", "t1", "t2", "t3", "t4"]
+NAMES = ["busy", "Busy", "busy ", "", "é", "e", "😀", "\uffff", 'q"\n', "a/b"]
+NAMES += ["t1", "t2", "t3", "t4"]
 SOURCES = ["field_app", "archive", "Archive"]
 LISTS = [None, "", " ", "[]", '["id", "updated_at"]', '["id","id"]', '["id", "n", "a.b", ""]']
 LISTS += ["[1]", '["a", null]', '[["a"]]', '{"a": "b"}', "null", '"id"']

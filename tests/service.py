@@ -19,7 +19,7 @@ class ListSource:
         self.rows = ()
         self.failures = 0
 
-    def read(self, table):
+    def read(self, table, since=None):
         if self.failures:
             self.failures -= 1
             raise ConnectionError("no route")

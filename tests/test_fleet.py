@@ -56,7 +56,7 @@ def test_runs_recorded_just_before_a_crash_are_applied_exactly_once(spark, folde
         raise SystemExit
 
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
-        patch.setattr(syncer.control.config_table, "replace", crash)
+        patch.setattr(syncer.control.config_table, "rewrite", crash)
         syncer.drain(syncer.fleet(rows))
     assert syncer.drain(syncer.fleet(rows)).isEmpty()
     syncer.control.prune_history()
@@ -82,11 +82,13 @@ def test_each_table_has_its_own_filters_and_columns(spark, folder, monkeypatch,
         "either": ["n < 0 OR `the kind` = 'x'", "ok"],
         "divides": ["1 / n > 0"],
         "text": ["n > '10'"],
+        "without rows": ["ok", "n + 1 > 0"],
         "malformed": ["n > > 0"],
         "failing": ["`the kind` RLIKE '('"],
     }
     tables = {name: {"filters_json": json.dumps(texts)} for name, texts in conditions.items()}
     tables["text"]["source_table"] = "codes"
+    tables["without rows"]["source_table"] = "empty"
     syncer = new_syncer(folder, **tables, keyless={"columns_json": '["n"]'})
     # The last item is cut off on purpose.
     items = ['{"id": 1, "n": 0.5, "the kind": "x", "ok": true}', '{"n": -3, "ok": false}']

@@ -1,9 +1,12 @@
 """Positions, pages, and the law that pages partition the backlog."""
 
+import re
+
 import pytest
 
 from tablefollow.config.settings import VERIFIED_VOTERS
 from tablefollow.operators.keyset import Position, first_page, last_position, page_end, rows_after
+from tablefollow.sources.connections import ParquetSource
 from tablefollow.sources.inputs import read_input
 from tests.comparing import at, frame, plan_of
 
@@ -52,6 +55,15 @@ def test_a_page_never_ends_between_rows_with_the_same_pair(spark):
     assert ids(first_page(table, ORDER, 2)) == [1, 2, 2]
 
 
+def test_a_source_laid_out_by_day_is_read_from_the_positions_day_on(spark, folder):
+    rows = frame(spark, "ts timestamp_ntz, id int", *((at(day * 86_400), day) for day in range(3)))
+    dated = rows.selectExpr("*", "date(ts) AS day")
+    dated.write.parquet((folder / "t.parquet").path, partitionBy="day")
+    recent = ParquetSource(spark, folder.path, ["t"], {"t": "day"}).read("t", at(86_401))
+    assert ids(recent) == [1, 2]
+    assert re.search(r"PartitionFilters: .* >= 2026-07-12", plan_of(recent))
+
+
 def test_position_filters_and_columns_reach_the_parquet_scan(spark, sample_dir):
     backlog = VERIFIED_VOTERS.backlog(read_input(spark, sample_dir, "booth_voter"))
     plan = plan_of(backlog.select("id"))

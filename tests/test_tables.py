@@ -82,6 +82,16 @@ def test_a_write_that_fails_half_way_is_never_seen(spark, table, write):
     assert table.read().where("value = 'x'").isEmpty()
 
 
+def test_a_rewrite_fails_rather_than_lose_another_writers_change(spark, table):
+    def overtaken(rows):
+        Table(table.folder).append(frame(spark, SCHEMA, (-1, "theirs")))
+        return rows.limit(0)
+
+    with pytest.raises(FileExistsError):
+        table.rewrite(overtaken)
+    assert table.read().count() == 2001
+
+
 def test_an_empty_upsert_leaves_no_trace(spark, table):
     before = table.version()
     assert table.upsert(frame(spark, SCHEMA), ["id"]).rows().isEmpty()

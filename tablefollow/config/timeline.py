@@ -53,24 +53,25 @@ def changes_of(requests: DataFrame, *other_kinds: str) -> DataFrame:
     return requests.where(F.col("request_kind").isin("create", "update", "delete", *other_kinds))
 
 
-def replay(config: DataFrame, steps: DataFrame, row_count: int, costly: bool) -> OrderedRows:
+def replay(config: DataFrame, steps: DataFrame, row_count: int) -> OrderedRows:
     """Each table's stored row and distinct steps in order, with whether it ``was_present``.
 
     The stored row has the kind ``stored`` and no time, which puts it first.
     """
-    stored = with_lists(config).withColumns(
-        {
-            "request_id": F.lit(None),
-            "requested_at": F.lit(None),
-            "request_kind": F.lit("stored"),
-            "is_valid": F.lit(True),
-            "enabled": F.expr("enabled <=> 1"),
-            "columns": F.expr("coalesce(column_list, array())"),
-            "filters": F.expr("coalesce(filter_list, array())"),
-        }
-    )
-    rows = steps.distinct().unionByName(stored.selectExpr(*steps.columns))
-    ordered = in_order(rows, ["table_name"], REQUEST_ORDER, row_count, costly)
+    as_step = {
+        "request_id": "NULL",
+        "requested_at": "NULL",
+        "request_kind": "'stored'",
+        "is_valid": "true",
+        "enabled": "enabled <=> 1",
+        "columns": "coalesce(column_list, array())",
+        "filters": "coalesce(filter_list, array())",
+    }
+    if {"columns", "filters"} & set(steps.columns):
+        config = with_lists(config)
+    stored = config.selectExpr(*(f"{as_step.get(name, name)} AS {name}" for name in steps.columns))
+    rows = steps.distinct().unionByName(stored)
+    ordered = in_order(rows, ["table_name"], REQUEST_ORDER, row_count, costly=True)
     return ordered.running(was_present=latest(_MAKES_PRESENT, before=True))
 
 
@@ -178,7 +179,7 @@ def _replay(
     config: DataFrame, requests: DataFrame, settings: Sequence[str], *other_kinds: str
 ) -> OrderedRows:
     steps = request_steps(changes_of(requests, *other_kinds), settings)
-    return replay(config, steps, requests.count(), costly=True)
+    return replay(config, steps, requests.count())
 
 
 def _with_settings_in_force(replayed: OrderedRows, settings: Sequence[str], **more) -> OrderedRows:

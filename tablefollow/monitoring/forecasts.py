@@ -11,6 +11,7 @@ from tablefollow.functions.times import time_column
 from tablefollow.monitoring.runs import IS_ERROR, IS_SUCCESS, busy_tables, runs_in_order
 from tablefollow.monitoring.throughput import timed_runs
 from tablefollow.operators.ordered import count_if
+from tablefollow.workspace import materialize
 
 # A table's situation before a run: its current error streak and its error share so far.
 STREAK_CLASSES = 6
@@ -57,15 +58,20 @@ def failure_risks(runs: DataFrame, test_from: datetime) -> DataFrame:
         errors_before=count_if(IS_ERROR, before=True),
         runs_before=count_if("true", before=True),
     )
-    situations = past.rows.selectExpr(
-        "*",
-        f"{IS_ERROR} AS is_error",
-        f"int(least(streak, {STREAK_CLASSES - 1})) AS streak_class",
-        f"int({SHARE_CLASSES} * sqrt(errors_before / (runs_before + 1))) AS share_class",
+    situations = materialize(
+        past.rows.select(
+            "run_id",
+            "table_name",
+            (F.col("completed_at") >= time_column(test_from)).alias("is_test"),
+            *named(
+                is_error=IS_ERROR,
+                streak_class=f"int(least(streak, {STREAK_CLASSES - 1}))",
+                share_class=f"int({SHARE_CLASSES} * sqrt(errors_before / (runs_before + 1)))",
+            ),
+        )
     )
-    is_test = F.col("completed_at") >= time_column(test_from)
-    risk = _fit_error_rates(situations.where(~is_test))
-    return situations.where(is_test).select("run_id", "table_name", "is_error", risk.alias("risk"))
+    risk = _fit_error_rates(situations.where("NOT is_test")).alias("risk")
+    return situations.where("is_test").select("run_id", "table_name", "is_error", risk)
 
 
 def _fit_error_rates(training: DataFrame) -> Column:

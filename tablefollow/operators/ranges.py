@@ -20,13 +20,17 @@ SAMPLES_PER_RANGE = 20
 
 def fits_one_task(spark: SparkSession, row_count: int) -> bool:
     """Whether the rows are so few that even a key holding all of them needs no splitting."""
-    return row_count <= int(spark.conf.get(UNSPLIT_ROWS_SETTING, str(UNSPLIT_ROWS)))
+    return row_count <= _unsplit_rows(spark)
 
 
 def range_count(spark: SparkSession, row_count: int) -> int:
-    """Into how many ranges that many rows are cut: several per task, so that tasks even out."""
+    """Into how many ranges that many rows are cut.
+
+    There are several per task, so that tasks even out, unless the ranges would then be tiny.
+    """
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(MAX_RANGES, max(RANGES_PER_TASK * tasks, row_count // ROWS_PER_RANGE))
+    useful_tasks = min(tasks, 1 + row_count // max(1, _unsplit_rows(spark)))
+    return min(MAX_RANGES, max(RANGES_PER_TASK * useful_tasks, row_count // ROWS_PER_RANGE))
 
 
 @dataclass(frozen=True)
@@ -102,3 +106,7 @@ def sample_cuts(
         return None
     most_ranges = 1 + max(len(values) for values in found["_cuts"])
     return Cuts(spark.createDataFrame(found, cuts.schema), tuple(keys), tuple(order), most_ranges)
+
+
+def _unsplit_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(UNSPLIT_ROWS_SETTING, str(UNSPLIT_ROWS)))

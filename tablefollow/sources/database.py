@@ -171,7 +171,8 @@ class Database:
         try:
             row_count, position = self._stage(staging, rows, settings.order)
             with self.transaction() as database:
-                database.execute(self.dialect.merge(staging, target, rows.schema, key))
+                for statement in self.dialect.upserts(staging, target, rows.schema, key):
+                    database.execute(statement)
                 if advance and position:
                     self._store_position(database, settings, position)
         finally:

@@ -25,16 +25,28 @@ class Dialect:
         source = f"SELECT {columns} FROM {self.quote(target)}"
         return f"CREATE TABLE {self.quote(staging)} AS {source} {self.without_rows}"
 
-    def merge(self, staging: str, target: str, rows: StructType, key: Sequence[str]) -> str:
-        """Upsert the staged rows ``s`` into the target ``t``."""
+    def upserts(self, staging: str, target: str, rows: StructType, key: Sequence[str]) -> list[str]:
+        """Statements that upsert the staged rows ``s`` into the target ``t``.
+
+        New rows get a statement of their own, because Derby's ``MERGE`` checks constraints only
+        for the last row that it inserts.
+        """
+        table, staged = self.quote(target), self.quote(staging)
         matches = " AND ".join(self._same_value(rows[name]) for name in key)
         values = [self.quote(name) for name in rows.names if name not in key]
         assignments = ", ".join(f"{name} = s.{name}" for name in values)
+        update = (
+            f"MERGE INTO {table} t USING {staged} s ON {matches} WHEN MATCHED"
+            f" THEN UPDATE SET {assignments}"
+        )
+        is_new = f"NOT EXISTS (SELECT 1 FROM {table} t WHERE {matches})"
+        insert = f"{self._insert(staging, target, rows)} WHERE {is_new}"
+        return [update, insert] if values else [insert]
+
+    def _insert(self, staging: str, target: str, rows: StructType) -> str:
         return (
-            f"MERGE INTO {self.quote(target)} t USING {self.quote(staging)} s ON {matches}"
-            + (f" WHEN MATCHED THEN UPDATE SET {assignments}" if values else "")
-            + f" WHEN NOT MATCHED THEN INSERT ({self._names(rows.names)})"
-            + f" VALUES ({self._names(rows.names, 's.')})"
+            f"INSERT INTO {self.quote(target)} ({self._names(rows.names)})"
+            f" SELECT {self._names(rows.names, 's.')} FROM {self.quote(staging)} s"
         )
 
     def _names(self, names: Iterable[str], prefix: str = "") -> str:
@@ -70,18 +82,14 @@ class MySql(Dialect):
     quote_mark = "`"
     without_rows = "LIMIT 0"
 
-    def merge(self, staging: str, target: str, rows: StructType, key: Sequence[str]) -> str:
+    def upserts(self, staging: str, target: str, rows: StructType, key: Sequence[str]) -> list[str]:
         """A matched row keeps its own spelling of the key."""
         table = self.quote(target)
         assignments = ", ".join(
             f"{table}.{self.quote(name)} = {table if name in key else 's'}.{self.quote(name)}"
             for name in rows.names
         )
-        return (
-            f"INSERT INTO {table} ({self._names(rows.names)})"
-            f" SELECT {self._names(rows.names, 's.')} FROM {self.quote(staging)} s"
-            f" ON DUPLICATE KEY UPDATE {assignments}"
-        )
+        return [f"{self._insert(staging, target, rows)} ON DUPLICATE KEY UPDATE {assignments}"]
 
 
 def dialect_of(url: str) -> Dialect:

@@ -69,11 +69,9 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a small file whole or not at all. Raise ``FileExistsError`` if the name is taken."""
-        draft = f"_draft-{uuid4().hex}"
-        if self._local_path:
-            self._link_new_file(draft, name, text.encode())
-        else:
-            self._rename_new_file(draft, name, text.encode())
+        draft, content = f"_draft-{uuid4().hex}", text.encode()
+        if not (self._local_path and self._link_new_file(draft, name, content)):
+            self._rename_new_file(draft, name, content)
 
     def create(self) -> None:
         """Create the folder if it is absent."""
@@ -84,8 +82,11 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._locate(), target._locate()):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def _link_new_file(self, draft: str, name: str, content: bytes) -> None:
-        """On a mounted disk a rename would replace its target, but a hard link refuses to."""
+    def _link_new_file(self, draft: str, name: str, content: bytes) -> bool:
+        """On a mounted disk a rename would replace its target, but a hard link refuses to.
+
+        The result is false if the disk has no hard links.
+        """
         self._local_path.mkdir(parents=True, exist_ok=True)
         with open(self._local_path / draft, "xb") as file:
             file.write(content)
@@ -93,8 +94,13 @@ class Folder:
             os.fsync(file.fileno())
         try:
             os.link(file.name, self._local_path / name)
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
         finally:
             os.unlink(file.name)
+        return True
 
     def _rename_new_file(self, draft: str, name: str, content: bytes) -> None:
         written = self._locate(draft)

@@ -7,8 +7,8 @@ from tablefollow.sources.files import Folder
 from tablefollow.sources.schemas import SCHEMAS
 from tablefollow.sources.table import Table
 
-# Below this many bytes per core, a Parquet scan has too few row groups to keep all cores busy.
-BYTES_PER_CORE = 16 << 20
+# Spark gives a scan no more than one task for this many bytes.
+BYTES_PER_CORE = 4 << 20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablefollow.sources.files import Folder
 from tablefollow.sources.table import Table
+from tablefollow.workspace import removing_intermediates
 
 
 class StreamJob(ABC):
@@ -37,12 +38,16 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(stream)
-            .writeStream.foreachBatch(self.write_batch)
+            .writeStream.foreachBatch(self._write_and_tidy)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
             .start()
         )
 
+    def _write_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with removing_intermediates():
+            self.write_batch(batch, batch_id)
+
 
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether the table already reflects the batch."""

@@ -38,7 +38,6 @@ class EnabledTables(StreamJob):
             self.config.join(touched, "table_name", "left_semi"),
             find_hot_keys(changes, ["table_name"], row_count).join(changes, touched, "request_id"),
             row_count,
-            costly=False,
         )
         renewed = timeline.final_settings(replayed, ["enabled", *LISTED_SETTINGS]).where("enabled")
         before = self.enabled.read() if self.enabled.exists() else self.config.where("enabled = 1")

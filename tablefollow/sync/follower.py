@@ -143,4 +143,4 @@ class Follower:
             yield
         finally:
             for each, handler in previous.items():
-                signal.signal(each, handler)
+                signal.signal(each, handler or signal.SIG_DFL)

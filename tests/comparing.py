@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 from datetime import datetime, timedelta
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -35,7 +34,6 @@ def plan_of(rows: DataFrame) -> str:
     return jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
-@cache
 def database_over(data_dir: str):
     """DuckDB with a view for each table in the folder."""
     database = duckdb.connect()
@@ -49,6 +47,7 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     expected = database_over(data_dir).sql(sql)
     assert rows.columns == expected.columns
     got, wanted = bag(rows), bag(expected.fetchall())
+    assert wanted, "the tables give the comparison nothing to work on"
     assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], [])
 
 

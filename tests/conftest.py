@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     os.environ["JAVA_TOOL_OPTIONS"] = f"{quick_start} -Dderby.system.home={scratch}"
     settings = {
-        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),

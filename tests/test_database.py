@@ -70,11 +70,16 @@ def test_a_null_overwrites_text(spark, source, destination, syncer):
     assert destination.read("items").first().note is None
 
 
-def test_one_refused_row_rolls_back_all_rows_and_the_position(spark, source, destination, syncer):
-    source.append("items", frame(spark, ITEM_SCHEMA, ("a", at(0), 1), ("b", at(1), 100)))
+@pytest.mark.parametrize("values", [(1, 100), (100, 1)])
+def test_one_refused_row_rolls_back_all_rows_and_the_position(
+    spark, source, destination, syncer, values
+):
+    offered = [("a", at(0), values[0]), ("b", at(1), values[1]), ("held", at(2), 2)]
+    source.append("items", frame(spark, ITEM_SCHEMA, *offered).coalesce(1))
+    destination.append("items", frame(spark, ITEM_SCHEMA, ("held", None, 1)))
     with pytest.raises(Py4JJavaError, match="check constraint"):
         syncer.drain(ITEMS)
-    assert destination.read("items").isEmpty()
+    assert destination.read("items").collect() == [("held", None, 1, None)]
     assert destination.stored_position(ITEMS) is None
     with destination.transaction() as transaction:
         tables = transaction.execute("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
@@ -119,7 +124,7 @@ def test_unknown_tables_and_columns_are_settings_errors(spark, source, syncer):
 
 def test_mysql_keeps_the_key_and_overwrites_the_rest():
     columns = StructType().add("id", "string").add("n", "integer")
-    statement = dialect_of("jdbc:mysql://host/db").merge("s1", "t`1", columns, ["id"])
+    (statement,) = dialect_of("jdbc:mysql://host/db").upserts("s1", "t`1", columns, ["id"])
     assert statement == (
         "INSERT INTO `t``1` (`id`, `n`) SELECT s.`id`, s.`n` FROM `s1` s"
         " ON DUPLICATE KEY UPDATE `t``1`.`id` = `t``1`.`id`, `t``1`.`n` = s.`n`"

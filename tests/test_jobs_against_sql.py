@@ -1,21 +1,42 @@
-"""Every ready-made job that has equivalent SQL must return exactly what that SQL returns."""
+"""Every ready-made job that has equivalent SQL must return exactly what that SQL returns.
+
+Each runs twice: as it is on the sample tables, and on the awkward tables with every group split
+and salted as if it were large.
+"""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tablefollow.catalog import JOBS
 from tablefollow.equivalent_sql import load_statements
-from tests.comparing import assert_matches_sql, database_over
+from tablefollow.operators.ranges import UNSPLIT_ROWS_SETTING
+from tests.comparing import assert_matches_sql, plan_of
 
 STATEMENTS = load_statements()
-STATED_JOBS = [name for name in JOBS if name in STATEMENTS]
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+def check(spark, data_dir: str, name: str) -> None:
+    result = JOBS[name](spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|Python", plan_of(result).split("\n\n")[0])
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir):
+    """The selected checks, run a few at a time, since tiny jobs mostly wait for their plans."""
+    splitting = spark.newSession()
+    splitting.conf.set(UNSPLIT_ROWS_SETTING, "0")
+    inputs = {"sample": (spark, sample_dir), "awkward": (splitting, awkward_dir)}
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {(tables, name): pool.submit(check, *inputs[tables], name) for tables, name in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_tables_with_hot_groups_split(spark, awkward_dir, as_if_large, name):
-    assert database_over(awkward_dir).sql(STATEMENTS[name]).fetchall(), "nothing is being tested"
-    assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
+def test_job_equals_its_sql(checks, name, tables):
+    checks[tables, name].result()

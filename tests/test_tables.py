@@ -1,8 +1,10 @@
 """Stored tables: all-or-nothing writes, cheap upserts, and folders by day."""
 
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -153,7 +155,19 @@ def test_a_daily_upsert_moves_rows_and_leaves_other_days_alone(spark, folder):
 def test_intermediate_rows_lie_in_the_shared_folder_until_their_block_ends(spark):
     kept = materialize(spark.range(3))
     with removing_intermediates():
-        file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
-        assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and file.exists()
-    assert not file.exists()
-    assert kept.count() == 3 and shared_folder(spark).exists()
+        file = materialize(spark.range(3)).inputFiles()[0]
+        written = shared_folder(spark) / Path(file).parent.name
+        assert written.exists()
+    assert not written.exists()
+    assert kept.count() == 3
+
+
+@pytest.mark.parametrize("master", ["local[2]", "yarn"])
+def test_only_a_single_machine_may_do_without_a_shared_folder(master):
+    session = Mock()
+    session.conf.get.return_value = None
+    context = session.sparkContext
+    context.master, context.getCheckpointDir.return_value = master, None
+    with nullcontext() if master == "local[2]" else pytest.raises(RuntimeError):
+        shared_folder(session)
+    assert context.setCheckpointDir.called == (master == "local[2]")

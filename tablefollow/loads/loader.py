@@ -106,11 +106,18 @@ class Loader:
             changes = newest.selectExpr(*quote_all(settings.columns))
             run.rows_synced = self.destination.upsert(changes, settings.key).row_count
             run.details = {"loaded": run.rows_synced, "quarantined": quarantined.row_count}
-        winners = latest_per_key(valid.select(*key, *age), settings.key, age)
-        verdict = "if(size(bad_columns) > 0, 'quarantined', if(won, 'loaded', 'superseded'))"
-        return (
-            checked.select("change_id", *key, "bad_columns")
-            .dropDuplicates(["change_id"])
-            .join(winners.selectExpr("change_id", "true AS won"), "change_id", "left")
-            .selectExpr("change_id", *key, f"{verdict} AS verdict", "bad_columns")
-        )
+        versions = feed.select("change_id", *key, age[0]).distinct()
+        return _verdicts(versions, quarantined.rows(), settings.key, age)
+
+
+def _verdicts(
+    versions: DataFrame, quarantined: DataFrame, key: Sequence[str], age: Sequence[str]
+) -> DataFrame:
+    judged = versions.join(quarantined.select("change_id", "bad_columns"), "change_id", "left")
+    winners = latest_per_key(judged.where("bad_columns IS NULL"), key, age)
+    return judged.join(winners.selectExpr("change_id", "true won"), "change_id", "left").selectExpr(
+        "change_id",
+        *quote_all(key),
+        "if(bad_columns IS NULL, if(won, 'loaded', 'superseded'), 'quarantined') AS verdict",
+        "coalesce(bad_columns, array()) AS bad_columns",
+    )

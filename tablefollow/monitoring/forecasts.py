@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from tablefollow.config.rules import DEFAULTS
 from tablefollow.functions.names import named
 from tablefollow.functions.times import time_column
+from tablefollow.monitoring.incidents import signature
 from tablefollow.monitoring.runs import IS_ERROR, IS_SUCCESS, busy_tables, runs_in_order
 from tablefollow.monitoring.throughput import timed_runs
-from tablefollow.operators.ordered import count_if
+from tablefollow.operators.ordered import latest
 from tablefollow.workspace import materialize
 
-# A table's situation before a run: its current error streak and its error share so far.
+# A table's situation before a run: the length of its error streak, and the kind of the last
+# error in it. Kinds are hashed, so the model's size does not depend on the messages.
 STREAK_CLASSES = 6
-SHARE_CLASSES = 5
+FAULT_CLASSES = 32
 
 # A rate is pulled towards the coarser one as if this many runs had shown the coarser rate.
 PRIOR_RUNS = 30
@@ -50,13 +52,9 @@ def failure_risks(runs: DataFrame, test_from: datetime) -> DataFrame:
     The model is the error rate that training runs had in the same situation. Rare situations lean
     on the rate of their streak length, and rare streak lengths on the overall rate.
     """
-    past = runs_in_order(runs).streak(
-        "streak",
-        IS_ERROR,
-        IS_SUCCESS,
-        before=True,
-        errors_before=count_if(IS_ERROR, before=True),
-        runs_before=count_if("true", before=True),
+    fault = F.when(F.expr(IS_ERROR), F.pmod(F.hash(signature()), FAULT_CLASSES)).otherwise(0)
+    past = runs_in_order(runs.withColumn("fault", fault)).streak(
+        "streak", IS_ERROR, IS_SUCCESS, before=True, last_fault=latest("fault", before=True)
     )
     situations = materialize(
         past.rows.select(
@@ -66,7 +64,7 @@ def failure_risks(runs: DataFrame, test_from: datetime) -> DataFrame:
             *named(
                 is_error=IS_ERROR,
                 streak_class=f"int(least(streak, {STREAK_CLASSES - 1}))",
-                share_class=f"int({SHARE_CLASSES} * sqrt(errors_before / (runs_before + 1)))",
+                fault_class="coalesce(last_fault, 0)",
             ),
         )
     )
@@ -77,7 +75,7 @@ def failure_risks(runs: DataFrame, test_from: datetime) -> DataFrame:
 def _fit_error_rates(training: DataFrame) -> Column:
     """The smoothed error rate of a row's situation. At most one row per situation is fetched."""
     counts = named(errors="count_if(is_error)", runs="count(1)")
-    cells = training.groupBy("streak_class", "share_class").agg(*counts).collect()
+    cells = training.groupBy("streak_class", "fault_class").agg(*counts).collect()
 
     def rate(prior: float, **situation: int) -> float:
         alike = [cell for cell in cells if all(cell[k] == v for k, v in situation.items())]
@@ -86,8 +84,9 @@ def _fit_error_rates(training: DataFrame) -> Column:
 
     overall = rate(0.5)
     rates = [
-        rate(rate(overall, streak_class=streak), streak_class=streak, share_class=share)
+        rate(rate(overall, streak_class=streak), streak_class=streak, fault_class=fault)
         for streak in range(STREAK_CLASSES)
-        for share in range(SHARE_CLASSES)
+        for fault in range(FAULT_CLASSES)
     ]
-    return F.get(F.lit(rates), F.col("streak_class") * SHARE_CLASSES + F.col("share_class"))
+    table = ", ".join(f"{each!r}D" for each in rates)
+    return F.expr(f"array({table})[streak_class * {FAULT_CLASSES} + fault_class]")

@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefollow.functions.names import named
@@ -61,14 +61,18 @@ def outages(
     )
 
 
-def signatures(runs: DataFrame) -> DataFrame:
-    """Failed runs grouped by their message's first line, ignoring case, numbers and spacing."""
+def signature() -> Column:
+    """The first line of a run's error message, with case, numbers and spacing evened out."""
     first_line = F.substring_index(F.coalesce("error_message", F.lit("")), "\n", 1)
     lowered = F.translate(first_line, string.ascii_uppercase, string.ascii_lowercase)
-    signature = F.trim(F.regexp_replace(F.regexp_replace(lowered, "[0-9]+", "#"), "[ \t\r]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(lowered, "[0-9]+", "#"), "[ \t\r]+", " "))
+
+
+def signatures(runs: DataFrame) -> DataFrame:
+    """Failed runs grouped by their :func:`signature`."""
     errors = runs.where(IS_ERROR)
     return (
-        errors.groupBy(signature.alias("signature"))
+        errors.groupBy(signature().alias("signature"))
         .agg(
             *named(
                 error_count="count(1)",

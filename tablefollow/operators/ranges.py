@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefollow.functions.names import named, quote_all, struct_of
+from tablefollow.functions.names import named, struct_of
 
 # Up to this many rows are little work for one task, however they are spread over keys.
 UNSPLIT_ROWS_SETTING = "spark.tablefollow.unsplitRows"
@@ -16,6 +16,7 @@ ROWS_PER_RANGE = 2_000_000
 RANGES_PER_TASK = 16
 MAX_RANGES = 16_384
 SAMPLES_PER_RANGE = 20
+NARROW_COLUMNS = 50
 
 
 def fits_one_task(spark: SparkSession, row_count: int) -> bool:
@@ -63,16 +64,17 @@ class Cuts:
             with_cuts = rows.join(F.broadcast(self.table), same_group, "left")
         else:
             with_cuts = rows.withColumn("_cuts", self.values())
+        # Spark does not compile stages of very wide rows, and would copy an array column per row.
+        is_wide = not self.keys and len(rows.columns) > NARROW_COLUMNS
+        cuts, place = self.values() if is_wide else F.col("_cuts"), F.expr(struct_of(self.order))
+
         # A binary search, written out step by step so that it is compiled with its stage.
-        bits = (self.most_ranges - 1).bit_length()
-        steps = [
-            f"_below{bit + 1} + if(get(_cuts, _below{bit + 1} + {2**bit - 1})"
-            f" < {struct_of(self.order)}, {2**bit}, 0) AS _below{bit}"
-            for bit in reversed(range(bits))
-        ]
-        return with_cuts.selectExpr("*", f"0 AS _below{bits}", *steps).selectExpr(
-            *quote_all(rows.columns), "_below0 AS _range_no", "_cuts IS NOT NULL AS _is_cut"
-        )
+        searched = with_cuts.selectExpr("*", "0 AS _range_no", "_cuts IS NOT NULL AS _is_cut")
+        for bit in reversed(range((self.most_ranges - 1).bit_length())):
+            is_beyond = F.get(cuts, F.expr(f"_range_no + {2**bit - 1}")) < place
+            step = F.when(is_beyond, 2**bit).otherwise(0)
+            searched = searched.withColumn("_range_no", F.col("_range_no") + step)
+        return searched.drop("_cuts", "_cut_group")
 
 
 def sample_cuts(

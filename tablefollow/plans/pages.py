@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablefollow.functions.names import named, quote
 from tablefollow.functions.times import seconds_between, time_column
 from tablefollow.operators.keyset import Position
-from tablefollow.operators.ordered import in_order, latest, row_number
+from tablefollow.operators.ordered import in_order, row_number
 from tablefollow.operators.ranges import sample_cuts
 
 # With this many sampled rows, a split is off by 1% of the backlog once in 10^8 times.
@@ -25,15 +25,27 @@ def with_chunks(backlog: DataFrame, order: Sequence[str], size: int) -> DataFram
 def pages(backlog: DataFrame, watermark: str, key: str, start: Position, size: int) -> DataFrame:
     """One table's pages: size, first and last pair, and the position that fetches each."""
     pairs = backlog.selectExpr(f"{quote(watermark)} AS ts", f"{quote(key)} AS id")
-    numbered = in_order(pairs, [], ["ts", "id"]).running(
-        row_no=row_number(), previous=latest("struct(ts, id)", before=True)
-    )
+    row_count = pairs.count()
+    numbered = in_order(pairs, [], ["ts", "id"], row_count).running(row_no=row_number()).rows
+    # Only a page's two ends matter, and its last row is also where the next page starts from.
+    ends = numbered.where(f"row_no % {size} <= 1 OR row_no = {row_count}")
+    leads_on = f"row_no % {size} = 0 AND row_no < {row_count}"
+    roles = f"explode(if({leads_on}, array(false, true), array(false))) AS is_start"
     start_id = F.lit(start.id).cast(pairs.schema["id"].dataType)
-    return numbered.rows.groupBy(_page_no(str(size))).agg(
-        *named(row_count="count(1)"),
-        F.coalesce(F.min_by("previous.ts", "row_no"), time_column(start.ts)).alias("after_ts"),
-        F.coalesce(F.min_by("previous.id", "row_no"), start_id).alias("after_id"),
-        *_page_ends("ts", "id"),
+    return (
+        ends.selectExpr("*", roles)
+        .selectExpr(
+            "row_no + int(is_start) AS row_no",
+            "if(is_start, struct(ts, id), NULL) AS start",
+            "if(is_start, NULL, struct(ts, id)) AS pair",
+        )
+        .groupBy(_page_no(str(size)))
+        .agg(
+            *named(row_count="max(row_no) - min(row_no) + 1"),
+            F.coalesce(F.max("start.ts"), time_column(start.ts)).alias("after_ts"),
+            F.coalesce(F.max("start.id"), start_id).alias("after_id"),
+            *_page_ends("pair"),
+        )
     )
 
 
@@ -45,7 +57,7 @@ def pages_per_table(backlogs: DataFrame, row_count: int) -> DataFrame:
         in_order(pairs, ["table_name"], order, row_count, costly=True)
         .running(row_no=row_number())
         .rows.groupBy("table_name", _page_no("batch_size"))
-        .agg(*named(row_count="count(1)"), *_page_ends(*order))
+        .agg(*named(row_count="count(1)"), *_page_ends("struct(watermark_at ts, record_id id)"))
     )
 
 
@@ -92,10 +104,10 @@ def _page_no(size: str) -> Column:
     return F.expr(f"(row_no - 1) div {size} + 1 AS page_no")
 
 
-def _page_ends(watermark: str, key: str) -> list[Column]:
+def _page_ends(pair: str) -> list[Column]:
     return named(
-        first_ts=f"min({watermark})",
-        first_id=f"min_by({key}, row_no)",
-        last_ts=f"max({watermark})",
-        last_id=f"max_by({key}, row_no)",
+        first_ts=f"min({pair}).ts",
+        first_id=f"min({pair}).id",
+        last_ts=f"max({pair}).ts",
+        last_id=f"max({pair}).id",
     )

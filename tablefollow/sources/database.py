@@ -55,7 +55,7 @@ class Database:
     """A database whose JDBC jar is on Spark's class path.
 
     ``connections`` limits how many tasks talk to it at once, and ``rows_per_connection`` is the
-    least work that earns another one. ``options`` go to Spark's JDBC source: ``user``,
+    least work that earns another one. ``options`` go to every connection: ``user``,
     ``password`` and so on. Text keys compare in the database's own collation.
     """
 
@@ -71,22 +71,22 @@ class Database:
         self.dialect = dialect_of(url)
         self.connections = connections
         self.rows_per_connection = rows_per_connection
+        self._properties = {name: str(value) for name, value in options.items()}
         self._options = {
             "url": url,
             "preferTimestampNTZ": "true",
             "pushDownLimit": str(self.dialect.takes_limits).lower(),
             "queryTimeout": str(READ_TIMEOUT_SECONDS),
-            **options,
+            **self._properties,
         }
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's statements together, or roll them back if it raises."""
         jvm = self.spark._jvm
-        login = jvm.java.util.Properties()
-        for name in {"user", "password"} & self._options.keys():
-            login.setProperty(name, self._options[name])
-        connection = jvm.java.sql.DriverManager.getConnection(self._options["url"], login)
+        properties = jvm.java.util.Properties()
+        properties.putAll(self._properties)
+        connection = jvm.java.sql.DriverManager.getConnection(self._options["url"], properties)
         try:
             connection.setAutoCommit(False)
             yield Transaction(connection)
@@ -208,7 +208,8 @@ class Database:
 
     def _catalog(self) -> str:
         """Register the database with the session, under a name that its settings determine."""
-        name = "jdbc_" + hashlib.sha256(repr(self._options).encode()).hexdigest()[:16]
+        public = {option: value for option, value in self._options.items() if option != "password"}
+        name = "jdbc_" + hashlib.sha256(repr(public).encode()).hexdigest()[:16]
         for option, value in self._options.items():
             self.spark.conf.set(f"spark.sql.catalog.{name}.{option}", value)
         self.spark.conf.set(

@@ -1,6 +1,7 @@
 """Numbered JSON documents in a folder. Adding one is the step that makes a change count."""
 
 import json
+from collections.abc import Iterator
 from datetime import datetime
 
 from tablefollow.sources.files import Folder
@@ -30,6 +31,13 @@ class Journal:
         """The entry of that number."""
         return json.loads(self.folder.read_text(_file_name(number)))
 
+    def newest_first(self) -> Iterator[dict]:
+        """The entries, going back until one is missing because it has been expired."""
+        number = self.last_number()
+        while self.folder.exists(_file_name(number)):
+            yield self.read(number)
+            number -= 1
+
     def add(self, number: int, entry: dict) -> None:
         """Add an entry. Raise ``FileExistsError`` if another writer took the number first."""
         self.folder.create_text(_file_name(number), json.dumps(entry, default=datetime.isoformat))

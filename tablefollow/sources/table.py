@@ -111,16 +111,14 @@ class Table:
     ) -> Written:
         """Make these rows the whole table."""
         version = self.version()
-        written = self._write(rows, measures, rows_per_file)
-        self._commit(version, notes, **_as_whole_table(written))
-        return written
+        return self._publish(version, self._write(rows, measures, rows_per_file), notes)
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], notes: Mapping[str, int] | None = None
     ) -> None:
         """Replace the table by a function of itself, unless someone else changes it meanwhile."""
         version = self.version()
-        self._commit(version, notes, **_as_whole_table(self._write(change(self._read(version)))))
+        self._publish(version, self._write(change(self._read(version))), notes)
 
     def append(
         self,
@@ -156,9 +154,11 @@ class Table:
         """
         version = self.version()
         schema = version.schema or changes.schema.jsonValue()
-        numbered = _with_types_of(changes, StructType.fromJson(schema)).selectExpr(
-            "*", f"{version.number + 1}L AS {WRITE_NO}"
-        )
+        changes = _with_types_of(changes, StructType.fromJson(schema))
+        if not version.base and not version.changes and list(order) == [WRITE_NO]:
+            whole = _scan(self.spark, schema, []).unionByName(changes, allowMissingColumns=True)
+            return self._publish(version, self._write(whole, measures), notes)
+        numbered = changes.selectExpr("*", f"{version.number + 1}L AS {WRITE_NO}")
         written = self._write(numbered, measures)
         rule = {"schema": written.schema.jsonValue(), "key": list(key), "order": list(order)}
         draft = replace(version, schema=schema)
@@ -195,7 +195,7 @@ class Table:
             shared = quote_all(name for name in base.columns if name in changes.columns)
             held = base.selectExpr(*shared).join(changed_keys, key, "left_semi")
             changes = changes.unionByName(held, allowMissingColumns=True)
-        if not _holds_each_key_once(version):
+        if len(version.changes) > 1 or order != [WRITE_NO]:
             changes = latest_per_key(changes, key, order)
         return upsert(base, changes.drop(WRITE_NO), key, changed_keys=changed_keys)
 
@@ -204,9 +204,6 @@ class Table:
             version = self._merged(version)
         changes = self._with_folder(rule["schema"], version.changes, folder)
         version = replace(version, changes=changes, merge_rule=rule)
-        if not version.base and _holds_each_key_once(version):
-            schema = self._read(version).schema.jsonValue()
-            return replace(version, schema=schema, base=changes, changes={}, merge_rule=None)
         if sum(changes.values()) > sum(version.base.values()):
             return self._merged(version)
         return version
@@ -236,6 +233,12 @@ class Table:
         measured = dict(observation.get)
         return Written(folder, rows.schema.toNullable(), measured.pop("row_count"), measured)
 
+    def _publish(
+        self, version: Version, whole: Written, notes: Mapping[str, int] | None
+    ) -> Written:
+        self._commit(version, notes, **_as_whole_table(whole))
+        return whole
+
     def _commit(self, version: Version, notes: Mapping[str, int] | None = None, **changed) -> None:
         changed = {"appended": None, "notes": {**version.notes, **(notes or {})}, **changed}
         following = replace(version, number=version.number + 1, **changed)
@@ -252,10 +255,6 @@ def _as_whole_table(written: Written) -> dict:
     return {"schema": written.schema.jsonValue(), "base": base, "changes": {}, "merge_rule": None}
 
 
-def _holds_each_key_once(version: Version) -> bool:
-    return len(version.changes) == 1 and version.merge_rule["order"] == [WRITE_NO]
-
-
 def _with_types_of(rows: DataFrame, stored: StructType) -> DataFrame:
     """Cast to the stored types now, so that a value that does not fit fails the write."""
     known = {column.name: column for column in stored}

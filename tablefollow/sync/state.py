@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
+from itertools import islice
 from uuid import uuid4
 
 from tablefollow.functions.times import utc_now
@@ -145,13 +146,8 @@ class TableJournal:
 
     def runs(self, limit: int = 10) -> list[Run]:
         """The latest recorded runs, oldest first."""
-        found = []
-        for number in range(self._journal.last_number(), 0, -1):
-            if run := _decode(self._journal.read(number)).run:
-                found.append(run)
-            if len(found) == limit:
-                break
-        return found[::-1]
+        runs = (_decode(entry).run for entry in self._journal.newest_first() if entry["run"])
+        return list(islice(runs, limit))[::-1]
 
     def set_cancelled(self, is_cancelled: bool) -> None:
         """Cancel the table, which marks it idle, or lift the cancellation."""

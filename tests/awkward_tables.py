@@ -46,6 +46,7 @@ def write_awkward_tables(like: Path, target: Path, seed: int = 1) -> None:
         "source_rows": source_rows,
         "dest_rows": _dest_rows(random, source_rows),
         "sync_config": [_config(random, name) for name in NAMES[:-2] + list("klmnopqrstuv")],
+        "local_config": _local_config(),
         "sync_status": [_status(random, name) for name in NAMES[3:] + list("klmxyz")],
         "sync_history": [_run(random, run_id) for run_id in random.sample(range(-99, 5000), 700)],
         "sync_log": _repeated(random, [_log_line(random, number) for number in range(1500)]),
@@ -55,7 +56,6 @@ def write_awkward_tables(like: Path, target: Path, seed: int = 1) -> None:
         random.shuffle(rows)
         schema = pq.read_schema(like / f"{name}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{name}.parquet")
-    pq.write_table(pq.read_table(like / "local_config.parquet"), target / "local_config.parquet")
 
 
 def _repeated(random: Random, rows: list[dict]) -> list[dict]:
@@ -204,6 +204,26 @@ def _config(random: Random, name: str) -> dict:
     }
 
 
+def _local_config() -> list[dict]:
+    usual = {"source_name": "local", "source_table": "calendar_entries", "enabled": 1}
+    usual |= {"primary_key": "id", "watermark_column": "updated_at", "columns_json": LISTS[4]}
+    changes = {
+        "../all defaults": {},
+        "text key": {"source_table": "booth_voter", "last_synced_at": START, "last_record_id": "-"},
+        "numbers": {"last_synced_at": BULK_UPDATE, "last_record_id": "99", "batch_size": -1},
+        "no number": {"last_synced_at": BULK_UPDATE, "last_record_id": "abc"},
+        "id without time": {"last_record_id": "abc", "filters_json": '["", "fee > 0 OR id = 1"]'},
+        "by date": {"watermark_column": "event_date", "columns_json": '["event_date", "id"]'},
+        "same destination": {"dest_table": "numbers", "filters_json": '["is_public"]'},
+        "fails while running": {"filters_json": '["title > 1"]'},
+        "cut off": {"columns_json": '["id"'},
+        "no key": {"primary_key": None},
+        "other source": {"source_name": "Local"},
+        "not quite enabled": {"enabled": 2},
+    }
+    return [usual | {"table_name": name, "dest_table": name} | own for name, own in changes.items()]
+
+
 def _status(random: Random, name: str) -> dict:
     return {
         "table_name": name,

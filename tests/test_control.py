@@ -18,6 +18,8 @@ from tablefollow.sync.follower import Follower, Roster
 from tablefollow.sync.jobs import follow_all_tables_live, sync_enabled_tables
 from tests.comparing import at, bag, database_over, frame
 
+LIST_COLUMNS = ("columns_json", "filters_json")
+
 
 def wait_until(condition, seconds: float = 60) -> None:
     deadline = time.monotonic() + seconds
@@ -143,10 +145,12 @@ def test_the_running_service_notices_changes_and_stops_on_a_signal(service):
     assert signal.getsignal(signal.SIGTERM) == handler
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("job", [sync_enabled_tables, follow_all_tables_live])
-def test_each_configured_table_is_synced_by_its_own_settings(spark, sample_dir, job):
-    outcomes = {row.table_name: row for row in job(spark, sample_dir).collect()}
-    database = database_over(sample_dir)
+def test_each_configured_table_is_synced_by_its_own_settings(spark, request, job, tables):
+    data_dir = request.getfixturevalue(tables)
+    outcomes = {row.table_name: row for row in job(spark, data_dir).collect()}
+    database = database_over(data_dir)
     config = database.sql("SELECT * FROM local_config WHERE enabled = 1")
     rows = [dict(zip(config.columns, values, strict=True)) for values in config.fetchall()]
     assert outcomes.keys() == {row["table_name"] for row in rows}
@@ -164,10 +168,14 @@ def test_each_configured_table_is_synced_by_its_own_settings(spark, sample_dir,
 def backlog_in(database, row: dict, start: tuple) -> list[tuple] | None:
     """The table's backlog as ordered pairs, or None if DuckDB cannot run its settings either."""
     watermark, key = row["watermark_column"], row["primary_key"]
-    filters = [text for text in json.loads(row["filters_json"] or "[]") if text.strip()]
-    listed = f"""SELECT {", ".join(json.loads(row["columns_json"] or "[]"))}
+    try:
+        columns, filters = (json.loads(row[each] or "[]") for each in LIST_COLUMNS)
+    except ValueError:
+        return None
+    filters = [text for text in filters if text.strip()]
+    listed = f"""SELECT {", ".join(columns)}
                  FROM {row["source_table"]} WHERE ({") AND (".join(["true", *filters])})"""
-    sql = f"""SELECT {watermark}, {key}::VARCHAR AS key_text FROM ({listed})
+    sql = f"""SELECT {watermark}::TIMESTAMP, {key}::VARCHAR AS key_text FROM ({listed})
               WHERE {watermark} > '{start[0]}'
                  OR ({watermark} = '{start[0]}' AND {key} > '{start[1]}')
               ORDER BY {watermark}, {key}"""

@@ -17,7 +17,8 @@ from tablefollow.plans.pages import split_points
 from tests.comparing import at, database_over, frame
 
 STATEMENTS = load_statements()
-RUN_SCHEMA = "run_id bigint, table_name string, status string, completed_at timestamp_ntz"
+RUN_SCHEMA = """run_id bigint, table_name string, status string, completed_at timestamp_ntz,
+                error_message string"""
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -116,6 +117,20 @@ def test_failure_risk_beats_the_overall_error_rate(spark, sample_dir):
     assert model_error <= 0.9 * sum((overall - row.is_error) ** 2 for row in rows)
 
 
+def test_failure_risk_learns_which_faults_last(spark):
+    # Made-up faults: a lock passes at once, a missing column hardly ever.
+    random, runs, fault = Random(0), [], None
+    for number in range(6000):
+        if fault != "no column" or random.random() < 0.1:
+            fault = None if fault else random.choice(["lock", "no column", *[None] * 8])
+        message = fault and f"{fault} {number}"
+        runs.append((number, "t", "error" if fault else "success", at(number // 2), message))
+    chances = {"loc": 0.0, "no ": 0.9, "": 0.2}
+    rows = failure_risks(frame(spark, RUN_SCHEMA, *runs), at(2500)).collect()
+    errors = [abs(row.risk - chances[(runs[row.run_id - 1][4] or "")[:3]]) for row in rows]
+    assert len(errors) == 1000 and max(errors) < 0.1
+
+
 def test_failure_risk_sees_neither_the_run_itself_nor_later_ones(spark, as_if_large):
     random = Random(0)
     runs = [(n, f"t{n % 3}", random.choice(["success", "error"]), at(n)) for n in range(200)]

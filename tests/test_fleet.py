@@ -4,6 +4,8 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tablefollow.audit.jobs import fleet_daily_checksums
 from tablefollow.equivalent_sql import load_statements
@@ -65,6 +67,20 @@ def test_runs_recorded_just_before_a_crash_are_applied_exactly_once(spark, folde
     assert syncer.control.status().first().total_rows_synced == 2
 
 
+def test_a_failed_write_is_an_error_for_every_table_and_moves_no_position(spark, folder):
+    syncer, rows = new_syncer(folder, one={}, other={}), source(spark, "{}", None)
+    broken = rows.withColumn("row_json", F.expr("coalesce(row_json, raise_error('unreadable'))"))
+    with pytest.raises(PySparkException):
+        syncer.drain(syncer.fleet(broken))
+    assert not syncer.destination.exists()
+    assert positions(syncer) == {"one": None, "other": None}
+    status = syncer.control.status().selectExpr("status", "last_error LIKE '%unreadable%'")
+    assert bag(status) == {("error", True): 2}
+
+    assert syncer.drain(syncer.fleet(rows)).count() == 4
+    assert bag(syncer.control.status().select("status", "consecutive_errors")) == {("idle", 0): 2}
+
+
 def test_an_overlap_resync_writes_late_rows_and_moves_no_position(spark, folder):
     syncer, rows = new_syncer(folder, only={}), source(spark, "late", "on time")
     syncer.drain(syncer.fleet(rows.where("row_json = 'on time'")))

@@ -78,6 +78,13 @@ def test_numbering_all_rows_uses_no_single_partition(skewed):
     assert numbered.where("n != id + 1").isEmpty()
 
 
+def test_very_wide_rows_are_numbered_too(spark):
+    wide = spark.range(500).selectExpr("id", *(f"id AS copy_{number}" for number in range(110)))
+    numbered = in_order(wide, [], ["id"]).running(n=row_number()).rows
+    assert numbered.columns == [*wide.columns, "n"]
+    assert numbered.where("n = copy_109 + 1").count() == 500
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_the_plain_join(spark, skewed, how):
     lookup = frame(spark, "grp bigint, name string", (-1, "a"), (-1, "b"), (5, "c"), (-7, "d"))

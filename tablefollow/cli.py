@@ -18,7 +18,7 @@ from tablefollow.config.stored import listings
 from tablefollow.monitoring.history import recent_history
 from tablefollow.monitoring.status import health
 from tablefollow.session import build_session
-from tablefollow.sources.connections import Connections
+from tablefollow.sources.connections import Connections, Warehouse
 from tablefollow.sources.files import Folder
 from tablefollow.sync.control import MODES, ControlStore, TableExists, UnknownTable
 from tablefollow.sync.follower import Follower, Roster
@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     command("drain-all", _sync, "copy the whole backlog of every enabled table")
     command("cycle", _sync, "copy a table's next page", "table")
     command("drain", _sync, "copy a table's whole backlog", "table")
+    command("compact", _sync, "merge a Parquet destination and list its folders", "table")
     backfill = command("backfill", _sync, "copy a past period, keeping the position", "table")
     for bound in ("start", "end"):
         backfill.add_argument(bound, type=datetime.fromisoformat)
@@ -106,11 +107,21 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
         syncer.drain_enabled()
     else:
         settings = TableSettings.from_stored(control.settings(options.table))
-        if options.command == "backfill":
-            copied = syncer.backfill(settings, options.start, options.end)
-        else:
-            copied = (syncer.cycle if options.command == "cycle" else syncer.drain)(settings)
-        print(json.dumps({"table": options.table, "rows_synced": copied}))
+        print(json.dumps({"table": options.table, **_run_table(syncer, settings, options)}))
+
+
+def _run_table(syncer: Syncer, settings: TableSettings, options: argparse.Namespace) -> dict:
+    match options.command:
+        case "cycle":
+            return {"rows_synced": syncer.cycle(settings)}
+        case "drain":
+            return {"rows_synced": syncer.drain(settings)}
+        case "backfill":
+            return {"rows_synced": syncer.backfill(settings, options.start, options.end)}
+    if not isinstance(syncer.destination, Warehouse):
+        raise SettingsError("only a destination of Parquet tables can be compacted")
+    table = syncer.destination.table(settings.dest_table)
+    return {"folders": table.compact(), "unused_folders": table.unused_folders()}
 
 
 def _change(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -22,6 +22,7 @@ from tablefollow.sources.table import Table
 from tablefollow.sync.control import ControlStore
 from tablefollow.workspace import job_folder, materialize
 
+# The default time of loading, which new rows get as their time of creation.
 FEED_END = datetime(2026, 8, 17)
 
 VERIFICATION_COLUMNS = (

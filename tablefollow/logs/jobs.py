@@ -13,6 +13,7 @@ from tablefollow.sources.inputs import copy_of_input, read_for_parsing, read_inp
 from tablefollow.sources.table import Table
 from tablefollow.workspace import job_folder, materialize
 
+# The default moment at which cycles are examined: the end of the logged week.
 LOG_END = datetime(2026, 8, 17)
 
 

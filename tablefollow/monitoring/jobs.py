@@ -9,6 +9,7 @@ from tablefollow.sources.inputs import read_input
 from tablefollow.sources.table import Table
 from tablefollow.workspace import job_folder
 
+# The default moment of the reports that depend on one: when the input snapshots were taken.
 HISTORY_END = datetime(2026, 8, 10)
 LAST_WEEK_START = HISTORY_END - timedelta(weeks=1)
 

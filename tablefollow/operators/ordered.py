@@ -21,8 +21,11 @@ _RANGE = ("_is_cut", "_range_no")
 
 @dataclass(frozen=True)
 class Running:
-    """A running value. The SQL templates fold rows in order, fold them in any order, and
-    combine what was carried into a range with the range's own result."""
+    """A running value of the SQL expression ``value``, described by three SQL templates.
+
+    ``in_order`` folds sorted rows, ``in_any_order`` gives the same result for a whole range
+    without sorting it, and ``combined`` joins what was carried into a range with its own fold.
+    """
 
     value: str
     before: bool

@@ -83,7 +83,7 @@ class SourceAlerts(StreamJob):
         self._counts = Table(folder / "counts")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch's counts per table and period, and judge those periods."""
+        """Store the batch's counts per table and period, and reassess those periods."""
         window_start = floor_time("completed_at", self.period_seconds).alias("window_start")
         counts = (
             batch.groupBy("table_name", window_start)

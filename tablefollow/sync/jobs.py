@@ -175,7 +175,10 @@ def composite_key_sync(
 
 
 def _with_growth(cycles: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Add how the destination grew. A new row came with the first cycle that reached its pair."""
+    """Add how the destination grew. A new row came with the first cycle that reached its pair.
+
+    There is one cycle per page asked for and an empty one, so list and window below stay tiny.
+    """
     ends = cycles.selectExpr("collect_list(struct(last_ts AS updated_at, last_id AS id))").scalar()
     earlier_cycles = F.filter("ends", lambda end: end < F.struct("updated_at", "id"))
     inserted = (

@@ -7,6 +7,7 @@ import pytest
 
 from tablefollow.catalog import JOBS
 from tablefollow.cli import main
+from tablefollow.sources.schemas import VOTER_COLUMNS
 
 
 @pytest.fixture
@@ -20,7 +21,7 @@ def run(spark, sample_dir, tmp_path, capsys):
 
     def command(line: str) -> tuple[int, list[dict]]:
         words = [*shlex.split(line), "--control", f"{tmp_path}/control"]
-        if words[0] in ("cycle", "drain", "follow", "backfill"):
+        if words[0] in ("cycle", "drain", "follow", "backfill", "compact"):
             words += ["--connections", str(connections), "--mode", "local"]
         status = main(words, spark)
         return status, [json.loads(text) for text in capsys.readouterr().out.splitlines()]
@@ -45,6 +46,16 @@ def test_a_day_of_operating_the_service(run):
     assert [run("delete booth_voter")[0] for _ in range(2)] == [0, 2]
 
 
+def test_a_compacted_destination_is_plain_parquet_with_all_copied_rows(spark, run):
+    commands = ["drain booth_voter", "backfill booth_voter 2026-07-01 2026-07-09"]
+    copied = [run(command)[1][0]["rows_synced"] for command in commands]
+    (result,) = run("compact booth_voter")[1]
+    stored = spark.read.parquet(*result["folders"])
+    assert all(copied) and stored.count() == sum(copied)
+    assert tuple(stored.columns) == VOTER_COLUMNS
+    assert len(result["unused_folders"]) == 2
+
+
 def test_a_job_takes_parameters_and_writes_its_result(spark, sample_dir, tmp_path):
     output = str(tmp_path / "splits")
     command = ["job", "approx_split_points", sample_dir, "ranges=4", "--output", output]

@@ -147,6 +147,14 @@ def in_order(
         return OrderedRows(rows, keys, order, is_split=False)
     if costly:
         return in_order(materialize(rows), keys, order)
+    return in_ranges(rows, keys, order, row_count)
+
+
+def in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int
+) -> OrderedRows:
+    """Like :func:`in_order`, but the heavy groups are cut however small the table is."""
+    keys, order = tuple(keys), tuple(order)
     cuts = sample_cuts(rows, keys, order, row_count)
     return OrderedRows(cuts.assign(rows) if cuts else rows, keys, order, is_split=bool(cuts))
 

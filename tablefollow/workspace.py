@@ -37,7 +37,7 @@ def job_folder(spark: SparkSession, path: str | None = None) -> Folder:
     return Folder(spark, path) if path else shared_folder(spark).new_folder("job-")
 
 
-def intermediate_folder(spark: SparkSession) -> Folder:
+def intermediate_folder(spark: SparkSession) -> OwnFolder:
     """A new folder in the shared one, for rows that only the current job needs."""
     folder = shared_folder(spark).new_folder("intermediate-")
     _intermediates.get([]).append(folder)

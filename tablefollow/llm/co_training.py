@@ -164,7 +164,8 @@ def _views(text: bytes, n_chars: int | None, tags: list[int]) -> tuple[np.ndarra
         found.n_closed_lines == found.n_lines,
     ]
     tagged = np.bincount(np.array(tags, int), minlength=TAG_BUCKETS)
-    return np.append(content, vocabulary).astype("f4"), np.append(page, tagged).astype("f4")
+    # Roots of the shares, so that a rare kind of character or word is not drowned by the ridge.
+    return np.sqrt([*content, *vocabulary], dtype="f4"), np.append(page, tagged).astype("f4")
 
 
 def _pseudo_labels(

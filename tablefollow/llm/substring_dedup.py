@@ -158,7 +158,7 @@ class _Router:
         data, offsets = joined_bytes(block["data"])
         starts, counts, anchors = self._runs(data, offsets)
         homes = answers[np.unique(anchors, return_inverse=True)[1]]
-        firsts = np.flatnonzero(changes(homes, starts - np.cumsum(counts) + counts))
+        firsts = np.flatnonzero(changes(homes, np.searchsorted(offsets, starts, side="right")))
         starts, homes, counts = starts[firsts], homes[firsts], np.add.reduceat(counts, firsts)
 
         longest = 2 * self.home_bytes

@@ -74,7 +74,7 @@ def recovery_by_overlap(missed: DataFrame, overlaps: Sequence[int]) -> DataFrame
     A version without a watermark counts as missed, but no overlap recovers it.
     """
     counts = ", ".join(
-        f"struct({seconds}L AS overlap_seconds, count_if(behind_seconds < {seconds}) AS recovered)"
+        f"struct({seconds}L AS overlap_seconds, count_if(behind_seconds <= {seconds}) AS recovered)"
         for seconds in overlaps
     )
     return (

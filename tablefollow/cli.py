@@ -25,7 +25,12 @@ from tablefollow.sync.follower import Follower, Roster
 from tablefollow.sync.syncer import Syncer
 from tablefollow.workspace import removing_intermediates
 
-_PARAMETER_READERS = {int: int, float: float, datetime: datetime.fromisoformat}
+_PARAMETER_READERS = {
+    int: int,
+    float: float,
+    datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -71,6 +76,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _sync, "copy a past period, keeping the position", "table")
     for bound in ("start", "end"):
         backfill.add_argument(bound, type=datetime.fromisoformat)
+    widening = command("add-columns", _sync, "list more columns and fill them in", "table")
+    widening.add_argument("columns", nargs="+")
 
     for name, purpose in (("create", "configure a table"), ("update", "change a table's settings")):
         changing = command(name, _change, purpose, "table")
@@ -78,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     command("delete", _change, "drop a table's settings and position", "table")
     command("cancel", _change, "stop polling a table", "table")
     command("resume", _change, "poll a cancelled table again", "table")
-    command("prune", _change, "reduce the history table to each table's latest runs")
+    command("prune", _change, "fold the journal into the control tables and prune the history")
 
     listing = command("list", _show, "show the settings of the enabled tables")
     listing.add_argument("--all", action="store_true", help="include disabled tables")
@@ -118,6 +125,8 @@ def _run_table(syncer: Syncer, settings: TableSettings, options: argparse.Namesp
             return {"rows_synced": syncer.drain(settings)}
         case "backfill":
             return {"rows_synced": syncer.backfill(settings, options.start, options.end)}
+        case "add-columns":
+            return {"rows_synced": syncer.add_columns(settings.table_name, options.columns)}
     if not isinstance(syncer.destination, Warehouse):
         raise SettingsError("only a destination of Parquet tables can be compacted")
     table = syncer.destination.table(settings.dest_table)
@@ -153,8 +162,7 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
             name = control.settings(options.table).table_name
             _print_rows(control.config().where(F.col("table_name") == name))
         case "running":
-            roster = Roster(control)
-            print(json.dumps({"followed": roster.followed(), "cancelled": roster.cancelled()}))
+            _print_rows(Roster(control).tables().drop("settings").orderBy("table_name"))
         case "health":
             status = control.status()
             report = health(status)

@@ -35,6 +35,8 @@ class Setting:
             return False
         if self.kind is list:
             return all(isinstance(item, str) for item in value)
+        if self.kind is dict:
+            return all(isinstance(text, str) for item in value.items() for text in item)
         if self.kind is int:
             return (-(2**31) if self.minimum is None else self.minimum) <= value < 2**31
         return True
@@ -58,13 +60,16 @@ SETTINGS = {
 }
 DEFAULTS = {name: each.default for name, each in SETTINGS.items() if each.default is not None}
 
+# The control store also keeps column defaults, which logged control requests know nothing of.
+STORED_SETTINGS = SETTINGS | {"defaults": Setting(dict, {})}
+
 
 def check_values(values: Mapping[str, object], creating: bool) -> None:
     """Raise :class:`SettingsError` naming every setting that is unknown, wrong or missing."""
     wrong = {
         name
         for name, value in values.items()
-        if name not in SETTINGS or not SETTINGS[name].accepts(value)
+        if name not in STORED_SETTINGS or not STORED_SETTINGS[name].accepts(value)
     }
     if creating:
         wrong |= SETTINGS.keys() - DEFAULTS.keys() - values.keys()

@@ -3,16 +3,17 @@
 import json
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
-from tablefollow.config.rules import DEFAULTS, SettingsError, usable_value
+from tablefollow.config.rules import DEFAULTS, STORED_SETTINGS, SettingsError, usable_value
 from tablefollow.functions.backoff import Backoff
-from tablefollow.functions.names import quote_all
+from tablefollow.functions.names import as_literal, quote, quote_all
 from tablefollow.operators.keyset import DEFAULT_START, Position, rows_after
 from tablefollow.sources.schemas import VOTER_COLUMNS
 
@@ -25,7 +26,8 @@ class TableSettings:
     sources that hold a key more than once: the row with the greatest watermark wins, and then the
     greatest of these columns. ``start`` applies until a run has stored a position. A stored
     position counts only under the ``generation`` that it was stored with, which changes when
-    stored settings are created anew or their position is edited.
+    stored settings are created anew or their position is edited. ``defaults`` are SQL expressions
+    for the unlisted columns of rows that are new to a Parquet destination.
     """
 
     table_name: str
@@ -40,6 +42,7 @@ class TableSettings:
     tiebreak: tuple[str, ...] = ()
     start: Position = DEFAULT_START
     generation: str = ""
+    defaults: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_stored(cls, row: Mapping) -> "TableSettings":
@@ -52,13 +55,14 @@ class TableSettings:
             source_name=row["source_name"],
             source_table=row["source_table"],
             dest_table=row["dest_table"],
-            columns=_text_list(row, "columns_json"),
-            filters=_text_list(row, "filters_json"),
-            key=(row["primary_key"],),
-            watermark_column=row["watermark_column"],
+            columns=tuple(_decoded(row, "columns")),
+            filters=tuple(_decoded(row, "filters")),
+            key=(row["primary_key"] or "",),
+            watermark_column=row["watermark_column"] or "",
             batch_size=usable_value("batch_size", row["batch_size"]),
             start=start,
             generation=row["generation"],
+            defaults=_decoded(row, "defaults") if "defaults_json" in row else {},
         )
 
     @property
@@ -91,6 +95,21 @@ class TableSettings:
         self._check_position(wanted, position)
         return rows_after(wanted, self.order, position)
 
+    def query_text(self, position: Position | None = None, limit: int | None = None) -> str:
+        """:meth:`wanted_rows` as a SQL statement; with a position, the backlog or its next page."""
+        filters = filter(str.strip, self.filters)
+        conditions = [f"({text}\n)" if "--" in text else f"({text})" for text in filters]
+        conditions += [f"{name} IS NOT NULL" for name in quote_all(self.key)]
+        if position:
+            pairs = zip(quote_all(self.order), map(as_literal, position.to_text()))
+            beyond = "false"
+            for name, bound in reversed(list(pairs)):
+                beyond = f"({name} > {bound} OR {name} = {bound} AND {beyond})"
+            conditions.append(beyond)
+        page = f" ORDER BY {', '.join(quote_all(self.order))} LIMIT {limit}" if limit else ""
+        listed, table = ", ".join(quote_all(self.columns)), quote(self.source_table)
+        return f"SELECT {listed} FROM {table} WHERE {' AND '.join(conditions)}{page}"
+
     def _check_columns(self, source: DataFrame) -> None:
         # Without key and watermark the position could not advance, and a page would repeat.
         problems = {
@@ -138,14 +157,16 @@ def stored_backoff(row: Mapping) -> Backoff:
     return Backoff(*(usable_value(each.name, row[each.name]) for each in fields(Backoff)))
 
 
-def _text_list(row: Mapping, column: str) -> tuple[str, ...]:
+def _decoded(row: Mapping, name: str) -> list[str] | dict[str, str]:
+    setting, text = STORED_SETTINGS[name], row[f"{name}_json"]
     try:
-        items = json.loads(row[column] or "[]")
+        value = json.loads(text) if text else setting.kind()
     except ValueError:
-        items = None
-    if not isinstance(items, list) or not all(isinstance(item, str) for item in items):
-        raise SettingsError(f"{column} is no JSON array of strings")
-    return tuple(items)
+        value = None
+    if not setting.accepts(value):
+        kind = "array" if setting.kind is list else "object"
+        raise SettingsError(f"{name}_json is no JSON {kind} of strings")
+    return value
 
 
 LOCAL_SOURCE = "local"
@@ -162,3 +183,18 @@ VERIFIED_VOTERS = TableSettings(
     columns=VOTER_COLUMNS,
     filters=("sir_verified = 1",),
 )
+
+# Its destination's columns that default to 0.
+VOTER_FLAGS = (
+    "sir_verified",
+    "form_submitted_to_blo",
+    "blo_digitized",
+    "is_enumiration_form_submitted",
+    "positive",
+)
+
+
+def voter_defaults(now: datetime | None = None) -> dict[str, str]:
+    """The defaults of that destination. A row is created ``now``, or else when it is written."""
+    clock = "convert_timezone('UTC', localtimestamp())"
+    return dict.fromkeys(VOTER_FLAGS, "0") | {"created_at": f"TIMESTAMP_NTZ '{now}'" if now else clock}

@@ -5,21 +5,27 @@ quotes. Variants keep each value's JSON type. The accessors take and give SQL ex
 result is null when the value is absent or of another type.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefollow.functions.names import quote
 
+# Drawn anew by each process, so that no stored text can imitate it.
+_END_MARK = uuid4().hex
+
 
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant column ``name``: the SQL expression ``text`` parsed, null if unreadable.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed inside an array, and counts only if a marker comes directly after it. An object that
-    names a field twice is ambiguous and counts as unreadable.
+    parsed inside an array, and counts only if a mark comes directly after it. Of a field that an
+    object names twice, the last value counts; this switches that reading on for the session.
     """
-    wrapped = f"""try_parse_json(concat('[', {text}, ',{{"end_of_text":null}}]'))"""
-    is_whole = f"is_variant_null(try_variant_get({name}, '$[1].end_of_text'))"
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+    is_whole = f"try_variant_get({name}, '$[1]', 'string') = '{_END_MARK}'"
     value = f"if({is_whole}, try_variant_get({name}, '$[0]'), NULL)"
     return with_column_once(rows.withColumn(name, F.expr(wrapped)), name, value)
 

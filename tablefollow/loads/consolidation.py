@@ -8,8 +8,9 @@ from tablefollow.config.settings import TableSettings
 from tablefollow.functions.names import named, quote, quote_all, struct_of
 from tablefollow.functions.times import time_column, utc_now
 from tablefollow.operators.keyset import position_struct
+from tablefollow.operators.merge import WRITE_NO
 from tablefollow.operators.skew import find_hot_keys
-from tablefollow.sources.table import WRITE_NO, Table
+from tablefollow.sources.table import Table
 
 
 def consolidate(feed: DataFrame, settings: TableSettings, destination: Table, runs: Table) -> None:
@@ -23,7 +24,7 @@ def consolidate(feed: DataFrame, settings: TableSettings, destination: Table, ru
     stored = feed.limit(0).select("source_name", start.alias("position"))
     if runs.exists():
         # Every run records all sources seen so far, so the last one holds all positions.
-        stored = runs.last_appended().select(stored.columns)
+        stored = runs.last_added().select(stored.columns)
 
     backlogs = (
         find_hot_keys(feed, ["source_name"])

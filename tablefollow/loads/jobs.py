@@ -1,12 +1,17 @@
-"""Ready-made loads and merges into a copy of ``booth_voter_dest``."""
+"""Ready-made loads and merges into a copy of ``booth_voter_dest``.
 
+Given the same ``work_dir`` again, a job merges into the rows stored there.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefollow.audit.feed import ARRIVAL_ORDER
-from tablefollow.config.settings import VERIFIED_VOTERS
+from tablefollow.config.settings import VERIFIED_VOTERS, voter_defaults
 from tablefollow.functions.names import is_one_of, named
 from tablefollow.functions.times import time_column
 from tablefollow.loads.consolidation import consolidate
@@ -14,7 +19,7 @@ from tablefollow.loads.loader import ColumnLimits, Loader
 from tablefollow.operators.collation import upsert_collated
 from tablefollow.operators.keyset import first_page
 from tablefollow.operators.merge import latest_per_key, upsert
-from tablefollow.sources.daily_table import DailyTable
+from tablefollow.sources.partitioned import PartitionedTable
 from tablefollow.sources.files import Folder
 from tablefollow.sources.inputs import copy_of_input, read_input
 from tablefollow.sources.schemas import VOTER_COLUMNS
@@ -22,9 +27,6 @@ from tablefollow.sources.table import Table
 from tablefollow.sync.control import ControlStore
 from tablefollow.workspace import job_folder, materialize
 
-# The default time of loading, which new rows get as their time of creation.
-FEED_END = datetime(2026, 8, 17)
-
 VERIFICATION_COLUMNS = (
     "id",
     "sir_verified",
@@ -34,15 +36,6 @@ VERIFICATION_COLUMNS = (
     "updated_at",
 )
 
-# The destination's columns that default to 0.
-FLAG_COLUMNS = (
-    "sir_verified",
-    "form_submitted_to_blo",
-    "blo_digitized",
-    "is_enumiration_form_submitted",
-    "positive",
-)
-
 # The widths of the destination's text columns, and the one column that may not be null.
 VOTER_LIMITS = ColumnLimits(
     characters={
@@ -73,24 +66,24 @@ def latest_version_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_listed_columns(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime = FEED_END
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Upsert the verification columns of each id's last arrival, leaving other columns alone."""
     arrivals = _feed(spark, data_dir).select(*VERIFICATION_COLUMNS, *ARRIVAL_ORDER)
     changes = latest_per_key(arrivals, ["id"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
-    merged = upsert(_dest(spark, data_dir), changes, ["id"], _column_defaults(now))
-    return _published(merged, work_dir)
+    merge = partial(upsert, changes=changes, key=["id"], defaults=_column_defaults(now))
+    return _merged(spark, data_dir, work_dir, merge)[1]
 
 
 def insert_only_keys(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime = FEED_END
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Add the feed's unseen ids with default values, and leave existing rows untouched."""
-    dest = _dest(spark, data_dir).withColumn("is_new", F.lit(False))
-    defaults = {**_column_defaults(now), "is_new": F.lit(True)}
-    merged = upsert(dest, _feed(spark, data_dir).select("id").distinct(), ["id"], defaults)
-    return _published(merged, work_dir).select(
-        "id", "booth_id", "sir_verified", "updated_at", "review_note", "is_new"
+    offered = _feed(spark, data_dir).select("id").distinct()
+    merge = partial(upsert, changes=offered, key=["id"], defaults=_column_defaults(now))
+    before, after = _merged(spark, data_dir, work_dir, merge)
+    return after.join(before.selectExpr("id", "true AS was_known"), "id", "left").selectExpr(
+        "id", "booth_id", "sir_verified", "updated_at", "review_note", "was_known IS NULL AS is_new"
     )
 
 
@@ -98,10 +91,14 @@ def collated_key_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Upsert the recent verified rows into a destination whose ids ignore case and accents."""
-    wanted, dest = VERIFIED_VOTERS.wanted_rows(_source(spark, data_dir)), _dest(spark, data_dir)
+    wanted = VERIFIED_VOTERS.wanted_rows(_source(spark, data_dir))
     recent = wanted.where(F.col("updated_at") > time_column(VERIFIED_VOTERS.start.ts))
-    merged = upsert_collated(dest, recent, "id", ["updated_at", "id"], spelling="source_id")
-    return _published(merged, work_dir).select(
+
+    def merge(dest: DataFrame) -> DataFrame:
+        unmarked = dest.drop("source_id")
+        return upsert_collated(unmarked, recent, "id", ["updated_at", "id"], spelling="source_id")
+
+    return _merged(spark, data_dir, work_dir, merge)[1].select(
         "id", "source_id", "booth_id", "sir_verified", "sir_status", "updated_at", "review_note"
     )
 
@@ -109,7 +106,7 @@ def collated_key_upsert(
 def partitioned_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge one page into a destination laid out by day of creation, and report on each day."""
     settings, created_date = VERIFIED_VOTERS, "CAST(created_at AS date) AS created_date"
-    table = DailyTable(job_folder(spark, work_dir) / "booth_voter", "created_date")
+    table = PartitionedTable(job_folder(spark, work_dir) / "booth_voter", "created_date")
     if not table.exists():
         table.replace(_dest(spark, data_dir).selectExpr("*", created_date))
     before = table.read()
@@ -162,14 +159,23 @@ def sync_many_sources(spark: SparkSession, data_dir: str, work_dir: str | None =
     return destination.read().fillna({"writer_count": 0})
 
 
-def _column_defaults(now: datetime) -> dict[str, Column]:
-    return {**dict.fromkeys(FLAG_COLUMNS, F.lit(0)), "created_at": time_column(now)}
+def _column_defaults(now: datetime | None) -> dict[str, Column]:
+    return {name: F.expr(sql) for name, sql in voter_defaults(now).items()}
 
 
-def _published(rows: DataFrame, work_dir: str | None) -> DataFrame:
-    table = Table(job_folder(rows.sparkSession, work_dir) / "booth_voter")
-    table.replace(rows)
-    return table.read()
+def _merged(
+    spark: SparkSession, data_dir: str, work_dir: str | None, merge: Callable[..., DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The destination before and after a bulk merge. The first merge starts from the input."""
+    table = Table(job_folder(spark, work_dir) / "booth_voter")
+    version = table.version()
+    if version.number:
+        before = table.read(version)
+        table.rewrite(merge, version=version)
+    else:
+        before = _dest(spark, data_dir)
+        table.replace(merge(before))
+    return before, table.read()
 
 
 def _loader(data_dir: str, folder: Folder) -> Loader:

@@ -12,7 +12,7 @@ from tablefollow.functions.names import named, names_where, quote, quote_all
 from tablefollow.operators.keyset import Position, last_position
 from tablefollow.operators.merge import latest_per_key
 from tablefollow.sources.table import Table
-from tablefollow.sync.state import TableJournal
+from tablefollow.sync.state_log import TableJournal
 
 
 class IncompleteLoad(RuntimeError):

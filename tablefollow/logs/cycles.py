@@ -58,6 +58,18 @@ def cycles(log: DataFrame) -> DataFrame:
     )
 
 
+def event_trails(log: DataFrame) -> DataFrame:
+    """Each table's cycles by number, with their events in order and what those reported."""
+    events = events_in_order(log, ["row_count", "position_id"]).running(cycle_no=count_if(_IS_START))
+    reported = named(
+        event_names=f"sort_array(collect_list(struct({EVENT_PLACE}, event_name))).event_name",
+        fetched_rows="max(if(event_name = 'fetch_complete', row_count, NULL))",
+        written_rows="max(if(event_name = 'write_start', row_count, NULL))",
+        last_id="max(if(event_name = 'watermark', position_id, NULL))",
+    )
+    return events.rows.where("cycle_no > 0").groupBy("table_name", "cycle_no").agg(*reported)
+
+
 def run_records(log: DataFrame) -> DataFrame:
     """A history record for each event that ends a cycle."""
 

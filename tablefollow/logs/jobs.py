@@ -5,21 +5,23 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tablefollow.config.stored import move_positions
+from tablefollow.functions.times import utc_now
 from tablefollow.logs import cycles, events, positions
 from tablefollow.session import run_together
-from tablefollow.sources.daily_table import DailyTable
+from tablefollow.sources.partitioned import PartitionedTable
 from tablefollow.sources.database import READ_TIMEOUT_SECONDS
 from tablefollow.sources.inputs import copy_of_input, read_for_parsing, read_input
 from tablefollow.sources.table import Table
 from tablefollow.workspace import job_folder, materialize
 
-# The default moment at which cycles are examined: the end of the logged week.
-LOG_END = datetime(2026, 8, 17)
-
 
 def event_log_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the runs as JSON event lines for a log system, and read the lines back."""
-    folder = job_folder(spark, work_dir) / "event_lines"
+    """Write the runs as JSON event lines for a log system, and read the lines back.
+
+    Every export gets a folder of its own below ``event_lines``, named by its time.
+    """
+    exports = job_folder(spark, work_dir) / "event_lines"
+    folder = exports.new_folder(f"{utc_now():%Y%m%dT%H%M%S}-")
     events.lines_of_runs(read_for_parsing(spark, data_dir, "sync_history")).write.text(folder.path)
     return events.read_run_lines(spark.read.text(folder.path))
 
@@ -27,7 +29,7 @@ def event_log_export(spark: SparkSession, data_dir: str, work_dir: str | None =
 def log_parse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the events as a typed table by day, quarantine broken lines, and classify all lines."""
     folder = job_folder(spark, work_dir)
-    by_day, quarantine = DailyTable(folder / "events", "event_date"), Table(folder / "quarantine")
+    by_day, quarantine = PartitionedTable(folder / "events", "event_date"), Table(folder / "quarantine")
     lines = materialize(events.parse_lines(_log(spark, data_dir)))
     typed = lines.where("line_kind = 'event'").drop("line_kind", "raw_text")
     dated = typed.selectExpr("*", "CAST(event_at AS date) AS event_date")
@@ -72,10 +74,13 @@ def position_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_tables(
-    spark: SparkSession, data_dir: str, now: datetime = LOG_END, seconds: int = READ_TIMEOUT_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime | None = None,
+    seconds: int = READ_TIMEOUT_SECONDS,
 ) -> DataFrame:
     """The tables whose current cycle has outlasted the read timeout: candidates for a cancel."""
-    return cycles.stuck(_log(spark, data_dir), now, timedelta(seconds=seconds))
+    return cycles.stuck(_log(spark, data_dir), now or utc_now(), timedelta(seconds=seconds))
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,14 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablefollow.functions.times import utc_now
 from tablefollow.monitoring import forecasts, history, incidents, polling, status, throughput
 from tablefollow.sources.inputs import read_input
 from tablefollow.sources.table import Table
 from tablefollow.workspace import job_folder
 
-# The default moment of the reports that depend on one: when the input snapshots were taken.
-HISTORY_END = datetime(2026, 8, 10)
-LAST_WEEK_START = HISTORY_END - timedelta(weeks=1)
+# The forecasts are tested on the runs of this last period, and learn from those before.
+TEST_PERIOD = timedelta(weeks=1)
 
 
 def status_from_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -56,9 +56,9 @@ def poll_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.intervals(*_runs_and_config(spark, data_dir))
 
 
-def due_tables(spark: SparkSession, data_dir: str, now: datetime = HISTORY_END) -> DataFrame:
+def due_tables(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Which enabled tables are due for a poll at the given time."""
-    return polling.due(*_runs_and_config(spark, data_dir), now)
+    return polling.due(*_runs_and_config(spark, data_dir), now or utc_now())
 
 
 def poll_schedule_gaps(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
@@ -92,17 +92,21 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def learn_run_duration(
-    spark: SparkSession, data_dir: str, test_from: datetime = LAST_WEEK_START
+    spark: SparkSession, data_dir: str, now: datetime | None = None
 ) -> DataFrame:
     """Each source's fixed and per-row cost of a cycle, for choosing page sizes."""
-    return forecasts.cycle_costs(*_runs_and_config(spark, data_dir), test_from)
+    return forecasts.cycle_costs(*_runs_and_config(spark, data_dir), _test_from(now))
 
 
 def learn_failure_risk(
-    spark: SparkSession, data_dir: str, test_from: datetime = LAST_WEEK_START
+    spark: SparkSession, data_dir: str, now: datetime | None = None
 ) -> DataFrame:
     """The predicted chance of failure for each held-out run, beside its actual outcome."""
-    return forecasts.failure_risks(_runs(spark, data_dir), test_from)
+    return forecasts.failure_risks(_runs(spark, data_dir), _test_from(now))
+
+
+def _test_from(now: datetime | None) -> datetime:
+    return (now or utc_now()) - TEST_PERIOD
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:

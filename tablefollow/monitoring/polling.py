@@ -30,7 +30,7 @@ def intervals(runs: DataFrame, config: DataFrame) -> DataFrame:
     run_count = runs.count()
     counted = runs_in_order(runs, run_count).streak("empty_polls", IS_EMPTY_POLL, BROUGHT_ROWS)
     rows = busy_tables(runs, run_count).join(counted.rows, _backoffs(config), "run_id", "left")
-    return _with_interval(rows).select(
+    return with_interval(rows).select(
         "run_id", "table_name", "completed_at", "empty_polls", "interval_seconds"
     )
 
@@ -43,7 +43,7 @@ def overdue_runs(runs: DataFrame, config: DataFrame, tolerance: timedelta) -> Da
     )
     rows = busy_tables(runs, run_count).join(counted.rows, _backoffs(config), "run_id", "left")
     return (
-        _with_interval(rows)
+        with_interval(rows)
         .withColumn("expected_at", add_seconds("previous.completed_at", F.col("interval_seconds")))
         .where(F.col("started_at") - F.col("expected_at") > F.lit(tolerance))
         .select(
@@ -58,14 +58,14 @@ def overdue_runs(runs: DataFrame, config: DataFrame, tolerance: timedelta) -> Da
 
 
 def schedule(last_runs: DataFrame, empty_streaks: DataFrame, config: DataFrame) -> DataFrame:
-    """Each table's next poll, from its ``last_run_at`` and its open streak of empty polls."""
+    """Each table's next poll, from its ``last_run_at`` and the ``length`` of its empty streak."""
     rows = (
-        last_runs.join(EMPTY_POLLS.lengths(empty_streaks, "n"), "table_name", "left")
-        .selectExpr("table_name", "last_run_at", "coalesce(n, 0) AS empty_polls")
+        last_runs.join(empty_streaks, "table_name", "left")
+        .selectExpr("table_name", "last_run_at", "coalesce(length, 0) AS empty_polls")
         .join(_backoffs(config), "table_name", "left")
     )
     next_poll_at = add_seconds("last_run_at", F.col("interval_seconds"))
-    return _with_interval(rows).withColumn("next_poll_at", next_poll_at)
+    return with_interval(rows).withColumn("next_poll_at", next_poll_at)
 
 
 def due(runs: DataFrame, config: DataFrame, now: datetime) -> DataFrame:
@@ -73,7 +73,8 @@ def due(runs: DataFrame, config: DataFrame, now: datetime) -> DataFrame:
     past = runs.where(F.col("completed_at") <= time_column(now))
     last_runs = past.groupBy("table_name").agg(F.max("completed_at").alias("last_run_at"))
     enabled = config.where("enabled = 1").select("table_name")
-    streaks = EMPTY_POLLS.open_marks(EMPTY_POLLS.marks(past), busy_tables(runs))
+    marks = EMPTY_POLLS.open_marks(EMPTY_POLLS.marks(past), busy_tables(runs))
+    streaks = EMPTY_POLLS.lengths(marks, "length")
     return (
         schedule(enabled.join(last_runs, "table_name", "left"), streaks, config)
         .withColumn("is_due", F.coalesce(F.col("next_poll_at") <= time_column(now), F.lit(True)))
@@ -85,7 +86,8 @@ def _backoffs(config: DataFrame) -> DataFrame:
     return config.select("table_name", *BACKOFF_SETTINGS)
 
 
-def _with_interval(rows: DataFrame) -> DataFrame:
+def with_interval(rows: DataFrame) -> DataFrame:
+    """Replace the stored backoff settings by the ``interval_seconds`` after ``empty_polls``."""
     others = [name for name in rows.columns if name not in BACKOFF_SETTINGS]
     usable = rows.select(*others, *map(usable_column, BACKOFF_SETTINGS))
     return usable.select(*others, interval_after("empty_polls").alias("interval_seconds"))

@@ -6,6 +6,12 @@ from tablefollow.operators.ordered import OrderedRows, in_order
 from tablefollow.operators.skew import HotKeys, find_hot_keys
 from tablefollow.operators.streaks import Streak
 
+HISTORY_SCHEMA = """
+    run_id bigint, table_name string, status string, rows_synced bigint, duration_ms bigint,
+    error_message string, started_at timestamp_ntz, completed_at timestamp_ntz, attempts int,
+    details map<string, bigint>, last_ts timestamp_ntz, last_id string"""
+RUN_ID = "xxhash64(table_name, completed_at) AS run_id"
+
 # Runs may be written late or end in the same second, so neither column orders them alone.
 RUN_ORDER = ("completed_at", "run_id")
 RUN_PLACE = "struct(completed_at, run_id)"

@@ -16,7 +16,7 @@ from tablefollow.functions.times import time_column
 from tablefollow.operators.ordered import in_order, row_number
 from tablefollow.operators.ranges import fits_one_task, sample_cuts
 
-# Sorting with a limit sends that many rows of every file to one task, which this bounds.
+# Sorting with a limit sends that many rows of every task to one, so the tasks are limited to fit.
 MAX_GATHERED_ROWS = 5_000_000
 
 
@@ -93,14 +93,30 @@ def page_end(backlog: DataFrame, order: Sequence[str], size: int) -> Position |
     tasks can copy, and rows that repeat its last pair are never cut off.
     """
     pairs = backlog.selectExpr(*quote_all(order))
-    is_small = fits_one_task(backlog.sparkSession, size)
-    if is_small and size * len(pairs.inputFiles()) <= MAX_GATHERED_ROWS:
-        page = pairs.orderBy(*quote_all(order)).limit(size)
+    if fits_one_task(backlog.sparkSession, size):
+        page = pairs.coalesce(MAX_GATHERED_ROWS // size).orderBy(*quote_all(order)).limit(size)
     else:
         page = _tail_of_page(pairs, order, size)
     return Position.from_text(page.agg(last_position(order)).first()[0])
 
 
+def page_ends(backlog: DataFrame, order: Sequence[str], size: int, most: int) -> list[Position]:
+    """Where each of the backlog's first ``most`` pages ends, from one numbering of its pairs."""
+    pairs = backlog.selectExpr(*quote_all(order))
+    row_count = pairs.count()
+    if not row_count:
+        return []
+    last_row = min(row_count, most * size)
+    ends = (
+        in_order(pairs, [], order, row_count)
+        .running(_row_no=row_number())
+        .rows.where(f"_row_no = {last_row} OR (_row_no < {last_row} AND _row_no % {size} = 0)")
+        .groupBy("_row_no")
+        .agg(last_position(order))
+    )
+    return [Position.from_text(end) for _, end in sorted(ends.collect())]
+
+
 def first_page(backlog: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     """The backlog's first ``size`` rows in position order, unsorted."""
     end = page_end(backlog, order, size)

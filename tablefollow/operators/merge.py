@@ -1,4 +1,4 @@
-"""Merging changed rows into a table by key. Keys are never null, and nothing is deleted."""
+"""Merging changed rows into a table by key. Keys are never null."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tablefollow.functions.names import quote, quote_all, struct_of
 
+# Columns that a log of changes may have beside the table's own: which write a row belongs to, a
+# struct of values for the columns that a new row lacks, and whether the row removes its key.
+WRITE_NO, DEFAULTS, IS_REMOVAL = "_write_no", "_defaults", "_is_removal"
+
 
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
@@ -59,3 +63,39 @@ def upsert(
         written = written.withColumns(typed).drop("_known")
     merged = target.join(keys, key, "left_anti").unionByName(written, allowMissingColumns=True)
     return merged.selectExpr(*quote_all(target.columns + added))
+
+
+def apply_changes(
+    target: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    each_key_once: bool = False,
+) -> DataFrame:
+    """The target after a log of changes, in which each key's greatest row by ``order`` wins.
+
+    An order that does not start with :data:`WRITE_NO` lets the target's own rows compete too, so
+    that a late, older version changes nothing. A new row takes the defaults of its first change.
+    A removal deletes the row; if another version outranks it, that one starts a new row.
+    """
+    key, changed_keys = list(key), changes.selectExpr(*quote_all(key))
+    if order[0] != WRITE_NO:
+        shared = quote_all(name for name in target.columns if name in changes.columns)
+        held = target.selectExpr(*shared).join(changed_keys, key, "left_semi")
+        changes = changes.unionByName(held, allowMissingColumns=True)
+    if IS_REMOVAL in changes.columns:
+        remaining = target.join(changes.where(IS_REMOVAL), key, "left_anti")
+        target = remaining.selectExpr(*quote_all(target.columns))
+
+    defaulted = changes.schema[DEFAULTS].dataType.names if DEFAULTS in changes.columns else []
+    if defaulted and not each_key_once:
+        latest = latest_per_key(changes, key, order, _first=F.min_by(DEFAULTS, WRITE_NO))
+        changes = latest.withColumn(DEFAULTS, F.col("_first")).drop("_first")
+    elif not each_key_once:
+        changes = latest_per_key(changes, key, order)
+    if IS_REMOVAL in changes.columns:
+        changes = changes.where(f"{IS_REMOVAL} IS NOT TRUE")
+
+    defaults = {name: F.col(DEFAULTS)[name] for name in defaulted}
+    merged = upsert(target, changes.drop(WRITE_NO, IS_REMOVAL), key, defaults, changed_keys)
+    return merged.drop(DEFAULTS)

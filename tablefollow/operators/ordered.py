@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablefollow.functions.names import quote_all, struct_of
 from tablefollow.operators.ranges import fits_one_task, sample_cuts
-from tablefollow.workspace import materialize
+from tablefollow.workspace import has_shared_folder, materialize
 
 _RANGE = ("_is_cut", "_range_no")
 
@@ -139,13 +139,14 @@ def in_order(
     ``order`` is ascending with nulls first and must tell a group's rows apart. A null key is a
     group like any other. The rows are counted unless ``row_count`` gives an estimate, such as the
     size of the table they derive from. The groups of a small table are left whole. Splitting
-    reads the rows several times, so ``costly`` rows are then stored first.
+    reads the rows several times, so ``costly`` rows are then stored first, if the session has a
+    shared folder. Without one they are computed again, so no size needs other settings.
     """
     keys, order = tuple(keys), tuple(order)
     row_count = rows.count() if row_count is None else row_count
     if keys and fits_one_task(rows.sparkSession, row_count):
         return OrderedRows(rows, keys, order, is_split=False)
-    if costly:
+    if costly and has_shared_folder(rows.sparkSession):
         return in_order(materialize(rows), keys, order)
     return in_ranges(rows, keys, order, row_count)
 

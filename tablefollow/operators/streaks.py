@@ -24,11 +24,7 @@ class Streak:
         return relevant.selectExpr(*self.keys, *self.order, is_counted)
 
     def open_marks(self, marks: DataFrame, hot_keys: HotKeys) -> DataFrame:
-        """Each group's last reset, and the counted marks after it.
-
-        Marks that come later, even out of order, need to know nothing else of the earlier ones. A
-        stream can thus keep these rows as its state, however long one group's streak grows.
-        """
+        """Each group's last reset, and the counted marks after it."""
         place = struct_of(self.order)
         resets = marks.where("NOT is_counted").groupBy(*self.keys).agg(*named(last=f"max({place})"))
         counted = hot_keys.join(marks.where("is_counted"), resets, self.order[-1], "left")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tablefollow.config.settings import VERIFIED_VOTERS, TableSettings
 from tablefollow.fleet.routing import read_fleet
 from tablefollow.functions.names import quote
-from tablefollow.monitoring.jobs import HISTORY_END
+from tablefollow.functions.times import utc_now
 from tablefollow.operators.keyset import Position
 from tablefollow.plans import pages
-from tablefollow.sources.daily_table import DailyTable
+from tablefollow.sources.partitioned import PartitionedTable
 from tablefollow.sources.inputs import read_input
 from tablefollow.sources.table import Table
 from tablefollow.workspace import job_folder
@@ -55,7 +55,7 @@ def filtered_slice_export(
     settings: TableSettings = SUBMITTED_FORMS,
 ) -> DataFrame:
     """Export the listed columns of all filtered changes, into one folder per day of change."""
-    export = DailyTable(job_folder(spark, work_dir) / "export", "change_date")
+    export = PartitionedTable(job_folder(spark, work_dir) / "export", "change_date")
     change_date = f"CAST({quote(settings.watermark_column)} AS date) AS change_date"
     export.replace(_backlog(spark, data_dir, settings).selectExpr("*", change_date))
     return export.read()
@@ -89,10 +89,10 @@ def fleet_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.pages_per_table(fleet.backlogs(), fleet.row_count)
 
 
-def backlog_and_lag(spark: SparkSession, data_dir: str, now: datetime = HISTORY_END) -> DataFrame:
+def backlog_and_lag(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """How far behind every enabled table is, and how long its settings need to catch up."""
     fleet = read_fleet(spark, data_dir)
-    return pages.catch_up_times(fleet.tables, fleet.backlogs(), now)
+    return pages.catch_up_times(fleet.tables, fleet.backlogs(), now or utc_now())
 
 
 def _backlog(

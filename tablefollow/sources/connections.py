@@ -4,11 +4,13 @@ import os
 import re
 import threading
 import tomllib
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablefollow.config.rules import SettingsError
@@ -18,6 +20,7 @@ from tablefollow.operators.keyset import Position, last_position
 from tablefollow.sources.database import Database
 from tablefollow.sources.files import Folder, folder_name
 from tablefollow.sources.inputs import read_input
+from tablefollow.sources.records import empty_frame
 from tablefollow.sources.table import Table
 
 _VARIABLE = re.compile(r"\$\{(?P<name>\w+)(?::(?P<default>[^}]*))?\}")
@@ -35,7 +38,10 @@ class Source(Protocol):
     def in_parallel(
         self, rows: DataFrame, table: str, order: Sequence[str], since: datetime
     ) -> DataFrame:
-        """The same slice of the table, arranged so that many tasks read it."""
+        """The same slice of the table, arranged so that many tasks read it.
+
+        If those reads see different moments, the slice must end at a pair that existed before.
+        """
 
 
 class Destination(Protocol):
@@ -47,10 +53,16 @@ class Destination(Protocol):
     def stored_position(self, settings: TableSettings) -> Position | None:
         """The position that was committed together with rows, if the destination keeps one."""
 
-    def write(
+    def read(self, table: str) -> DataFrame:
+        """The table as it is now."""
+
+    def writing(
         self, settings: TableSettings, rows: DataFrame, advance: bool
-    ) -> tuple[int, Position | None]:
-        """Upsert rows all or nothing, and give their number and greatest position."""
+    ) -> AbstractContextManager[tuple[int, Position | None]]:
+        """Fetch the rows, and upsert them all or nothing when the block ends.
+
+        The block is given their number, and their greatest position if that is to ``advance``.
+        """
 
 
 class ParquetSource:
@@ -99,22 +111,38 @@ class Warehouse:
         return self._tables.setdefault(name, Table(self.folder / folder_name(name)))
 
     def prepare(self, settings: TableSettings, schema: StructType) -> None:
-        """Create the table, empty, unless it exists."""
+        """Create the table, empty, unless it exists: the listed columns and those with defaults."""
+        unlisted = sorted(settings.defaults.keys() - set(schema.names))
         with self._turn(settings):
-            self.table(settings.dest_table).create(schema.toNullable())
+            table = self.table(settings.dest_table)
+            if not table.exists():
+                columns = {name: F.expr(settings.defaults[name]) for name in unlisted}
+                rows = empty_frame(table.spark, schema).withColumns(columns)
+                table.create(rows.schema.toNullable())
+            stored = StructType.fromJson(table.version().schema).names
+        if missing := [name for name in unlisted if name not in stored]:
+            raise SettingsError(f"the destination table lacks {', '.join(map(repr, missing))}")
+
+    def read(self, table: str) -> DataFrame:
+        """The rows of the table of that name."""
+        return self.table(table).read()
 
     def stored_position(self, settings: TableSettings) -> None:
         """Positions are left to the run records. Writing a page again after a crash is harmless."""
 
-    def write(
+    @contextmanager
+    def writing(
         self, settings: TableSettings, rows: DataFrame, advance: bool
-    ) -> tuple[int, Position | None]:
-        """Upsert rows. The position is measured on the rows as they are written."""
-        with self._turn(settings):
-            written = self.table(settings.dest_table).upsert(
-                rows, settings.key, measures=[last_position(settings.order)]
-            )
-        return written.row_count, Position.from_text(written.measures["last_position"])
+    ) -> Iterator[tuple[int, Position | None]]:
+        """Fetch into a new folder, measuring the position on the way, and then publish it."""
+        upserting = self.table(settings.dest_table).upserting(
+            rows,
+            settings.key,
+            measures=[last_position(settings.order)] if advance else [],
+            defaults={name: F.expr(sql) for name, sql in settings.defaults.items()},
+        )
+        with self._turn(settings), upserting as written:
+            yield written.row_count, Position.from_text(written.measures.get("last_position"))
 
     def _turn(self, settings: TableSettings) -> threading.Lock:
         return self._turns.setdefault(settings.dest_table, threading.Lock())

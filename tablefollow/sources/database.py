@@ -16,11 +16,12 @@ from pyspark.sql.types import StructType
 
 from tablefollow.config.rules import SettingsError
 from tablefollow.config.settings import TableSettings
-from tablefollow.functions.names import quote
-from tablefollow.operators.keyset import Position, last_position
+from tablefollow.functions.names import quote, quote_all
+from tablefollow.operators.keyset import Position, last_position, rows_up_to
 from tablefollow.sources.dialects import dialect_of
 from tablefollow.workspace import materialize
 
+CONNECT_TIMEOUT_SECONDS = 10
 READ_TIMEOUT_SECONDS = 300
 
 POSITIONS = "sync_position"
@@ -39,6 +40,7 @@ class Transaction:
         """Run a statement, and give the first column of its result if it has one."""
         statement = self._connection.prepareStatement(sql)
         try:
+            statement.setQueryTimeout(READ_TIMEOUT_SECONDS)
             for number, parameter in enumerate(parameters, start=1):
                 statement.setString(number, parameter)
             values = []
@@ -56,7 +58,8 @@ class Database:
 
     ``connections`` limits how many tasks talk to it at once, and ``rows_per_connection`` is the
     least work that earns another one. ``options`` go to every connection: ``user``,
-    ``password`` and so on. Text keys compare in the database's own collation.
+    ``password`` and so on. Unless they say otherwise, connecting may take 10 seconds and reading
+    300. Text keys compare in the database's own collation.
     """
 
     def __init__(
@@ -71,7 +74,8 @@ class Database:
         self.dialect = dialect_of(url)
         self.connections = connections
         self.rows_per_connection = rows_per_connection
-        self._properties = {name: str(value) for name, value in options.items()}
+        timeouts = self.dialect.timeouts(CONNECT_TIMEOUT_SECONDS, READ_TIMEOUT_SECONDS)
+        self._properties = {name: str(value) for name, value in (timeouts | options).items()}
         self._options = {
             "url": url,
             "preferTimestampNTZ": "true",
@@ -113,7 +117,15 @@ class Database:
 
         Ranges of time would leave a bulk update, whose rows share one watermark, to a single
         connection. The database picks the cuts, so they follow its own collation.
+
+        The ranges are read at different moments, so all end at the greatest pair that exists
+        beforehand. A row that changes meanwhile then lies above the position that the run reaches.
         """
+        newest = rows.orderBy(*map(F.desc, quote_all(order))).limit(1)
+        end = Position.from_text(newest.agg(last_position(order)).first()[0])
+        if end is None:
+            return rows.limit(0)
+        rows = rows_up_to(rows, order, end)
         watermark, key = (self.dialect.quote(name) for name in order[:2])
         recent = f"FROM {self.dialect.quote(table)} WHERE {watermark} >= {{ts '{since}'}}"
         with self.transaction() as database:
@@ -155,10 +167,11 @@ class Database:
             )
         return Position.from_text(parts)
 
-    def write(
+    @contextmanager
+    def writing(
         self, settings: TableSettings, rows: DataFrame, advance: bool
-    ) -> tuple[int, Position | None]:
-        """Upsert rows and store their position in one transaction.
+    ) -> Iterator[tuple[int, Position | None]]:
+        """Upsert rows and store their position in one transaction, when the block ends.
 
         Tasks fill a staging table first, since each of them commits on its own. A task that is
         run again after committing would stage its rows twice; that fails the attempt, and the
@@ -169,21 +182,22 @@ class Database:
             self._execute(f"CREATE TABLE {self.dialect.quote(POSITIONS)} ({_POSITION_COLUMNS})")
         self._execute(self.dialect.create_staging(staging, target, rows.schema, key))
         try:
-            row_count, position = self._stage(staging, rows, settings.order)
+            row_count, position = self._stage(staging, rows, settings.order if advance else ())
+            yield row_count, position
             with self.transaction() as database:
                 for statement in self.dialect.upserts(staging, target, rows.schema, key):
                     database.execute(statement)
-                if advance and position:
+                if position:
                     self._store_position(database, settings, position)
         finally:
             self._execute(f"DROP TABLE {self.dialect.quote(staging)}")
-        return row_count, position
 
     def _stage(
         self, staging: str, rows: DataFrame, order: Sequence[str]
     ) -> tuple[int, Position | None]:
         fetched = materialize(rows)
-        row_count, position = fetched.agg(F.count("*"), last_position(order)).first()
+        reached = last_position(order) if order else F.lit(None)
+        row_count, position = fetched.agg(F.count("*"), reached).first()
         self.append(staging, fetched)
         staged = int(self._execute(f"SELECT COUNT(*) FROM {self.dialect.quote(staging)}")[0])
         if staged != row_count:

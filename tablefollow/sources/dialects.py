@@ -12,6 +12,10 @@ class Dialect:
     without_rows = "WITH NO DATA"
     takes_limits = True
 
+    def timeouts(self, connect_seconds: int, read_seconds: int) -> dict[str, int]:
+        """The connection properties that end a wait for a host that does not answer."""
+        return {"connectTimeout": connect_seconds, "socketTimeout": read_seconds}
+
     def quote(self, name: str) -> str:
         """Quote a table or column name."""
         mark = self.quote_mark
@@ -64,6 +68,10 @@ class Derby(Dialect):
 
     takes_limits = False
 
+    def timeouts(self, connect_seconds: int, read_seconds: int) -> dict[str, int]:
+        """Derby has no such properties."""
+        return {}
+
     def _staged(self, column: StructField, is_key: bool) -> str:
         """Spark sends null text as a CLOB, which Derby refuses for a VARCHAR column."""
         name, is_text = self.quote(column.name), isinstance(column.dataType, StringType)
@@ -82,6 +90,10 @@ class MySql(Dialect):
     quote_mark = "`"
     without_rows = "LIMIT 0"
 
+    def timeouts(self, connect_seconds: int, read_seconds: int) -> dict[str, int]:
+        """MySQL counts in milliseconds."""
+        return super().timeouts(1000 * connect_seconds, 1000 * read_seconds)
+
     def upserts(self, staging: str, target: str, rows: StructType, key: Sequence[str]) -> list[str]:
         """A matched row keeps its own spelling of the key."""
         table = self.quote(target)

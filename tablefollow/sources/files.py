@@ -3,6 +3,8 @@
 import hashlib
 import os
 import re
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from functools import cached_property
 from pathlib import Path
 from uuid import uuid4
@@ -46,6 +48,10 @@ class Folder:
         """Whether the folder, or the named entry in it, exists."""
         return self._file_system.exists(self._locate(name))
 
+    def is_file(self) -> bool:
+        """Whether the path is a single file rather than a folder."""
+        return self._file_system.getFileStatus(self._locate()).isFile()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -73,6 +79,23 @@ class Folder:
         if not (self._local_path and self._link_new_file(draft, name, content)):
             self._rename_new_file(draft, name, content)
 
+    @contextmanager
+    def writing_lines(self, name: str) -> Iterator[Callable[[str], None]]:
+        """Give a function that adds a line to a new file, for readers to see at once."""
+        if self._local_path:
+            self._local_path.mkdir(parents=True, exist_ok=True)
+            stream = open(self._local_path / name, "xb")
+        else:
+            stream = self._file_system.create(self._locate(name), False)
+        flush = stream.flush if self._local_path else stream.hflush
+
+        def write(line: str) -> None:
+            stream.write(f"{line}\n".encode())
+            flush()
+
+        with closing(stream):
+            yield write
+
     def create(self) -> None:
         """Create the folder if it is absent."""
         self._file_system.mkdirs(self._locate())

@@ -16,9 +16,9 @@ class Journal:
         self.folder = folder
         self._seen = 0
 
-    def last_number(self) -> int:
+    def last_number(self, at_least: int = 0) -> int:
         """The newest entry's number, or 0. The folder is listed only until one is known."""
-        number = self._seen
+        number = max(self._seen, at_least)
         if not number:
             name = self.folder.last_name(ENTRY_PATTERN)
             number = int(name.removesuffix(".json")) if name else 0
@@ -31,12 +31,10 @@ class Journal:
         """The entry of that number."""
         return json.loads(self.folder.read_text(_file_name(number)))
 
-    def newest_first(self) -> Iterator[dict]:
-        """The entries, going back until one is missing because it has been expired."""
-        number = self.last_number()
-        while self.folder.exists(_file_name(number)):
+    def after(self, number: int) -> Iterator[dict]:
+        """The entries that follow the one of that number, without listing the folder."""
+        while self.folder.exists(_file_name(number := number + 1)):
             yield self.read(number)
-            number -= 1
 
     def add(self, number: int, entry: dict) -> None:
         """Add an entry. Raise ``FileExistsError`` if another writer took the number first."""

@@ -3,42 +3,44 @@
 Spark writes each change to a new folder. A journal entry, added afterwards, names the folders
 that make up the table, so a failed write is never seen and readers keep the version they opened.
 
-An upsert stores only the changed rows, and reading lays them over the base. A small page thus
-costs the same whatever the table's size. Once the changes outgrow the base they are merged into
-it, which keeps the total of bytes rewritten in proportion to the bytes synced.
+An upsert publishes only the changed rows, whatever its size and the table's, and reading merges
+them in. Nothing is rewritten unless :meth:`Table.compact` is called, which should be scheduled.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablefollow.functions.names import quote_all
-from tablefollow.operators.merge import latest_per_key, upsert
+from tablefollow.operators.merge import DEFAULTS, IS_REMOVAL, WRITE_NO, apply_changes
 from tablefollow.sources.files import Folder, OwnFolder
 from tablefollow.sources.journal import Journal
 from tablefollow.sources.records import empty_frame
 
-# The column that tells which upsert stored a changed row; later upserts have greater numbers.
-WRITE_NO = "_write_no"
-
-MAX_FOLDERS = 32
-
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``base`` and ``changes`` map folders to their sizes in bytes."""
+    """One state of a table: the folders of its ``base``, and the upserts that followed.
+
+    Consecutive upserts with one ``rule`` (columns, key and order) share an item of ``changes``,
+    which lists their ``folders``. ``added`` is the folder that this version appended or upserted.
+    """
 
     number: int = 0
     schema: dict | None = None
-    base: dict[str, int] = field(default_factory=dict)
-    changes: dict[str, int] = field(default_factory=dict)
-    merge_rule: dict | None = None
-    appended: str | None = None
+    base: list[str] = field(default_factory=list)
+    changes: list[dict] = field(default_factory=list)
+    added: str | None = None
     notes: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> list[str]:
+        """All folders that make up the table, oldest first."""
+        return [*self.base, *(path for change in self.changes for path in change["folders"])]
+
 
 @dataclass(frozen=True)
 class Written:
@@ -52,7 +54,7 @@ class Written:
     def rows(self) -> DataFrame:
         """The rows of this write alone, read from storage."""
         paths = [self.folder.path] if self.row_count else []
-        return _scan(self.folder.spark, self.schema.jsonValue(), paths).drop(WRITE_NO)
+        return _scan(self.folder.spark, self.schema.jsonValue(), paths).drop(WRITE_NO, DEFAULTS)
 
 
 class Table:
@@ -77,30 +79,41 @@ class Table:
         return self._journal.last_number() > 0
 
     def create(self, schema: StructType, starting_from: Folder | None = None) -> "Table":
-        """Create the table unless it exists, empty or as a copy of existing Parquet data.
-
-        The copy shares the original's files until they are merged away; it never changes them.
-        """
-        if not self.exists():
-            base = {starting_from.path: starting_from.size()} if starting_from else {}
-            self._commit(Version(), schema=schema.jsonValue(), base=base)
+        """Create the table unless it exists, empty or with a copy of existing Parquet data."""
+        if self.exists():
+            return self
+        if starting_from:
+            original = _scan(self.spark, schema.jsonValue(), [starting_from.path])
+            self._publish(Version(), self._write(original))
+        else:
+            self._commit(Version(), schema=schema.jsonValue())
         return self
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the DataFrame."""
-        version = self.version()
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The table as it is now, or in a version. Later writes do not change the DataFrame."""
+        version = version or self.version()
         if not version.number:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        return self._read(version)
-
-    def appended_by(self, number: int) -> DataFrame:
-        """The rows that the version of that number appended, if any."""
+        rows = _scan(self.spark, version.schema, version.base)
+        for change in version.changes:
+            rule, folders = change["rule"], change["folders"]
+            changes = _scan(self.spark, rule["schema"], folders)
+            each_key_once = len(folders) == 1 and rule["order"] == [WRITE_NO]
+            rows = apply_changes(rows, changes, rule["key"], rule["order"], each_key_once)
+        return rows
+
+    def added_by(self, number: int) -> DataFrame | None:
+        """The rows that the version of that number appended or upserted, if it did either."""
         version = Version(**self._journal.read(number))
-        return _scan(self.spark, version.schema, [version.appended] if version.appended else [])
+        if version.added is None:
+            return None
+        is_appended = version.added in version.base
+        schema = version.schema if is_appended else version.changes[-1]["rule"]["schema"]
+        return _scan(self.spark, schema, [version.added]).drop(WRITE_NO, DEFAULTS)
 
-    def last_appended(self) -> DataFrame:
-        """The rows that the current version appended."""
-        return self.appended_by(self._journal.last_number())
+    def last_added(self) -> DataFrame | None:
+        """:meth:`added_by` the current version."""
+        return self.added_by(self._journal.last_number())
 
     def replace(
         self,
@@ -114,11 +127,17 @@ class Table:
         return self._publish(version, self._write(rows, measures, rows_per_file), notes)
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], notes: Mapping[str, int] | None = None
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        notes: Mapping[str, int] | None = None,
+        version: Version | None = None,
     ) -> None:
-        """Replace the table by a function of itself, unless someone else changes it meanwhile."""
-        version = self.version()
-        self._publish(version, self._write(change(self._read(version))), notes)
+        """Replace the table by a function of itself, unless someone else changes it meanwhile.
+
+        A caller that has already looked at the table gives the ``version`` that it saw.
+        """
+        version = version or self.version()
+        self._publish(version, self._write(change(self.read(version))), notes)
 
     def append(
         self,
@@ -132,94 +151,79 @@ class Table:
             stored = _scan(self.spark, version.schema, [])
             rows = stored.unionByName(rows, allowMissingColumns=True).to(stored.schema)
         written = self._write(rows, measures)
-        schema = written.schema.jsonValue()
-        base = self._with_folder(schema, version.base, written.folder)
-        self._commit(version, notes, schema=schema, base=base, appended=written.folder.path)
+        schema, path = written.schema.jsonValue(), written.folder.path
+        self._commit(version, notes, schema=schema, base=[*version.base, path], added=path)
         return written
 
     def upsert(
+        self, changes: DataFrame, key: Sequence[str], order: Sequence[str] = (WRITE_NO,), **options
+    ) -> Written:
+        """Insert new keys and overwrite the given columns of known ones; see :meth:`upserting`."""
+        with self.upserting(changes, key, order, **options) as written:
+            return written
+
+    @contextmanager
+    def upserting(
         self,
         changes: DataFrame,
         key: Sequence[str],
         order: Sequence[str] = (WRITE_NO,),
         measures: Sequence[Column] = (),
         notes: Mapping[str, int] | None = None,
-    ) -> Written:
-        """Insert new keys and overwrite the given columns of known ones, with nulls too.
+        defaults: Mapping[str, Column] | None = None,
+    ) -> Iterator[Written]:
+        """Write changed rows, and publish them when the block ends without an error.
 
         Of all rows with one key, the greatest by the SQL expressions in ``order`` wins. By
         default that is the latest upsert, and ``changes`` must hold each key once. Expressions
-        after :data:`WRITE_NO` choose among rows of one upsert. An order that does not start with
-        it ignores when rows were written, so that a late, older version changes nothing.
+        after :data:`WRITE_NO` choose among rows of one upsert. New rows take ``defaults`` for
+        columns of the table that ``changes`` lacks. See also :func:`apply_changes`.
         """
         version = self.version()
-        schema = version.schema or changes.schema.jsonValue()
-        changes = _with_types_of(changes, StructType.fromJson(schema))
-        if not version.base and not version.changes and list(order) == [WRITE_NO]:
-            whole = _scan(self.spark, schema, []).unionByName(changes, allowMissingColumns=True)
-            return self._publish(version, self._write(whole, measures), notes)
-        numbered = changes.selectExpr("*", f"{version.number + 1}L AS {WRITE_NO}")
+        given = changes.drop(IS_REMOVAL).schema
+        stored = StructType.fromJson(version.schema) if version.schema else given
+        numbered = _with_defaults(_with_types_of(changes, stored), stored, defaults or {})
+        numbered = numbered.selectExpr("*", f"{version.number + 1}L AS {WRITE_NO}")
         written = self._write(numbered, measures)
-        rule = {"schema": written.schema.jsonValue(), "key": list(key), "order": list(order)}
-        draft = replace(version, schema=schema)
+        yield written
+
+        draft = replace(version, schema=stored.toNullable().jsonValue())
         if written.row_count:
-            draft = self._with_changes(draft, written.folder, rule)
+            rule = {"schema": written.schema.jsonValue(), "key": list(key), "order": list(order)}
+            path = written.folder.path
+            self._commit(draft, notes, changes=_extended(version.changes, rule, path), added=path)
         else:
             written.folder.remove()
-        if notes or draft != version:
-            self._commit(draft, notes)
-        return written
+            if notes or not version.number:
+                self._commit(draft, notes)
 
     def compact(self) -> list[str]:
-        """Merge outstanding changes and return the folders, which any Parquet reader can read."""
-        version = self.version()
-        if version.changes:
-            version = self._merged(version)
-            self._commit(version)
-        return list(version.base)
+        """Rewrite the table into one folder, which any Parquet reader can read, and return it.
+
+        Rows may be appended or upserted meanwhile; they stay in their own folders.
+        """
+        before = self.version()
+        if len(before.base) <= 1 and not before.changes:
+            return before.base
+        merged, replaced = self._write(self.read(before)), set(before.folders)
+
+        now = self.version()
+        appended = [path for path in now.base if path not in replaced]
+        if not replaced <= set(now.folders):
+            raise FileExistsError(f"{self.folder.path} was rewritten during its compaction")
+        changes = [
+            {**change, "folders": later}
+            for change in now.changes
+            if (later := [path for path in change["folders"] if path not in replaced])
+        ]
+        base = [merged.folder.path, *appended]
+        self._commit(now, schema=merged.schema.jsonValue(), base=base, changes=changes)
+        return [merged.folder.path]
 
     def unused_folders(self) -> list[str]:
         """Folders outside the current version, which may go once no job is using them."""
-        version, data = self.version(), self.folder / "data"
-        paths = [(data / name).path for name in data.names()]
-        return [path for path in paths if path not in version.base | version.changes]
-
-    def _read(self, version: Version) -> DataFrame:
-        base = _scan(self.spark, version.schema, version.base)
-        if not version.changes:
-            return base
-        key, order = version.merge_rule["key"], version.merge_rule["order"]
-        changes = _scan(self.spark, version.merge_rule["schema"], version.changes)
-        changed_keys = changes.selectExpr(*quote_all(key))
-        if order[0] != WRITE_NO:
-            shared = quote_all(name for name in base.columns if name in changes.columns)
-            held = base.selectExpr(*shared).join(changed_keys, key, "left_semi")
-            changes = changes.unionByName(held, allowMissingColumns=True)
-        if len(version.changes) > 1 or order != [WRITE_NO]:
-            changes = latest_per_key(changes, key, order)
-        return upsert(base, changes.drop(WRITE_NO), key, changed_keys=changed_keys)
-
-    def _with_changes(self, version: Version, folder: Folder, rule: dict) -> Version:
-        if version.changes and version.merge_rule != rule:
-            version = self._merged(version)
-        changes = self._with_folder(rule["schema"], version.changes, folder)
-        version = replace(version, changes=changes, merge_rule=rule)
-        if sum(changes.values()) > sum(version.base.values()):
-            return self._merged(version)
-        return version
-
-    def _merged(self, version: Version) -> Version:
-        return replace(version, **_as_whole_table(self._write(self._read(version))))
-
-    def _with_folder(self, schema: dict, folders: dict[str, int], new: Folder) -> dict[str, int]:
-        """Add a folder. When there are too many, the smaller half is rewritten as one."""
-        folders = {**folders, new.path: new.size()}
-        if len(folders) <= MAX_FOLDERS:
-            return folders
-        small = sorted(folders, key=folders.get)[: MAX_FOLDERS // 2]
-        joined = self._write(_scan(self.spark, schema, small).hint("rebalance")).folder
-        large = {path: size for path, size in folders.items() if path not in small}
-        return {**large, joined.path: joined.size()}
+        used, data = set(self.version().folders), self.folder / "data"
+        return [(data / name).path for name in data.names() if (data / name).path not in used]
 
     def _write(
         self, rows: DataFrame, measures: Sequence[Column] = (), rows_per_file: int | None = None
@@ -234,13 +238,14 @@ class Table:
         return Written(folder, rows.schema.toNullable(), measured.pop("row_count"), measured)
 
     def _publish(
-        self, version: Version, whole: Written, notes: Mapping[str, int] | None
+        self, version: Version, whole: Written, notes: Mapping[str, int] | None = None
     ) -> Written:
-        self._commit(version, notes, **_as_whole_table(whole))
+        schema = whole.schema.jsonValue()
+        self._commit(version, notes, schema=schema, base=[whole.folder.path], changes=[])
         return whole
 
     def _commit(self, version: Version, notes: Mapping[str, int] | None = None, **changed) -> None:
-        changed = {"appended": None, "notes": {**version.notes, **(notes or {})}, **changed}
+        changed = {"added": None, "notes": {**version.notes, **(notes or {})}, **changed}
         following = replace(version, number=version.number + 1, **changed)
         self._journal.add(following.number, asdict(following))
 
@@ -250,9 +255,17 @@ def _scan(spark: SparkSession, schema: dict, paths: Collection[str]) -> DataFram
     return spark.read.schema(columns).parquet(*paths) if paths else empty_frame(spark, columns)
 
 
-def _as_whole_table(written: Written) -> dict:
-    base = {written.folder.path: written.folder.size()}
-    return {"schema": written.schema.jsonValue(), "base": base, "changes": {}, "merge_rule": None}
+def _extended(changes: list[dict], rule: dict, path: str) -> list[dict]:
+    if changes and changes[-1]["rule"] == rule:
+        return [*changes[:-1], {"rule": rule, "folders": [*changes[-1]["folders"], path]}]
+    return [*changes, {"rule": rule, "folders": [path]}]
+
+
+def _with_defaults(rows: DataFrame, stored: StructType, values: Mapping[str, Column]) -> DataFrame:
+    """Defaults are evaluated now, so that one such as the time of loading stays as it was."""
+    unlisted = sorted(values.keys() - set(rows.columns))
+    typed = [values[name].cast(stored[name].dataType).alias(name) for name in unlisted]
+    return rows.withColumn(DEFAULTS, F.struct(*typed)) if typed else rows
 
 
 def _with_types_of(rows: DataFrame, stored: StructType) -> DataFrame:

@@ -33,21 +33,35 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch of the transformed stream."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from saved progress: at an interval such as ``"30 seconds"``, or until idle."""
+    def compact(self) -> None:
+        """Gather the folders that the batches so far have added to the job's tables."""
+        for part in vars(self).values():
+            if hasattr(type(part), "compact"):
+                part.compact()
+
+    def start(
+        self, stream: DataFrame, every: str | None = None, compact_every: int | None = None
+    ) -> StreamingQuery:
+        """Resume from saved progress: at an interval such as ``"30 seconds"``, or until idle.
+
+        A stream that runs for long should :meth:`compact` after every so many batches.
+        """
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            with removing_intermediates():
+                self.write_batch(batch, batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                self.compact()
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(stream)
-            .writeStream.foreachBatch(self._write_and_tidy)
+            .writeStream.foreachBatch(write)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
             .start()
         )
 
-    def _write_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
-        with removing_intermediates():
-            self.write_batch(batch, batch_id)
-
 
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether the table already reflects the batch."""
@@ -64,8 +78,8 @@ def replace_once(table: Table, batch_id: int, rows: DataFrame) -> DataFrame:
 def append_once(table: Table, batch_id: int, rows: DataFrame) -> DataFrame:
     """Append a batch's rows unless that was done before, and read just those rows back."""
     if not has_batch(table, batch_id):
-        table.append(rows, notes={"batch_id": batch_id})
-    return table.last_appended()
+        table.append(rows, notes={"batch_id": batch_id, "added_in": table.version().number + 1})
+    return table.added_by(table.version().notes["added_in"])
 
 
 def with_stored(table: Table, rows: DataFrame) -> DataFrame:

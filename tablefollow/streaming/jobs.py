@@ -1,6 +1,7 @@
-"""Ready-made replays: each feeds a stored table through a new stream job and gives its result.
+"""Ready-made replays: each feeds a stored table through a stream job and gives its result.
 
-To follow live data instead, build the same job and pass any stream to its ``start``.
+Given the same ``work_dir`` again, a replay continues from its checkpoint. To follow live data
+instead, build the same job and pass any stream to its ``start``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,16 @@ from tablefollow.fleet.syncer import open_fleet_syncer
 from tablefollow.sources.inputs import read_input
 from tablefollow.streaming.fleet import FleetFollower
 from tablefollow.streaming.log_lines import HourlyThroughput
-from tablefollow.streaming.replay import replay
+from tablefollow.streaming.replay import BATCH_BYTES, replay
 from tablefollow.streaming.runs import PollSchedule, SourceAlerts, StatusBoard
 from tablefollow.streaming.settings import EnabledTables
-from tablefollow.streaming.versions import TableFollower
+from tablefollow.streaming.versions import RemovalFollower, TableFollower
 from tablefollow.sync.deployment import Deployment
 from tablefollow.workspace import job_folder
 
 
 def sync_follow_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Follow ``booth_voter_feed`` into a copy of ``booth_voter_dest``, and give that table."""
     folder, settings = job_folder(spark, work_dir), VERIFIED_VOTERS
@@ -28,61 +29,75 @@ def sync_follow_stream(
     destination = deployment.start_table_from("booth_voter_dest", settings, "change_id bigint")
     journal = deployment.control.journal(settings.table_name)
     job = TableFollower(folder, settings, destination, journal)
-    replay(job, read_input(spark, data_dir, "booth_voter_feed"))
+    replay(job, data_dir, "booth_voter_feed", batch_bytes)
     return destination.read()
 
 
+def stream_removals(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Follow ``booth_voter_feed``, removing the rows that are no longer verified."""
+    folder, settings = job_folder(spark, work_dir), VERIFIED_VOTERS
+    deployment = Deployment(data_dir, folder)
+    version = ("change_id bigint", "arrived_at timestamp_ntz")
+    destination = deployment.start_table_from("booth_voter_dest", settings, *version)
+    journal = deployment.control.journal(settings.table_name)
+    job = RemovalFollower(folder, settings, destination, journal)
+    replay(job, data_dir, "booth_voter_feed", batch_bytes)
+    return destination.read().drop("arrived_at")
+
+
 def stream_fleet_follow(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Route ``source_rows`` into a copy of ``dest_rows``, and give each table's progress."""
     folder = job_folder(spark, work_dir)
     tables = enabled_tables(read_input(spark, data_dir, "sync_config"))
     job = FleetFollower(folder, tables, open_fleet_syncer(data_dir, folder))
-    replay(job, read_input(spark, data_dir, "source_rows"))
+    replay(job, data_dir, "source_rows", batch_bytes)
     return job.progress()
 
 
 def stream_status_board(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep a status and health row per table from the runs in ``sync_history``."""
     job = StatusBoard(job_folder(spark, work_dir))
-    replay(job, read_input(spark, data_dir, "sync_history"))
+    replay(job, data_dir, "sync_history", batch_bytes)
     return job.board()
 
 
 def stream_poll_backoff(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep each table's backoff counter and next poll time from the runs in ``sync_history``."""
     job = PollSchedule(job_folder(spark, work_dir), read_input(spark, data_dir, "sync_config"))
-    replay(job, read_input(spark, data_dir, "sync_history"))
+    replay(job, data_dir, "sync_history", batch_bytes)
     return job.schedule.read().drop("last_run_at")
 
 
 def stream_source_alerts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Raise an alert for each source and ten-minute period in which most runs fail."""
     job = SourceAlerts(job_folder(spark, work_dir), read_input(spark, data_dir, "sync_config"))
-    replay(job, read_input(spark, data_dir, "sync_history"))
+    replay(job, data_dir, "sync_history", batch_bytes)
     return job.alerts.read()
 
 
 def stream_enabled_tables(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep the list of tables to follow current from the requests in ``api_requests``."""
     job = EnabledTables(job_folder(spark, work_dir), read_input(spark, data_dir, "sync_config"))
-    replay(job, read_input(spark, data_dir, "api_requests"))
+    replay(job, data_dir, "api_requests", batch_bytes)
     return job.enabled.read()
 
 
 def stream_log_throughput(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Count cycles, rows and errors per table and hour from the raw lines in ``sync_log``."""
     job = HourlyThroughput(job_folder(spark, work_dir))
-    replay(job, read_input(spark, data_dir, "sync_log"))
+    replay(job, data_dir, "sync_log", batch_bytes)
     return job.hours.read()

@@ -1,36 +1,55 @@
 """Feeding a stored table through a stream job, to catch up on the past or to rebuild its state."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablefollow.sources.files import Folder
+from tablefollow.sources.inputs import input_location, read_input
 from tablefollow.streaming.base import StreamJob
 
-DELIVERIES = 3
+BATCH_BYTES = 1 << 30
+LEAST_BATCHES = 3
 
 
-def deliver(rows: DataFrame, folder: Folder, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Put the rows into a new inbox in parts, giving the inbox's stream after each part.
+def replay(job: StreamJob, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> None:
+    """Run the job over an input in batches of about ``batch_bytes``, from where it last stopped.
 
-    Rows are dealt out at random, which needs no shuffle; the jobs accept any order.
+    A folder's files are streamed where they lie, and a later call takes up those that are new. A
+    stream cannot divide a file, so an input that is a single file is cut into parts once.
+    """
+    spark = job.folder.spark
+    location, rows = input_location(spark, data_dir, name), read_input(spark, data_dir, name)
+    size = location.size()
+    batches = max(LEAST_BATCHES, math.ceil(size / batch_bytes))
+    if location.is_file():
+        for stream in deliver(rows, job.folder, batches):
+            job.start(stream).awaitTermination()
+    else:
+        files = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", 1 + size // batches)
+        job.start(files.parquet(location.path)).awaitTermination()
+
+
+def deliver(rows: DataFrame, folder: Folder, parts: int = LEAST_BATCHES) -> Iterator[DataFrame]:
+    """Put the rows into an inbox in parts, giving the inbox's stream after each part.
+
+    If the folder has an inbox already, the delivery goes on with the parts that are still waiting.
     """
     waiting, inbox = folder / "waiting", folder / "inbox"
-    dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.write.parquet(waiting.path, partitionBy="delivery")
+    if not waiting.exists():
+        draft, part_rows = folder.new_folder("draft-"), math.ceil(rows.count() / parts)
+        rows.write.option("maxRecordsPerFile", part_rows).parquet(draft.path)
+        draft.move_to(waiting)
     inbox.create()
-    parts = waiting.names("delivery=*")
-    if not parts:
-        rows.limit(0).write.parquet((waiting / "empty").path)
-    reader = rows.sparkSession.readStream.schema(rows.schema)
-    stream = reader.parquet(inbox.path, recursiveFileLookup=True)
-    for number, part in enumerate(parts or ["empty"]):
-        (waiting / part).move_to(inbox / f"part-{number}")
+    stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox.path)
+    delivered = inbox.names("*.parquet")
+    if delivered:
         yield stream
-
-
-def replay(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES) -> None:
-    """Run the job over all rows, one batch per delivery, stopping and restarting in between."""
-    for stream in deliver(rows, job.folder, deliveries):
-        job.start(stream).awaitTermination()
+    files = sorted([*delivered, *waiting.names("*.parquet")])
+    for number in range(parts):
+        part = files[number * len(files) // parts : (number + 1) * len(files) // parts]
+        if due := sorted(set(part) - set(delivered)):
+            for file in due:
+                (waiting / file).move_to(inbox / file)
+            yield stream

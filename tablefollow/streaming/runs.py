@@ -1,8 +1,4 @@
-"""Stream jobs over finished runs. A late run counts in its proper place.
-
-A late success can split a streak that was already counted, so a counter is not enough state. The
-open streaks are stored as rows, which Spark spreads like any other table.
-"""
+"""Stream jobs over finished runs. A late run counts in its proper place."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +7,11 @@ from tablefollow.functions.names import named
 from tablefollow.functions.times import floor_time
 from tablefollow.monitoring import status
 from tablefollow.monitoring.polling import schedule
-from tablefollow.monitoring.runs import EMPTY_POLLS, ERRORS, IS_ERROR, busy_tables
-from tablefollow.operators.streaks import Streak
+from tablefollow.monitoring.runs import EMPTY_POLLS, ERRORS, IS_ERROR
 from tablefollow.sources.files import Folder
 from tablefollow.sources.table import Table
-from tablefollow.streaming.base import (
-    StreamJob,
-    append_once,
-    replace_once,
-    stored_near,
-    with_stored,
-)
+from tablefollow.streaming.base import StreamJob, append_once, replace_once, stored_near
+from tablefollow.streaming.state import KeyedState, StreakCounter
 
 
 class StatusBoard(StreamJob):
@@ -29,17 +19,18 @@ class StatusBoard(StreamJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._open_errors = Table(folder / "open_errors")
-        self._board = Table(folder / "board")
+        self._errors = StreakCounter(folder / "errors", ERRORS)
+        self._board = KeyedState(folder / "board", "table_name")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch's summaries into the stored ones."""
-        streaks = _extend_streaks(self._open_errors, ERRORS, batch, batch_id)
-        summaries = status.merge_summaries(with_stored(self._board, status.run_summaries(batch)))
-        counted = status.with_open_errors(summaries, streaks)
+        parts = self._board.parts_of(batch)
+        streaks = self._errors.update(batch, batch_id).withColumnRenamed("length", "open_errors")
+        summaries = status.merge_summaries(self._board.joined_by(status.run_summaries(batch), parts))
+        counted = summaries.join(streaks, "table_name", "left")
         rows = status.status_after(counted, kept=status.SUMMARY_COLUMNS)
         judged = rows.selectExpr("*", f"{status.IS_UNHEALTHY} AS is_unhealthy")
-        replace_once(self._board, batch_id, judged.drop("last_sync_duration_ms"))
+        self._board.write(judged.drop("last_sync_duration_ms"), parts, batch_id)
 
     def board(self) -> DataFrame:
         """The stored status, without the summaries that are kept beside it for later batches."""
@@ -52,18 +43,20 @@ class PollSchedule(StreamJob):
     def __init__(self, folder: Folder, config: DataFrame):
         super().__init__(folder)
         self.config = config
-        self.schedule = Table(folder / "schedule")
-        self._empty_polls = Table(folder / "empty_polls")
+        self.schedule = KeyedState(folder / "schedule", "table_name")
+        self._empty_polls = StreakCounter(folder / "empty_polls", EMPTY_POLLS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Plan every table's next poll anew."""
-        streaks = _extend_streaks(self._empty_polls, EMPTY_POLLS, batch, batch_id)
+        """Plan anew the next polls of the batch's tables, and of those stored beside them."""
+        parts = self.schedule.parts_of(batch)
+        streaks = self._empty_polls.update(batch, batch_id)
+        runs = batch.selectExpr("table_name", "completed_at AS last_run_at")
         last_runs = (
-            with_stored(self.schedule, batch.selectExpr("table_name", "completed_at last_run_at"))
+            self.schedule.joined_by(runs, parts)
             .groupBy("table_name")
             .agg(F.max("last_run_at").alias("last_run_at"))
         )
-        replace_once(self.schedule, batch_id, schedule(last_runs, streaks, self.config))
+        self.schedule.write(schedule(last_runs, streaks, self.config), parts, batch_id)
 
 
 class SourceAlerts(StreamJob):
@@ -109,8 +102,3 @@ class SourceAlerts(StreamJob):
         if self.alerts.exists():
             alerts = alerts.unionByName(self.alerts.read().join(touched, period, "left_anti"))
         replace_once(self.alerts, batch_id, alerts)
-
-
-def _extend_streaks(stored: Table, streak: Streak, runs: DataFrame, batch_id: int) -> DataFrame:
-    marks = with_stored(stored, streak.marks(runs))
-    return replace_once(stored, batch_id, streak.open_marks(marks, busy_tables(marks)))

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from tablefollow.config import timeline
 from tablefollow.operators.skew import find_hot_keys
 from tablefollow.sources.files import Folder
-from tablefollow.sources.table import Table
-from tablefollow.streaming.base import StreamJob, append_once, replace_once
+from tablefollow.streaming.base import StreamJob
+from tablefollow.streaming.state import KeyedState
+from tablefollow.workspace import materialize
 
 LISTED_SETTINGS = ("source_name", "source_table", "dest_table", "poll_interval", "batch_size")
 
@@ -15,14 +16,14 @@ class EnabledTables(StreamJob):
     """Keeps the list of tables to follow, starting from a stored configuration.
 
     A late request can change what later ones did, so the valid requests are kept, and the tables
-    that a batch names are replayed from the start.
+    that a batch names are replayed from the start. Only their partitions are read and rewritten.
     """
 
     def __init__(self, folder: Folder, config: DataFrame):
         super().__init__(folder)
         self.config = config
-        self.enabled = Table(folder / "enabled")
-        self._changes = Table(folder / "changes")
+        self.enabled = KeyedState(folder / "enabled", "table_name")
+        self._changes = KeyedState(folder / "changes", "table_name")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Keep the valid creates, updates and deletes that name a table."""
@@ -31,8 +32,12 @@ class EnabledTables(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch, and replay the tables that it names."""
-        touched = append_once(self._changes, batch_id, batch).select("table_name").distinct()
-        changes, columns = self._changes.read(), ["table_name", *LISTED_SETTINGS]
+        if self.enabled.has_batch(batch_id):
+            return
+        steps, columns = materialize(batch), ["table_name", *LISTED_SETTINGS]
+        self._changes.write(steps, (), batch_id)
+        touched = steps.select("table_name").distinct()
+        changes = self._changes.read(self._changes.parts_of(steps))
         row_count = changes.count()
         replayed = timeline.replay(
             self.config.join(touched, "table_name", "left_semi"),
@@ -40,6 +45,7 @@ class EnabledTables(StreamJob):
             row_count,
         )
         renewed = timeline.final_settings(replayed, ["enabled", *LISTED_SETTINGS]).where("enabled")
-        before = self.enabled.read() if self.enabled.exists() else self.config.where("enabled = 1")
+        parts = self.enabled.parts_of(steps) if self.enabled.table.exists() else None
+        before = self.config.where("enabled = 1") if parts is None else self.enabled.read(parts)
         untouched = before.join(touched, "table_name", "left_anti").select(columns)
-        replace_once(self.enabled, batch_id, untouched.union(renewed.select(columns)))
+        self.enabled.write(untouched.union(renewed.select(columns)), parts, batch_id)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablefollow.audit.feed import ARRIVAL_ORDER
 from tablefollow.config.settings import TableSettings
 from tablefollow.functions.names import named, quote, quote_all, struct_of
 from tablefollow.operators.keyset import is_after, position_struct
-from tablefollow.operators.merge import latest_per_key
+from tablefollow.operators.merge import IS_REMOVAL, latest_per_key
 from tablefollow.sources.files import Folder
 from tablefollow.sources.table import Table
 from tablefollow.streaming.base import (
@@ -16,7 +17,8 @@ from tablefollow.streaming.base import (
     stored_near,
     with_stored,
 )
-from tablefollow.sync.state import TableJournal
+from tablefollow.streaming.state import KeyedState
+from tablefollow.sync.state_log import TableJournal
 
 _TOTALS = {
     "rows_synced": "sum(rows_synced)",
@@ -56,6 +58,52 @@ class TableFollower(StreamJob):
             run.rows_synced = self.destination.upsert(newest, key, age).row_count
 
 
+class RemovalFollower(StreamJob):
+    """Applies versions in the order of their arrival; one that fails the filters removes its key.
+
+    The destination's columns ``arrived_at`` and ``change_id`` name the version that a row holds.
+    Each key's last removal is remembered, so that an earlier version that is delivered late cannot
+    revive it. A key that comes back starts a new row, without the destination's own columns.
+    """
+
+    def __init__(
+        self, folder: Folder, settings: TableSettings, destination: Table, journal: TableJournal
+    ):
+        super().__init__(folder)
+        self.settings = settings
+        self.destination = destination
+        self.journal = journal
+        self._removals = KeyedState(folder / "removals", *settings.key)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """Keep the listed columns, and mark the removals."""
+        is_removal = (~self.settings.condition(stream).eqNullSafe(True)).alias(IS_REMOVAL)
+        return stream.select(*quote_all(self.settings.columns), *ARRIVAL_ORDER, is_removal)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Publish the batch's upserts and removals together. Doing so twice changes nothing."""
+        if _is_recorded(self.journal, batch_id):
+            return
+        key, place = list(self.settings.key), struct_of(ARRIVAL_ORDER)
+        with self.journal.recording(batch_id=batch_id) as run:
+            changes = (
+                latest_per_key(batch, [*key, IS_REMOVAL], ARRIVAL_ORDER)
+                .join(self._last_removals(batch, batch_id), key, "left")
+                .where(f"removed_at IS NULL OR {place} >= removed_at")
+                .select(*quote_all(batch.columns))
+            )
+            counts = named(written=f"count_if(NOT {IS_REMOVAL})", removed=f"count_if({IS_REMOVAL})")
+            published = self.destination.upsert(changes, key, ARRIVAL_ORDER, measures=counts)
+            run.rows_synced, run.details = published.measures["written"], published.measures
+
+    def _last_removals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        key, parts = quote_all(self.settings.key), self._removals.parts_of(batch)
+        new = batch.where(IS_REMOVAL).selectExpr(*key, f"{struct_of(ARRIVAL_ORDER)} AS removed_at")
+        known = self._removals.joined_by(new, parts).groupBy(*key)
+        self._removals.write(known.agg(*named(removed_at="max(removed_at)")), parts, batch_id)
+        return self._removals.read(parts)
+
+
 class VersionLanding(StreamJob):
     """Stores every wanted version exactly once, and keeps totals and a position per source."""
 

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -12,8 +13,10 @@ from tablefollow.config.rules import DEFAULTS, check_values
 from tablefollow.config.settings import LOCAL_SOURCE, PRODUCTION_SOURCES, VERIFIED_VOTERS
 from tablefollow.config.stored import move_positions
 from tablefollow.functions.times import utc_now
-from tablefollow.monitoring.history import retained_runs
+from tablefollow.monitoring.history import KEPT_RUNS
+from tablefollow.monitoring.runs import HISTORY_SCHEMA, RUN_ID
 from tablefollow.monitoring.status import (
+    IS_UNHEALTHY,
     STATUS_SCHEMA,
     apply_single_runs,
     status_after,
@@ -21,23 +24,17 @@ from tablefollow.monitoring.status import (
 )
 from tablefollow.session import run_together
 from tablefollow.sources.files import Folder
-from tablefollow.sources.journal import ENTRY_PATTERN
 from tablefollow.sources.records import frame_of
 from tablefollow.sources.schemas import SCHEMAS
 from tablefollow.sources.table import Table
-from tablefollow.sync.state import STATE_SCHEMA, TableJournal
+from tablefollow.sync.state_log import StateLog, TableJournal
 
-CONFIG_SCHEMA = SCHEMAS["sync_config"]
-HISTORY_SCHEMA = """
-    run_id bigint, table_name string, status string, rows_synced bigint, duration_ms bigint,
-    error_message string, started_at timestamp_ntz, completed_at timestamp_ntz, attempts int,
-    details map<string, bigint>, last_ts timestamp_ntz, last_id string"""
+CONFIG_SCHEMA = f"{SCHEMAS['sync_config']}, defaults_json string"
 
 # The source of the default table in each mode.
 MODES = {"local": LOCAL_SOURCE, "production": PRODUCTION_SOURCES[0]}
 
 _GENERATION = "md5(CAST(struct(inserted_at, last_synced_at, last_record_id) AS string)) generation"
-_RUN_ID = "xxhash64(table_name, completed_at) AS run_id"
 
 
 class UnknownTable(LookupError):
@@ -49,7 +46,7 @@ class TableExists(ValueError):
 
 
 class ControlStore:
-    """Three Parquet tables in one folder, and a journal for each table that is synced on its own.
+    """Three Parquet tables in one folder, and the states of the tables that are synced one by one.
 
     Jobs that handle many tables at once report through :meth:`record_runs`, others through
     :meth:`journal`. A table should keep to one of the two ways. :meth:`config`, :meth:`status`
@@ -62,7 +59,7 @@ class ControlStore:
         self.config_table = Table(folder / "sync_config")
         self.status_table = Table(folder / "sync_status")
         self.history_table = Table(folder / "sync_history")
-        self._journals: dict[str, TableJournal] = {}
+        self.state_log = StateLog(folder, self.history_table)
 
     def create_tables(self, **existing: Folder) -> "ControlStore":
         """Create the tables that are absent: empty, or as copies of the data given by name."""
@@ -91,40 +88,53 @@ class ControlStore:
 
     def journal(self, table_name: str) -> TableJournal:
         """The position, status and runs of one table."""
-        new = TableJournal(table_name, self.folder / "journals", self.folder / "events")
-        return self._journals.setdefault(table_name, new)
+        return TableJournal(table_name, self.state_log)
 
     def settings(self, table_name: str) -> Row:
         """A table's configuration row as it is stored now."""
-        row = self._find_settings(table_name)
-        if row is None:
-            raise UnknownTable(f"{table_name} is not configured")
-        return row
+        return _configured(table_name, _find_settings(self.config_table.read(), table_name))
+
+    def enabled(self) -> DataFrame:
+        """The rows of the enabled tables, as :meth:`settings` gives one."""
+        return self.config_table.read().where("enabled = 1").selectExpr("*", _GENERATION)
 
     def enabled_settings(self) -> Iterator[Row]:
         """The rows of the enabled tables, partition by partition, sorted within a destination."""
-        enabled = self.config_table.read().where("enabled = 1").selectExpr("*", _GENERATION)
-        together = enabled.repartition("dest_table")
+        together = self.enabled().repartition("dest_table")
         return together.sortWithinPartitions("dest_table", "table_name").toLocalIterator()
 
     def create_settings(self, table_name: str, /, **values: object) -> None:
         """Configure a new table. It starts from the default position."""
         check_values(values, creating=True)
-        if self._find_settings(table_name):
-            raise TableExists(f"{table_name} is configured already")
-        created = {"table_name": table_name, "inserted_at": utc_now()}
-        self._store_settings(table_name, created | _as_stored(DEFAULTS | values))
+
+        def created(stored: Row | None) -> dict:
+            if stored:
+                raise TableExists(f"{table_name} is configured already")
+            new = {"table_name": table_name, "inserted_at": utc_now()}
+            return new | _as_stored(DEFAULTS | values)
+
+        self._change_settings(table_name, created)
 
     def update_settings(self, table_name: str, /, **values: object) -> None:
         """Overwrite the given settings, ignoring those that are None. The position stays."""
         given = {name: value for name, value in values.items() if value is not None}
         check_values(given, creating=False)
-        self._store_settings(table_name, self.settings(table_name).asDict() | _as_stored(given))
+        self._change_settings(
+            table_name, lambda stored: _configured(table_name, stored).asDict() | _as_stored(given)
+        )
 
     def delete_settings(self, table_name: str) -> None:
         """Drop a table's settings and position. Its rows, status and history remain."""
-        self.settings(table_name)
-        self._store_settings(table_name, None)
+
+        def deleted(stored: Row | None) -> None:
+            _configured(table_name, stored)
+
+        self._change_settings(table_name, deleted)
+
+    def set_positions(self, positions: DataFrame) -> None:
+        """Store ``last_ts`` and ``last_id`` for some tables at once; they may also move back."""
+        self.catch_up()
+        self._rewrite_config(lambda config: move_positions(config, positions))
 
     def record_runs(self, runs: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Append run records, apply them to positions and status, and give them as stored.
@@ -134,8 +144,10 @@ class ControlStore:
         the rest, also after a crash.
         """
         notes = None if batch_id is None else {"batch_id": batch_id}
-        recorded = self.history_table.append(runs.selectExpr(_RUN_ID, "*"), notes=notes)
+        recorded = self.history_table.append(runs.selectExpr(RUN_ID, "*"), notes=notes)
         self.catch_up()
+        if len(self.history_table.version().base) > KEPT_RUNS:
+            self.prune_history()
         return recorded.rows()
 
     def catch_up(self) -> None:
@@ -144,77 +156,87 @@ class ControlStore:
         run_together(self.spark, (partial(self._apply_new_runs, *update) for update in updates))
 
     def prune_history(self) -> None:
-        """Reduce the history table to each table's latest runs. Positions and totals stay."""
-        self.catch_up()
-        self.history_table.replace(retained_runs(self.history_table.read()))
+        """Drop from storage the runs that :meth:`history` no longer shows. Totals stay."""
+        self.state_log.fold()
 
     def config(self) -> DataFrame:
         """The configuration, with every table's current position."""
-        config, states = self.config_table.read(), self._entries(latest_only=True)
-        if states is None:
+        config = self.config_table.read()
+        if not self.state_log.last_entry_no():
             return config
-        generations = config.selectExpr("table_name", _GENERATION)
+        generations, states = config.selectExpr("table_name", _GENERATION), self.state_log.states()
         return move_positions(config, states.join(generations, generations.columns, "left_semi"))
 
     def status(self) -> DataFrame:
         """The live status of every table that has one. A journal continues the saved status."""
-        saved, states = self.status_table.read(), self._entries(latest_only=True)
-        return saved if states is None else status_after(status_summaries(states), saved)
+        saved = self.status_table.read()
+        if not self.state_log.last_entry_no():
+            return saved
+        return status_after(status_summaries(self.state_log.states()), saved)
+
+    def overall_health(self) -> str:
+        """``degraded`` while any table is unhealthy, otherwise ``ok``."""
+        return "ok" if self.status().where(IS_UNHEALTHY).isEmpty() else "degraded"
 
     def history(self) -> DataFrame:
-        """All recorded runs."""
-        history, entries = self.history_table.read(), self._entries(latest_only=False)
-        if entries is None:
-            return history
-        runs = entries.where("run IS NOT NULL").select("table_name", "run.*", "last_ts", "last_id")
-        return history.unionByName(runs.selectExpr(_RUN_ID, "*"))
+        """Each table's latest ten runs up to its last success, and all errors since."""
+        return self.state_log.history()
 
     def event_lines(self) -> DataFrame:
         """The JSON events of the journalled runs, with the columns that the log jobs read."""
         lines = self.spark.read.text((self.folder / "events").path, recursiveFileLookup=True)
         return lines.selectExpr("xxhash64(value) AS line_id", "value AS log_line")
 
-    def _find_settings(self, table_name: str) -> Row | None:
-        rows = self.config_table.read().where(F.col("table_name") == table_name)
-        return rows.selectExpr("*", _GENERATION).first()
+    def _change_settings(
+        self, table_name: str, change: Callable[[Row | None], Mapping | None]
+    ) -> None:
+        """Read, check and write a table's row against one version of the configuration."""
+
+        def with_changed_row(config: DataFrame) -> DataFrame:
+            row = change(_find_settings(config, table_name))
+            own = frame_of(self.spark, [row] if row else [], CONFIG_SCHEMA)
+            others = config.where(F.col("table_name") != table_name)
+            return others.unionByName(own, allowMissingColumns=True)
 
-    def _store_settings(self, table_name: str, row: Mapping | None) -> None:
-        own = frame_of(self.spark, [row] if row else [], CONFIG_SCHEMA)
-        is_other = F.col("table_name") != table_name
-        self.config_table.rewrite(lambda config: config.where(is_other).unionByName(own))
+        self._rewrite_config(with_changed_row)
+
+    def _rewrite_config(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Start over whenever another writer comes first, so that both changes survive."""
+        while True:
+            with suppress(FileExistsError):
+                return self.config_table.rewrite(change)
 
     def _apply_new_runs(
         self, table: Table, apply: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        # The history's first version is its creation, which holds no new runs.
-        seen = table.version().notes.get("history_version", 1)
-        for number in range(seen + 1, self.history_table.version().number + 1):
-            runs = self.history_table.appended_by(number)
-            table.rewrite(lambda rows, runs=runs: apply(rows, runs), {"history_version": number})
-
-    def _entries(self, latest_only: bool) -> DataFrame | None:
-        root = self.folder / "journals"
-        last_names = {name: (root / name).last_name(ENTRY_PATTERN) for name in root.names()}
-        paths = [
-            (root / name / last if latest_only else root / name).path
-            for name, last in last_names.items()
-            if last
-        ]
-        if not paths:
-            return None
-        entries = self.spark.read.json(paths, STATE_SCHEMA, mode="FAILFAST")
-        return entries.selectExpr(
-            "*",
-            "CAST(position[0] AS timestamp_ntz) AS last_ts",
-            "array_join(slice(position, 2, size(position)), ',') AS last_id",
-        )
+        seen, last = 0, self.history_table.version().number
+        while True:
+            version = table.version()
+            seen = max(seen, version.notes.get("history_version", 0))
+            if seen >= last:
+                return
+            runs, notes = self.history_table.added_by(seen + 1), {"history_version": seen + 1}
+            with suppress(FileExistsError):
+                if runs is not None:
+                    table.rewrite(lambda rows, runs=runs: apply(rows, runs), notes, version)
+                seen += 1
+
+
+def _find_settings(config: DataFrame, table_name: str) -> Row | None:
+    return config.where(F.col("table_name") == table_name).selectExpr("*", _GENERATION).first()
+
+
+def _configured(table_name: str, row: Row | None) -> Row:
+    if row is None:
+        raise UnknownTable(f"{table_name} is not configured")
+    return row
 
 
 def _as_stored(values: Mapping[str, object]) -> dict[str, object]:
     """Settings as the configuration table holds them: lists as JSON, switches as numbers."""
     stored: dict[str, object] = {"updated_at": utc_now()}
     for name, value in values.items():
-        if isinstance(value, list):
+        if isinstance(value, list | dict):
             stored[f"{name}_json"] = json.dumps(value)
         else:
             stored[name] = int(value) if isinstance(value, bool) else value

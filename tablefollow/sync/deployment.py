@@ -3,24 +3,25 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tablefollow.config.settings import LOCAL_SOURCE, TableSettings
 from tablefollow.functions.fingerprints import row_fingerprint
 from tablefollow.functions.names import named, quote_all
 from tablefollow.sources.connections import Connections, Warehouse
 from tablefollow.sources.files import Folder
-from tablefollow.sources.inputs import copy_of_input
+from tablefollow.sources.inputs import copy_of_input, input_location
 from tablefollow.sources.records import frame_of
 from tablefollow.sources.table import Table
 from tablefollow.sync.control import ControlStore
 from tablefollow.sync.syncer import Syncer
+from tablefollow.workspace import job_folder
 
 LOCAL_TABLES = ("booth_voter", "calendar_entries")
 
 _REPORT_SCHEMA = """
-    step_no int, table_name string, status string, is_followed boolean, consecutive_errors bigint,
-    rows_synced bigint, total_rows_synced bigint, last_ts timestamp_ntz, last_id string"""
+    step_no int, table_name string, status string, consecutive_errors bigint, rows_synced bigint,
+    total_rows_synced bigint, last_ts timestamp_ntz, last_id string"""
 
 
 class Deployment:
@@ -54,6 +55,12 @@ class Deployment:
         return TableSettings.from_stored(self.control.settings(table_name))
 
 
+def configured_deployment(spark: SparkSession, data_dir: str, work_dir: str | None) -> Deployment:
+    """A deployment whose configuration starts as a copy of the input ``local_config``."""
+    config = input_location(spark, data_dir, "local_config")
+    return Deployment(data_dir, job_folder(spark, work_dir), sync_config=config)
+
+
 class ProgressReport:
     """How a table stood after each step of a procedure, read back from storage."""
 
@@ -69,7 +76,6 @@ class ProgressReport:
             {
                 **vars(state),
                 "step_no": step_no,
-                "is_followed": not state.is_cancelled,
                 "rows_synced": state.run and state.run.rows_synced,
                 "last_ts": position.ts,
                 "last_id": position.id,

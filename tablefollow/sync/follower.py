@@ -3,20 +3,29 @@
 import logging
 import signal
 import threading
-import time
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tablefollow.config.settings import stored_backoff
+from tablefollow.functions.times import add_seconds, time_column, utc_now
+from tablefollow.monitoring.polling import BACKOFF_SETTINGS, with_interval
 from tablefollow.sync.control import ControlStore, UnknownTable
 from tablefollow.sync.syncer import Syncer
 
 logger = logging.getLogger(__name__)
 
+# How many upcoming polls the service holds in memory, however many tables it follows.
+AGENDA_SIZE = 256
+# A poll that could not even be recorded is repeated after this time.
+UNRECORDED_POLL_PAUSE = timedelta(seconds=30)
+
 
 class Roster:
     """Which tables are followed: those that are enabled and not cancelled.
@@ -26,31 +35,38 @@ class Roster:
 
     def __init__(self, control: ControlStore):
         self.control = control
-        self._refreshing = threading.Lock()
-        self._config_version = 0
-        self._rows: dict[str, Row] = {}
-
-    def enabled(self) -> dict[str, Row]:
-        """The enabled tables' rows, read again whenever the configuration has a new version."""
-        with self._refreshing:
-            version = self.control.config_table.version().number
-            if version != self._config_version:
-                self._rows = {row["table_name"]: row for row in self.control.enabled_settings()}
-                self._config_version = version
-            return self._rows
+
+    def tables(self) -> DataFrame:
+        """The enabled tables with their ``settings``, polls so far and present interval."""
+        enabled = self.control.enabled()
+        rows = enabled.select("table_name", F.struct("*").alias("settings"), *BACKOFF_SETTINGS)
+        return with_interval(
+            rows.join(self.control.state_log.states(), "table_name", "left").selectExpr(
+                *rows.columns,
+                "is_cancelled IS NOT TRUE AS is_followed",
+                "coalesce(run_count, 0) AS polls",
+                "coalesce(empty_polls, 0) AS empty_polls",
+                "last_run_at",
+            )
+        )
+
+    def agenda(self, since: datetime) -> list[Row]:
+        """The next polls by ``due_at``. A table that has not run ``since`` then is due at once."""
+        next_poll_at = add_seconds("last_run_at", F.col("interval_seconds"))
+        has_run = F.col("last_run_at") >= time_column(since)
+        due_at = F.when(has_run, next_poll_at).otherwise(time_column(since)).alias("due_at")
+        polls = self.tables().where("is_followed").select("table_name", "settings", due_at)
+        return polls.orderBy("due_at", "table_name").take(AGENDA_SIZE)
 
     def followed_settings(self, table_name: str) -> Row | None:
         """A table's current configuration row, or None if it is not followed."""
-        row = self.enabled().get(table_name)
-        return None if row is None or self._is_cancelled(table_name) else row
-
-    def followed(self) -> list[str]:
-        """The tables that are to be polled."""
-        return sorted(name for name in self.enabled() if not self._is_cancelled(name))
+        if self.is_cancelled(table_name):
+            return None
+        return self.control.enabled().where(F.col("table_name") == table_name).first()
 
-    def cancelled(self) -> list[str]:
-        """The enabled tables that wait to be resumed."""
-        return sorted(filter(self._is_cancelled, self.enabled()))
+    def is_cancelled(self, table_name: str) -> bool:
+        """Whether the table waits to be resumed."""
+        return self.control.journal(table_name).state().is_cancelled
 
     def cancel(self, table_name: str) -> None:
         """Stop polling a followed table and mark it idle. A poll under way may finish."""
@@ -60,12 +76,15 @@ class Roster:
 
     def resume(self, table_name: str) -> None:
         """Follow a cancelled table again, from its stored position."""
-        if not self._is_cancelled(table_name):
+        if not self.is_cancelled(table_name):
             raise UnknownTable(f"{table_name} is not cancelled")
         self.control.journal(table_name).set_cancelled(False)
 
-    def _is_cancelled(self, table_name: str) -> bool:
-        return self.control.journal(table_name).state().is_cancelled
+
+class _Poll(NamedTuple):
+    due_at: datetime
+    begun_at: datetime
+    result: Future
 
 
 class Follower:
@@ -75,13 +94,20 @@ class Follower:
     thousands of tables are better served by the fleet jobs.
     """
 
-    def __init__(self, syncer: Syncer, whole_backlog: bool = False, workers: int = 8):
+    def __init__(
+        self,
+        syncer: Syncer,
+        whole_backlog: bool = False,
+        workers: int = 8,
+        stopping: threading.Event | None = None,
+    ):
         self.syncer = syncer
         self.control = syncer.control
         self.roster = Roster(syncer.control)
         self.whole_backlog = whole_backlog
         self.workers = workers
-        self._stopping = threading.Event()
+        self._stopping = stopping or threading.Event()
+        self._agenda: tuple[tuple, list[Row]] = ((), [])
 
     def poll(self, table_name: str) -> int | None:
         """Poll a table under its current settings, and give the seconds until its next poll.
@@ -95,44 +121,52 @@ class Follower:
         empty_polls = self.control.journal(table_name).state().empty_polls
         return stored_backoff(row).interval_after(empty_polls)
 
-    def run(self, seconds: float = float("inf"), tick_seconds: float = 1.0) -> None:
+    def run(self, seconds: float = float("inf"), tick_seconds: float = 0.2) -> None:
         """Poll until :meth:`stop`, SIGINT or SIGTERM, or until the time is up.
 
         Polls under way are finished first. With ``seconds=0`` each table is polled just once.
         """
-        deadline = time.monotonic() + seconds
-        poll = inheritable_thread_target(self.control.spark)(self._poll_and_plan)
-        polls: dict[str, Future] = {}
-        self._stopping.clear()
+        started_at, polls = utc_now(), {}
+        poll = inheritable_thread_target(self.control.spark)(self._poll_unless_cancelled)
         with self._stopped_by_signals(), ThreadPoolExecutor(self.workers) as pool:
-            while True:
-                for name in self._due(polls):
-                    polls[name] = pool.submit(poll, name)
-                if time.monotonic() >= deadline or self._stopping.wait(tick_seconds):
+            while not self._stopping.is_set():
+                now = utc_now()
+                polls = {name: each for name, each in polls.items() if _is_recent(each, now)}
+                due = [
+                    row
+                    for row in self._upcoming(started_at)
+                    if _is_due(row, polls.get(row.table_name), now)
+                    and (row.due_at - started_at).total_seconds() <= seconds
+                ]
+                if not due and (now - started_at).total_seconds() >= seconds:
                     return
+                free = self.workers - sum(not each.result.done() for each in polls.values())
+                for row in due[:free]:
+                    polls[row.table_name] = _Poll(row.due_at, now, pool.submit(poll, row.settings))
+                self._stopping.wait(tick_seconds)
 
     def stop(self) -> None:
         """Make :meth:`run` return. Polls that have not begun are dropped."""
         self._stopping.set()
 
-    def _due(self, polls: dict[str, Future]) -> list[str]:
+    def _upcoming(self, started_at: datetime) -> list[Row]:
+        """The agenda, drawn up anew whenever settings or states have changed."""
         try:
-            names, now = self.roster.enabled(), time.monotonic()
+            config, states = self.control.config_table, self.control.state_log
+            basis = (started_at, config.version().number, states.last_entry_no())
+            if basis != self._agenda[0]:
+                self._agenda = (basis, self.roster.agenda(started_at))
         except Exception:
-            logger.exception("the configuration cannot be read")
+            logger.exception("the control store cannot be read")
             return []
-        waiting = {name for name, poll in polls.items() if not poll.done() or poll.result() > now}
-        return sorted(names.keys() - waiting)
+        return self._agenda[1]
 
-    def _poll_and_plan(self, table_name: str) -> float:
-        """Poll, and give the time at which the table is due again."""
-        interval = None
+    def _poll_unless_cancelled(self, settings: Row) -> None:
         try:
-            if not self._stopping.is_set():
-                interval = self.poll(table_name)
+            if not self.roster.is_cancelled(settings.table_name):
+                self.syncer.run_stored(settings, self.whole_backlog)
         except Exception:
-            logger.exception("the state of %s cannot be read", table_name)
-        return time.monotonic() + (interval or 0)
+            logger.exception("the state of %s cannot be read", settings.table_name)
 
     @contextmanager
     def _stopped_by_signals(self) -> Iterator[None]:
@@ -144,3 +178,12 @@ class Follower:
         finally:
             for each, handler in previous.items():
                 signal.signal(each, handler or signal.SIG_DFL)
+
+
+def _is_recent(poll: _Poll, now: datetime) -> bool:
+    return not poll.result.done() or now - poll.begun_at < UNRECORDED_POLL_PAUSE
+
+
+def _is_due(row: Row, last: _Poll | None, now: datetime) -> bool:
+    """A recorded poll moves ``due_at``, so the same time again means the same poll."""
+    return row.due_at <= now and (last is None or last.result.done() and last.due_at != row.due_at)

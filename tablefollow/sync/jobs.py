@@ -4,21 +4,25 @@ Given the same ``work_dir`` again, a job continues from the rows and positions s
 """
 
 import math
+import threading
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablefollow.config.settings import LOCAL_SOURCE, VERIFIED_VOTERS, TableSettings
+from tablefollow.config.settings import LOCAL_SOURCE, VERIFIED_VOTERS, TableSettings, voter_defaults
 from tablefollow.config.stored import enabled_tables
-from tablefollow.functions.times import utc_now
-from tablefollow.monitoring.polling import due
 from tablefollow.operators.keyset import DEFAULT_START, Position, is_after, rows_up_to
 from tablefollow.operators.merge import latest_per_key
-from tablefollow.sources.inputs import input_location, read_input
+from tablefollow.sources.inputs import read_input
 from tablefollow.sources.records import frame_of
-from tablefollow.sync.deployment import Deployment
+from tablefollow.sources.table import Table
+from tablefollow.sync.control import TableExists
+from tablefollow.sync.deployment import Deployment, configured_deployment
 from tablefollow.sync.follower import Follower
 from tablefollow.workspace import job_folder
 
@@ -48,9 +52,8 @@ def sync_cycle(
 ) -> DataFrame:
     """Copy the next page into a copy of ``booth_voter_dest``; ``synced`` marks the rows copied."""
     deployment = Deployment(data_dir, job_folder(spark, work_dir))
-    destination = deployment.start_table_from("booth_voter_dest", settings, "synced boolean")
-    deployment.syncer.cycle(settings, labels={"synced": True})
-    return destination.read().fillna({"synced": False})
+    destination = deployment.start_table_from("booth_voter_dest", settings)
+    return _marking_rows(destination, settings, "synced", lambda: deployment.syncer.cycle(settings))
 
 
 def sync_drain(
@@ -95,35 +98,59 @@ def window_backfill(
 ) -> DataFrame:
     """Copy a past period without moving the position; ``backfilled`` marks the rows copied."""
     deployment, settings = Deployment(data_dir, job_folder(spark, work_dir)), VERIFIED_VOTERS
-    destination = deployment.start_table_from("booth_voter_dest", settings, "backfilled boolean")
-    deployment.syncer.backfill(settings, start, end, labels={"backfilled": True})
-    return destination.read().fillna({"backfilled": False})
+    destination = deployment.start_table_from("booth_voter_dest", settings)
+    backfill = partial(deployment.syncer.backfill, settings, start, end)
+    return _marking_rows(destination, settings, "backfilled", backfill)
+
+
+def added_column_backfill(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Drain four columns into a destination with defaults, then list two more and fill them in."""
+    deployment, name = Deployment(data_dir, job_folder(spark, work_dir)), VERIFIED_VOTERS.table_name
+    destination = deployment.start_table_from("booth_voter_dest", VERIFIED_VOTERS)
+    with suppress(TableExists):
+        deployment.control.create_settings(
+            name,
+            source_name=LOCAL_SOURCE,
+            source_table=name,
+            dest_table=name,
+            columns=["id", "sir_verified", "sir_status", "updated_at"],
+            filters=list(VERIFIED_VOTERS.filters),
+            defaults=voter_defaults(now),
+        )
+    deployment.syncer.drain(deployment.stored_settings(name))
+    deployment.syncer.add_columns(name, ["booth_id", "positive"])
+    return destination.read()
 
 
 def sync_enabled_tables(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Drain every table that ``local_config`` enables, and give each one's outcome and position."""
-    deployment = _configured_deployment(spark, data_dir, work_dir)
+    deployment = configured_deployment(spark, data_dir, work_dir)
     deployment.syncer.drain_enabled()
     return _outcomes(deployment)
 
 
 def follow_all_tables_live(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: float = 0.0
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    seconds: float = math.inf,
+    stopping: threading.Event | None = None,
 ) -> DataFrame:
-    """Follow the tables of ``local_config`` for a time, then shut down and report on each.
+    """Follow the tables of ``local_config`` without end, and report on each after shutting down.
 
-    By default the service stops once every table has had one poll. With infinite ``seconds`` it
-    runs until it receives SIGINT or SIGTERM.
+    The service stops on SIGINT or SIGTERM, when ``stopping`` is set, or after ``seconds``.
     """
-    deployment = _configured_deployment(spark, data_dir, work_dir)
-    Follower(deployment.syncer, whole_backlog=True).run(seconds)
-    control = deployment.control
-    schedule = due(control.history(), control.config_table.read(), utc_now())
-    return _outcomes(deployment).join(
-        schedule.select("table_name", "empty_polls", "interval_seconds"), "table_name"
-    )
+    deployment = configured_deployment(spark, data_dir, work_dir)
+    follower = Follower(deployment.syncer, whole_backlog=True, stopping=stopping)
+    follower.run(seconds)
+    polling = follower.roster.tables().selectExpr("*", "settings.poll_interval")
+    totals = deployment.control.status().select("table_name", "total_rows_synced", "status")
+    report = _outcomes(deployment).join(totals, "table_name").join(polling, "table_name")
+    return report.drop("settings", "last_run_at")
 
 
 def typed_table_sync(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -196,9 +223,14 @@ def _with_growth(cycles: DataFrame, before: DataFrame, after: DataFrame) -> Data
     )
 
 
-def _configured_deployment(spark: SparkSession, data_dir: str, work_dir: str | None) -> Deployment:
-    config = input_location(spark, data_dir, "local_config")
-    return Deployment(data_dir, job_folder(spark, work_dir), sync_config=config)
+def _marking_rows(
+    destination: Table, settings: TableSettings, mark: str, run: Callable[[], int]
+) -> DataFrame:
+    """The destination after a run, with a column that tells the rows which that run wrote."""
+    written = destination.last_added() if run() else destination.read().limit(0)
+    marks, rows = written.select(*settings.key).withColumn(mark, F.lit(True)), destination.read()
+    marked = rows.join(marks, list(settings.key), "left")
+    return marked.select(*rows.columns, F.col(mark).isNotNull().alias(mark))
 
 
 def _outcomes(deployment: Deployment) -> DataFrame:

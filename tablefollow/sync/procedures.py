@@ -4,6 +4,7 @@ Each shows how a task is done with the library, and reports the stored state aft
 that the task can be rehearsed on real data before it is done in production.
 """
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,13 @@ from tablefollow.config.settings import LOCAL_SOURCE, VERIFIED_VOTERS
 from tablefollow.operators.keyset import is_after
 from tablefollow.session import run_together
 from tablefollow.sources.inputs import input_location, read_input
-from tablefollow.sync.control import ControlStore
+from tablefollow.sync.control import ControlStore, UnknownTable
 from tablefollow.sync.deployment import Deployment, ProgressReport
 from tablefollow.sync.follower import Follower
 from tablefollow.workspace import job_folder
 
+logger = logging.getLogger(__name__)
+
 LARGEST_BATCH_SIZE = 2**31 - 1
 
 _VOTERS = VERIFIED_VOTERS.table_name
@@ -65,20 +68,27 @@ def sync_cancel_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment.control.start("local")
     _configure_whole_table(deployment, _ENTRIES)
     tables = [deployment.stored_settings(name) for name in (_VOTERS, _ENTRIES)]
+    listings = []
 
     def poll_once(follower: Follower) -> None:
         follower.run(seconds=0)
+        listings.append(follower.roster.tables().withColumn("stage", F.lit(len(listings) + 1)))
         for settings in tables:
             report.note(deployment, settings)
 
     poll_once(Follower(deployment.syncer))
     catching_up = Follower(deployment.syncer, whole_backlog=True)
-    catching_up.roster.cancel(_VOTERS)
+    for _ in range(2):
+        try:
+            catching_up.roster.cancel(_VOTERS)
+        except UnknownTable as refusal:
+            logger.info("the repeated cancel was refused: %s", refusal)
     poll_once(catching_up)
     catching_up.roster.resume(_VOTERS)
     poll_once(catching_up)
-    return report.rows().selectExpr(
-        f"int((step_no - 1) div {len(tables)} + 1) AS stage",
+    stages = report.rows().selectExpr("*", f"int((step_no - 1) div {len(tables)} + 1) AS stage")
+    return stages.join(reduce(DataFrame.union, listings), ["stage", "table_name"]).select(
+        "stage",
         "table_name",
         "is_followed",
         "status",

@@ -1,30 +1,27 @@
 """What is known about one synced table: its position, live status, run records and events.
 
-One journal entry holds the run record, the position and the status after it. The three therefore
-never disagree, rows are never counted twice, and recording a poll takes no Spark job.
+One state holds the run record, the position and the status after it. The three therefore never
+disagree, and rows are never counted twice.
 """
 
 import json
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
-from itertools import islice
-from uuid import uuid4
 
 from tablefollow.functions.times import utc_now
 from tablefollow.operators.keyset import Position
-from tablefollow.sources.files import Folder, folder_name
-from tablefollow.sources.journal import Journal
 
 event_logger = logging.getLogger("tablefollow.events")
 
-# A journal entry as Spark reads it.
+# A state as a row.
 STATE_SCHEMA = """
     table_name string, status string, last_sync_at timestamp_ntz, last_sync_duration_ms bigint,
     last_sync_rows bigint, last_error string, last_error_at timestamp_ntz,
     consecutive_errors bigint, total_rows_synced bigint, position array<string>, generation string,
+    entry_no bigint, updated_at timestamp_ntz, empty_polls bigint, is_cancelled boolean,
+    batch_id bigint, run_count bigint, last_run_at timestamp_ntz,
     run struct<status: string, rows_synced: bigint, duration_ms: bigint, error_message: string,
                started_at: timestamp_ntz, completed_at: timestamp_ntz, attempts: int,
                details: map<string, bigint>>"""
@@ -64,22 +61,34 @@ class TableState:
     position: Position | None = None
     generation: str = ""
     batch_id: int | None = None
+    run_count: int = 0
+    last_run_at: datetime | None = None
     run: Run | None = None
 
+    @classmethod
+    def from_record(cls, record: dict) -> "TableState":
+        """Read what :meth:`as_record` gives, whose times may have become text."""
+        run = record["run"] and Run(**_with_times(record["run"]))
+        position = Position.from_text(record["position"])
+        return cls(**_with_times(record) | {"run": run, "position": position})
+
+    def as_record(self) -> dict:
+        """The state with the fields of :data:`STATE_SCHEMA`."""
+        return asdict(self) | {"position": self.position and self.position.to_text()}
+
     def after(self, run: Run) -> "TableState":
         """The status once a run has ended."""
+        counted = replace(self, run=run, run_count=self.run_count + 1, last_run_at=run.completed_at)
         if run.status == "error":
             return replace(
-                self,
-                run=run,
+                counted,
                 status="error",
                 last_error=run.error_message,
                 last_error_at=run.completed_at,
                 consecutive_errors=self.consecutive_errors + 1,
             )
         return replace(
-            self,
-            run=run,
+            counted,
             status="idle",
             last_sync_at=run.completed_at,
             last_sync_duration_ms=run.duration_ms if run.rows_synced else 0,
@@ -96,18 +105,19 @@ class OpenRun:
     """A run under way. The job fills in what it did; nothing counts until the run is recorded."""
 
     table_name: str
-    started_at: datetime = field(default_factory=utc_now)
+    started_at: datetime
+    write_line: Callable[[str], None]
     rows_synced: int = 0
     position: Position | None = None
     attempts: int = 1
     details: dict[str, int] = field(default_factory=dict)
-    lines: list[str] = field(default_factory=list)
 
     def log(self, event: str, **values: object) -> None:
         """Emit one JSON event line, in the form that the log jobs read."""
         head = {"event": event, "table": self.table_name, "timestamp": utc_now()}
-        self.lines.append(json.dumps(head | values, default=datetime.isoformat))
-        event_logger.info(self.lines[-1])
+        line = json.dumps(head | values, default=datetime.isoformat)
+        self.write_line(line)
+        event_logger.info(line)
 
     def close(self, error: Exception | None = None) -> Run:
         """End the run with its closing events."""
@@ -128,100 +138,12 @@ class OpenRun:
         )
 
 
-class TableJournal:
-    """The stored states of one table, and the folder that receives its event lines."""
-
-    def __init__(self, table_name: str, journals: Folder, events: Folder):
-        self.table_name = table_name
-        self._journal = Journal(journals / folder_name(table_name))
-        self._events = events
-        self._known = TableState(table_name)
-
-    def state(self) -> TableState:
-        """The latest stored state, whichever process stored it."""
-        known, number = self._known, self._journal.last_number()
-        if number != known.entry_no:
-            known = self._known = _decode(self._journal.read(number))
-        return known
-
-    def runs(self, limit: int = 10) -> list[Run]:
-        """The latest recorded runs, oldest first."""
-        runs = (_decode(entry).run for entry in self._journal.newest_first() if entry["run"])
-        return list(islice(runs, limit))[::-1]
-
-    def set_cancelled(self, is_cancelled: bool) -> None:
-        """Cancel the table, which marks it idle, or lift the cancellation."""
-        status = {"status": "idle"} if is_cancelled else {}
-        self._change(lambda state: replace(state, is_cancelled=is_cancelled, **status))
-        if is_cancelled:
-            stop = OpenRun(self.table_name)
-            stop.log("idle")
-            self._write_events(stop)
-
-    @contextmanager
-    def recording(
-        self, position: Position | None = None, generation: str = "", batch_id: int | None = None
-    ) -> Iterator[OpenRun]:
-        """Mark the table running, and record the block as one success or one error.
-
-        An error is raised on to the caller. A process that is killed in the block records
-        nothing, so the next run starts from the same position.
-        """
-        run = OpenRun(self.table_name)
-        start = position and {"last_timestamp": position.ts, "last_id": position.id}
-        run.log("sync_start", watermark=start)
-        self._change(
-            lambda state: replace(
-                state, status="running", last_sync_at=state.last_sync_at or run.started_at
-            )
-        )
-        try:
-            yield run
-        except Exception as error:
-            self._record(run, run.close(error))
-            raise
-        progress = {"position": run.position, "generation": generation} if run.position else {}
-        if batch_id is not None:
-            progress["batch_id"] = batch_id
-        self._record(run, run.close(), **progress)
-
-    def _record(self, open_run: OpenRun, run: Run, **progress: object) -> None:
-        self._change(lambda state: replace(state.after(run), **progress))
-        self._write_events(open_run)
-
-    def _change(self, change: Callable[[TableState], TableState]) -> None:
-        """Add an entry, starting over if another process added one meanwhile, such as a cancel."""
-        while True:
-            state = self.state()
-            state = replace(state, entry_no=state.entry_no + 1, updated_at=utc_now(), run=None)
-            state = change(state)
-            position = state.position and state.position.to_text()
-            try:
-                self._journal.add(state.entry_no, asdict(state) | {"position": position})
-            except FileExistsError:
-                continue
-            self._known = state
-            return
-
-    def _write_events(self, run: OpenRun) -> None:
-        day = self._events / f"{run.started_at:%Y-%m-%d}"
-        day.create_text(f"{run.started_at:%H%M%S}-{uuid4().hex}.jsonl", "\n".join(run.lines) + "\n")
-
-
 def describe(error: Exception) -> str:
     """An error's message without the JVM stack frames that Spark's errors carry."""
     lines = [line for line in str(error).splitlines() if not line.startswith(("\tat ", "\t... "))]
     return "\n".join(lines).strip() or type(error).__name__
 
 
-def _decode(entry: dict) -> TableState:
-    run = entry["run"] and Run(**_with_times(entry["run"]))
-    position = Position.from_text(entry["position"])
-    return TableState(**_with_times(entry) | {"run": run, "position": position})
-
-
 def _with_times(record: dict) -> dict:
-    return {
-        name: datetime.fromisoformat(value) if value and name.endswith("_at") else value
-        for name, value in record.items()
-    }
+    as_text = [name for name in record if name.endswith("_at") and isinstance(record[name], str)]
+    return record | {name: datetime.fromisoformat(record[name]) for name in as_text}

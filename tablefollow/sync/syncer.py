@@ -2,20 +2,20 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from tablefollow.config.rules import SettingsError
 from tablefollow.config.settings import TableSettings
 from tablefollow.functions.names import quote, quote_all
-from tablefollow.functions.times import time_column
-from tablefollow.operators.keyset import Position, page_end, rows_up_to
+from tablefollow.operators.keyset import Position, page_end, page_ends, rows_up_to
 from tablefollow.operators.merge import latest_per_key
 from tablefollow.operators.ranges import fits_one_task
 from tablefollow.session import run_together
@@ -26,7 +26,9 @@ from tablefollow.workspace import removing_intermediates
 
 logger = logging.getLogger(__name__)
 
-Labels = Mapping[str, object] | None
+# So many page ends are planned at a time, and so many characters of a query are logged.
+PAGES_PER_PLAN = 10_000
+PREVIEW_LENGTH = 200
 
 
 class Fetched(NamedTuple):
@@ -43,8 +45,7 @@ class Syncer:
     """Runs tables. Each run reads the stored position, publishes rows, and only then is recorded.
 
     A failing run is tried ``attempts`` times in all, then recorded as one error and raised.
-    Unusable settings are not tried again. The methods give the number of rows copied, and accept
-    ``labels``: constant columns to write with the rows, such as the name of a backfill.
+    Unusable settings are not tried again. The methods give the number of rows copied.
     """
 
     def __init__(
@@ -63,52 +64,77 @@ class Syncer:
 
     def position(self, settings: TableSettings) -> Position:
         """Where the table's next run starts."""
-        state = self.control.journal(settings.table_name).state()
-        recorded = state.position if state.generation == settings.generation else None
-        return self.destination.stored_position(settings) or recorded or settings.start
+        return self.destination.stored_position(settings) or self._recorded_position(settings)
 
-    def cycle(self, settings: TableSettings, labels: Labels = None) -> int:
+    def cycle(self, settings: TableSettings) -> int:
         """Copy the next page of ``batch_size`` rows. An empty page is a success."""
 
         def next_page(source: Source, position: Position) -> Fetched:
-            backlog = settings.backlog(source.read(settings.source_table, position.ts), position)
-            if not fits_one_task(backlog.sparkSession, settings.batch_size):
-                backlog = _in_parallel(source, settings, backlog, position.ts)
-            end = page_end(backlog, settings.order, settings.batch_size)
-            if end is None:
-                return Fetched(backlog, is_empty=True)
-            return Fetched(rows_up_to(backlog, settings.order, end))
+            backlog = _paged_backlog(source, settings, position)
+            return _page(backlog, settings, page_end(backlog, settings.order, settings.batch_size))
 
-        return self._run(settings, next_page, labels)
+        return self._run(settings, next_page, limit=settings.batch_size)
 
-    def drain(self, settings: TableSettings, labels: Labels = None) -> int:
+    def drain(self, settings: TableSettings) -> int:
         """Copy the whole backlog in one run, with the result of copying page after page."""
 
         def whole_backlog(source: Source, position: Position) -> Fetched:
             backlog = settings.backlog(source.read(settings.source_table, position.ts), position)
             return Fetched(_in_parallel(source, settings, backlog, position.ts))
 
-        return self._run(settings, whole_backlog, labels)
+        return self._run(settings, whole_backlog)
 
     def drain_by_pages(self, settings: TableSettings) -> Iterator[int]:
-        """Run cycles up to the first empty one, yielding after each; the caller may stop early."""
-        while copied := self.cycle(settings):
-            yield copied
-        yield 0
+        """Run cycles until nothing is left, yielding after each; the caller may stop early.
 
-    def backfill(
-        self, settings: TableSettings, start: datetime, end: datetime, labels: Labels = None
-    ) -> int:
+        The first cycle finds where all pages end, so that the others only read their own rows.
+        """
+        ends: deque[Position] = deque()
+
+        def planned_page(source: Source, position: Position) -> Fetched:
+            backlog = _paged_backlog(source, settings, position)
+            if not ends:
+                ends.extend(page_ends(backlog, settings.order, settings.batch_size, PAGES_PER_PLAN))
+            return _page(backlog, settings, ends[0] if ends else None)
+
+        while True:
+            yield self._run(settings, planned_page, limit=settings.batch_size)
+            if not ends:
+                return
+            ends.popleft()
+
+    def backfill(self, settings: TableSettings, start: datetime, end: datetime) -> int:
         """Copy the rows changed from ``start`` until before ``end``, leaving the position alone."""
+        changed_at = quote(settings.watermark_column)
+        bounds = f"{changed_at} >= TIMESTAMP_NTZ '{start}'", f"{changed_at} < TIMESTAMP_NTZ '{end}'"
+        period = replace(settings, filters=(*settings.filters, *bounds))
+
+        def whole_period(source: Source, _: Position) -> Fetched:
+            rows = period.wanted_rows(source.read(period.source_table, start))
+            return Fetched(_in_parallel(source, period, rows, start))
 
-        def period(source: Source, _: Position) -> Fetched:
-            changed_at = F.col(quote(settings.watermark_column))
-            rows = settings.wanted_rows(source.read(settings.source_table, start)).where(
-                (changed_at >= time_column(start)) & (changed_at < time_column(end))
-            )
-            return Fetched(_in_parallel(source, settings, rows, start))
+        return self._run(period, whole_period, advance=False)
 
-        return self._run(settings, period, labels, advance=False)
+    def add_columns(self, table_name: str, columns: Sequence[str]) -> int:
+        """List more columns for a configured table, and fill them in for the rows already there.
+
+        Nothing is inserted, no other column changes, and the position stays. Columns that the
+        source lacks are refused before the configuration is changed.
+        """
+        stored = TableSettings.from_stored(self.control.settings(table_name))
+        settings = replace(stored, columns=tuple(dict.fromkeys([*stored.columns, *columns])))
+        settings.wanted_rows(self.source_named(settings.source_name).read(settings.source_table))
+        self.control.update_settings(table_name, columns=list(settings.columns))
+
+        def new_values(source: Source, _: Position) -> Fetched:
+            wanted = settings.wanted_rows(source.read(settings.source_table))
+            rows = _newest_per_key(wanted, settings)
+            self.destination.prepare(settings, rows.schema)
+            values = rows.selectExpr(*quote_all(dict.fromkeys([*settings.key, *columns])))
+            held = self.destination.read(settings.dest_table)
+            return Fetched(values.join(held, list(settings.key), "left_semi"))
+
+        return self._run(replace(settings, tiebreak=(), defaults={}), new_values, advance=False)
 
     def run_stored(self, row: Row, whole_backlog: bool) -> None:
         """Run a table by its configuration row. A failure is recorded and logged, not raised."""
@@ -139,17 +165,24 @@ class Syncer:
             with self.control.journal(row["table_name"]).recording():
                 raise
 
+    def _recorded_position(self, settings: TableSettings) -> Position:
+        state = self.control.journal(settings.table_name).state()
+        recorded = state.position if state.generation == settings.generation else None
+        return recorded or settings.start
+
     def _run(
-        self, settings: TableSettings, fetch: Fetch, labels: Labels, advance: bool = True
+        self, settings: TableSettings, fetch: Fetch, limit: int | None = None, advance: bool = True
     ) -> int:
-        position = self.position(settings)
         journal = self.control.journal(settings.table_name)
-        with removing_intermediates(), journal.recording(position, settings.generation) as run:
+        recording = journal.recording(self._recorded_position(settings), settings.generation)
+        with removing_intermediates(), recording as run:
             while True:
                 try:
-                    run.log("fetch_start", query_preview=_preview(settings, position))
+                    position = self.position(settings)
+                    query = settings.query_text(position if advance else None, limit)
+                    run.log("fetch_start", query_preview=query[:PREVIEW_LENGTH])
                     fetched = fetch(self.source_named(settings.source_name), position)
-                    self._write(run, settings, fetched, labels, advance)
+                    self._write(run, settings, fetched, advance)
                     break
                 except Exception as error:
                     if isinstance(error, SettingsError) or run.attempts >= self.attempts:
@@ -159,29 +192,20 @@ class Syncer:
         return run.rows_synced
 
     def _write(
-        self,
-        run: OpenRun,
-        settings: TableSettings,
-        fetched: Fetched,
-        labels: Labels,
-        advance: bool,
+        self, run: OpenRun, settings: TableSettings, fetched: Fetched, advance: bool
     ) -> None:
-        rows, is_empty = fetched
-        if settings.tiebreak:
-            newest = quote_all([settings.watermark_column, *settings.tiebreak])
-            rows = latest_per_key(rows, settings.key, newest)
-        if labels:
-            rows = rows.withColumns({name: F.lit(value) for name, value in labels.items()})
+        rows = _newest_per_key(fetched.rows, settings)
         self.destination.prepare(settings, rows.schema)
-        if is_empty:
+        if fetched.is_empty:
             run.log("fetch_complete", row_count=0)
             return
-        # Spark fetches and writes in one pass, so the number of rows is known only afterwards.
-        run.log("write_start")
-        run.rows_synced, reached = self.destination.write(settings, rows, advance)
-        run.log("fetch_complete", row_count=run.rows_synced)
-        run.log("write_complete")
-        run.position = reached if advance else None
+        with self.destination.writing(settings, rows, advance) as (row_count, reached):
+            run.log("fetch_complete", row_count=row_count)
+            if row_count:
+                run.log("write_start", row_count=row_count)
+        if row_count:
+            run.log("write_complete")
+        run.rows_synced, run.position = row_count, reached
 
 
 def _in_parallel(
@@ -190,5 +214,16 @@ def _in_parallel(
     return source.in_parallel(rows, settings.source_table, settings.order, since)
 
 
-def _preview(settings: TableSettings, position: Position) -> str:
-    return f"{settings.source_name}.{settings.source_table} at ({position.ts}, {position.id})"
+def _paged_backlog(source: Source, settings: TableSettings, position: Position) -> DataFrame:
+    backlog = settings.backlog(source.read(settings.source_table, position.ts), position)
+    is_small = fits_one_task(backlog.sparkSession, settings.batch_size)
+    return backlog if is_small else _in_parallel(source, settings, backlog, position.ts)
+
+
+def _page(backlog: DataFrame, settings: TableSettings, end: Position | None) -> Fetched:
+    return Fetched(rows_up_to(backlog, settings.order, end)) if end else Fetched(backlog, True)
+
+
+def _newest_per_key(rows: DataFrame, settings: TableSettings) -> DataFrame:
+    newest = quote_all([settings.watermark_column, *settings.tiebreak])
+    return latest_per_key(rows, settings.key, newest) if settings.tiebreak else rows

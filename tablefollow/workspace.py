@@ -14,6 +14,13 @@ from tablefollow.sources.files import Folder, OwnFolder
 _intermediates: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
 
 
+def has_shared_folder(spark: SparkSession) -> bool:
+    """Whether the session has a place for intermediate rows."""
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    return bool(path) or context.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -23,7 +30,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not has_shared_folder(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         temporary = tempfile.mkdtemp(prefix="tablefollow-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)

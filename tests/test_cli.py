@@ -38,7 +38,9 @@ def test_a_day_of_operating_the_service(run):
 
     run("cancel booth_voter")
     run("follow --seconds 0")
-    assert run("running")[1] == [{"followed": [], "cancelled": ["booth_voter"]}]
+    assert [(row["table_name"], row["is_followed"]) for row in run("running")[1]] == [
+        ("booth_voter", False)
+    ]
     assert [row["rows_synced"] for row in run("history booth_voter")[1]] == [7, 500]
     assert [(row["total_rows_synced"], row["overall"]) for row in run("health")[1]] == [(507, "ok")]
     assert run("get booth_voter")[1][0]["last_record_id"]

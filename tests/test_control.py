@@ -5,6 +5,8 @@ import os
 import signal
 import threading
 import time
+from contextlib import suppress
+from functools import partial
 
 import duckdb
 import pytest
@@ -13,6 +15,8 @@ from tablefollow.config.rules import SettingsError
 from tablefollow.config.settings import TableSettings
 from tablefollow.monitoring.status import STATUS_SCHEMA
 from tablefollow.operators.keyset import DEFAULT_START
+from tablefollow.sources.journal import Journal
+from tablefollow.sync import follower as follower_module
 from tablefollow.sync.control import ControlStore, TableExists, UnknownTable
 from tablefollow.sync.follower import Follower, Roster
 from tablefollow.sync.jobs import follow_all_tables_live, sync_enabled_tables
@@ -77,6 +81,71 @@ def test_the_position_outlives_an_update_but_not_a_delete(service):
     assert service.control.history().count() == 1
 
 
+def interleave(monkeypatch, control: ControlStore, other_change) -> None:
+    """Let another change go through right after the store has next read its configuration."""
+    read, waiting = control.config_table.read, [other_change]
+
+    def read_and_be_overtaken(*version):
+        rows = read(*version)
+        while waiting:
+            waiting.pop()()
+        return rows
+
+    monkeypatch.setattr(control.config_table, "read", read_and_be_overtaken)
+
+
+def test_of_interleaved_changes_both_survive_or_one_is_refused(service, monkeypatch):
+    elsewhere = service.restarted()
+    interleave(monkeypatch, service.control, elsewhere.configure)
+    with pytest.raises(TableExists):
+        service.configure()
+
+    disable = partial(elsewhere.control.update_settings, "items", enabled=False)
+    interleave(monkeypatch, service.control, disable)
+    service.control.update_settings("items", batch_size=7)
+    assert service.control.config().select("enabled", "batch_size").collect() == [(0, 7)]
+
+
+@pytest.mark.parametrize("fold_after", [20, 200])
+def test_only_a_success_prunes_the_history_and_totals_outlive_it(service, fold_after):
+    service.control.state_log.fold_after = fold_after
+    for number in range(1, 28):
+        with suppress(ConnectionError), service.journal.recording() as run:
+            run.rows_synced = number
+            if number > 25:
+                raise ConnectionError
+        if number == 25:
+            assert service.control.history().count() == 10
+
+    restarted = service.restarted()
+    assert [run.rows_synced for run in restarted.journal.runs(99)] == [*range(16, 26), 0, 0]
+    assert restarted.control.status().first().total_rows_synced == 325
+    assert restarted.journal.state() == service.journal.state()
+
+
+def test_folded_entries_are_never_read_again(service, monkeypatch):
+    for name in ("items", "other"):
+        with service.control.journal(name).recording() as run:
+            run.rows_synced, run.position, run.details = 4, DEFAULT_START, {"removed": 1}
+    before = service.journal.state()
+    service.control.prune_history()
+
+    folders, read = [], Journal.read
+    monkeypatch.setattr(Journal, "read", lambda *a: folders.append(a[0].folder.path) or read(*a))
+    restarted = service.restarted()
+    assert (restarted.control.status().count(), restarted.control.history().count()) == (2, 2)
+    assert restarted.journal.state() == before
+    assert all(path.endswith("/versions") for path in folders)
+
+
+def test_more_tables_than_the_agenda_holds_are_all_polled(service, monkeypatch):
+    monkeypatch.setattr(follower_module, "AGENDA_SIZE", 1)
+    for name in "abc":
+        service.configure(name)
+    Follower(service.syncer).run(seconds=0)
+    assert bag(row.table_name for row in service.control.history().collect()) == bag("abc")
+
+
 def test_new_runs_continue_a_saved_status(spark, service):
     saved = ("items", "error", at(0), 5, 5, "old fault", at(1), 4, 2**40)
     service.control.status_table.replace(frame(spark, STATUS_SCHEMA, saved))
@@ -115,10 +184,10 @@ def test_only_a_followed_table_can_be_cancelled(service):
     for name in ("items", "paused", "unknown"):
         with pytest.raises(UnknownTable):
             roster.cancel(name)
-    assert (roster.followed(), roster.cancelled()) == ([], ["items"])
+    assert roster.tables().select("table_name", "is_followed").collect() == [("items", False)]
     assert Follower(service.restarted().syncer).poll("items") is None
     roster.resume("items")
-    assert (roster.followed(), roster.cancelled()) == (["items"], [])
+    assert roster.tables().select("table_name", "is_followed").collect() == [("items", True)]
 
 
 def test_the_running_service_notices_changes_and_stops_on_a_signal(service):
@@ -146,7 +215,7 @@ def test_the_running_service_notices_changes_and_stops_on_a_signal(service):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("job", [sync_enabled_tables, follow_all_tables_live])
+@pytest.mark.parametrize("job", [sync_enabled_tables, partial(follow_all_tables_live, seconds=0)])
 def test_each_configured_table_is_synced_by_its_own_settings(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
     outcomes = {row.table_name: row for row in job(spark, data_dir).collect()}

@@ -14,6 +14,7 @@ from tablefollow.sources.database import Database
 from tablefollow.sources.dialects import dialect_of
 from tablefollow.sync.control import ControlStore
 from tablefollow.sync.syncer import Syncer
+from tablefollow.workspace import materialize
 from tests.comparing import at, bag, frame, plan_of
 from tests.service import ITEM_SCHEMA, ITEMS
 
@@ -109,6 +110,37 @@ def test_a_bulk_update_is_read_evenly_over_several_connections(spark, source):
     assert bag(row.task for row in tasks) == dict.fromkeys(range(4), 25)
 
 
+def test_a_row_changed_between_two_range_reads_arrives_with_the_next_run(
+    spark, source, service, monkeypatch
+):
+    source.append("items", frame(spark, ITEM_SCHEMA, *((f"k{n}", at(0), 1) for n in range(10, 50))))
+    in_parallel = source.in_parallel
+
+    def with_changes_in_between(*arguments):
+        rows = in_parallel(*arguments)
+        first_range = materialize(rows.where("id < 'k20'"))
+        with source.transaction() as database:
+            for key, second in (("k10", 1), ("k49", 2)):
+                update = 'UPDATE "items" SET "n" = 2, "updated_at" = ? WHERE "id" = ?'
+                database.execute(update, str(at(second)), key)
+        return first_range.union(rows.where("id >= 'k20'"))
+
+    syncer = Syncer(lambda _: source, service.warehouse, service.control)
+    with monkeypatch.context() as patch:
+        patch.setattr(source, "in_parallel", with_changes_in_between)
+        syncer.drain(ITEMS)
+    syncer.drain(ITEMS)
+    assert bag(service.copied()) == bag(source.read("items").drop("note"))
+
+
+@pytest.mark.parametrize(("product", "per_second"), [("mysql", 1000), ("postgresql", 1)])
+def test_connections_time_out_unless_told_otherwise(spark, product, per_second):
+    url = f"jdbc:{product}://host/db"
+    expected = {"connectTimeout": str(10 * per_second), "socketTimeout": str(300 * per_second)}
+    assert Database(spark, url)._properties == expected
+    assert Database(spark, url, connectTimeout=5)._properties["connectTimeout"] == "5"
+
+
 def test_the_database_does_the_filtering_and_paging(source):
     plan = plan_of(ITEMS.backlog(source.read("items")).orderBy(*ITEMS.order).limit(2))
     assert "Filter (" not in plan and "note" not in plan

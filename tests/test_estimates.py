@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from tablefollow import snapshots
 from tablefollow.audit import jobs as audit
 from tablefollow.audit.feed import dominant_keys
 from tablefollow.equivalent_sql import load_statements
@@ -111,7 +112,7 @@ def test_failure_risk_beats_the_overall_error_rate(spark, sample_dir):
     sql = """SELECT avg((status <> 'success')::INT) FILTER (completed_at < '2026-08-03'),
                     count(*) FILTER (completed_at >= '2026-08-03') FROM sync_history"""
     ((overall, held_out),) = exact(sample_dir, sql)
-    rows = monitoring.learn_failure_risk(spark, sample_dir).collect()
+    rows = snapshots.learn_failure_risk(spark, sample_dir).collect()
     assert len(rows) == held_out and all(0 < row.risk < 1 for row in rows)
     model_error = sum((row.risk - row.is_error) ** 2 for row in rows)
     assert model_error <= 0.9 * sum((overall - row.is_error) ** 2 for row in rows)

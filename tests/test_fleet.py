@@ -16,7 +16,7 @@ from tablefollow.sources.records import frame_of
 from tablefollow.sources.schemas import SCHEMAS
 from tablefollow.sources.table import Table
 from tablefollow.sync.control import ControlStore
-from tests.comparing import assert_matches_sql, at, bag, database_over, frame
+from tests.comparing import assert_matches_sql, at, bag, database_over, frame, plan_of
 
 STATEMENTS = load_statements()
 
@@ -27,7 +27,7 @@ def new_syncer(folder, **tables: dict) -> FleetSyncer:
     rows = [usual | {"table_name": name, "dest_table": name} | own for name, own in tables.items()]
     control = ControlStore(folder / "control").create_tables()
     control.config_table.replace(frame_of(folder.spark, rows, SCHEMAS["sync_config"]))
-    return FleetSyncer(control, Table(folder / "dest_rows"))
+    return FleetSyncer(control, Table(folder / "dest_rows"), retry_seconds=0)
 
 
 def source(spark, *texts: str | None, table: str = "items"):
@@ -76,6 +76,8 @@ def test_a_failed_write_is_an_error_for_every_table_and_moves_no_position(spark,
     assert positions(syncer) == {"one": None, "other": None}
     status = syncer.control.status().selectExpr("status", "last_error LIKE '%unreadable%'")
     assert bag(status) == {("error", True): 2}
+    assert bag(syncer.control.history().select("attempts")) == {(3,): 2}
+    assert syncer.control.overall_health() == "degraded"
 
     assert syncer.drain(syncer.fleet(rows)).count() == 4
     assert bag(syncer.control.status().select("status", "consecutive_errors")) == {("idle", 0): 2}
@@ -89,6 +91,62 @@ def test_an_overlap_resync_writes_late_rows_and_moves_no_position(spark, folder)
     assert (syncer.destination.read().count(), positions(syncer)) == (2, {"only": "2"})
 
 
+def test_the_scan_skips_what_lies_before_every_position(spark, folder):
+    syncer = new_syncer(folder, one={"last_synced_at": at(60)}, other={"last_synced_at": at(120)})
+    source(spark, "{}").write.parquet((folder / "rows").path)
+    fleet = syncer.fleet(spark.read.parquet((folder / "rows").path))
+    for rows in (fleet.backlogs(), fleet.next_pages()):
+        assert "GreaterThanOrEqual(watermark_at,2026-07-11T00:01)" in plan_of(rows)
+
+
+def test_resyncs_of_a_shared_destination_settle_on_the_winner(spark, folder):
+    shared = {"dest_table": "both", "last_synced_at": at(9)}
+    syncer = new_syncer(folder, lesser=shared, winner=shared | {"source_table": "codes"})
+    syncer.destination.replace(frame(spark, SCHEMAS["dest_rows"]))
+    rows = source(spark, "lesser", "only lesser").union(source(spark, "winner", table="codes"))
+    assert [syncer.resync_differing_days(syncer.fleet(rows)).count() for _ in range(2)] == [2, 0]
+    differing = syncer.resync_overlap(syncer.fleet(rows), timedelta(hours=1))
+    assert differing.select("row_json").collect() == [("lesser",)]
+    assert bag(syncer.destination.read().select("row_json")) == bag([("winner",), ("only lesser",)])
+
+
+def test_a_resync_after_a_filtered_drain_adds_no_excluded_row_or_field(spark, folder):
+    syncer = new_syncer(folder, only={"filters_json": '["n > 0"]'})
+    rows = source(spark, *(json.dumps({"id": 0, "n": n, "private": 1}) for n in (1, 0, 3)))
+    syncer.drain_filtered(syncer.fleet(rows.where("record_id > '1'")), Table(folder / "quarantine"))
+    assert [syncer.resync_differing_days(syncer.fleet(rows)).count() for _ in range(2)] == [1, 0]
+    stored = sorted(row.row_json for row in syncer.destination.read().collect())
+    assert stored == ['{"n":1,"id":0}', '{"n":3,"id":0}']
+
+
+def test_the_next_drain_starts_from_a_rebuilt_position(spark, folder):
+    syncer, rows = new_syncer(folder, only={}), source(spark, "held", None, "lost", "held")
+    syncer.drain(syncer.fleet(rows.where("record_id != '3'")))
+    assert syncer.rebuild_positions(syncer.fleet(rows)).collect() == [("only", at(0), "2", 2, 2, 1)]
+    assert syncer.drain(syncer.fleet(rows)).count() == 2
+
+
+def test_a_verdict_depends_on_its_own_row_alone_and_is_counted_once(spark, folder):
+    conditions = {"compares": "a > b", "misspelt": "typo = 1", "sparse": "old IS NULL"}
+    tables = {name: {"filters_json": json.dumps([text])} for name, text in conditions.items()}
+    syncer, quarantine = new_syncer(folder, **tables), Table(folder / "quarantine")
+    pairs = [(10, 9), (9, 10), ("n/a", "n/a"), (True, 1.5)]
+    rows = source(spark, *(json.dumps({"a": a, "b": b}) for a, b in pairs))
+    rows = rows.union(frame(spark, SCHEMAS["source_rows"], ("x", "shop", "items", None, '{"old":1}')))
+
+    def drain() -> dict:
+        runs = syncer.drain_filtered(syncer.fleet(rows), quarantine).collect()
+        return {run.table_name: (run.rows_synced, run.details, run.error_message) for run in runs}
+
+    assert drain() == {
+        "compares": (1, {"rows_filtered": 2, "rows_quarantined": 1}, None),
+        "misspelt": (0, None, "the source table lacks typo"),
+        "sparse": (4, None, None),
+    }
+    assert positions(syncer) == {"compares": "1", "misspelt": None, "sparse": "4"}
+    assert drain()["compares"] == (0, None, None)
+
+
 @pytest.mark.parametrize("rules_per_pass", [200, 2])
 def test_each_table_has_its_own_filters_and_columns(spark, folder, monkeypatch, rules_per_pass):
     monkeypatch.setattr(filters, "RULES_PER_PASS", rules_per_pass)

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tablefollow import snapshots
 from tablefollow.catalog import JOBS
 from tablefollow.equivalent_sql import load_statements
 from tablefollow.operators.ranges import UNSPLIT_ROWS_SETTING
@@ -18,7 +19,7 @@ STATEMENTS = load_statements()
 
 
 def check(spark, data_dir: str, name: str) -> None:
-    result = JOBS[name](spark, data_dir)
+    result = getattr(snapshots, name, JOBS[name])(spark, data_dir)
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(result).split("\n\n")[0])
     assert_matches_sql(result, STATEMENTS[name], data_dir)
 

@@ -6,7 +6,7 @@ import pytest
 
 from tablefollow.equivalent_sql import load_statements
 from tablefollow.logs import jobs
-from tablefollow.sources.daily_table import DailyTable
+from tablefollow.sources.partitioned import PartitionedTable
 from tablefollow.sources.inputs import read_input
 from tablefollow.sources.table import Table
 from tests.comparing import assert_matches_sql, bag
@@ -26,11 +26,11 @@ def test_exported_events_are_single_json_lines_with_the_runs_values(spark, reque
 
 def test_parsing_stores_events_by_day_and_broken_lines_raw(spark, awkward_dir, folder):
     lines = jobs.log_parse(spark, awkward_dir, folder.path)
-    events = DailyTable(folder / "events", "event_date")
+    events = PartitionedTable(folder / "events", "event_date")
     assert bag(events.read().drop("event_date")) == bag(
         lines.where("line_kind = 'event'").drop("line_kind")
     )
-    assert "2026-08-16" in events.day_folders()
+    assert "2026-08-16" in events.folders()
     raw = read_input(spark, awkward_dir, "sync_log").select("line_id", "log_line").distinct()
     broken = raw.join(lines.where("line_kind = 'broken'"), "line_id", "left_semi")
     assert bag(Table(folder / "quarantine").read()) == bag(broken)

@@ -6,7 +6,9 @@ from random import Random
 import pytest
 
 from tablefollow.functions.backoff import Backoff, interval_after
+from tablefollow.functions.times import utc_now
 from tablefollow.monitoring.history import recent_history, retained_runs
+from tablefollow.monitoring.jobs import due_tables
 from tablefollow.monitoring.status import STATUS_SCHEMA, apply_runs, health
 from tablefollow.sources.schemas import SCHEMAS
 from tablefollow.sync.state import Run, TableState
@@ -80,3 +82,13 @@ def test_a_long_error_streak_is_unhealthy_even_while_the_table_runs(spark):
     status = status.unionByName(frame(spark, STATUS_SCHEMA, ("u",)), allowMissingColumns=True)
     report = health(status).select("table_name", "is_unhealthy", "healthy", "overall")
     assert bag(report) == bag([("t", True, 1, "degraded"), ("u", False, 1, "degraded")])
+
+
+def test_without_a_given_time_a_report_is_as_of_now(spark, folder):
+    tables = {
+        "sync_config": ("t", "shop", "t", "t", 1, 3600),
+        "sync_history": (1, "t", "success", 5, 1, None, utc_now(), utc_now()),
+    }
+    for name, row in tables.items():
+        frame(spark, SCHEMAS[name], row).write.parquet(f"{folder.path}/{name}.parquet")
+    assert due_tables(spark, folder.path).select("is_due").collect() == [(False,)]

@@ -1,20 +1,27 @@
 """Stream jobs under late rows, replayed batches and crashes between their writes."""
 
 from contextlib import suppress
+from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tablefollow.config.stored import enabled_tables
 from tablefollow.equivalent_sql import load_statements
 from tablefollow.fleet.syncer import open_fleet_syncer
+from tablefollow.monitoring.runs import ERRORS
 from tablefollow.sources.inputs import read_input
+from tablefollow.sources.journal import Journal
+from tablefollow.sources.partitioned import PartitionedTable
 from tablefollow.sources.schemas import SCHEMAS
-from tablefollow.sources.table import Table
 from tablefollow.streaming.fleet import FleetFollower
+from tablefollow.streaming.jobs import stream_status_board
 from tablefollow.streaming.log_lines import HourlyThroughput
 from tablefollow.streaming.replay import deliver
-from tablefollow.streaming.runs import SourceAlerts, StatusBoard
-from tablefollow.streaming.versions import TableFollower, VersionLanding
+from tablefollow.streaming.runs import PollSchedule, SourceAlerts, StatusBoard
+from tablefollow.streaming.settings import EnabledTables
+from tablefollow.streaming.state import StreakCounter
+from tablefollow.streaming.versions import RemovalFollower, TableFollower, VersionLanding
 from tests.comparing import assert_matches_sql, at, frame
 from tests.service import ITEM_SCHEMA, ITEMS
 
@@ -30,11 +37,12 @@ def runs(spark, *outcomes: tuple[int, str]):
 @pytest.fixture
 def write_with_crashes(monkeypatch):
     """Write batches while dying after every commit that notes one, and replay each once more."""
-    commit = Table._commit
+    add = Journal.add
 
-    def commit_and_die(table, version, notes=None, **changed):
-        commit(table, version, notes, **changed)
-        if notes and "batch_id" in notes:
+    def commit_and_die(journal, number, entry):
+        before = journal.read(number - 1) if number > 1 else {}
+        add(journal, number, entry)
+        if entry.get("notes", {}).get("batch_id") != before.get("notes", {}).get("batch_id"):
             raise SystemExit
 
     def write(job, *batches):
@@ -45,7 +53,7 @@ def write_with_crashes(monkeypatch):
                     job.write_batch(job.transform(batch), batch_id)
                     completed += 1
 
-    monkeypatch.setattr(Table, "_commit", commit_and_die)
+    monkeypatch.setattr(Journal, "add", commit_and_die)
     return write
 
 
@@ -108,3 +116,70 @@ def test_a_running_follower_keeps_the_newest_version(spark, service, folder):
     query.stop()
     assert service.copied().collect() == [("a", at(19), 39, 39)]
     assert len(service.journal.runs()) == 3
+
+
+def test_streaks_are_right_whatever_order_the_runs_come_in(spark, folder):
+    draw, counter = Random(0), StreakCounter(folder, ERRORS)
+    rows = [(n, f"t{n % 30}", draw.choice(["success", *["error"] * 4])) for n in range(300)]
+    draw.shuffle(rows)
+    for batch_id in range(3):
+        batch = [(*row, 0, 0, None, at(0), at(row[0] // 50)) for row in rows[batch_id::3]]
+        counter.update(frame(spark, SCHEMAS["sync_history"], *batch), batch_id)
+        counter.compact()
+    expected = {}
+    for _, name, status in sorted(rows):
+        expected[name] = expected.get(name, 0) + 1 if status == "error" else 0
+    assert dict(counter.counters.read().select("table_name", "length").collect()) == expected
+
+
+@pytest.mark.parametrize(
+    ("kind", "name"), [(PollSchedule, "sync_history"), (EnabledTables, "api_requests")]
+)
+def test_a_batch_about_one_table_touches_one_partition(
+    spark, sample_dir, folder, monkeypatch, kind, name
+):
+    job = kind(folder, read_input(spark, sample_dir, "sync_config"))
+    rows = job.transform(read_input(spark, sample_dir, name))
+    job.write_batch(rows.where("table_name != 'member_activity'"), 0)
+
+    touched, read, replace = set(), PartitionedTable.read, PartitionedTable.replace
+    monkeypatch.setattr(PartitionedTable, "read", lambda *a: touched.update(a[1]) or read(*a))
+    monkeypatch.setattr(PartitionedTable, "replace", lambda *a: touched.update(a[2]) or replace(*a))
+    job.write_batch(rows.where("table_name = 'member_activity'"), 1)
+    assert len(touched) == 1
+
+
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_stream_stopped_after_its_first_batch_is_finished_by_a_new_call(
+    spark, sample_dir, folder, monkeypatch, in_place
+):
+    data_dir, work, write_batch = sample_dir, folder / "work", StatusBoard.write_batch
+    if in_place:
+        data_dir, history = folder.path, read_input(spark, sample_dir, "sync_history")
+        history.repartition(2).write.parquet(f"{data_dir}/sync_history.parquet")
+
+    def write_only_the_first(job, batch, batch_id):
+        assert batch_id == 0
+        write_batch(job, batch, batch_id)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StatusBoard, "write_batch", write_only_the_first)
+        stream_status_board(spark, data_dir, work.path)
+    board = stream_status_board(spark, data_dir, work.path)
+    assert_matches_sql(board, STATEMENTS["stream_status_board"], sample_dir)
+    assert work.exists("inbox") != in_place
+
+
+def test_late_versions_neither_revive_nor_remove_a_row(spark, service, folder):
+    held = [(key, at(0), 1, "own") for key in "abc"]
+    service.destination.replace(frame(spark, f"{ITEM_SCHEMA}, note string", *held))
+    job = RemovalFollower(folder, ITEMS, service.destination, service.journal)
+    batches = [[(5, "a", 0), (6, "b", 6), (7, "c", 7)], [(1, "a", 1), (2, "b", None), (3, "c", 3)]]
+    for batch_id, versions in enumerate(batches):
+        rows = [(at(number), number, "shop", key, None, n) for number, key, n in versions]
+        batch = frame(spark, f"arrived_at timestamp_ntz, {FEED_SCHEMA}", *rows)
+        job.write_batch(job.transform(batch), batch_id)
+        job.compact()
+    stored = service.copied().select("id", "n", "note")
+    assert sorted(stored.collect()) == [("b", 6, None), ("c", 7, "own")]
+    assert service.journal.runs()[0].details == {"written": 2, "removed": 1}

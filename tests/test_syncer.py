@@ -1,14 +1,17 @@
 """One table's runs: positions, records, events, retries and crashes."""
 
 import json
+from contextlib import contextmanager, suppress
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tablefollow.config.rules import SettingsError
-from tablefollow.logs.cycles import cycles, live_status
+from tablefollow.logs.cycles import cycles, event_trails, live_status
 from tablefollow.operators.keyset import DEFAULT_START, Position
+from tablefollow.sync import syncer as syncer_module
+from tablefollow.sync.follower import Follower
 from tests.comparing import at, bag
 from tests.service import ITEMS
 
@@ -103,13 +106,15 @@ def test_a_write_that_fails_changes_neither_rows_nor_position(service):
 
 def test_rows_written_just_before_a_crash_are_copied_again_and_counted_once(service, monkeypatch):
     service.offer(("a", at(0), 1), ("b", at(1), 1))
-    write = service.warehouse.write
+    writing = service.warehouse.writing
 
+    @contextmanager
     def write_and_die(*arguments):
-        write(*arguments)
+        with writing(*arguments) as fetched:
+            yield fetched
         raise SystemExit
 
-    monkeypatch.setattr(service.warehouse, "write", write_and_die)
+    monkeypatch.setattr(service.warehouse, "writing", write_and_die)
     with pytest.raises(SystemExit):
         service.syncer.drain(ITEMS)
 
@@ -135,3 +140,68 @@ def test_the_log_jobs_understand_the_events_of_real_runs(service):
     events = [json.loads(row.log_line) for row in log.collect()]
     (advance,) = (event for event in events if event["event"] == "watermark")
     assert (advance["last_ts"], advance["last_id"]) == ("2026-07-11 00:00:00.500000", "a")
+
+
+@pytest.mark.parametrize("method", ["cycle", "drain"])
+def test_events_come_in_order_and_an_empty_run_logs_no_write(service, method):
+    service.offer(("a", at(0), 1), ("b", at(1), 1))
+    for _ in range(2):
+        getattr(service.syncer, method)(ITEMS)
+    fetch = ["sync_start", "fetch_start", "fetch_complete"]
+    write = ["write_start", "write_complete", "sync_complete", "watermark"]
+    assert sorted(event_trails(service.control.event_lines()).collect()) == [
+        ("items", 1, [*fetch, *write], 2, 2, "b"),
+        ("items", 2, [*fetch, "no_data"], 0, None, None),
+    ]
+
+
+def test_the_logged_query_fetches_the_same_page(spark, service):
+    settings = replace(ITEMS, filters=("n = 1 OR n = 2 -- either",), start=Position(at(1), ("b'",)))
+    service.offer(*((key, at(second), 1) for key, second in zip("abcde", [2, 1, 1, 0, 3])))
+    service.syncer.cycle(settings)
+    query = settings.query_text(settings.start, settings.batch_size)
+    service.source.read("items").createOrReplaceTempView("items")
+    assert bag(spark.sql(query)) == bag(service.copied()) == bag([("c", at(1), 1), ("a", at(2), 1)])
+    events = [json.loads(row.log_line) for row in service.control.event_lines().collect()]
+    assert [event["query_preview"] for event in events if "query_preview" in event] == [query[:200]]
+
+
+def test_a_dead_destination_is_tried_three_times_and_recorded_once(service, monkeypatch):
+    calls = []
+
+    def refuse(settings):
+        calls.append(settings)
+        raise ConnectionError("destination down")
+
+    monkeypatch.setattr(service.warehouse, "stored_position", refuse)
+    with suppress(ConnectionError):
+        service.syncer.cycle(ITEMS)
+    assert [(run.status, run.attempts) for run in service.journal.runs()] == [("error", 3)]
+    assert (len(calls), service.control.overall_health()) == (3, "degraded")
+
+
+def test_a_paged_drain_plans_once_and_gets_past_a_page_that_has_emptied(service, monkeypatch):
+    plans, page_ends = [], syncer_module.page_ends
+    monkeypatch.setattr(syncer_module, "page_ends", lambda *a: plans.append(a) or page_ends(*a))
+    rows = [(key, at(0), 1) for key in "abcdefg"]
+    service.offer(*rows)
+    pages = service.syncer.drain_by_pages(ITEMS)
+    assert next(pages) == 2
+    service.offer(*rows[4:])
+    assert ([next(pages) for _ in range(3)], len(plans)) == ([0, 2, 1], 1)
+    assert (list(pages), service.copied_ids()) == ([0], [*"abefg"])
+
+
+def test_the_service_fills_in_defaults_and_backfills_an_added_column(service):
+    service.configure(columns=["id", "updated_at"], defaults={"n": "-1", "origin": "'sync'"})
+    service.offer(("a", at(0), 1), ("gone", at(1), 2))
+    Follower(service.syncer).poll("items")
+    assert bag(service.copied()) == bag([("a", at(0), -1, "sync"), ("gone", at(1), -1, "sync")])
+
+    service.offer(("a", at(5), None), ("new", at(6), 3))
+    with pytest.raises(SettingsError, match="source table lacks 'typo'"):
+        service.syncer.add_columns("items", ["typo"])
+    assert service.syncer.add_columns("items", ["n"]) == 1
+    assert bag(service.copied()) == bag([("a", at(0), None, "sync"), ("gone", at(1), -1, "sync")])
+    stored = service.control.config().first()
+    assert (stored.columns_json, stored.last_record_id) == ('["id", "updated_at", "n"]', "gone")

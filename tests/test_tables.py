@@ -10,11 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tablefollow.sources import table as table_module
-from tablefollow.sources.daily_table import DailyTable
+from tablefollow.operators.merge import IS_REMOVAL, WRITE_NO
 from tablefollow.sources.files import Folder, folder_name
 from tablefollow.sources.journal import Journal
-from tablefollow.sources.table import WRITE_NO, Table
+from tablefollow.sources.partitioned import PartitionedTable
+from tablefollow.sources.table import Table
 from tablefollow.workspace import materialize, removing_intermediates, shared_folder
 from tests.comparing import bag, frame
 
@@ -37,27 +37,56 @@ def test_a_small_upsert_rewrites_nothing_and_readers_keep_their_version(spark, t
     assert (before.count(), table.read().count()) == (2000, 2001)
 
 
-def test_a_large_upsert_is_merged_into_plain_parquet(spark, table):
+def test_even_a_large_upsert_is_merged_only_by_a_compaction(spark, table):
+    base = table.version().base
     table.upsert(spark.range(1000, 3000).selectExpr("id", "sha1(string(id)) AS value"), ["id"])
-    assert not table.version().changes
+    assert table.version().base == base
     lengths = spark.read.parquet(*table.compact()).groupBy(F.length("value")).count()
     assert dict(lengths.collect()) == {32: 1000, 40: 2000}
     assert len(table.unused_folders()) == 2
 
 
-def test_many_upserts_equal_a_dictionary_and_keep_few_folders(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS", 4)
+def test_many_upserts_equal_a_dictionary(spark, table):
     random, expected = Random(0), dict(table.read().collect())
     for step in range(9):
         changes = {key: random.choice([None, f"v{step}"]) for key in random.sample(range(-4, 4), 3)}
         table.upsert(frame(spark, SCHEMA, *changes.items()).coalesce(1), ["id"])
         expected |= changes
-    assert 0 < len(table.version().changes) <= 4
     assert bag(table.read()) == bag(expected.items())
-    table.compact()
+    assert table.compact() == table.version().folders
     assert bag(table.read()) == bag(expected.items())
 
 
+def test_an_upsert_during_a_compaction_survives(spark, table, monkeypatch):
+    table.upsert(frame(spark, SCHEMA, (1, "early"), (2, "early")), ["id"])
+    read = table.read
+
+    def read_and_be_overtaken(version):
+        Table(table.folder).upsert(frame(spark, SCHEMA, (2, "late")), ["id"])
+        return read(version)
+
+    monkeypatch.setattr(table, "read", read_and_be_overtaken)
+    table.compact()
+    assert bag(read().where("id IN (1, 2)")) == bag([(1, "early"), (2, "late")])
+    assert len(table.version().folders) == 2
+
+
+def test_a_new_row_keeps_the_defaults_of_the_upsert_that_inserted_it(spark, folder):
+    table = Table(folder)
+    table.replace(frame(spark, SCHEMA, (0, None)))
+    for last, value in ((1, "first"), (2, "second")):
+        table.upsert(spark.range(last + 1), ["id"], defaults={"value": F.lit(value)})
+    assert dict(table.read().collect()) == {0: None, 1: "first", 2: "second"}
+
+
+def test_a_removed_row_comes_back_without_its_other_columns(spark, folder):
+    table, changes = Table(folder), f"id bigint, {IS_REMOVAL} boolean"
+    table.replace(frame(spark, SCHEMA, (1, "own"), (2, "own"), (3, "own")))
+    table.upsert(frame(spark, changes, (1, True), (2, True), (3, False)), ["id"])
+    table.upsert(frame(spark, changes, (2, False)), ["id"])
+    assert dict(table.read().collect()) == {2: None, 3: "own"}
+
+
 def test_the_column_list_may_change_between_upserts(spark, table):
     table.upsert(frame(spark, SCHEMA, (1, "one")), ["id"])
     table.upsert(frame(spark, "id int, extra int", (1, 10), (-1, 20)), ["id"])
@@ -107,13 +136,15 @@ def test_rows_per_file_are_limited(spark, folder):
     assert sorted(row["count"] for row in sizes) == [50, 100, 100]
 
 
-def test_a_copy_never_changes_the_original(spark, folder):
-    original = folder / "original"
+def test_a_copy_neither_changes_nor_needs_the_original(spark, folder):
+    original = folder.new_folder()
     spark.range(3).write.parquet(original.path)
     files = original.names()
     copy = Table(folder / "copy").create(spark.range(1).schema, original)
-    copy.upsert(spark.range(10), ["id"])
-    assert (copy.read().count(), original.names()) == (10, files)
+    copy.upsert(spark.range(2, 10), ["id"])
+    assert original.names() == files
+    original.remove()
+    assert copy.read().count() == 10
 
 
 @pytest.mark.parametrize("through_hadoop", [False, True])
@@ -137,14 +168,14 @@ def test_table_names_cannot_escape_or_share_a_folder():
 
 def test_a_daily_upsert_moves_rows_and_leaves_other_days_alone(spark, folder):
     days, schema = [date(2026, 7, number) for number in (1, 2, 3, 4)], "id int, n int, day date"
-    table = DailyTable(folder, "day")
+    table = PartitionedTable(folder, "day")
     table.replace(frame(spark, schema, (1, 0, days[0]), (2, 0, days[1]), (3, 0, days[2]), (4, 0)))
-    before = table.day_folders()
+    before = table.folders()
     changes = frame(spark, schema, (1, 1, days[1]), (5, 1, days[3]))
     assert sorted(table.upsert(changes, ["id"])) == [days[0], days[1], days[3]]
     table.upsert(changes, ["id"])
 
-    after = table.day_folders()
+    after = table.folders()
     assert "2026-07-01" not in after
     assert after["2026-07-03"] == before["2026-07-03"]
     assert bag(table.read()) == bag(

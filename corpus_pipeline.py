@@ -5,7 +5,7 @@ but the last return the columns of the documents table; extra columns are left b
 repeated rows and empty tables are handled as the stage's operator describes.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefollow.llm.documents import stored
@@ -43,19 +43,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: never, or up to three times."""
+    """Give the documents in the order of the mix, each as often as it is taken: 0 to 3 times."""
     docs = docs.select(*COLUMNS)
     return standard_mix(docs).documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row. Rows of one id are numbered as ``copy``, and shuffled apart by a hash."""
-    same_id = Window.partitionBy("doc_id", F.expr("if(doc_id IS NULL, xxhash64(text), 0)"))
-    copy = F.row_number().over(same_id.orderBy(F.xxhash64("text"))) - 1
-    numbered = docs.select("doc_id", "text").withColumn("copy", copy)
-    shuffled = numbered.withColumn("draw", F.xxhash64("doc_id", "copy"))
-    pieces = pack_documents(shuffled, order=("draw", "doc_id", "copy"))
-    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("draw")
+    """Pack every row in its stored order, which is the mix's. ``row_id`` tells copies apart."""
+    place = {
+        "file": F.input_file_name(),
+        "split": F.input_file_block_start(),
+        "row_id": F.monotonically_increasing_id(),
+    }
+    pieces = pack_documents(docs.withColumns(place), order=(*place, "doc_id"))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("file", "split")
 
 
 STAGES = [

@@ -43,15 +43,10 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return rows.join(results, "identity", "left").select(*own, *added)
 
 
-def take_copies(docs: DataFrame, copies: DataFrame, *other_columns: str) -> DataFrame:
-    """Each document as often as ``copies(identity, copies)`` says; those not named are left out."""
+def with_documents(choices: DataFrame, docs: DataFrame, *other_columns: str) -> DataFrame:
+    """Give each row of ``choices`` the document of its ``identity``, whole, as the struct ``row``."""
     rows = docs.select(identity(*other_columns), F.struct("*").alias("row"))
-    return (
-        rows.dropDuplicates(["identity"])
-        .join(copies, "identity")
-        .select("row", F.explode(F.expr("array_repeat(true, int(copies))")))
-        .select("row.*")
-    )
+    return rows.dropDuplicates(["identity"]).join(choices, "identity")
 
 
 def stored(rows: DataFrame, folder: Folder | None = None, **options: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefollow.llm.documents import count_words, identity, stored, take_copies
+from tablefollow.llm.documents import count_words, identity, stored, with_documents
 from tablefollow.operators.ordered import in_ranges, row_number, total
 
 
@@ -40,9 +40,9 @@ class Mix:
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of the measured table with all their columns, once for each copy taken."""
-        taken = self.queue.where("is_taken").groupBy("identity")
-        return take_copies(docs, taken.agg(F.count("*").alias("copies")), "source")
+        """The whole rows of the measured table, once per copy taken and in the schedule's order."""
+        taken = self.queue.where("is_taken").select("identity", "position")
+        return with_documents(taken, docs, "source").orderBy("position").select("row.*")
 
 
 def measure_sizes(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from tablefollow.llm.arrays import changes, per_row, slices_by_weight, spans_of
 from tablefollow.llm.components import label_components
-from tablefollow.llm.documents import identity, stored, take_copies, text_bytes
+from tablefollow.llm.documents import identity, stored, text_bytes, with_documents
 
 SEED = 42
 CROWD = 256
@@ -65,7 +65,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of :func:`near_duplicates`, its first, with all its columns."""
     firsts = near_duplicates(docs, shingle_words, max_distance).where("is_first")
-    return take_copies(docs, firsts.select("identity").distinct().withColumn("copies", F.lit(1)))
+    return with_documents(firsts.select("identity").distinct(), docs).select("row.*")
 
 
 def close_links(nodes: DataFrame, max_distance: int, crowd: int = CROWD) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tablefollow.llm.jobs import standard_mix
 from tablefollow.llm.tokenizing import default_tokenizer_file
 from tests.comparing import frame
 from tests.llm.corpora import DOCUMENTS, no_documents, odd_documents, prose
@@ -28,7 +29,7 @@ def test_planted_faults_are_gone_from_the_packed_sequences(spark, tmp_path):
 
     ids = {}
     for row in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():
-        own = ids.setdefault((row["doc_id"], row["copy"]), [])
+        own = ids.setdefault((row["doc_id"], row["row_id"]), [])
         own += np.frombuffer(row["token_ids"], "<u4").tolist()
 
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
@@ -38,6 +39,16 @@ def test_planted_faults_are_gone_from_the_packed_sequences(spark, tmp_path):
     assert copies.pop(5) == 3 and set(copies.values()) == {1}
 
 
+def test_sequences_keep_the_order_of_the_mix(spark, tmp_path):
+    rows = [(n, prose(n, 20), "en", "ab"[n % 5 > 0], 0) for n in range(200)]
+    docs, path = frame(spark, DOCUMENTS, *rows), str(tmp_path / "mixed")
+    corpus_pipeline.mix_sources(spark, docs, "").write.option("maxRecordsPerFile", 30).parquet(path)
+    pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(path), "")
+    packed = pieces.where("start = 0").orderBy("sequence_id", "offset")
+    scheduled = standard_mix(docs).schedule().orderBy("position")
+    assert packed.select("doc_id").collect() == scheduled.select("doc_id").collect()
+
+
 def test_cut_texts_get_their_new_length_and_emptied_ones_go(spark):
     passage = prose(1, 40)
     rows = [(1, passage, "en", "a", 7), (2, f"é {passage}", "en", "a", 7), (3, passage, "en", "a", 7)]

@@ -5,6 +5,8 @@ but the last return the columns of the documents table; extra columns are left b
 repeated rows and empty tables are handled as the stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tablefollow.llm.packing import pack_documents
 from tablefollow.llm.quality_rules import drop_low_quality
 from tablefollow.llm.simhash import drop_near_duplicates
 from tablefollow.llm.substring_dedup import remove_repeats
+from tablefollow.session import build_session
 from tablefollow.sources.inputs import read_for_parsing
 from tablefollow.workspace import intermediate_folder, removing_intermediates
 
@@ -79,3 +82,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("sf_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the pieces of the packed sequences")
+    options = parser.parse_args()
+    with removing_intermediates():
+        run(build_session(), options.sf_dir).write.parquet(options.output)

@@ -44,7 +44,7 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def with_documents(choices: DataFrame, docs: DataFrame, *other_columns: str) -> DataFrame:
-    """Give each row of ``choices`` the document of its ``identity``, whole, as the struct ``row``."""
+    """Give each row of ``choices`` the document of its ``identity`` as the struct ``row``."""
     rows = docs.select(identity(*other_columns), F.struct("*").alias("row"))
     return rows.dropDuplicates(["identity"]).join(choices, "identity")
 

@@ -121,3 +121,20 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _held_out(folds: int) -> Column:
     """Whether a document is in the fold that is never learned from; one without an id is not."""
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> 2")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_verdicts,
+        repeated_substrings,
+        simhash_groups,
+        source_mix,
+        nearest_vectors,
+        language_model_scores,
+        license_labels,
+        predicted_languages,
+        quality_scores,
+        packed_sequences,
+    )
+}

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablefollow.functions.names import quote, quote_all
+from tablefollow.functions.names import named, quote, quote_all
 from tablefollow.llm.arrays import spans_of
 from tablefollow.llm.tokenizing import Encoder, default_tokenizer_file, load_vocabulary
 from tablefollow.operators.ranges import MAX_RANGES, sample_cuts
@@ -91,6 +91,25 @@ def pack_documents(
     )
 
 
+def assemble_sequences(pieces: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
+    """Join the pieces into rows of ``sequence_id``, ``piece_lengths`` and ``token_ids``.
+
+    A sequence is padded to the window with the end id, unless its length is a power of two.
+    """
+    in_order = "sort_array(collect_list(struct(offset, length, token_ids)))"
+    ids = F.expr("aggregate(parts.token_ids, X'', (joined, ids) -> concat(joined, ids))")
+    padded = F.rpad(ids, 4 * rules.window, F.lit(rules.end_id.to_bytes(4, "little")))
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(*named(parts=in_order, is_power_of_two="bit_count(sum(length)) = 1"))
+        .select(
+            "sequence_id",
+            F.col("parts.length").alias("piece_lengths"),
+            F.when(F.col("is_power_of_two"), ids).otherwise(padded).alias("token_ids"),
+        )
+    )
+
+
 def best_cuts(positions: Sequence[int], penalties: Sequence[int], window: int) -> list[int]:
     """The cheapest choice of ascending ``positions``, from the first to the last.
 

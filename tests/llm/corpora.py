@@ -11,7 +11,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for their results or on the way there.
 CLASHING = """identity row data start home block node label score size draw place tie copies epoch
-    votes kept quality removed_spans kept_text words hash queue weight target _range_no a.b""".split()
+    votes kept quality removed_spans kept_text words hash queue weight target _range_no
+    a.b""".split()
 
 _STEMS = "river stone cloud field maple harbor window garden copper lantern valley thread".split()
 _FILLERS = "the of and to in is that".split()
@@ -21,7 +22,8 @@ def prose(seed: int, n_words: int) -> str:
     """Sentences of random words that look like ordinary text to the quality rules."""
     draw, words = random.Random(seed), []
     for number in range(1, n_words + 1):
-        word = draw.choice(_STEMS)[: draw.randint(2, 4)] + draw.choice(_STEMS)[-draw.randint(2, 4) :]
+        word = draw.choice(_STEMS)[: draw.randint(2, 4)]
+        word += draw.choice(_STEMS)[-draw.randint(2, 4) :]
         ending = ".\n" if number % 48 == 0 else ". " if number % 12 == 0 else " "
         words.append((draw.choice(_FILLERS) if draw.random() < 0.3 else word) + ending)
     return "".join(words).rstrip(". \n") + "."

@@ -21,7 +21,8 @@ def ngrams_by_token(text, order):
 
 
 def formula_scores(texts, training, order, strength):
-    seen = Counter(gram for text in training for grams in ngrams_by_token(text, order) for gram in grams)
+    tokens = [grams for text in training for grams in ngrams_by_token(text, order)]
+    seen = Counter(gram for grams in tokens for gram in grams)
     total = 1 + sum(count + 1 for gram, count in seen.items() if len(gram) == 1)
     for text in texts:
         score = 0

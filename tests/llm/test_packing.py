@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tablefollow.llm import packing
 from tablefollow.llm.jobs import packed_sequences
-from tablefollow.llm.packing import PackingRules, best_cuts, pack_documents
+from tablefollow.llm.packing import PackingRules, assemble_sequences, best_cuts, pack_documents
 from tablefollow.llm.tokenizing import Encoder, default_tokenizer_file, load_vocabulary
 from tablefollow.sources.inputs import read_input
 from tests.llm.corpora import ODD_ROWS, documents, no_documents, odd_documents, prose
@@ -71,6 +71,14 @@ def test_order_holds_across_ranges_and_runs_and_cuts_fall_between_sentences(spar
     assert {ids[-1] for ids in packed} <= {0, *ids_of([".\n"])[0]}
 
 
+def test_sequences_are_padded_except_at_a_power_of_two(spark):
+    texts, rules = ["a b c d e f", "g h i"], PackingRules(window=8, end_id=50256)
+    sequences = assemble_sequences(pack_documents(documents(spark, texts), rules), rules).collect()
+    got = [(lengths, np.frombuffer(ids, "<u4").tolist()) for _, lengths, ids in sorted(sequences)]
+    first, second = ids_of(texts)
+    assert got == [([7], [*first, 50256, 50256]), ([4], [*second, 50256])]
+
+
 def test_the_job_on_the_samples(spark, sample_dir):
     texts = dict(read_input(spark, sample_dir, "documents").select("doc_id", "text").collect())
     expected = {key: [*ids, 0] for key, ids in zip(texts, ids_of(texts.values()))}
@@ -85,7 +93,8 @@ def test_the_job_on_the_samples(spark, sample_dir):
 
 
 def test_odd_rows(spark):
-    pieces = [row for own in sequences_of(pack_documents(odd_documents(spark)), 1024) for row in own]
+    sequences = sequences_of(pack_documents(odd_documents(spark)), 1024)
+    pieces = [row for own in sequences for row in own]
     sizes = sorted(len(ids) + 1 for ids in ids_of([row[1] for row in ODD_ROWS]))
     assert sorted(row["doc_tokens"] for row in pieces if row["start"] == 0) == sizes
     assert sum(row["length"] for row in pieces) == sum(sizes)

@@ -51,7 +51,7 @@ def test_sequences_keep_the_order_of_the_mix(spark, tmp_path):
 
 def test_cut_texts_get_their_new_length_and_emptied_ones_go(spark):
     passage = prose(1, 40)
-    rows = [(1, passage, "en", "a", 7), (2, f"é {passage}", "en", "a", 7), (3, passage, "en", "a", 7)]
+    rows = [(n, text, "en", "a", 7) for n, text in enumerate([passage, f"é {passage}", passage], 1)]
     cut = corpus_pipeline.cut_repeated_passages(spark, frame(spark, DOCUMENTS, *rows), "")
     assert sorted(cut.collect()) == [rows[0], (2, "é ", "en", "a", 2)]
 

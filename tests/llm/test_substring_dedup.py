@@ -70,7 +70,8 @@ def test_text_loses_the_characters_that_are_cut_through(spark):
 
 
 def test_the_job_on_the_samples(spark, sample_dir):
-    texts = dict(sorted(read_input(spark, sample_dir, "documents").select("doc_id", "text").collect()))
+    docs = read_input(spark, sample_dir, "documents")
+    texts = dict(docs.select("doc_id", "text").orderBy("doc_id").collect())
     got = by_id(repeated_substrings(spark, sample_dir))
     for (doc_id, text), (spans, kept) in zip(texts.items(), scan_all_windows(texts.values(), 100)):
         size = len(text.encode())

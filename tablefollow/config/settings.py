@@ -196,5 +196,5 @@ VOTER_FLAGS = (
 
 def voter_defaults(now: datetime | None = None) -> dict[str, str]:
     """The defaults of that destination. A row is created ``now``, or else when it is written."""
-    clock = "convert_timezone('UTC', localtimestamp())"
-    return dict.fromkeys(VOTER_FLAGS, "0") | {"created_at": f"TIMESTAMP_NTZ '{now}'" if now else clock}
+    created_at = f"TIMESTAMP_NTZ '{now}'" if now else "convert_timezone('UTC', localtimestamp())"
+    return dict.fromkeys(VOTER_FLAGS, "0") | {"created_at": created_at}

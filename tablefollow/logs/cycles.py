@@ -60,7 +60,8 @@ def cycles(log: DataFrame) -> DataFrame:
 
 def event_trails(log: DataFrame) -> DataFrame:
     """Each table's cycles by number, with their events in order and what those reported."""
-    events = events_in_order(log, ["row_count", "position_id"]).running(cycle_no=count_if(_IS_START))
+    details = ("row_count", "position_id")
+    events = events_in_order(log, details).running(cycle_no=count_if(_IS_START))
     reported = named(
         event_names=f"sort_array(collect_list(struct({EVENT_PLACE}, event_name))).event_name",
         fetched_rows="max(if(event_name = 'fetch_complete', row_count, NULL))",

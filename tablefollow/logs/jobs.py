@@ -8,9 +8,9 @@ from tablefollow.config.stored import move_positions
 from tablefollow.functions.times import utc_now
 from tablefollow.logs import cycles, events, positions
 from tablefollow.session import run_together
-from tablefollow.sources.partitioned import PartitionedTable
 from tablefollow.sources.database import READ_TIMEOUT_SECONDS
 from tablefollow.sources.inputs import copy_of_input, read_for_parsing, read_input
+from tablefollow.sources.partitioned import PartitionedTable
 from tablefollow.sources.table import Table
 from tablefollow.workspace import job_folder, materialize
 
@@ -29,7 +29,8 @@ def event_log_export(spark: SparkSession, data_dir: str, work_dir: str | None =
 def log_parse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the events as a typed table by day, quarantine broken lines, and classify all lines."""
     folder = job_folder(spark, work_dir)
-    by_day, quarantine = PartitionedTable(folder / "events", "event_date"), Table(folder / "quarantine")
+    by_day = PartitionedTable(folder / "events", "event_date")
+    quarantine = Table(folder / "quarantine")
     lines = materialize(events.parse_lines(_log(spark, data_dir)))
     typed = lines.where("line_kind = 'event'").drop("line_kind", "raw_text")
     dated = typed.selectExpr("*", "CAST(event_at AS date) AS event_date")

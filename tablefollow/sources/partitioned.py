@@ -65,8 +65,8 @@ class PartitionedTable:
         Rows of any other partition are added to it.
         """
         version = self._version()
-        replaced = version["folders"] if values is None else _labels(values)
-        folders = {name: paths for name, paths in version["folders"].items() if name not in replaced}
+        kept = [] if values is None else sorted(version["folders"].keys() - _labels(values))
+        folders = {label: version["folders"][label] for label in kept}
         target, prefix = (self.folder / "data").new_folder("write_id=w"), f"{self.column}="
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         rows.hint("rebalance", self.column).write.parquet(target.path, partitionBy=self.column)

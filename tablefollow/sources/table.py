@@ -8,7 +8,7 @@ them in. Nothing is rewritten unless :meth:`Table.compact` is called, which shou
 """
 
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -250,6 +250,13 @@ class Table:
         self._journal.add(following.number, asdict(following))
 
 
+def until_first(write: Callable, *arguments, **options):
+    """Repeat a write whenever another writer comes first, so that both changes survive."""
+    while True:
+        with suppress(FileExistsError):
+            return write(*arguments, **options)
+
+
 def _scan(spark: SparkSession, schema: dict, paths: Collection[str]) -> DataFrame:
     columns = StructType.fromJson(schema)
     return spark.read.schema(columns).parquet(*paths) if paths else empty_frame(spark, columns)

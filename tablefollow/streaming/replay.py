@@ -27,8 +27,8 @@ def replay(job: StreamJob, data_dir: str, name: str, batch_bytes: int = BATCH_BY
         for stream in deliver(rows, job.folder, batches):
             job.start(stream).awaitTermination()
     else:
-        files = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", 1 + size // batches)
-        job.start(files.parquet(location.path)).awaitTermination()
+        reader = spark.readStream.option("maxBytesPerTrigger", 1 + size // batches)
+        job.start(reader.schema(rows.schema).parquet(location.path)).awaitTermination()
 
 
 def deliver(rows: DataFrame, folder: Folder, parts: int = LEAST_BATCHES) -> Iterator[DataFrame]:

@@ -26,8 +26,8 @@ class StatusBoard(StreamJob):
         """Merge the batch's summaries into the stored ones."""
         parts = self._board.parts_of(batch)
         streaks = self._errors.update(batch, batch_id).withColumnRenamed("length", "open_errors")
-        summaries = status.merge_summaries(self._board.joined_by(status.run_summaries(batch), parts))
-        counted = summaries.join(streaks, "table_name", "left")
+        summaries = self._board.joined_by(status.run_summaries(batch), parts)
+        counted = status.merge_summaries(summaries).join(streaks, "table_name", "left")
         rows = status.status_after(counted, kept=status.SUMMARY_COLUMNS)
         judged = rows.selectExpr("*", f"{status.IS_UNHEALTHY} AS is_unhealthy")
         self._board.write(judged.drop("last_sync_duration_ms"), parts, batch_id)

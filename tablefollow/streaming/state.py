@@ -37,7 +37,7 @@ class KeyedState:
 
     def joined_by(self, rows: DataFrame, parts: Collection[int]) -> DataFrame:
         """The rows together with the same columns of some partitions, if any were written yet."""
-        return rows.unionByName(self.read(parts).select(rows.columns)) if self.table.exists() else rows
+        return rows.union(self.read(parts).select(rows.columns)) if self.table.exists() else rows
 
     def write(self, rows: DataFrame, replacing: Collection[int] | None, batch_id: int) -> None:
         """Store rows in place of all partitions (None), of some, or of none."""

@@ -26,7 +26,7 @@ from tablefollow.session import run_together
 from tablefollow.sources.files import Folder
 from tablefollow.sources.records import frame_of
 from tablefollow.sources.schemas import SCHEMAS
-from tablefollow.sources.table import Table
+from tablefollow.sources.table import Table, until_first
 from tablefollow.sync.state_log import StateLog, TableJournal
 
 CONFIG_SCHEMA = f"{SCHEMAS['sync_config']}, defaults_json string"
@@ -134,7 +134,7 @@ class ControlStore:
     def set_positions(self, positions: DataFrame) -> None:
         """Store ``last_ts`` and ``last_id`` for some tables at once; they may also move back."""
         self.catch_up()
-        self._rewrite_config(lambda config: move_positions(config, positions))
+        until_first(self.config_table.rewrite, lambda config: move_positions(config, positions))
 
     def record_runs(self, runs: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Append run records, apply them to positions and status, and give them as stored.
@@ -144,7 +144,7 @@ class ControlStore:
         the rest, also after a crash.
         """
         notes = None if batch_id is None else {"batch_id": batch_id}
-        recorded = self.history_table.append(runs.selectExpr(RUN_ID, "*"), notes=notes)
+        recorded = until_first(self.history_table.append, runs.selectExpr(RUN_ID, "*"), notes=notes)
         self.catch_up()
         if len(self.history_table.version().base) > KEPT_RUNS:
             self.prune_history()
@@ -198,13 +198,7 @@ class ControlStore:
             others = config.where(F.col("table_name") != table_name)
             return others.unionByName(own, allowMissingColumns=True)
 
-        self._rewrite_config(with_changed_row)
-
-    def _rewrite_config(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Start over whenever another writer comes first, so that both changes survive."""
-        while True:
-            with suppress(FileExistsError):
-                return self.config_table.rewrite(change)
+        until_first(self.config_table.rewrite, with_changed_row)
 
     def _apply_new_runs(
         self, table: Table, apply: Callable[[DataFrame, DataFrame], DataFrame]

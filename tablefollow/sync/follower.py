@@ -132,16 +132,16 @@ class Follower:
             while not self._stopping.is_set():
                 now = utc_now()
                 polls = {name: each for name, each in polls.items() if _is_recent(each, now)}
+                busy = sum(not each.result.done() for each in polls.values())
                 due = [
                     row
                     for row in self._upcoming(started_at)
                     if _is_due(row, polls.get(row.table_name), now)
                     and (row.due_at - started_at).total_seconds() <= seconds
                 ]
-                if not due and (now - started_at).total_seconds() >= seconds:
+                if not due and not busy and (now - started_at).total_seconds() >= seconds:
                     return
-                free = self.workers - sum(not each.result.done() for each in polls.values())
-                for row in due[:free]:
+                for row in due[: self.workers - busy]:
                     polls[row.table_name] = _Poll(row.due_at, now, pool.submit(poll, row.settings))
                 self._stopping.wait(tick_seconds)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablefollow.config.settings import LOCAL_SOURCE, VERIFIED_VOTERS, TableSettings, voter_defaults
 from tablefollow.config.stored import enabled_tables
-from tablefollow.operators.keyset import DEFAULT_START, Position, is_after, rows_up_to
+from tablefollow.operators.keyset import DEFAULT_START, Position, rows_up_to
 from tablefollow.operators.merge import latest_per_key
 from tablefollow.sources.inputs import read_input
 from tablefollow.sources.records import frame_of
@@ -167,15 +167,13 @@ def typed_table_sync(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
     Deployment(data_dir, folder).syncer.cycle(settings)
     restarted = Deployment(data_dir, folder)
-    handed_over = restarted.syncer.position(settings)
     restarted.syncer.drain(settings)
 
-    entries = restarted.warehouse.table(settings.dest_table).read()
-    run_no = F.when(is_after(entries, settings.order, handed_over), 2).otherwise(1)
+    entries = _with_run_no(restarted.warehouse.table(settings.dest_table))
     venue = ["venue IS NOT NULL has_venue", "venue.hall venue_hall", "venue.seats venue_seats"]
     flattened = {"venue": venue, "thumbnail": ["hex(thumbnail) thumbnail_hex"]}
     shown = [column for name in settings.columns for column in flattened.get(name, [name])]
-    return entries.selectExpr(*shown).withColumn("run_no", run_no)
+    return entries.selectExpr(*shown, "run_no")
 
 
 def composite_key_sync(
@@ -190,15 +188,20 @@ def composite_key_sync(
         earlier = rows_up_to(items, settings.order, settings.start)
         destination.replace(latest_per_key(earlier, key, ["l_shipdate", *settings.tiebreak]))
     known = destination.read().selectExpr(*key, "true AS was_known")
-    deployment.syncer.drain(settings)
-
-    synced = destination.read().join(known, key, "left")
-    outcome = (
-        F.when(~is_after(synced, settings.order, settings.start), "kept")
-        .when(F.col("was_known"), "updated")
-        .otherwise("inserted")
-    )
-    return synced.select(*settings.columns, outcome.alias("outcome"))
+    drain = partial(deployment.syncer.drain, settings)
+    synced = _marking_rows(destination, settings, "is_written", drain).join(known, key, "left")
+    outcome = "if(is_written, if(was_known, 'updated', 'inserted'), 'kept') AS outcome"
+    return synced.selectExpr(*settings.columns, outcome)
+
+
+def _with_run_no(destination: Table) -> DataFrame:
+    """Add which of the runs that wrote anything last wrote a row. Version 1 is the empty table."""
+    rows = destination.read()
+    writes = rows.limit(0).selectExpr("id", "0 AS run_no")
+    for run_no in range(1, destination.version().number):
+        if (written := destination.added_by(run_no + 1)) is not None:
+            writes = writes.union(written.select("id", F.lit(run_no)))
+    return rows.join(writes.groupBy("id").agg(F.max("run_no").alias("run_no")), "id")
 
 
 def _with_growth(cycles: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ tables and the few entries since, however many tables there are and however long
 import logging
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import fields, replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -20,10 +21,11 @@ from tablefollow.functions.times import utc_now
 from tablefollow.monitoring.history import KEPT_RUNS, retained_runs
 from tablefollow.monitoring.runs import HISTORY_SCHEMA, RUN_ID, RUN_ORDER
 from tablefollow.operators.keyset import Position
+from tablefollow.session import run_together
 from tablefollow.sources.files import Folder
 from tablefollow.sources.journal import Journal
 from tablefollow.sources.records import frame_of
-from tablefollow.sources.table import Table, Version
+from tablefollow.sources.table import Table, Version, until_first
 from tablefollow.sync.state import STATE_SCHEMA, OpenRun, Run, TableState
 
 logger = logging.getLogger(__name__)
@@ -60,14 +62,15 @@ class StateLog:
 
     def change(self, table_name: str, change: Callable[[TableState], TableState]) -> None:
         """Add an entry, starting over if another process added one meanwhile, such as a cancel."""
+
+        def add_entry() -> None:
+            before = replace(self.state(table_name), updated_at=utc_now(), run=None)
+            state = replace(change(before), entry_no=self._read_to + 1)
+            self._journal.add(state.entry_no, state.as_record())
+            self._known[table_name], self._read_to = state, state.entry_no
+
         with self._turn:
-            while True:
-                before = replace(self.state(table_name), updated_at=utc_now(), run=None)
-                state = replace(change(before), entry_no=self._read_to + 1)
-                with suppress(FileExistsError):
-                    self._journal.add(state.entry_no, state.as_record())
-                    self._known[table_name], self._read_to = state, state.entry_no
-                    return
+            until_first(add_entry)
 
     def last_entry_no(self) -> int:
         """A number that grows with every change of any state."""
@@ -83,13 +86,11 @@ class StateLog:
 
     def fold(self) -> None:
         """Write the outstanding entries into the Parquet tables, pruning the history."""
-        for table, schema, fold in (
-            (self._history_table, HISTORY_SCHEMA, _with_runs),
-            (self._state_table, STATE_SCHEMA, _with_states),
-        ):
-            table.create(StructType.fromDDL(schema))
-            while not self._fold_into(table, fold):
-                continue
+        folds = [
+            partial(until_first, self._fold_into, self._history_table, HISTORY_SCHEMA, _with_runs),
+            partial(until_first, self._fold_into, self._state_table, STATE_SCHEMA, _with_states),
+        ]
+        run_together(self._state_table.spark, folds)
 
     def fold_if_due(self) -> None:
         """Fold unless another thread is at it. A failure loses nothing, and is only logged."""
@@ -103,15 +104,11 @@ class StateLog:
         finally:
             self._folding.release()
 
-    def _fold_into(self, table: Table, fold: Fold) -> bool:
-        """Whether the table could be rewritten before someone else changed it."""
-        version = table.version()
+    def _fold_into(self, table: Table, schema: str, fold: Fold) -> None:
+        version = table.create(StructType.fromDDL(schema)).version()
         entries = list(self._entries_after(_folded_to(version)))
         notes = {"entry_no": _folded_to(version) + len(entries)}
-        with suppress(FileExistsError):
-            table.rewrite(lambda rows: fold(rows, entries), notes, version)
-            return True
-        return False
+        table.rewrite(partial(fold, entries=entries), notes, version)
 
     def _current(self, table: Table, schema: str, fold: Fold) -> DataFrame:
         version = table.version()

@@ -132,7 +132,8 @@ def test_a_verdict_depends_on_its_own_row_alone_and_is_counted_once(spark, folde
     syncer, quarantine = new_syncer(folder, **tables), Table(folder / "quarantine")
     pairs = [(10, 9), (9, 10), ("n/a", "n/a"), (True, 1.5)]
     rows = source(spark, *(json.dumps({"a": a, "b": b}) for a, b in pairs))
-    rows = rows.union(frame(spark, SCHEMAS["source_rows"], ("x", "shop", "items", None, '{"old":1}')))
+    never_pending = ("x", "shop", "items", None, '{"old": 1}')
+    rows = rows.union(frame(spark, SCHEMAS["source_rows"], never_pending))
 
     def drain() -> dict:
         runs = syncer.drain_filtered(syncer.fleet(rows), quarantine).collect()
@@ -154,7 +155,7 @@ def test_each_table_has_its_own_filters_and_columns(spark, folder, monkeypatch,
         "all": [" "],
         "positive": ["N > 0"],
         "either": ["n < 0 OR `the kind` = 'x'", "ok"],
-        "divides": ["1 / n > 0"],
+        "divides": ["id / n > 0"],
         "text": ["n > '10'"],
         "without rows": ["ok", "n + 1 > 0"],
         "malformed": ["n > > 0"],

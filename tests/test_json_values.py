@@ -5,12 +5,13 @@ from tablefollow.logs.events import parse_lines
 from tablefollow.sources.schemas import SCHEMAS
 from tests.comparing import at, frame
 
+LINES = "line_id long, log_line string"
 EVENT = '"event":"no_data","table":"t","timestamp":"2026-08-12T10:00:00"'
 
 
 def test_a_repeated_field_is_read_with_its_last_value(spark):
     texts = ['"x":1,"x":2', '"unknown":{"x":1,"x":2}', '"table":"last"']
-    log = frame(spark, "line_id long, log_line string", *enumerate(f"{{{EVENT},{t}}}" for t in texts))
+    log = frame(spark, LINES, *enumerate(f"{{{EVENT},{t}}}" for t in texts))
     lines = parse_lines(log).orderBy("line_id").select("line_kind", "table_name")
     assert lines.collect() == [("event", "t"), ("event", "t"), ("event", "last")]
 
@@ -21,5 +22,5 @@ def test_a_repeated_field_is_read_with_its_last_value(spark):
 
 def test_nothing_may_follow_the_value(spark):
     tails = [',{"end_of_text":null}', ',"x"]', "]", " 1", ",", "{}"]
-    log = frame(spark, "line_id long, log_line string", *enumerate(f"{{{EVENT}}}{t}" for t in tails))
+    log = frame(spark, LINES, *enumerate(f"{{{EVENT}}}{t}" for t in tails))
     assert {row.line_kind for row in parse_lines(log).collect()} == {"broken"}

@@ -13,7 +13,7 @@ from tests.comparing import bag
 # A second run gives the first one's rows, except for these jobs: the columns that tell what a run
 # did, and a condition that says that it did nothing. "*" stands for all columns.
 NOTHING_DONE = {
-    "sync_cycle": (["synced"], "NOT synced"),
+    "composite_key_sync": (["outcome"], "outcome = 'kept'"),
     "insert_only_keys": (["is_new"], "NOT is_new"),
     "replica_repair": (["outcome"], "outcome = 'kept'"),
     "partitioned_merge": (["rows_before", "is_touched"], "rows_before = rows_after"),
@@ -31,20 +31,22 @@ NOTHING_DONE = {
     "overlap_resync": ("*", "reason = 'different'"),
     "run_records_from_log": ("*", "false"),
 }
-WRITING_JOBS = [name for name, job in JOBS.items() if "work_dir" in inspect.signature(job).parameters]
+WRITING_JOBS = [name for name in JOBS if "work_dir" in inspect.signature(JOBS[name]).parameters]
 
 
 def check(spark, data_dir: str, work_dir: str, name: str) -> None:
     options = {"seconds": 0} if name == "follow_all_tables_live" else {}
     first, second = (JOBS[name](spark, data_dir, work_dir, **options) for _ in range(2))
-    if name == "fleet_sync_cycle":
+    if name == "sync_cycle":
+        pages = [bag(run.where("synced").select("updated_at", "id")) for run in (first, second)]
+        assert len(pages[0]) == len(pages[1]) == 500 and max(pages[0]) < min(pages[1])
+    elif name == "fleet_sync_cycle":
         went_on = second.selectExpr("table_name", "rows_synced > 0")
         assert bag(went_on) == bag(first.select("table_name", "has_more"))
-        return
-    changing, did_nothing = NOTHING_DONE.get(name, ([], "true"))
-    assert second.where(f"NOT ({did_nothing})").collect() == []
-    if changing != "*":
-        assert bag(second.drop(*changing)) == bag(first.drop(*changing))
+    else:
+        changing, did_nothing = NOTHING_DONE.get(name, ([], "true"))
+        assert second.where(f"NOT ({did_nothing})").collect() == []
+        assert changing == "*" or bag(second.drop(*changing)) == bag(first.drop(*changing))
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +60,7 @@ def checks(request, spark, awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", WRITING_JOBS)
-def test_a_second_run_finds_its_work_done(checks, name):
+def test_a_second_run_goes_on_where_the_first_ended(checks, name):
     checks[name].result()
 
 

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 # How a byte-level tokenizer splits a text before it merges bytes.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters so new that the libraries' Unicode tables may differ, and runs too long for tiktoken.
-_DELICATE = (r"[^\p{L}\p{M}\p{N}\p{P}\p{S}\p{Z}\p{Cc}\p{Cf}]", r"\S{500}|[\s\p{Z}]{500}")
+_DELICATE = (r"[^\p{L}\p{M}\p{N}\p{P}\p{S}\p{Z}\p{Cc}\p{Cf}]", r"\S{500}|[\s\v\x85\p{Z}]{500}")
 _SENTENCE_END = re.compile(r"""[.!?。！？]["')\]”]*$|\n""")
 
 

@@ -56,7 +56,7 @@ def test_ids_are_those_of_the_tokenizer_file(name):
     bits = [*"aZé語😀1٣.!'_ \t\n\r\x00\x1c\x85 ́ ", "'s", "'LL", "  ", "the", "ing"]
     texts = ["".join(draw.choices(bits, k=30)) for _ in range(2000)]
     texts += [f"a{chr(code)}'s 1{chr(code)}'s" for code in range(0xE000, 0x32000, 37)]
-    texts += ["", "a <|endoftext|> b", "x" * 20_000, " " * 20_000]
+    texts += ["", "a <|endoftext|> b", "x" * 20_000, "\x0b \x85" * 400_000]
     got = Encoder(*load_vocabulary(path)).encode(pa.array(texts))
     assert [ids.tolist() for ids in got] == ids_of(texts, path)
 

@@ -101,9 +101,9 @@ class TableSettings:
         conditions = [f"({text}\n)" if "--" in text else f"({text})" for text in filters]
         conditions += [f"{name} IS NOT NULL" for name in quote_all(self.key)]
         if position:
-            pairs = zip(quote_all(self.order), map(as_literal, position.to_text()))
-            beyond = "false"
-            for name, bound in reversed(list(pairs)):
+            *pairs, last = zip(quote_all(self.order), map(as_literal, position.to_text()))
+            beyond = " > ".join(last)
+            for name, bound in reversed(pairs):
                 beyond = f"({name} > {bound} OR {name} = {bound} AND {beyond})"
             conditions.append(beyond)
         page = f" ORDER BY {', '.join(quote_all(self.order))} LIMIT {limit}" if limit else ""

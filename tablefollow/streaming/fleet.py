@@ -33,6 +33,10 @@ class FleetFollower(StreamJob):
             written = self.syncer.publish(backlogs, ["written_by", "watermark_at"])
             self.syncer.record(enabled_tables(control.config()), written, started_at, batch_id)
 
+    def compact(self) -> None:
+        """Merge the batches so far into the destination."""
+        self.syncer.destination.compact()
+
     def progress(self) -> DataFrame:
         """Each table's rows and position so far, and the present size of its destination."""
         control = self.syncer.control

@@ -10,6 +10,8 @@ from tablefollow.workspace import intermediate_folder
 # A word is a run of anything but ASCII white space, just as for ``bytes.split``.
 WORD = r"[^\x20\x09-\x0D]+"
 
+IDENTITY = "struct<id: long, content: long>"
+
 _LAST_ID = 2**63 - 1
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,10 +31,9 @@ def identity(*other_columns: str) -> Column:
 
     It orders by ``doc_id``, nulls last, and then by a hash of the text and the other columns.
     """
-    return F.struct(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
-        F.xxhash64("text", *other_columns).alias("content"),
-    ).alias("identity")
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    # The cast gives it the very type it has when read back, so joins can reuse its partitioning.
+    return F.struct(doc_id, F.xxhash64("text", *other_columns)).cast(IDENTITY).alias("identity")
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:

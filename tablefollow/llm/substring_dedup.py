@@ -31,7 +31,7 @@ from tablefollow.llm.arrays import (
 )
 from tablefollow.llm.blocks import Blocks, Question
 from tablefollow.llm.burrows_wheeler import equal_strings
-from tablefollow.llm.documents import attach, identity, stored, text_bytes
+from tablefollow.llm.documents import IDENTITY, attach, identity, stored, text_bytes
 from tablefollow.workspace import intermediate_folder, removing_intermediates
 
 BLOCK_BYTES = 2 << 20
@@ -41,8 +41,8 @@ CROWD = 32
 
 _HOMES_PER_BLOCK = 1 << 20
 _ALONE, _CROWDED, _FIRST_HOME = 0, 1, 2
-_FRAGMENTS = "identity struct<id: long, content: long>, start long, home long, data binary"
-_SPANS = "identity struct<id: long, content: long>, start long, end long"
+_FRAGMENTS = f"identity {IDENTITY}, start long, home long, data binary"
+_SPANS = f"identity {IDENTITY}, start long, end long"
 _CUT = "spans array<struct<start: long, end: long>>, bytes binary, text string"
 
 
@@ -96,7 +96,7 @@ def _repeated_spans(docs: DataFrame, length: int, crowd: int) -> DataFrame:
 
     shards = 1 + (routed.agg(F.sum(F.length("data"))).first()[0] or 0) // SHARD_BYTES
     found = routed.groupBy(F.pmod(F.xxhash64("home"), F.lit(shards))).applyInArrow(search, _SPANS)
-    return found.unionByName(crowded_copies).unionByName(spread_copies)
+    return stored(found).unionByName(crowded_copies).unionByName(spread_copies)
 
 
 def _pieces(docs: DataFrame, length: int) -> DataFrame:

@@ -77,7 +77,7 @@ def test_each_consolidated_source_continues_from_its_own_position(spark, folder)
     for feed in (first, first + later):
         consolidate(frame(spark, FEED_SCHEMA, *feed), ITEMS, destination, runs)
     assert sorted(row.id for row in destination.read().collect()) == ["a", "b", "d"]
-    assert bag(runs.last_appended().select("source_name", "rows_synced", "position")) == bag(
+    assert bag(runs.last_added().select("source_name", "rows_synced", "position")) == bag(
         [("ahead", 0, (at(9), "a")), ("behind", 1, (at(5), "d"))]
     )
 

@@ -6,22 +6,29 @@ Cauchy-Schwarz, a query is finished once ``|q| |p|`` falls below its k-th score,
 out once its partial sum plus the product of the remaining lengths does. The pairs that are left are
 scored in integers. See Li, Chan, Yiu and Mamoulis, "FEXIPRO" (2017).
 
-Blocks of queries meet shards of candidates in tiles of bounded size; neither side is broadcast.
+The order by length also holds across the cluster. Candidates are cut into *bands* of their length.
+The longest band is searched first, which gives every query a *floor* under its k-th score. A query
+is then sent only to the bands that can still reach its floor. Blocks of queries meet shards of a
+band in tiles of bounded size; neither side is broadcast.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablefollow.llm.documents import stored
+from tablefollow.operators.ranges import sample_cuts
 
 MAX_DIMENSIONS = 4096
+BANDS = 64
 VALUES_PER_TILE_SIDE = 1 << 22
 QUERIES_AT_ONCE = 256
 CANDIDATES_AT_ONCE = 1024
@@ -29,6 +36,7 @@ CANDIDATES_AT_ONCE = 1024
 _ROUNDING = 1e-9
 _FEW_PAIRS = 1 / 64
 _LARGEST = np.iinfo(np.int64).max
+_MATCHES = "query_id long, version long, vec_id long, score long"
 
 
 def quantize(vector: Column, scale: int = 1024) -> Column:
@@ -48,7 +56,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     filled up with zeros. A repeated query is answered once, and a repeated candidate takes one rank
     per row. Scores stop at the range of a long. If either table is empty, so is the result.
     """
-    queries, candidates = stored(_usable(queries).distinct()), stored(_usable(candidates))
+    queries = stored(_usable(queries).distinct().withColumn("version", F.xxhash64("vector")))
+    candidates = stored(_usable(candidates).withColumn("row_no", F.monotonically_increasing_id()))
     n_queries, query_width = queries.selectExpr("count(*)", "max(size(vector))").first()
     n_candidates, candidate_width = candidates.selectExpr("count(*)", "max(size(vector))").first()
     width = max(1, query_width or 0, candidate_width or 0)
@@ -60,31 +69,85 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     blocks = 1 + n_queries * width // VALUES_PER_TILE_SIDE
     shards = 1 + n_candidates * width // VALUES_PER_TILE_SIDE
     shards = max(shards, min(4 * context.defaultParallelism // blocks, n_candidates // (32 * k)))
+    bands = min(BANDS, shards)
+    banded = _in_bands(candidates, n_candidates, bands)
+    tiles = _Tiles(banded, rotation, blocks, shards_per_band=-(-shards // bands))
+
+    unbounded = queries.withColumns({"floor": F.lit(-np.inf), "last_band": F.lit(0)})
+    found = stored(_best(tiles.search(unbounded, range(1), k), k))
+
+    unfinished = stored(_with_floors(queries, found, banded, k).where("last_band > 0"))
+    if last_band := unfinished.agg(F.max("last_band")).first()[0]:
+        further = tiles.search(unfinished, range(1, last_band + 1), k)
+        found = _best(found.drop("rank").unionByName(further), k)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+@dataclass(frozen=True)
+class _Tiles:
+    """Banded candidates, and into how many parts the queries and each band are dealt."""
+
+    candidates: DataFrame
+    rotation: Broadcast
+    blocks: int
+    shards_per_band: int
+
+    def search(self, queries: DataFrame, bands: range, k: int) -> DataFrame:
+        """Each tile's best matches that reach a query's ``floor``, up to its ``last_band``."""
+        rotation, tile = self.rotation, ("block", "band", "shard")
+
+        def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+            return _search_tile(block, shard, rotation.value, k)
+
+        asking = (
+            queries.withColumn("block", F.expr(f"pmod(hash(vec_id, version), {self.blocks})"))
+            .withColumn("band", F.expr(f"explode(sequence({bands.start}, last_band))"))
+            .withColumn("shard", F.expr(f"explode(sequence(0, {self.shards_per_band - 1}))"))
+        )
+        offered = (
+            self.candidates.where(F.col("band").between(bands[0], bands[-1]))
+            .withColumn("shard", F.expr(f"pmod(hash(row_no), {self.shards_per_band})"))
+            .withColumn("block", F.expr(f"explode(sequence(0, {self.blocks - 1}))"))
+        )
+        pairs = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))
+        return pairs.applyInArrow(search_tile, _MATCHES)
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_tile(block, shard, rotation.value, k)
 
-    queries = queries.withColumn("version", F.xxhash64("vector"))
-    found = (
-        _dealt(queries, "block", blocks, "shard", shards)
-        .groupBy("block", "shard")
-        .cogroup(_dealt(candidates, "shard", shards, "block", blocks).groupBy("block", "shard"))
-        .applyInArrow(search, "query_id long, version long, vec_id long, score long")
+def _usable(rows: DataFrame) -> DataFrame:
+    """The rows that take part, each with the ``length`` of its vector."""
+    length = F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))")
+    return (
+        rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
+        .where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+        .withColumn("length", length)
     )
-    best_first = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
-    rank = F.row_number().over(best_first).alias("rank")
-    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-    return typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+def _in_bands(candidates: DataFrame, row_count: int, bands: int) -> DataFrame:
+    """Add ``band``, from 0 for the longest. Many copies of one vector spread over several."""
+    rows = candidates.withColumn("shortness", -F.col("length"))
+    cuts = sample_cuts(rows, [], ["shortness", "row_no"], row_count, bands)
+    ranged = cuts.assign(rows) if cuts else rows.withColumn("_range_no", F.lit(0))
+    return ranged.select(*candidates.columns, F.col("_range_no").alias("band"))
+
+
+def _with_floors(queries: DataFrame, found: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Add each query's k-th score so far as ``floor``, and the ``last_band`` that can reach it."""
+    kth = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "version", "score")
+    reachable = [
+        F.when(F.col("length") * longest * (1 + _ROUNDING) >= F.col("floor"), band)
+        for band, longest in candidates.groupBy("band").max("length").collect()
+    ]
+    return (
+        queries.join(kth, ["vec_id", "version"], "left")
+        .select(*queries.columns, F.coalesce("score", F.lit(-np.inf)).alias("floor"))
+        .withColumn("last_band", F.array_max(F.array(F.lit(0), *reachable)))
+    )
 
 
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Give each row one part of its own side, and repeat it for every part of the other side."""
-    parted = rows.withColumn(own, F.expr(f"pmod(xxhash64(vec_id), {own_count})"))
-    return parted.withColumn(other, F.expr(f"explode(sequence(0L, {other_count - 1}L))"))
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
+    return matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
 def _singular_vectors(candidates: DataFrame, width: int) -> np.ndarray:
@@ -130,10 +193,10 @@ class _Side:
 
 def _search_tile(block: pa.Table, shard: pa.Table, rotation: np.ndarray, k: int) -> pa.Table:
     queries, candidates = _Side(block, rotation), _Side(shard, rotation)
-    longest_first = np.argsort(-candidates.lengths)
+    longest_first, floors = np.argsort(-candidates.lengths), block["floor"].to_numpy()
     groups = np.array_split(np.arange(len(block)), 1 + len(block) // QUERIES_AT_ONCE)
     asked, found, scores = np.hstack(
-        [_scan(queries, group, candidates, longest_first, k) for group in groups]
+        [_scan(queries, group, floors, candidates, longest_first, k) for group in groups]
     )
     versions = block["version"].to_numpy()[asked]
     return pa.table(
@@ -142,10 +205,15 @@ def _search_tile(block: pa.Table, shard: pa.Table, rotation: np.ndarray, k: int)
 
 
 def _scan(
-    queries: _Side, active: np.ndarray, candidates: _Side, longest_first: np.ndarray, k: int
+    queries: _Side,
+    active: np.ndarray,
+    floors: np.ndarray,
+    candidates: _Side,
+    longest_first: np.ndarray,
+    k: int,
 ) -> np.ndarray:
     """The best matches of the ``active`` queries, as three rows: query, candidate id and score."""
-    best, kth_scores = np.empty((3, 0), np.int64), np.full(len(queries.ids), -np.inf)
+    best, kth_scores = np.empty((3, 0), np.int64), floors.copy()
     done = 0
     while done < len(longest_first):
         # Chunks start small, as nothing can be pruned before the first scores are known.
@@ -158,7 +226,8 @@ def _scan(
             break
         asked, found = _promising_pairs(queries, active, candidates, chunk, needed)
         scores = _exact_scores(queries, asked, candidates, found)
-        best = np.hstack([best, np.stack([asked, candidates.ids[found], scores])])
+        matches = np.stack([asked, candidates.ids[found], scores])
+        best = np.hstack([best, matches[:, scores >= kth_scores[asked]]])
         best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
         ranks = 1 + np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
         kth_scores[best[0, ranks == k]] = best[2, ranks == k]

@@ -19,10 +19,12 @@ def skewed_vectors(count):
     return (mixed * draw.lognormal(3, 1, (count, 1))).astype(np.int64)
 
 
+@pytest.mark.parametrize("bands", [top_k.BANDS, 3])
 @pytest.mark.parametrize(
     "vectors", [skewed_vectors(1500), np.random.default_rng(1).integers(-1, 2, (1500, 3))]
 )
-def test_results_are_exact_also_among_many_ties(spark, monkeypatch, vectors):
+def test_results_are_exact_also_among_many_ties(spark, monkeypatch, vectors, bands):
+    monkeypatch.setattr(top_k, "BANDS", bands)
     monkeypatch.setattr(top_k, "VALUES_PER_TILE_SIDE", 200 * vectors.shape[1])
     rows = frame(spark, VECTORS, *enumerate(vectors.tolist()))
     expected = []
@@ -37,11 +39,40 @@ def test_most_pairs_are_never_scored(monkeypatch):
     vectors, scored, score = skewed_vectors(20_000), [], top_k._exact_scores
     monkeypatch.setattr(top_k, "_exact_scores", lambda *a: scored.append(len(a[1])) or score(*a))
     ids = np.arange(len(vectors))
-    rows = pa.table({"vec_id": ids, "version": ids, "vector": vectors.tolist()})
+    floors = np.full(len(ids), -np.inf)
+    rows = pa.table({"vec_id": ids, "version": ids, "floor": floors, "vector": vectors.tolist()})
     top_k._search_tile(rows[:100], rows, np.linalg.svd(vectors.T @ vectors)[0], k=10)
     assert sum(scored) < 0.01 * 100 * len(vectors)
 
 
+def test_queries_are_not_sent_to_bands_that_are_too_short(spark, monkeypatch):
+    vectors, visits, search = skewed_vectors(3000), [], top_k._Tiles.search
+
+    def counting(tiles, queries, bands, k):
+        visits.extend(row["last_band"] + 1 - bands.start for row in queries.collect())
+        return search(tiles, queries, bands, k)
+
+    monkeypatch.setattr(top_k._Tiles, "search", counting)
+    monkeypatch.setattr(top_k, "VALUES_PER_TILE_SIDE", vectors.size // 20)
+    rows = frame(spark, VECTORS, *enumerate(vectors.tolist()))
+    assert top_inner_products(rows.where("vec_id < 100"), rows).count() == 1000
+    assert sum(visits) < 0.25 * 20 * 100
+
+
+def test_copies_of_one_vector_spread_over_bands_and_still_tie_by_id(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "VALUES_PER_TILE_SIDE", 200)
+    copies = frame(spark, VECTORS, *((vec_id, [3, 4]) for vec_id in range(900, 0, -1)))
+    queries = frame(spark, VECTORS, (1, [3, 4]), (-1, [-3, -4]), (0, [0, 0]))
+    assert sorted(top_inner_products(queries, copies, k=2).collect()) == [
+        (-1, 1, 1, -25),
+        (-1, 2, 2, -25),
+        (0, 1, 1, 0),
+        (0, 2, 2, 0),
+        (1, 1, 2, 25),
+        (1, 2, 3, 25),
+    ]
+
+
 def test_odd_rows(spark):
     embeddings = [[1, -0.001], None, [None, 1], [float("nan"), 1], [float("-inf"), 1], [], [0.5]]
     rows = [*enumerate(embeddings), (6, [0.5]), (0, [1, -0.001]), (None, [9]), (7, [1e30, 0])]

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablefollow.functions.names import named
-from tablefollow.llm.documents import count_words, identity
+from tablefollow.llm.documents import identity, stored
 from tablefollow.llm.license_templates import BASE_PHRASES, NAMES, NOTICES, Template
 from tablefollow.sources.records import frame_of
 
@@ -23,6 +23,8 @@ from tablefollow.sources.records import frame_of
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The templates' k-grams are broadcast; there are fewer of them than characters.
 MAX_TEMPLATE_CHARS = 4_000_000
+GRAM_WORDS = 3
+MAX_SHIFT = 6
 
 # Walks a span's hits in document order, and takes those that are word for word the template's and
 # move on in both texts. Overlapping k-grams add only their new words.
@@ -43,8 +45,8 @@ _CHAIN = """aggregate(
 def find_license_spans(
     docs: DataFrame,
     templates: Sequence[Template] = (*BASE_PHRASES, *NAMES, *NOTICES),
-    gram_words: int = 3,
-    max_shift: int = 6,
+    gram_words: int = GRAM_WORDS,
+    max_shift: int = MAX_SHIFT,
 ) -> DataFrame:
     """One row for each place where a document holds enough of a template.
 
@@ -54,32 +56,7 @@ def find_license_spans(
     found whole. Case is ignored for A-Z. Null and empty texts have no spans, and rows equal in id
     and text are one document.
     """
-    index = F.broadcast(_template_grams(docs.sparkSession, templates, gram_words))
-    hits = _grams(docs.select("doc_id", identity(), "text"), gram_words).join(index, "hash")
-    pair = ["identity", "template", "doc_id", "label", "min_score", "template_words"]
-    diagonals = hits.groupBy(*pair, F.expr("at - template_at AS diagonal")).agg(
-        F.expr("collect_set(struct(at, template_at, gram = template_gram AS is_same)) AS hits")
-    )
-    in_turn = Window.partitionBy("identity", "template").orderBy("diagonal")
-    shift = F.col("diagonal") - F.lag("diagonal").over(in_turn)
-    is_apart = shift > F.when(F.col("min_score") < 1, max_shift).otherwise(0)
-    return (
-        diagonals.withColumn("span", F.count_if(is_apart).over(in_turn))
-        .groupBy(*pair, "span")
-        .agg(F.expr("sort_array(flatten(collect_list(hits))) AS hits"))
-        .where(f"size(hits) * {gram_words} >= min_score * template_words")
-        .withColumn("chain", F.expr(_CHAIN.format(k=gram_words)))
-        .where("chain.words >= min_score * template_words")
-        .selectExpr(
-            "doc_id",
-            "identity",
-            "template",
-            "label",
-            "bigint(chain.first) AS start_word",
-            f"bigint(chain.at + {gram_words}) AS end_word",
-            "chain.words / template_words AS score",
-        )
-    )
+    return _spans(_votes(docs, templates, gram_words), gram_words, max_shift)
 
 
 def label_licenses(
@@ -87,7 +64,7 @@ def label_licenses(
     base: Sequence[Template] = BASE_PHRASES,
     others: Sequence[Template] = (*NAMES, *NOTICES),
 ) -> DataFrame:
-    """Summarise :func:`find_license_spans` for every row.
+    """Summarise the spans of :func:`find_license_spans` for every row, reading the texts once.
 
     The result has ``doc_id``, ``n_words``; ``n_base``, ``first_word`` and ``last_word`` (how many
     spans of ``base`` there are, and their smallest and largest start); the sorted arrays
@@ -106,8 +83,9 @@ def label_licenses(
         labels="sort_array(collect_set(label))",
         score="max(score)",
     )
-    found = find_license_spans(docs, (*base, *others)).groupBy("identity").agg(*summary)
-    sizes = docs.select("doc_id", identity(), count_words(WORD).alias("n_words"))
+    votes = stored(_votes(docs, (*base, *others), GRAM_WORDS))
+    found = _spans(votes, GRAM_WORDS, MAX_SHIFT).groupBy("identity").agg(*summary)
+    sizes = votes.where("is_head").select("doc_id", "identity", "n_words")
     return sizes.join(found, "identity", "left").selectExpr(
         "doc_id",
         "n_words",
@@ -120,20 +98,78 @@ def label_licenses(
     )
 
 
+def _votes(docs: DataFrame, templates: Sequence[Template], k: int) -> DataFrame:
+    """The hits of all k-grams on the templates.
+
+    Every input row also gives exactly one row that ``is_head``, with or without a ``template``, so
+    that documents without hits are not lost.
+    """
+    index = F.broadcast(_template_grams(docs.sparkSession, templates, k))
+    return (
+        _grams(docs.select("doc_id", identity(), "text"), k)
+        .join(index, "hash", "left")
+        .withColumn("is_head", F.expr("coalesce(at, 0) = 0 AND coalesce(place_no, 1) = 1"))
+        .where("is_head OR template IS NOT NULL")
+        .withColumn("is_same", _spelling("gram", k) == _spelling("template_gram", k))
+        .drop("hash", "gram", "template_gram", "place_no")
+    )
+
+
+def _spans(votes: DataFrame, k: int, max_shift: int) -> DataFrame:
+    """Tally the votes by diagonal, merge neighbouring diagonals, and verify each span."""
+    pair = ["identity", "template", "doc_id", "label", "min_score", "template_words"]
+    in_turn = Window.partitionBy("identity", "template").orderBy("diagonal")
+    shift = F.col("diagonal") - F.lag("diagonal").over(in_turn)
+    is_apart = shift > F.when(F.col("min_score") < 1, max_shift).otherwise(0)
+    return (
+        votes.where("template IS NOT NULL")
+        .groupBy(*pair, F.expr("at - template_at AS diagonal"))
+        .agg(F.expr("collect_set(struct(at, template_at, is_same)) AS hits"))
+        .withColumn("span", F.count_if(is_apart).over(in_turn))
+        .groupBy(*pair, "span")
+        .agg(F.expr("sort_array(flatten(collect_list(hits))) AS hits"))
+        .where(f"size(hits) * {k} >= min_score * template_words")
+        .withColumn("chain", F.expr(_CHAIN.format(k=k)))
+        .where("chain.words >= min_score * template_words")
+        .selectExpr(
+            "doc_id",
+            "identity",
+            "template",
+            "label",
+            "bigint(chain.first) AS start_word",
+            f"bigint(chain.at + {k}) AS end_word",
+            "chain.words / template_words AS score",
+        )
+    )
+
+
 def _grams(texts: DataFrame, k: int) -> DataFrame:
-    """In place of ``text``, one row for each k-gram: the word it starts ``at``, and its hash."""
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    """In place of ``text``, its ``n_words`` and a row per k-gram: where it starts, and its hash.
+
+    The hash ignores the case of all letters, which is much cheaper than that of A-Z alone. Hits
+    are then compared by their :func:`_spelling`.
+    """
     count = f"greatest(0, size(words) - {k - 1})"
     shifted = ", ".join(f"slice(words, {start + 1}, {count})" for start in range(k))
     return (
-        texts.withColumn("words", F.regexp_extract_all(lowered, F.lit(WORD), 0))
-        # The outer form keeps Spark from splitting each text once more to test for emptiness.
+        texts.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
+        .withColumn("n_words", F.expr("greatest(0L, size(words))"))
+        # The outer form also keeps Spark from splitting each text once more to test for emptiness.
         .selectExpr("*", f"posexplode_outer(arrays_zip({shifted})) AS (at, gram)")
-        .withColumn("hash", F.xxhash64("gram"))
+        .withColumn("hash", F.xxhash64(*map(F.lower, _words_of("gram", k))))
         .drop("text", "words")
     )
 
 
+def _words_of(gram: str, k: int) -> list[Column]:
+    return [F.col(gram)[str(number)] for number in range(k)]
+
+
+def _spelling(gram: str, k: int) -> Column:
+    """The words of a k-gram as one text, with only A-Z in lower case."""
+    return F.translate(F.concat_ws(" ", *_words_of(gram, k)), ascii_uppercase, ascii_lowercase)
+
+
 def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates may have {MAX_TEMPLATE_CHARS} characters in all")
@@ -144,5 +180,10 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int)
     if any(record["template_words"] < k for record in records):
         raise ValueError(f"every template needs at least {k} words")
     schema = "template int, label string, text string, min_score double, template_words int"
-    grams = _grams(frame_of(spark, records, schema), k)
-    return grams.withColumnsRenamed({"at": "template_at", "gram": "template_gram"})
+    place_no = F.row_number().over(Window.partitionBy("hash").orderBy("template", "at"))
+    return (
+        _grams(frame_of(spark, records, schema), k)
+        .withColumn("place_no", place_no)
+        .withColumnsRenamed({"at": "template_at", "gram": "template_gram"})
+        .drop("n_words")
+    )

@@ -39,7 +39,19 @@ def test_each_notice_is_found_under_its_own_label(spark):
     labelled = label_licenses(documents(spark, texts))
     rows = by_id(labelled)
     assert [rows[n]["labels"] for n in sorted(rows)] == [[notice.label] for notice in NOTICES]
-    assert "Python" not in plan_of(labelled)
+    assert "Python" not in plan_of(labelled) + plan_of(find_license_spans(documents(spark, texts)))
+
+
+def test_a_text_that_opens_like_several_templates_still_gives_one_row(spark):
+    texts = ["GNU General Public License, version 3", "two words", "!?"]
+    rows = label_licenses(documents(spark, texts)).select("doc_id", "n_words", "labels")
+    assert sorted(rows.collect()) == [(0, 6, ["gpl-3"]), (1, 2, []), (2, 0, [])]
+
+
+def test_only_the_case_of_ascii_letters_is_ignored(spark):
+    texts = ["KEEP THE CAFé", "keep the CAFÉ", "\N{KELVIN SIGN}eep the café"]
+    spans = find_license_spans(documents(spark, texts), [Template("own", "keep the café")])
+    assert spans.select("doc_id").collect() == [(0,)]
 
 
 def test_a_template_too_short_to_vote_is_refused(spark):

@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 from tablefollow.llm.arrays import changes, per_row, slices_by_weight, spans_of
 from tablefollow.llm.components import label_components
 from tablefollow.llm.documents import identity, stored, text_bytes, with_documents
+from tablefollow.operators.skew import find_hot_keys
 
 SEED = 42
 CROWD = 256
@@ -50,12 +51,11 @@ def near_duplicates(
     any length. Repeated rows get equal results. Null ids come last, so ``component_id`` is null
     only in a group without ids. An empty table gives an empty one.
     """
-    prints = stored(docs.select("doc_id", identity(), fingerprint(shingle_words).alias("node")))
-    firsts = [F.min("doc_id").alias("doc_id"), F.min("identity").alias("identity")]
-    nodes = stored(prints.groupBy("node").agg(*firsts))
-    labelled = stored(label_components(nodes, close_links(nodes, max_distance, crowd)))
-    groups = stored(labelled.groupBy("label").agg(*firsts).toDF("label", "component_id", "first"))
-    return prints.join(labelled.select("node", "label").join(groups, "label"), "node").selectExpr(
+    prints, labels, groups = _grouped(docs, shingle_words, max_distance, crowd)
+    # Near copies crowd one label, and exact copies one fingerprint.
+    by_node = find_hot_keys(labels, ["label"]).join(labels, groups, spread_by="node")
+    grouped = find_hot_keys(prints, ["node"]).join(prints, by_node, spread_by="identity")
+    return grouped.selectExpr(
         "doc_id", "identity", "node AS fingerprint", "component_id", "identity = first AS is_first"
     )
 
@@ -64,8 +64,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Keep one row of each group of :func:`near_duplicates`, its first, with all its columns."""
-    firsts = near_duplicates(docs, shingle_words, max_distance).where("is_first")
-    return with_documents(firsts.select("identity").distinct(), docs).select("row.*")
+    _, _, groups = _grouped(docs, shingle_words, max_distance, CROWD)
+    return with_documents(groups.selectExpr("first AS identity"), docs).select("row.*")
 
 
 def close_links(nodes: DataFrame, max_distance: int, crowd: int = CROWD) -> DataFrame:
@@ -100,6 +100,18 @@ def close_links(nodes: DataFrame, max_distance: int, crowd: int = CROWD) -> Data
     )
 
 
+def _grouped(
+    docs: DataFrame, shingle_words: int, max_distance: int, crowd: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's fingerprint ``node``, each node's ``label``, and each label's first document."""
+    prints = stored(docs.select("doc_id", identity(), fingerprint(shingle_words).alias("node")))
+    firsts = [F.min("doc_id").alias("doc_id"), F.min("identity").alias("identity")]
+    nodes = stored(prints.groupBy("node").agg(*firsts))
+    labelled = stored(label_components(nodes, close_links(nodes, max_distance, crowd)))
+    groups = stored(labelled.groupBy("label").agg(*firsts).toDF("label", "component_id", "first"))
+    return prints, labelled.select("node", "label"), groups
+
+
 def _fingerprint(shingle_words: int, text: bytes) -> int:
     words = text.lower().split()
     shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))

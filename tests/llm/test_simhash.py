@@ -10,8 +10,8 @@ from tablefollow.llm.components import label_components
 from tablefollow.llm.jobs import simhash_groups
 from tablefollow.llm.simhash import close_links, drop_near_duplicates, near_duplicates
 from tablefollow.sources.inputs import read_input
-from tests.comparing import frame
-from tests.llm.corpora import ODD_ROWS, by_id, documents, no_documents, odd_documents
+from tests.comparing import frame, plan_of
+from tests.llm.corpora import ODD_ROWS, by_id, documents, no_documents, odd_documents, prose
 
 
 def plain_simhash(text):
@@ -75,6 +75,14 @@ def test_a_long_chain_and_a_hub(spark):
     assert lowest_by_label(labelled) == {n: 0 if n < 200 else n // 100 * 100 for n in range(301)}
 
 
+def test_a_third_of_all_rows_may_be_copies_of_one_text(spark, as_if_large):
+    texts = [prose(n if n % 3 else 0, 30) for n in range(600)]
+    grouped = near_duplicates(documents(spark, texts))
+    assert "_salt" in plan_of(grouped)
+    found = sorted(grouped.select("doc_id", "component_id").collect())
+    assert found == [(n, n if n % 3 else 0) for n in range(600)]
+
+
 def test_odd_rows(spark):
     rows = near_duplicates(odd_documents(spark)).collect()
     assert len(rows) == len(ODD_ROWS)

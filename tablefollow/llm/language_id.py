@@ -81,24 +81,26 @@ class LanguageClassifier:
 
         Rows with a null language, or without a letter, teach nothing. Repeated rows count again.
         """
-        examples = docs.where(F.col("lang").isNotNull() & _has_letter())
-        examples = examples.select("lang", text_bytes().alias("data"))
-        most = MAX_WEIGHTS // ngrams.buckets
-        sizes = dict(examples.groupBy("lang").count().orderBy("lang").take(most + 1))
-        if len(sizes) > most:
+        labelled, most = docs.where(F.col("lang").isNotNull()), MAX_WEIGHTS // ngrams.buckets
+        names = sorted(name for (name,) in labelled.select("lang").distinct().take(most + 1))
+        if len(names) > most:
             raise ValueError(f"{ngrams.bits} bits leave room for {most} languages")
 
         found = (
-            examples.mapInArrow(partial(_count_ngrams, ngrams, list(sizes)), "cell long, n long")
+            labelled.where(_has_letter())
+            .select("lang", text_bytes().alias("data"))
+            .mapInArrow(partial(_count_ngrams, ngrams, names), "cell long, n long")
             .groupBy("cell")
             .agg(F.sum("n").alias("n"))
             .toArrow()
         )
-        counts = np.full((len(sizes), ngrams.buckets), float(smoothing))
-        counts.ravel()[found["cell"].to_numpy()] += found["n"].to_numpy()
+        tallies = np.zeros((len(names), ngrams.buckets + 1))
+        tallies.ravel()[found["cell"].to_numpy()] = found["n"].to_numpy()
+        learned = np.flatnonzero(tallies[:, -1])
+        counts, sizes = tallies[learned, :-1] + smoothing, tallies[learned, -1]
         log_chances = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-        log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
-        return cls(ngrams, tuple(sizes), log_priors, np.pad(log_chances, ((0, 0), (0, 1))))
+        languages, log_priors = tuple(names[row] for row in learned), np.log(sizes / sizes.sum())
+        return cls(ngrams, languages, log_priors, np.pad(log_chances, ((0, 0), (0, 1))))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, and its posterior as ``score``, replacing columns of those names.
@@ -139,13 +141,14 @@ def _has_letter() -> Column:
 def _count_ngrams(
     ngrams: CharNgrams, languages: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The cells of a task's count matrix that are not zero."""
+    """The cells of a task's count matrix that are not zero. Its last column counts the texts."""
     counts = np.zeros((len(languages), ngrams.buckets + 1), np.int64)
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["data"].filter(pc.equal(batch["lang"], language))
             own = counts[languages.index(language.as_py())]
+            own[-1] += len(texts)
             for _, _, buckets in ngrams.sparse_rows(texts):
-                own += np.bincount(buckets.ravel(), minlength=len(own))
-    cells = counts[:, :-1].ravel()
+                own[:-1] += np.bincount(buckets.ravel(), minlength=len(own))[:-1]
+    cells = counts.ravel()
     yield pa.record_batch({"cell": np.flatnonzero(cells), "n": cells[cells > 0]})

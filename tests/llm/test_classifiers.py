@@ -41,6 +41,13 @@ def test_the_posterior_worked_out_by_hand(spark):
     assert (guess["lang_pred"], guess["score"]) == ("y", pytest.approx(y / (x + y), rel=1e-5))
 
 
+def test_a_language_whose_texts_have_no_letters_is_not_learned(spark):
+    examples = frame(spark, DOCUMENTS, (0, "12", "w"), (1, "a", "x"), (2, None, "y"), (3, "b", "z"))
+    classifier = LanguageClassifier.fit(examples)
+    assert classifier.languages == ("x", "z")
+    assert classifier.predict(documents(spark, ["b"])).first()["lang_pred"] == "z"
+
+
 def test_languages_of_held_out_documents(spark, sample_dir):
     guesses = predicted_languages(spark, sample_dir).where("held_out")
     judged = guesses.join(read_input(spark, sample_dir, "documents"), "doc_id")

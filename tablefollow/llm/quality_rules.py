@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefollow.llm.documents import attach, identity, stored
+from tablefollow.functions.names import quote
+from tablefollow.llm.documents import identity, stored
 from tablefollow.llm.text_signals import signals
 
 # The model is fitted on the counts of the vote patterns, of which there are 3**12 at most.
@@ -128,13 +129,31 @@ def judge_quality(
     length. Rows are judged one by one, also if they are repeated or have no id. An empty table
     gives an empty one.
     """
+    return _judged(docs, [F.col("doc_id"), identity()], rules, threshold)
+
+
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
+) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with all their columns and their ``quality``.
+
+    That replaces an input column of the same name. Rows wait for the model beside their votes, so
+    no text is shuffled or measured twice.
+    """
+    own = [F.col(quote(name)) for name in docs.columns if name.lower() != "quality"]
+    judged = _judged(docs, [F.struct(*own).alias("row")], rules, threshold)
+    return judged.where("kept").select("row.*", "quality")
+
+
+def _judged(
+    docs: DataFrame, carried: Sequence[Column], rules: Sequence[Rule], threshold: float
+) -> DataFrame:
+    """The ``carried`` columns of every row, followed by its signals and its verdict."""
     if not 1 <= len(rules) <= MAX_RULES:
         raise ValueError(f"give between 1 and {MAX_RULES} rules")
-    measured = docs.select("doc_id", identity(), signals().alias("signals"))
+    measured = docs.select(*carried, signals().alias("signals")).select("*", "signals.*")
     votes = [F.when(F.col("n_words") > 0, rule.vote()).otherwise(ABSTAIN) for rule in rules]
-    voted = stored(
-        measured.select("doc_id", "identity", "signals.*").withColumn("votes", F.array(*votes))
-    )
+    voted = stored(measured.drop("signals").withColumn("votes", F.array(*votes)))
     found = sorted(voted.groupBy("votes").count().collect())
     patterns = np.array([row["votes"] for row in found], int).reshape(-1, len(rules))
     model = LabelModel.fit(patterns, np.array([row["count"] for row in found], float))
@@ -147,11 +166,3 @@ def judge_quality(
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
         .drop("votes")
     )
-
-
-def drop_low_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
-) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with all their columns and their ``quality``."""
-    kept = judge_quality(docs, rules, threshold).where("kept").select("identity", "quality")
-    return attach(docs, stored(kept.distinct())).where("quality IS NOT NULL")

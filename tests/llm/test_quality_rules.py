@@ -4,9 +4,17 @@ import numpy as np
 import pytest
 
 from tablefollow.llm.jobs import quality_verdicts
-from tablefollow.llm.quality_rules import ABSTAIN, BAD, GOOD, LabelModel, judge_quality
+from tablefollow.llm.quality_rules import (
+    ABSTAIN,
+    BAD,
+    GOOD,
+    LabelModel,
+    drop_low_quality,
+    judge_quality,
+)
 from tablefollow.llm.text_signals import measure
 from tablefollow.sources.inputs import read_input
+from tests.comparing import plan_of
 from tests.llm.corpora import ODD_ROWS, by_id, documents, no_documents, odd_documents, prose
 
 
@@ -52,6 +60,15 @@ def test_verdicts_agree_with_the_labels_they_never_saw(spark, sample_dir):
     assert judged.selectExpr("avg(int(kept = is_good))").first()[0] > 0.99
 
 
+def test_filtering_keeps_whole_rows_without_a_shuffle(spark):
+    docs = odd_documents(spark)
+    kept = drop_low_quality(docs)
+    assert "Exchange" not in plan_of(kept)
+    assert kept.columns == [*docs.drop("quality").columns, "quality"]
+    long_enough = [row for row in ODD_ROWS if len((row[1] or "").split()) >= 50]
+    assert sorted((row[:5] for row in kept.collect()), key=str) == sorted(long_enough, key=str)
+
+
 def test_odd_rows(spark):
     rows = judge_quality(odd_documents(spark)).orderBy("doc_id").collect()
     assert len(rows) == len(ODD_ROWS)

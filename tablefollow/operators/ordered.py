@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefollow.functions.names import quote_all, struct_of
-from tablefollow.operators.ranges import fits_one_task, sample_cuts
+from tablefollow.operators.ranges import Cuts, fits_one_task, sample_cuts
 from tablefollow.workspace import has_shared_folder, materialize
 
 _RANGE = ("_is_cut", "_range_no")
@@ -160,6 +160,20 @@ def in_ranges(
     return OrderedRows(cuts.assign(rows) if cuts else rows, keys, order, is_split=bool(cuts))
 
 
+def cuts_at_ranks(rows: DataFrame, order: Sequence[str], row_count: int, step: int) -> Cuts | None:
+    """Cut all ``row_count`` rows after every ``step`` of them; None if one range holds them.
+
+    Unlike sampled cuts, these do not depend on how the rows are stored. Rows that tie with a cut
+    stay before it. One value per range is fetched, so ``step`` must grow with the table.
+    """
+    if row_count <= step:
+        return None
+    ranked = in_ranges(rows, [], order, row_count).running(_rank=row_number()).rows
+    ends = ranked.where(f"_rank % {step} = 0 AND _rank < {row_count}")
+    cuts = ends.selectExpr(f"sort_array(collect_list({struct_of(order)})) AS _cuts")
+    return Cuts.fetch(cuts, [], order)
+
+
 def _frame(partition: list[str], order: list[str], before: bool) -> str:
     grouping = f"PARTITION BY {', '.join(partition)}" if partition else ""
     end = "1 PRECEDING" if before else "CURRENT ROW"

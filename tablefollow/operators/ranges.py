@@ -47,6 +47,16 @@ class Cuts:
     order: tuple[str, ...]
     most_ranges: int
 
+    @classmethod
+    def fetch(cls, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
+        """Compute a table of cuts and fix it as local data; None if it has no rows."""
+        found = cuts.toArrow()
+        if not found.num_rows:
+            return None
+        table = cuts.sparkSession.createDataFrame(found, cuts.schema)
+        most_ranges = 1 + max(len(values) for values in found["_cuts"])
+        return cls(table, tuple(keys), tuple(order), most_ranges)
+
     def values(self) -> Column:
         """The array of cuts, where there are no keys and thus only one group."""
         return self.table.select("_cuts").scalar()
@@ -103,11 +113,7 @@ def sample_cuts(
         .where("ranges > 1")
         .selectExpr("_cut_group", f"transform(sequence(1, ranges - 1), cut -> {quantile}) AS _cuts")
     )
-    found = cuts.toArrow()
-    if not found.num_rows:
-        return None
-    most_ranges = 1 + max(len(values) for values in found["_cuts"])
-    return Cuts(spark.createDataFrame(found, cuts.schema), tuple(keys), tuple(order), most_ranges)
+    return Cuts.fetch(cuts, keys, order)
 
 
 def _unsplit_rows(spark: SparkSession) -> int:

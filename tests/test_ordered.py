@@ -5,7 +5,14 @@ from random import Random
 
 import pytest
 
-from tablefollow.operators.ordered import greatest, in_order, latest, row_number, total
+from tablefollow.operators.ordered import (
+    cuts_at_ranks,
+    greatest,
+    in_order,
+    latest,
+    row_number,
+    total,
+)
 from tablefollow.operators.skew import find_hot_keys
 from tablefollow.operators.streaks import Streak
 from tests.comparing import bag, frame, plan_of
@@ -107,3 +114,13 @@ def test_open_streaks_can_be_extended_by_rows_from_anywhere_in_the_order(spark,
     extended = streak.open_marks(streak.open_marks(early, hot_keys).union(late), hot_keys)
     final = {row[0]: row[8] for row in step_by_step(rows, grouped=True)}
     assert dict(streak.lengths(extended, "n").collect()) == {k: n for k, n in final.items() if n}
+
+
+def test_cuts_at_ranks_give_full_ranges_in_order(spark):
+    rows, order = made_up_rows(seed=0), ["second", "seq"]
+    table = frame(spark, SCHEMA, *rows).repartition(3)
+    ranged = cuts_at_ranks(table, order, len(rows), step=300).assign(table)
+    (ordered,) = in_groups(rows, grouped=False)
+    expected = {row[2]: rank // 300 for rank, row in enumerate(ordered)}
+    assert dict(ranged.select("seq", "_range_no").collect()) == expected
+    assert cuts_at_ranks(table, order, len(rows), step=len(rows)) is None

@@ -53,13 +53,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row in its stored order, which is the mix's. ``row_id`` tells copies apart."""
+    # Part numbers are padded to five digits only, so beyond that file names sort wrongly.
     place = {
+        "part": F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("long"),
         "file": F.input_file_name(),
         "split": F.input_file_block_start(),
-        "row_id": F.monotonically_increasing_id(),
+        "row_no": F.monotonically_increasing_id(),
     }
     pieces = pack_documents(docs.withColumns(place), order=(*place, "doc_id"))
-    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("file", "split")
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop(*place)
 
 
 STAGES = [

@@ -6,12 +6,14 @@ windows plus a penalty for each document that is torn. The cost of reaching a cu
 minimum over the cuts one window back, which a monotone queue gives in constant time.
 
 The corpus is split into ranges of its order, and those into runs of a few million tokens. Runs are
-packed independently, at the price of one part-filled sequence each.
+packed independently, at the price of one part-filled sequence each. Ranges end at fixed ranks, so
+the sequences depend only on the texts and their order, not on files, partitions or the cluster.
 """
 
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +23,20 @@ from pyspark.sql.types import StructType
 
 from tablefollow.functions.names import named, quote, quote_all
 from tablefollow.llm.arrays import spans_of
+from tablefollow.llm.documents import stored
 from tablefollow.llm.tokenizing import Encoder, default_tokenizer_file, load_vocabulary
-from tablefollow.operators.ranges import MAX_RANGES, sample_cuts
+from tablefollow.operators.ordered import cuts_at_ranks
+from tablefollow.operators.ranges import MAX_RANGES
+from tablefollow.workspace import removing_intermediates
 
 DOCUMENTS_PER_RANGE = 2048
 RUN_TOKENS = 1 << 22
 
-_SEQUENCES_PER_RANGE = 1 << 32
+_IDS_PER_RANGE = 1 << 32
+_ORDER = ("place", "tie")
 _PIECES = (
-    "start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
+    "row_id long, start long, length long, doc_tokens long, "
+    "sequence_id long, offset long, token_ids binary"
 )
 
 
@@ -57,8 +64,9 @@ def pack_documents(
 
     A piece has the ``order`` columns, its ``start`` in the document and ``length``, the document's
     ``doc_tokens``, its ``sequence_id`` and ``offset`` there, and its ``token_ids`` as little-endian
-    unsigned 32-bit numbers. Sequence ids rise with the order but have gaps. Other input columns are
-    ignored, and an order column that is named like a result column gives way to it.
+    unsigned 32-bit numbers. ``row_id`` tells repeated rows apart. Both ids rise with the order but
+    have gaps. Other input columns are ignored, and an order column that is named like a result
+    column gives way to it.
 
     A null or empty text is just the end id; texts may be of any length. Nulls come first in the
     order, and ties are broken by a hash of the text. Every row is packed, also a repeated one. An
@@ -73,10 +81,6 @@ def pack_documents(
         F.xxhash64("text").alias("tie"),
         F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text"),
     )
-    row_count = rows.count()
-    ranges = min(MAX_RANGES, 1 + row_count // DOCUMENTS_PER_RANGE)
-    cuts = sample_cuts(rows, [], ["place", "tie"], row_count, ranges)
-    ranged = cuts.assign(rows) if cuts else rows.withColumn("_range_no", F.lit(0))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack_range(batches, Encoder(*vocabulary.value), rules)
@@ -84,8 +88,7 @@ def pack_documents(
     pieces = StructType.fromDDL(_PIECES)
     own = [f"place.{quote(name)}" for name in order if name.lower() not in pieces.names]
     return (
-        ranged.repartitionById(ranges, "_range_no")
-        .sortWithinPartitions("place", "tie")
+        _sorted_ranges(rows)
         .mapInArrow(pack, StructType([rows.schema["place"], *pieces]))
         .select(*own, *pieces.names)
     )
@@ -135,18 +138,32 @@ def best_cuts(positions: Sequence[int], penalties: Sequence[int], window: int) -
     return [positions[index] for index in reversed(chosen)]
 
 
+def _sorted_ranges(rows: DataFrame) -> DataFrame:
+    """One sorted partition for each ``_range_no``. Ranks are found without moving any text."""
+    with removing_intermediates():
+        keys = stored(rows.select(*_ORDER))
+        row_count = keys.count()
+        step = max(DOCUMENTS_PER_RANGE, ceil(row_count / MAX_RANGES))
+        cuts = cuts_at_ranks(keys, _ORDER, row_count, step)
+    ranged = cuts.assign(rows) if cuts else rows.withColumn("_range_no", F.lit(0))
+    ranges = cuts.most_ranges if cuts else 1
+    return ranged.repartitionById(ranges, "_range_no").sortWithinPartitions(*_ORDER)
+
+
 def _pack_range(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, rules: PackingRules
 ) -> Iterator[pa.RecordBatch]:
-    sequences = 0
+    rows_done = sequences_done = 0
     for rows, documents in _runs(batches, encoder, rules.end_id):
-        first_id = rows["_range_no"][0].as_py() * _SEQUENCES_PER_RANGE + sequences
+        first_id = rows["_range_no"][0].as_py() * _IDS_PER_RANGE
         ids = np.concatenate(documents).astype("<u4", copy=False)
         borders = np.cumsum([0, *map(len, documents)])
         candidates = _cut_points(ids, borders, encoder.ends_sentence, rules)
         cuts = np.array(best_cuts(*candidates, rules.window))
-        sequences += len(cuts) - 1
-        yield _pieces(rows["place"].combine_chunks(), ids, borders, cuts, first_id)
+        places = rows["place"].combine_chunks()
+        yield _pieces(places, ids, borders, cuts, first_id + rows_done, first_id + sequences_done)
+        rows_done += len(documents)
+        sequences_done += len(cuts) - 1
 
 
 def _runs(
@@ -185,7 +202,12 @@ def _cut_points(
 
 
 def _pieces(
-    places: pa.Array, ids: np.ndarray, borders: np.ndarray, cuts: np.ndarray, first_id: int
+    places: pa.Array,
+    ids: np.ndarray,
+    borders: np.ndarray,
+    cuts: np.ndarray,
+    first_row: int,
+    first_sequence: int,
 ) -> pa.RecordBatch:
     edges = np.union1d(borders, cuts)
     starts = edges[:-1]
@@ -195,10 +217,11 @@ def _pieces(
     return pa.record_batch(
         {
             "place": places.take(documents),
+            "row_id": first_row + documents,
             "start": starts - borders[documents],
             "length": np.diff(edges),
             "doc_tokens": np.diff(borders)[documents],
-            "sequence_id": first_id + sequences,
+            "sequence_id": first_sequence + sequences,
             "offset": starts - cuts[sequences],
             "token_ids": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
         }

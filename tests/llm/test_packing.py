@@ -71,6 +71,15 @@ def test_order_holds_across_ranges_and_runs_and_cuts_fall_between_sentences(spar
     assert {ids[-1] for ids in packed} <= {0, *ids_of([".\n"])[0]}
 
 
+def test_the_pieces_do_not_depend_on_how_the_rows_are_laid_out(spark, monkeypatch):
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_RANGE", 70)
+    docs = documents(spark, [prose(n % 250, 1 + n % 50) for n in range(300)])
+    docs = docs.union(docs.where("doc_id % 7 = 0"))
+    pieces = sorted(pack_documents(docs).collect())
+    assert sorted(pack_documents(docs.repartition(5, "text")).collect()) == pieces
+    assert len({row["row_id"] for row in pieces}) == docs.count()
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     texts, rules = ["a b c d e f", "g h i"], PackingRules(window=8, end_id=50256)
     sequences = assemble_sequences(pack_documents(documents(spark, texts), rules), rules).collect()

@@ -3,10 +3,13 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tablefollow.llm import packing
 from tablefollow.llm.jobs import standard_mix
 from tablefollow.llm.tokenizing import default_tokenizer_file
 from tests.comparing import frame
@@ -49,6 +52,22 @@ def test_sequences_keep_the_order_of_the_mix(spark, tmp_path):
     assert packed.select("doc_id").collect() == scheduled.select("doc_id").collect()
 
 
+def test_the_same_mix_in_other_files_gives_the_same_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_RANGE", 70)
+    ids = [7 * n % 120 for n in range(300)]
+    mix = pa.table({"doc_id": ids, "text": [prose(n, 20) for n in ids]})
+
+    def packed(rows_per_file, first_part):
+        folder = tmp_path / str(first_part)
+        folder.mkdir()
+        for part, start in enumerate(range(0, len(mix), rows_per_file), first_part):
+            pq.write_table(mix.slice(start, rows_per_file), folder / f"part-{part:05}.parquet")
+        docs = spark.read.parquet(str(folder))
+        return sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect())
+
+    assert packed(rows_per_file=300, first_part=0) == packed(rows_per_file=45, first_part=99_997)
+
+
 def test_cut_texts_get_their_new_length_and_emptied_ones_go(spark):
     passage = prose(1, 40)
     rows = [(n, text, "en", "a", 7) for n, text in enumerate([passage, f"é {passage}", passage], 1)]

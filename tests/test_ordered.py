@@ -124,3 +124,13 @@ def test_cuts_at_ranks_give_full_ranges_in_order(spark):
     expected = {row[2]: rank // 300 for rank, row in enumerate(ordered)}
     assert dict(ranged.select("seq", "_range_no").collect()) == expected
     assert cuts_at_ranks(table, order, len(rows), step=len(rows)) is None
+
+
+def test_costly_rows_are_split_even_without_a_shared_folder(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("tablefollow.operators.ordered.has_shared_folder", lambda _: False)
+    monkeypatch.delattr("tablefollow.operators.ordered.materialize")
+    rows = made_up_rows(seed=1)
+    ordered = in_order(frame(spark, SCHEMA, *rows), ["grp"], ["second", "seq"], costly=True)
+    numbers = ordered.running(number=row_number()).rows.select("seq", "number")
+    assert ordered.is_split
+    assert dict(numbers.collect()) == {row[2]: row[4] for row in step_by_step(rows, grouped=True)}

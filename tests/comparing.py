@@ -6,7 +6,9 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablefollow.sources.records import frame_of
@@ -34,6 +36,17 @@ def plan_of(rows: DataFrame) -> str:
     return jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises whenever a task reads one of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(counted, "boolean").asNondeterministic()()), reads
+
+
 def database_over(data_dir: str):
     """DuckDB with a view for each table in the folder."""
     database = duckdb.connect()

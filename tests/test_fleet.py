@@ -12,11 +12,20 @@ from tablefollow.equivalent_sql import load_statements
 from tablefollow.fleet import filters
 from tablefollow.fleet.jobs import fleet_sync_with_filters
 from tablefollow.fleet.syncer import FleetSyncer
+from tablefollow.sources.files import Folder
 from tablefollow.sources.records import frame_of
 from tablefollow.sources.schemas import SCHEMAS
 from tablefollow.sources.table import Table
 from tablefollow.sync.control import ControlStore
-from tests.comparing import assert_matches_sql, at, bag, database_over, frame, plan_of
+from tests.comparing import (
+    assert_matches_sql,
+    at,
+    bag,
+    counting_reads,
+    database_over,
+    frame,
+    plan_of,
+)
 
 STATEMENTS = load_statements()
 
@@ -83,6 +92,76 @@ def test_a_failed_write_is_an_error_for_every_table_and_moves_no_position(spark,
     assert bag(syncer.control.status().select("status", "consecutive_errors")) == {("idle", 0): 2}
 
 
+def test_no_source_row_is_read_while_the_destination_is_out_of_reach(spark, folder):
+    control = new_syncer(folder, one={}, other={"source_name": "dead"}).control
+    syncer = FleetSyncer(control, Table(Folder(spark, "nowhere://host/rows")), retry_seconds=0)
+    rows, reads = counting_reads(source(spark, "{}", "{}"))
+
+    def read_source(name: str):
+        if name == "dead":
+            raise ConnectionError("no route")
+        return rows
+
+    runs = {run.table_name: run for run in syncer.drain_sources(read_source).collect()}
+    assert [(run.status, run.attempts) for run in runs.values()] == [("error", 3)] * 2
+    assert "nowhere" in runs["one"].error_message and runs["other"].error_message == "no route"
+    assert positions(syncer) == {"one": None, "other": None}
+    assert reads.value == 0
+
+
+def test_a_destination_that_comes_back_is_written_by_the_next_attempt(spark, folder):
+    syncer = new_syncer(folder, only={})
+    destinations = iter([Table(Folder(spark, "nowhere://host/rows")), syncer.destination])
+
+    def read_source(_: str):
+        syncer.destination = next(destinations)
+        return source(spark, "{}", "{}")
+
+    runs = syncer.drain_sources(read_source).select("status", "attempts", "rows_synced")
+    assert bag(runs) == bag([("success", 2, 2)])
+    assert (syncer.destination.read().count(), positions(syncer)) == (2, {"only": "2"})
+
+
+def test_each_source_is_drained_from_its_own_positions_whatever_its_rows(spark, folder):
+    syncer = new_syncer(
+        folder,
+        new={},
+        ahead={"last_synced_at": at(5), "last_record_id": ""},
+        desk={"source_name": "desk", "last_synced_at": at(7), "last_record_id": "a"},
+        empty={"source_name": "empty"},
+        nameless={"source_name": None},
+        broken={"source_name": "broken"},
+    )
+    rows = frame(
+        spark,
+        SCHEMAS["source_rows"],
+        *[("twice", "shop", "items", at(1), None)] * 2,
+        ("late", "shop", "items", at(5), ""),
+        ("unstamped", "shop", "items", None, "{}"),
+        ("stray", "shop", None, at(9), "{}"),
+        *[(key, "desk", "items", at(7), "{}") for key in (None, "a", "b")],
+        ("a", "broken", "items", at(1), "{}"),
+    )
+
+    def read_source(name: str):
+        text = "string(raise_error('unreadable'))" if name == "broken" else "row_json"
+        return rows.where(F.col("source_name") == name).withColumn("row_json", F.expr(text))
+
+    runs = syncer.drain_sources(read_source)
+    assert bag(runs.select("table_name", "status", "attempts", "rows_synced", "last_id")) == bag(
+        [
+            ("new", "success", 1, 3, "late"),
+            ("ahead", "success", 1, 1, "late"),
+            ("desk", "success", 1, 1, "b"),
+            ("empty", "success", 1, 0, None),
+            ("broken", "error", 3, 0, None),
+        ]
+    )
+    assert bag(syncer.destination.read().select("dest_table", "record_id", "row_json")) == bag(
+        [("new", "twice", None), ("new", "late", ""), ("ahead", "late", ""), ("desk", "b", "{}")]
+    )
+
+
 def test_an_overlap_resync_writes_late_rows_and_moves_no_position(spark, folder):
     syncer, rows = new_syncer(folder, only={}), source(spark, "late", "on time")
     syncer.drain(syncer.fleet(rows.where("row_json = 'on time'")))

Count a snapshot while loading it

Symptom: initial_load_from_dump read its whole CSV dump twice.
Evidence: first_load ran one job over the 140 MB dump only to count its rows, and a second one to load them.
Fix: The rows are counted during the write, and Table.replace takes a check that can refuse the result before it is published. If the single pass fails, the load counts and writes separately as before, so damage in unwanted rows is still tolerated.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 383 -> 346 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 1.94 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1304 -> 1216 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.01 -> 11.66 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 329 -> 380 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 1.95 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,8 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablefollow.config.settings import TableSettings
@@ -11,7 +14,7 @@ from tablefollow.functions.fingerprints import row_fingerprint
 from tablefollow.functions.names import named, names_where, quote, quote_all
 from tablefollow.operators.keyset import Position, last_position
 from tablefollow.operators.merge import latest_per_key
-from tablefollow.sources.table import Table
+from tablefollow.sources.table import Table, Written
 from tablefollow.sync.state_log import TableJournal
 
 
@@ -50,15 +53,28 @@ class Loader:
     def first_load(self, snapshot: DataFrame, source_row_count: int) -> None:
         """Fill the table from a snapshot of the source, and hand the position to later cycles.
 
-        Rows without a watermark are loaded too, since no cycle would ever fetch them.
+        Rows without a watermark are loaded too, since no cycle would ever fetch them. The
+        snapshot is counted as it is loaded, and nothing is published unless the count is right.
         """
-        with self.journal.recording(generation=self.settings.generation) as run:
-            offered = snapshot.count()
+        settings, seen = self.settings, Observation()
+        load = partial(self.destination.replace, measures=[last_position(settings.order)])
+
+        def check_count(offered: int) -> None:
             if offered != source_row_count:
                 raise IncompleteLoad(f"{offered} rows offered, but {source_row_count} expected")
-            written = self.destination.replace(
-                self.settings.wanted_rows(snapshot), [last_position(self.settings.order)]
-            )
+
+        def check_seen(written: Written) -> None:
+            # Spark skips the scan, and so the observation, where it can tell that no row is wanted.
+            check_count(seen.get["offered"] if written.row_count else snapshot.count())
+
+        with self.journal.recording(generation=settings.generation) as run:
+            counted = snapshot.observe(seen, *named(offered="count(1)"))
+            try:
+                written = load(settings.wanted_rows(counted), check=check_seen)
+            except (Py4JJavaError, PySparkException):
+                # Observing decodes the unwanted rows too, whose damage must not fail the load.
+                check_count(snapshot.count())
+                written = load(settings.wanted_rows(snapshot))
             run.rows_synced = written.row_count
             run.position = Position.from_text(written.measures["last_position"])
 

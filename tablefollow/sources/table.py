@@ -121,10 +121,18 @@ class Table:
         measures: Sequence[Column] = (),
         notes: Mapping[str, int] | None = None,
         rows_per_file: int | None = None,
+        check: Callable[[Written], None] | None = None,
     ) -> Written:
-        """Make these rows the whole table."""
+        """Make these rows the whole table, unless ``check`` raises once they are written."""
         version = self.version()
-        return self._publish(version, self._write(rows, measures, rows_per_file), notes)
+        written = self._write(rows, measures, rows_per_file)
+        if check:
+            try:
+                check(written)
+            except Exception:
+                written.folder.remove()
+                raise
+        return self._publish(version, written, notes)
 
     def rewrite(
         self,

@@ -1,8 +1,10 @@
 """Bulk loads: what they store besides their result, and what a second run does."""
 
+from dataclasses import replace
 from itertools import product
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tablefollow.functions.fingerprints import row_fingerprint
 from tablefollow.loads.consolidation import consolidate
@@ -11,7 +13,7 @@ from tablefollow.operators.keyset import Position
 from tablefollow.plans.jobs import filtered_slice_export
 from tablefollow.sources.dump import read_dump, write_dump
 from tablefollow.sources.table import Table
-from tests.comparing import at, bag, frame
+from tests.comparing import at, bag, counting_reads, frame
 from tests.service import ITEM_SCHEMA, ITEMS
 
 FEED_SCHEMA = f"change_id bigint, source_name string, arrived_at timestamp_ntz, {ITEM_SCHEMA}"
@@ -43,6 +45,55 @@ def test_a_first_load_hands_its_position_to_the_next_cycle(spark, service, loade
     assert (service.syncer.drain(ITEMS), service.copied_ids()) == (1, ["a", "b", "c"])
 
 
+def test_a_first_load_reads_its_snapshot_once(spark, service, loader):
+    snapshot, reads = counting_reads(frame(spark, ITEM_SCHEMA, ("a", at(1), 1), ("b", at(2), 0)))
+    loader.first_load(snapshot, source_row_count=2)
+    assert (service.copied_ids(), reads.value) == (["a"], 2)
+
+
+def test_a_first_load_counts_keyless_repeated_and_unwanted_rows(spark, service, loader, folder):
+    wanted = [*[("twice", at(1), 1)] * 2, ("", None, 1)]
+    rows = frame(spark, ITEM_SCHEMA, *wanted, (None, at(2), 1), ("unwanted", at(3), 0), ())
+    write_dump(rows, folder / "dump")
+    loader.first_load(read_dump(folder / "dump", rows.schema), source_row_count=6)
+    assert bag(service.copied()) == bag(wanted)
+    assert service.syncer.position(ITEMS) == Position(at(1), ("twice",))
+
+
+@pytest.mark.parametrize("condition, row_count", [("n > 0", 0), ("n > 9", 2), ("1 = 0", 2)])
+def test_a_first_load_without_wanted_rows_is_still_checked(spark, service, condition, row_count):
+    loader = Loader(replace(ITEMS, filters=(condition,)), service.destination, service.journal)
+    snapshot = frame(spark, ITEM_SCHEMA, *[("a", at(1), 1)] * row_count)
+    with pytest.raises(IncompleteLoad, match=f"{row_count} rows offered"):
+        loader.first_load(snapshot, row_count + 1)
+    assert not service.destination.exists()
+    loader.first_load(snapshot, row_count)
+    assert (service.copied_ids(), service.syncer.position(ITEMS)) == ([], ITEMS.start)
+
+
+def test_a_damaged_line_fails_a_first_load_only_if_it_is_wanted(spark, service, loader, folder):
+    def dump(n: int):
+        # The damaged time is made up for the test.
+        lines = f"id,updated_at,n\na,2026-07-11 00:00:00.000000,1\nb,no time,{n}\n"
+        (folder / f"dump{n}").create_text("items.csv", lines)
+        return read_dump(folder / f"dump{n}", frame(spark, ITEM_SCHEMA).schema)
+
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        loader.first_load(dump(n=1), source_row_count=2)
+    assert not service.destination.exists()
+    loader.first_load(dump(n=0), source_row_count=2)
+    assert service.copied_ids() == ["a"]
+
+
+def test_an_incomplete_load_leaves_table_and_position_as_they_were(spark, service, loader):
+    loader.first_load(frame(spark, ITEM_SCHEMA, ("a", at(1), 1)), source_row_count=1)
+    with pytest.raises(IncompleteLoad):
+        loader.first_load(frame(spark, ITEM_SCHEMA, ("b", at(2), 1)), source_row_count=2)
+    assert (service.copied_ids(), service.destination.unused_folders()) == (["a"], [])
+    assert service.syncer.position(ITEMS) == Position(at(1), ("a",))
+    assert service.journal.state().status == "error"
+
+
 def test_a_repair_saves_what_it_removes_and_a_second_one_keeps_all(spark, service, loader, folder):
     held = [("same", None, 1, "x"), ("stale", at(0), 1, "y"), ("gone", at(0), 1, "z")]
     service.destination.replace(frame(spark, f"{ITEM_SCHEMA}, note string", *held))

Find the end of a large page in two scans

Symptom: With pages of over 65,536 rows, service_audit_trail scanned its source 51 times to copy ten pages.
Evidence: page_end read the whole backlog four times per cycle: to count it, sample it, size its ranges and sort one range.
Fix: Count the backlog by hour, and search only the hour in which the page ends. That hour is read once through pushed-down bounds and stored, unless it holds more rows than a page.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 780 -> 690 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 5.89 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1806 -> 1386 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 46.88 -> 35.35 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 738 -> 630 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 5.89 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -10,15 +10,21 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tablefollow.functions.names import quote, quote_all
-from tablefollow.functions.times import time_column
+from tablefollow.functions.times import EPOCH, micros_between, time_column
 from tablefollow.operators.ordered import in_order, row_number
 from tablefollow.operators.ranges import fits_one_task, sample_cuts
+from tablefollow.workspace import has_shared_folder, materialize
 
 # Sorting with a limit sends that many rows of every task to one, so the tasks are limited to fit.
 MAX_GATHERED_ROWS = 5_000_000
 
+# The row counts of at most so many of a backlog's first hours are fetched.
+MAX_HOURS = 16_384
+_HOUR_MICROS = 3_600_000_000
+
 
 @dataclass(frozen=True)
 class Position:
@@ -131,8 +137,47 @@ def _typed_parts(rows: DataFrame, order: Sequence[str], position: Position) -> l
 
 
 def _tail_of_page(pairs: DataFrame, order: Sequence[str], size: int) -> DataFrame:
-    """The page's last rows. Only the sampled range in which the page ends has to be sorted."""
-    row_count = pairs.count()
+    """The page's last rows. Counting by hour leaves only the hour of its end to be searched.
+
+    The search reads that hour's pairs three times, so they are stored unless they exceed a page.
+    """
+    counts = pairs.groupBy(_hour_start(pairs, order[0]).alias("start")).count()
+    hours, missing = counts.orderBy("start").take(MAX_HOURS), size
+    for start, row_count in hours:
+        if missing <= row_count:
+            last_hour = _rows_in_hour(pairs, order[0], start)
+            if missing < row_count <= size and has_shared_folder(pairs.sparkSession):
+                last_hour = materialize(last_hour)
+            return _tail_by_ranges(last_hour, order, missing, row_count)
+        missing -= row_count
+    return pairs if len(hours) < MAX_HOURS else _tail_by_ranges(pairs, order, size, pairs.count())
+
+
+def _hour_start(rows: DataFrame, watermark: str) -> Column:
+    """The start of a row's hour in microseconds since 1970, whatever the session's time zone."""
+    time = F.col(quote(watermark))
+    if isinstance(rows.schema[watermark].dataType, TimestampType):
+        micros = F.unix_micros(time)
+    else:
+        micros = micros_between(EPOCH, time.cast("timestamp_ntz"))
+    return micros - F.pmod(micros, F.lit(_HOUR_MICROS))
+
+
+def _rows_in_hour(rows: DataFrame, watermark: str, start: int | None) -> DataFrame:
+    """The rows with that :func:`_hour_start`, by constant bounds that a source can evaluate."""
+    time = F.col(quote(watermark))
+    if start is None:
+        return rows.where(time.isNull())
+    bounds = F.lit(start), F.lit(start + _HOUR_MICROS)
+    if isinstance(rows.schema[watermark].dataType, TimestampType):
+        low, high = map(F.timestamp_micros, bounds)
+    else:
+        low, high = (F.timestamp_add("MICROSECOND", each, time_column(EPOCH)) for each in bounds)
+    return rows.where((time >= low) & (time < high))
+
+
+def _tail_by_ranges(pairs: DataFrame, order: Sequence[str], size: int, row_count: int) -> DataFrame:
+    """The last of the first ``size`` rows. Only the sampled range in which they end is sorted."""
     cuts = sample_cuts(pairs, [], order, row_count) if row_count > size else None
     if cuts is None:
         return pairs

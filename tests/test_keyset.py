@@ -5,10 +5,11 @@ import re
 import pytest
 
 from tablefollow.config.settings import VERIFIED_VOTERS
+from tablefollow.operators import keyset
 from tablefollow.operators.keyset import Position, first_page, last_position, page_end, rows_after
 from tablefollow.sources.connections import ParquetSource
 from tablefollow.sources.inputs import read_input
-from tests.comparing import at, frame, plan_of
+from tests.comparing import at, counting_reads, frame, plan_of
 
 ORDER = ["ts", "id"]
 
@@ -55,6 +56,41 @@ def test_a_page_never_ends_between_rows_with_the_same_pair(spark):
     assert ids(first_page(table, ORDER, 2)) == [1, 2, 2]
 
 
+def test_a_large_page_end_is_found_in_two_reads_of_the_backlog(spark, as_if_large):
+    table = frame(spark, "ts timestamp_ntz, id int", *((at(60 * n), n) for n in range(300)))
+    backlog, reads = counting_reads(table)
+    assert page_end(backlog, ORDER, 100) == Position(at(60 * 99), ("99",))
+    assert reads.value == 2 * 300
+
+
+@pytest.mark.parametrize(
+    "kind, start",
+    [
+        ("timestamp_ntz", "TIMESTAMP_NTZ '2026-03-08 01:00:00'"),
+        ("timestamp", "TIMESTAMP '2026-11-01 00:00:00'"),
+        ("date", "TIMESTAMP_NTZ '1969-12-31 22:00:00'"),
+    ],
+)
+def test_large_pages_end_where_a_full_sort_says(spark, as_if_large, kind, start):
+    # Nulls, repeats and a crowded hour, around changes of the clock and the start of 1970.
+    rows = [(None, "a"), (None, "b"), (0, None), (0, ""), (50, "z"), (90, "y"), (90, "y")]
+    rows += [*((130, key) for key in "abcdefghijk"), (170, "a"), (180, None), (240, "a")]
+    table = frame(spark, "minutes int, id string", *rows).selectExpr(
+        f"CAST({start} + make_dt_interval(0, 0, minutes) AS {kind}) AS ts", "id"
+    )
+    for size in (1, 3, 5, 6, 9, 20, 22):
+        last_row = table.orderBy(ORDER).offset(min(size, len(rows)) - 1).limit(1)
+        expected = last_row.agg(last_position(ORDER)).first()[0]
+        assert page_end(table, ORDER, size) == Position.from_text(expected)
+    assert page_end(table.limit(0), ORDER, 3) is None
+
+
+def test_a_page_may_span_more_hours_than_are_fetched(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(keyset, "MAX_HOURS", 3)
+    table = frame(spark, "ts timestamp_ntz, id int", *((at(3600 * n), n) for n in range(9)))
+    assert [page_end(table, ORDER, size).id for size in (3, 7, 10)] == ["2", "6", "8"]
+
+
 def test_a_source_laid_out_by_day_is_read_from_the_positions_day_on(spark, folder):
     rows = frame(spark, "ts timestamp_ntz, id int", *((at(day * 86_400), day) for day in range(3)))
     dated = rows.selectExpr("*", "date(ts) AS day")

Stop recomputing known results when pruning the history

Symptom: service_audit_trail spent over half of its 156 stages on pruning a history of a dozen rows.
Evidence: Every fold counted the history that the fold before had just written, and built the tables' last successes twice because its two filters led to different joins.
Fix: Reuse both: take the row count from the last write unless another writer has changed the history, and filter by one condition so that Spark computes the last successes once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 780 -> 690 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 5.89 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1806 -> 1386 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 46.88 -> 35.35 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 738 -> 630 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 5.89 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -39,15 +39,21 @@ def recent_history(
     return latest_runs(runs, limit).withColumn("total", shown)
 
 
-def retained_runs(runs: DataFrame, limit: int = KEPT_RUNS) -> DataFrame:
+def retained_runs(
+    runs: DataFrame, limit: int = KEPT_RUNS, row_count: int | None = None
+) -> DataFrame:
     """The history if every success had pruned its table to ``limit`` runs, and errors nothing.
 
     A failing table thus keeps its evidence: all runs since its last success, and ``limit`` more.
+    The runs are counted unless ``row_count`` gives an estimate.
     """
     successes = runs.where(IS_SUCCESS).groupBy("table_name")
-    marked = with_table_columns(runs, successes.agg(*named(pruned_at=f"max({RUN_PLACE})")), "left")
-    survivors = latest_runs(marked.where(f"{RUN_PLACE} <= pruned_at"), limit)
-    since = marked.where(f"{IS_ERROR} AND (pruned_at IS NULL OR {RUN_PLACE} > pruned_at)")
+    last_success = successes.agg(*named(pruned_at=f"max({RUN_PLACE})"))
+    marked = with_table_columns(runs, last_success, "left", row_count)
+    # One condition for both parts, so that they join the same rows and Spark computes those once.
+    is_prunable = f"coalesce({RUN_PLACE} <= pruned_at, false)"
+    survivors = latest_runs(marked.where(is_prunable), limit)
+    since = marked.where(f"{IS_ERROR} AND NOT {is_prunable}")
     return survivors.select(runs.columns).union(since.select(runs.columns))
 
 

@@ -139,13 +139,13 @@ class Table:
         change: Callable[[DataFrame], DataFrame],
         notes: Mapping[str, int] | None = None,
         version: Version | None = None,
-    ) -> None:
+    ) -> Written:
         """Replace the table by a function of itself, unless someone else changes it meanwhile.
 
         A caller that has already looked at the table gives the ``version`` that it saw.
         """
         version = version or self.version()
-        self._publish(version, self._write(change(self.read(version))), notes)
+        return self._publish(version, self._write(change(self.read(version))), notes)
 
     def append(
         self,

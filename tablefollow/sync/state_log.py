@@ -25,7 +25,7 @@ from tablefollow.session import run_together
 from tablefollow.sources.files import Folder
 from tablefollow.sources.journal import Journal
 from tablefollow.sources.records import frame_of
-from tablefollow.sources.table import Table, Version, until_first
+from tablefollow.sources.table import Table, Version, Written, until_first
 from tablefollow.sync.state import STATE_SCHEMA, OpenRun, Run, TableState
 
 logger = logging.getLogger(__name__)
@@ -48,6 +48,7 @@ class StateLog:
         self._folding = threading.Lock()
         self._known: dict[str, TableState] = {}
         self._read_to: int | None = None
+        self._folded_runs: Written | None = None
 
     def state(self, table_name: str) -> TableState:
         """A table's latest state, whichever process stored it."""
@@ -87,7 +88,7 @@ class StateLog:
     def fold(self) -> None:
         """Write the outstanding entries into the Parquet tables, pruning the history."""
         folds = [
-            partial(until_first, self._fold_into, self._history_table, HISTORY_SCHEMA, _with_runs),
+            partial(until_first, self._fold_runs),
             partial(until_first, self._fold_into, self._state_table, STATE_SCHEMA, _with_states),
         ]
         run_together(self._state_table.spark, folds)
@@ -104,11 +105,18 @@ class StateLog:
         finally:
             self._folding.release()
 
-    def _fold_into(self, table: Table, schema: str, fold: Fold) -> None:
+    def _fold_runs(self) -> None:
+        """A history that is still as the last fold wrote it need not be counted again."""
+        last = self._folded_runs
+        is_unchanged = last and self._history_table.version().folders == [last.folder.path]
+        fold = partial(_with_runs, stored_count=last.row_count if is_unchanged else None)
+        self._folded_runs = self._fold_into(self._history_table, HISTORY_SCHEMA, fold)
+
+    def _fold_into(self, table: Table, schema: str, fold: Fold) -> Written:
         version = table.create(StructType.fromDDL(schema)).version()
         entries = list(self._entries_after(_folded_to(version)))
         notes = {"entry_no": _folded_to(version) + len(entries)}
-        table.rewrite(partial(fold, entries=entries), notes, version)
+        return table.rewrite(partial(fold, entries=entries), notes, version)
 
     def _current(self, table: Table, schema: str, fold: Fold) -> DataFrame:
         version = table.version()
@@ -202,11 +210,14 @@ def _with_states(folded: DataFrame, entries: list[TableState]) -> DataFrame:
     return folded.where(~F.col("table_name").isin(*latest)).union(newer) if latest else folded
 
 
-def _with_runs(history: DataFrame, entries: list[TableState]) -> DataFrame:
+def _with_runs(
+    history: DataFrame, entries: list[TableState], stored_count: int | None = None
+) -> DataFrame:
     records = [state.as_record() for state in entries if state.run]
     recorded = _with_position(frame_of(history.sparkSession, records, STATE_SCHEMA))
     runs = recorded.select("table_name", "run.*", "last_ts", "last_id")
-    return retained_runs(history.unionByName(runs.selectExpr(RUN_ID, "*")))
+    row_count = None if stored_count is None else stored_count + len(records)
+    return retained_runs(history.unionByName(runs.selectExpr(RUN_ID, "*")), row_count=row_count)
 
 
 def _with_position(states: DataFrame) -> DataFrame:

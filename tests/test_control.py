@@ -123,6 +123,24 @@ def test_only_a_success_prunes_the_history_and_totals_outlive_it(service, fold_a
     assert restarted.journal.state() == service.journal.state()
 
 
+def test_a_fold_counts_the_history_only_if_another_writer_changed_it(spark, service, monkeypatch):
+    def run_and_fold(own):
+        with own.journal.recording() as run:
+            run.rows_synced = 1
+        own.control.prune_history()
+
+    run_and_fold(service)
+    counts, frames = [], type(spark.range(0))
+    count = frames.count
+    monkeypatch.setattr(frames, "count", lambda rows: counts.append(count(rows)) or counts[-1])
+    run_and_fold(service)
+    assert counts == []
+    run_and_fold(service.restarted())
+    run_and_fold(service)
+    assert counts == [3, 4]
+    assert service.control.history_table.read().count() == 4
+
+
 def test_folded_entries_are_never_read_again(service, monkeypatch):
     for name in ("items", "other"):
         with service.control.journal(name).recording() as run:

@@ -68,6 +68,22 @@ def test_retention_equals_pruning_after_every_success(spark, runs):
     assert bag(pruned) == bag(sum(kept.values(), [])) == bag(retained_runs(pruned))
 
 
+def test_retention_finds_the_last_successes_once(spark, folder, runs):
+    frame(spark, SCHEMAS["sync_history"], *runs).write.parquet((folder / "runs").path)
+    kept = retained_runs(spark.read.parquet((folder / "runs").path))
+    kept.collect()
+    assert plan_of(kept).partition("== Initial Plan ==")[0].count("BroadcastExchange") == 1
+
+
+def test_retention_of_repeated_and_incomplete_runs(spark):
+    schema = "run_id bigint, table_name string, status string, completed_at timestamp_ntz"
+    kept = [(2, "a", None, at(1)), (3, "a", "success", at(2)), (5, None, "error", at(0))]
+    kept += [(4, "a", "error", at(3))] * 3
+    dropped = [(1, "a", "error", None), (6, "a", None, at(4)), (7, None, "success", at(1))]
+    assert bag(retained_runs(frame(spark, schema, *kept, *dropped), limit=2)) == bag(kept)
+    assert retained_runs(frame(spark, schema)).isEmpty()
+
+
 def test_recent_history_can_be_narrowed_and_is_limited_before_the_shuffle(spark, runs):
     history = frame(spark, SCHEMAS["sync_history"], *runs)
     latest = recent_history(history, "flaky").orderBy("recency").collect()
